@@ -5,12 +5,14 @@ With weights, all flights that share their features and outcome are one row, and
 iteration no longer grows with the length of the history. Model, logistic loss, initialization
 and full-batch Adam steps are the usual ones.
 
-The coefficients are a matrix with a row per vector position: its linear weight, then its factors.
-One more row holds the intercept in its first column.
+The coefficients are a matrix with a column per vector position: its linear weight, then its
+factors. One more column holds the intercept in its first row.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
@@ -31,61 +33,75 @@ from blocktime.functions.vectors import non_zero_entries
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 INITIAL_SPREAD = 0.01
-BLOCK_ROWS = 50_000
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
+# A block's intermediate arrays should fit the processor's cache.
+ROWS_PER_BLOCK = 2048
+# With fewer rows, starting a task takes longer than its arithmetic.
+MIN_ROWS_PER_TASK = 40_000
+# Beyond this many tasks, executors add up gradients among themselves before reporting them.
+MAX_REPORTING_TASKS = 32
 
-class _Block(NamedTuple):
-    """Sparse vectors as one entry per non-zero value."""
 
-    size: int
-    rows: np.ndarray
+class _Vectors(NamedTuple):
+    """Sparse vectors, one per column, padded with zeros to the same number of entries."""
+
     slots: np.ndarray
     values: np.ndarray
 
 
-def _block(slots: Sequence[Sequence[int]], values: Sequence[Sequence[float]]) -> _Block:
-    rows = np.repeat(np.arange(len(slots)), [len(row) for row in slots])
-    return _Block(len(slots), rows, np.concatenate(slots).astype(int), np.concatenate(values))
+_Block = tuple[_Vectors, np.ndarray, np.ndarray]
 
 
-def _sum_by(groups: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, column, size) for column in terms.T], 1, dtype=float)
+def _pad(slots: Sequence[Sequence[int]], values: Sequence[Sequence[float]]) -> _Vectors:
+    lengths = np.array([len(row) for row in slots])
+    filled = np.arange(lengths.max()) < lengths[:, None]
+    padded = _Vectors(np.zeros(filled.T.shape, np.int32), np.zeros(filled.T.shape))
+    padded.slots.T[filled] = np.concatenate(slots)
+    padded.values.T[filled] = np.concatenate(values)
+    return padded
 
 
-def _forward(block: _Block, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's delay probability, and each entry's derivative of the row's margin."""
-    terms = coefficients[block.slots] * block.values[:, None]
-    sums = _sum_by(block.rows, terms, block.size)
-    partners = sums[block.rows] - terms
-    pairs = np.einsum("ij,ij->i", terms[:, 1:], partners[:, 1:]) / 2
-    margin = coefficients[-1, 0] + sums[:, 0] + np.bincount(block.rows, pairs, block.size)
-    partners[:, 0] = 1
-    return np.exp(-np.logaddexp(0, -margin)), partners * block.values[:, None]
+def _forward(vectors: _Vectors, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's delay probability, and what each of its terms is multiplied with."""
+    terms = coefficients.take(vectors.slots, axis=1) * vectors.values
+    sums = terms.sum(axis=1, keepdims=True)
+    partners = sums - terms
+    pairs = np.einsum("fer,fer->r", terms[1:], partners[1:]) / 2
+    margin = coefficients[0, -1] + sums[0, 0] + pairs
+    partners[0] = 1
+    return np.exp(-np.logaddexp(0, -margin)), partners
 
 
-def _gradient(
-    block: _Block, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
-) -> np.ndarray:
-    """The gradient of the block's weighted logistic loss."""
-    probability, derivatives = _forward(block, coefficients)
-    error = weights * (probability - labels)
-    gradient = _sum_by(block.slots, derivatives * error[block.rows, None], len(coefficients))
-    gradient[-1, 0] = error.sum()
-    return gradient
+def _gradient(coefficients: np.ndarray, blocks: Iterable[_Block]) -> Iterator[np.ndarray]:
+    """The gradient of one partition's weighted logistic loss."""
+    gradient = np.zeros(coefficients.shape)
+    for vectors, labels, weights in blocks:
+        probability, partners = _forward(vectors, coefficients)
+        error = weights * (probability - labels)
+        partners *= vectors.values * error
+        for total, shares in zip(gradient, partners):
+            total += np.bincount(vectors.slots.ravel(), shares.ravel(), len(total))
+        gradient[0, -1] += error.sum()
+    yield gradient
 
 
-def _training_blocks(rows: Iterable[Row]) -> Iterator[tuple[_Block, np.ndarray, np.ndarray]]:
+def _blocks(rows: Iterable[Row]) -> Iterator[_Block]:
     rows = iter(rows)
-    while chunk := list(islice(rows, BLOCK_ROWS)):
+    while chunk := list(islice(rows, ROWS_PER_BLOCK)):
         slots, values, labels, weights = zip(*chunk)
-        yield _block(slots, values), np.array(labels), np.array(weights)
+        yield _pad(slots, values), np.array(labels), np.array(weights)
 
 
 def _total_gradient(blocks: RDD, coefficients: np.ndarray) -> np.ndarray:
-    levels = 1 if blocks.getNumPartitions() <= 64 else 2
-    return blocks.map(lambda block: _gradient(*block, coefficients)).treeReduce(np.add, levels)
+    """One pass over the cached blocks. As an RDD they are not planned and converted every time."""
+    depth = 1 if blocks.getNumPartitions() <= MAX_REPORTING_TASKS else 2
+    return blocks.mapPartitions(partial(_gradient, coefficients)).treeReduce(np.add, depth)
+
+
+def _norm(matrix: np.ndarray) -> float:
+    return math.sqrt(np.square(matrix).sum())
 
 
 class FactorMachine(Estimator, HasMaxIter, HasSeed, HasStepSize, HasTol, HasWeightCol):
@@ -102,26 +118,31 @@ class FactorMachine(Estimator, HasMaxIter, HasSeed, HasStepSize, HasTol, HasWeig
 
     def _fit(self, dataset: DataFrame) -> "FactorMachineModel":
         rows = dataset.select(*non_zero_entries("features"), "label", self.getWeightCol())
-        size, weight = rows.agg(F.max("vector_size"), F.sum(self.getWeightCol())).first()
-        blocks = rows.drop("vector_size").rdd.mapPartitions(_training_blocks).cache()
-
-        shape = (size + 1, self.getOrDefault(self.factorSize) + 1)
-        coefficients = np.random.default_rng(self.getSeed()).normal(0, INITIAL_SPREAD, shape)
-        coefficients[:, 0] = coefficients[-1] = 0
-        mean, square = np.zeros(shape), np.zeros(shape)
+        count, size, weight = rows.agg(
+            F.count("*"), F.max("vector_size"), F.sum(self.getWeightCol())
+        ).first()
+        tasks = rows.drop("vector_size").coalesce(max(count // MIN_ROWS_PER_TASK, 1))
+        blocks = tasks.rdd.mapPartitions(_blocks).cache()
         try:
-            for step in range(1, self.getMaxIter() + 1):
-                gradient = _total_gradient(blocks, coefficients) / weight
-                mean += (1 - BETA_1) * (gradient - mean)
-                square += (1 - BETA_2) * (gradient**2 - square)
-                scale = np.sqrt(square / (1 - BETA_2**step)) + EPSILON
-                change = self.getStepSize() * mean / (1 - BETA_1**step) / scale
-                coefficients = coefficients - change
-                if np.linalg.norm(change) < self.getTol() * max(np.linalg.norm(coefficients), 1):
-                    break
+            return FactorMachineModel(self._descend(blocks, size, weight).tolist())
         finally:
             blocks.unpersist()
-        return FactorMachineModel(coefficients.tolist())
+
+    def _descend(self, blocks: RDD, vector_size: int, total_weight: float) -> np.ndarray:
+        shape = (self.getOrDefault(self.factorSize) + 1, vector_size + 1)
+        coefficients = np.random.default_rng(self.getSeed()).normal(0, INITIAL_SPREAD, shape)
+        coefficients[0] = coefficients[:, -1] = 0
+        mean, square = np.zeros(shape), np.zeros(shape)
+        for step in range(1, self.getMaxIter() + 1):
+            gradient = _total_gradient(blocks, coefficients) / total_weight
+            mean += (1 - BETA_1) * (gradient - mean)
+            square += (1 - BETA_2) * (gradient**2 - square)
+            scale = np.sqrt(square / (1 - BETA_2**step)) + EPSILON
+            change = self.getStepSize() * mean / (1 - BETA_1**step) / scale
+            coefficients = coefficients - change
+            if _norm(change) < self.getTol() * max(_norm(coefficients), 1):
+                break
+        return coefficients
 
 
 class FactorMachineModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -138,7 +159,7 @@ class FactorMachineModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
         @F.pandas_udf("double")
         def delay_probability(slots: pd.Series, values: pd.Series) -> pd.Series:
-            return pd.Series(_forward(_block(slots.tolist(), values.tolist()), coefficients)[0])
+            return pd.Series(_forward(_pad(slots.tolist(), values.tolist()), coefficients)[0])
 
         _, slots, values = non_zero_entries("features")
         return (

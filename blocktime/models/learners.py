@@ -44,8 +44,10 @@ def random_forest(trees: int = 20, depth: int = 5) -> Learner:
     return Learner("random_forest", RandomForestClassifier, params)
 
 
-def linear_svc(iterations: int = 10) -> Learner:
-    return Learner("linear_svc", LinearSVC, {"maxIter": iterations}, undecided_score=0.0)
+def linear_svc(iterations: int = 10, tolerance: float = 1e-6) -> Learner:
+    """Stops early once twenty iterations together lower the objective by under ``tolerance``."""
+    params = {"maxIter": iterations, "tol": tolerance}
+    return Learner("linear_svc", LinearSVC, params, undecided_score=0.0)
 
 
 def factor_machine(step: float, iterations: int = 100, factors: int = 4) -> Learner:

@@ -23,7 +23,7 @@ from blocktime.session import materialize
 FLIGHTS = "flights"
 
 # Learners run hundreds of short stages. Tasks below the first size cost more than they save.
-MIN_EXAMPLES_PER_TASK = 20_000
+MIN_EXAMPLES_PER_TASK = 10_000
 MAX_EXAMPLES_PER_TASK = 500_000
 
 # Spark ML refuses infinite features, which the lenient cleaning profiles let through.
@@ -66,7 +66,8 @@ class DelayModel:
         """``score`` for rows that were encoded already, so that models can share that work."""
         if self.classifier is None:
             return encoded.withColumn(name, F.lit(None).cast("double"))
-        classified = self.classifier.transform(encoded)
+        # A copy lacks the training summary, whose reference to the session cannot go to tasks.
+        classified = self.classifier.copy().transform(encoded)
         output = "probability" if "probability" in classified.columns else "rawPrediction"
         score = F.when(F.col("is_known"), positive_class(F.col(output)))
         return classified.select(*encoded.columns, score.alias(name))

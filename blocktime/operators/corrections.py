@@ -16,9 +16,16 @@ from blocktime.sources.literals import conform
 from blocktime.sources.tables import KeyedTable
 
 FLIGHT_KEY = ["flight_id"]
+MESSAGE_KEY = ["update_id"]
 VERSION_COLUMNS = ["issued_at", "update_id"]
 
 
+def first_deliveries(messages: DataFrame, seen: DataFrame) -> DataFrame:
+    """One copy of each message whose ``update_id`` is not among those ``seen`` before."""
+    delivered_again = rows_with_keys(seen, messages.select(MESSAGE_KEY).distinct(), MESSAGE_KEY)
+    return messages.dropDuplicates(MESSAGE_KEY).join(delivered_again, MESSAGE_KEY, "left_anti")
+
+
 def latest_messages(messages: DataFrame, *per_flight: Column) -> DataFrame:
     """Each flight's message with the greatest ``issued_at``, then ``update_id``.
 

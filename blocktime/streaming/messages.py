@@ -1,13 +1,26 @@
-"""Jobs on the stream of correction messages, which may come twice and in any order."""
+"""Jobs on the stream of correction messages, which may come twice and in any order.
+
+Second deliveries are recognised by the ids that earlier batches stored, not by a streaming
+``dropDuplicates``. That would keep every id in executor state for ever, since no copy is too late,
+and would send all copies of a message to one task.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.operators.cleaning import STRICT
-from blocktime.operators.corrections import FLIGHT_KEY, RevisableRates, latest_messages
+from blocktime.operators.corrections import (
+    FLIGHT_KEY,
+    MESSAGE_KEY,
+    RevisableRates,
+    first_deliveries,
+    latest_messages,
+)
 from blocktime.operators.joins import rows_with_keys
 from blocktime.schema import RECORD_COLUMNS
-from blocktime.session import cached
+from blocktime.session import cached, concurrently
 from blocktime.sources.output import Output
 from blocktime.streaming.runner import read_stream, run_stream
 
@@ -17,26 +30,6 @@ DAILY_RATES = (
 )
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Pass each message of a stream on once, in the micro-batch that first brings it.
-
-    A streaming ``dropDuplicates`` would send all copies of a message to one task. An aggregate
-    merges them before the shuffle. Its state remembers the first batch that held the message, by
-    the batch's timestamp, which is the same when a batch is replayed.
-    """
-    content = [name for name in messages.columns if name != "update_id"]
-    return (
-        messages.withColumn("batch_time", F.current_timestamp())
-        .groupBy("update_id")
-        .agg(
-            *[F.any_value(name).alias(name) for name in content],
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def stream_clean_flights(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -45,14 +38,18 @@ def stream_clean_flights(
     Appends to ``clean_messages``, and to ``rejected_messages`` with the rules they break.
     """
     out = Output(spark, output)
-    messages = first_deliveries(read_stream(spark, source, "flight_updates"))
+    messages = read_stream(spark, source, "flight_updates")
     clean = out.table("clean_messages", STRICT.clean(messages, CLEAN_COLUMNS).schema)
-    rejected = out.table("rejected_messages")
+    rejected = out.table("rejected_messages", STRICT.rejected(messages).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            clean.append(STRICT.clean(batch, CLEAN_COLUMNS), number)
-            rejected.append(STRICT.rejected(batch), number)
+        passed, failed = (table.read(number - 1).select(MESSAGE_KEY) for table in (clean, rejected))
+        with cached(first_deliveries(batch, passed.union(failed))) as new:
+            appends = [
+                partial(clean.append, STRICT.clean(new, CLEAN_COLUMNS), number),
+                partial(rejected.append, STRICT.rejected(new), number),
+            ]
+            concurrently(spark, appends)
 
     run_stream(messages, store, out, interval)
     return clean.read()
@@ -63,20 +60,21 @@ def stream_latest_flights(
 ) -> DataFrame:
     """Keep ``latest_flights`` at the newest version of every flight, and count its versions."""
     out = Output(spark, output)
-    messages = first_deliveries(read_stream(spark, source, "flight_updates"))
-    messages = messages.withColumn("versions", F.lit(1).cast("bigint"))
-    table = out.keyed_table("latest_flights", FLIGHT_KEY, messages.schema)
+    messages = read_stream(spark, source, "flight_updates").withColumn("versions", F.expr("1L"))
+    seen = out.table("message_ids", "update_id bigint")
+    latest = out.keyed_table("latest_flights", FLIGHT_KEY, messages.schema)
 
     def newest(rows: DataFrame) -> DataFrame:
         return latest_messages(rows, F.sum("versions").alias("versions"))
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(newest(batch)) as arrived:
-            stored = rows_with_keys(table.read(), arrived, FLIGHT_KEY)
-            table.upsert(newest(arrived.unionByName(stored)), number)
+        with cached(newest(first_deliveries(batch, seen.read(number - 1)))) as arrived:
+            stored = rows_with_keys(latest.read(number - 1), arrived, FLIGHT_KEY)
+            latest.upsert(newest(arrived.unionByName(stored)), number)
+        seen.append(batch.select(MESSAGE_KEY).distinct(), number)
 
     run_stream(messages, store, out, interval)
-    return table.read().select("flight_id", "update_id", "versions", *RECORD_COLUMNS)
+    return latest.read().select("flight_id", "update_id", "versions", *RECORD_COLUMNS)
 
 
 def stream_origin_daily_delays(

@@ -13,7 +13,7 @@ from blocktime.sources.output import Output
 # Session setting and default for the input of one micro-batch, which splits up a large backlog.
 BATCH_BYTES = ("spark.blocktime.batchBytes", 64 * 2**30)
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
@@ -33,23 +33,16 @@ def read_stream(spark: SparkSession, source: str, name: str, limited: bool = Tru
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Keep state on disk and in one partition per core, unless the session says otherwise."""
-    defaults = {
-        f"{_STATE_STORE}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream's partitions are fixed at its start, and each costs files in every micro-batch."""
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        spark.conf.unset(_PARTITIONS)
 
 
 def run_stream(
@@ -65,7 +58,7 @@ def run_stream(
     so tables that use the number as their version receive every row exactly once.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(output.spark):
+    with _one_partition_per_core(output.spark):
         query = (
             stream.writeStream.foreachBatch(store_batch)
             .outputMode("update")
