@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import resources
 from string import Template
 
@@ -53,6 +54,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+@cache
 def _sql_files() -> dict[str, str]:
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")

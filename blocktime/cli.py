@@ -32,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Its main result is stored as the table ``result`` in the output folder."""
+    """Run one job. Unless it stores its main result itself, that becomes the table ``result``."""
     arguments = vars(build_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blocktime").setLevel(logging.INFO)
@@ -44,4 +44,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(spark, **{name: arguments[name] for name in accepted})
     except FileNotFoundError as error:
         raise SystemExit(str(error)) from error
-    preview("result", Output(spark, arguments["output"]).write("result", result))
+    output = Output(spark, arguments["output"])
+    preview("result", result if output.holds(result) else output.write("result", result))

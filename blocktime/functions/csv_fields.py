@@ -2,12 +2,13 @@
 
 Spark's CSV reader maps fields by position, pads short lines and closes open quotes silently.
 Deliveries differ in layout and such lines have to be set aside, so they are split here instead.
+The functions take the name of a column or any other SQL expression.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The spelling that a field must have for each type, from the narrowest type to the widest.
+# The spelling that a field must have for each type.
 TYPE_PATTERNS = {
     "int": r"-?[0-9]+",
     "bigint": r"-?[0-9]+",
@@ -15,30 +16,55 @@ TYPE_PATTERNS = {
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
+# One bit per type, from the narrowest type to the widest.
+TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
+
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
 
 
-def has_open_quote(line: Column) -> Column:
-    """Whether the line ends inside quotes, that is, holds an odd number of them."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def split_fields(line: str) -> Column:
+    """The line's fields without their enclosing quotes; null if a quote stays open."""
+    written = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}')"
+    inside = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    unquoted = f"""IF(startswith(field, '"') AND endswith(field, '"'), {inside}, field)"""
+    return F.expr(
+        f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
+                 WHEN (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0
+                 THEN transform({written}, field -> {unquoted})
+            END"""
+    )
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+def _is_spelled(field: str, type_name: str) -> str:
+    return rf"{field} RLIKE r'\A(?:{TYPE_PATTERNS[type_name]})\z'"
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields without their enclosing quotes; null if a quote stays open."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        ~has_open_quote(line), F.transform(quoted, _unquote)
+def read_as(field: str, type_name: str) -> Column:
+    """The field as a value of the type; null if it is empty or does not fit."""
+    if type_name == "string":
+        return F.expr(f"IF({field} = '', NULL, {field})")
+    return F.expr(f"IF({_is_spelled(field, type_name)}, try_cast({field} AS {type_name}), NULL)")
+
+
+def fitting_types(field: str) -> Column:
+    """The sum of the ``TYPE_BITS`` of all types that the field fits; null if empty."""
+
+    def bit_if_in_range(type_name: str) -> str:
+        return f"IF(try_cast({field} AS {type_name}) IS NULL, 0, {TYPE_BITS[type_name]})"
+
+    return F.expr(
+        f"""CASE WHEN {field} = '' THEN NULL
+                 WHEN {_is_spelled(field, "bigint")}
+                 THEN {bit_if_in_range("int")} + {bit_if_in_range("bigint")} + {TYPE_BITS["double"]}
+                 WHEN {_is_spelled(field, "double")} THEN {TYPE_BITS["double"]}
+                 WHEN {_is_spelled(field, "date")} THEN {bit_if_in_range("date")}
+                 ELSE 0
+            END"""
     )
 
 
-def read_as(field: Column, type_name: str) -> Column:
-    """The field as a value of the type; null if it is empty or does not fit."""
-    if type_name == "string":
-        return F.when(field != "", field)
-    return F.when(field.rlike(rf"\A(?:{TYPE_PATTERNS[type_name]})\z"), field.try_cast(type_name))
+def narrowest_type(bits: str) -> Column:
+    """The name of the first type in a sum of ``TYPE_BITS``, or ``string`` if there is none."""
+    cases = [f"WHEN {bits} & {bit} > 0 THEN '{name}'" for name, bit in TYPE_BITS.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 'string' END")

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 
 
 def as_category(index: Column, name: str, levels: int) -> Column:
-    """Name an index column and tell Spark ML that it holds ``levels`` unordered categories."""
-    return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": levels}})
+    """Name an index column and tell Spark ML that it holds ``levels`` unordered categories.
+
+    The index becomes a double, because ``VectorAssembler`` drops the mark from any other type.
+    """
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": levels}}
+    return index.cast("double").alias(name, metadata=metadata)
 
 
 def positive_class(vector: Column) -> Column:

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.models.learners import Learner
-from blocktime.models.training import FLIGHTS, DelayModel, TrainingSet, encode, merge_examples
-from blocktime.models.validation import Validation, fit_folds, fold_areas, mean_area
+from blocktime.models.training import FLIGHTS, DelayModel, TrainingSet, merge_examples
+from blocktime.models.validation import Validation, mean_area, validate
 from blocktime.operators import sampling, verdicts
 from blocktime.operators.balancing import ClassCounts, Undersampling, class_balance
 from blocktime.operators.cleaning import STRICT, Profile
 from blocktime.operators.curves import ScoreCurve
 from blocktime.operators.features import FeatureSet
+from blocktime.operators.joins import LookupTable
 from blocktime.operators.sampling import TEST, TRAIN, UNUSED
 from blocktime.session import concurrently, materialize
 from blocktime.sources.literals import literal_table
@@ -32,67 +33,51 @@ class Design:
     balance: Undersampling | None = None
     validation: Validation | None = None
 
+    def assign_roles(self, raw_flights: DataFrame) -> DataFrame:
+        """The clean flights with their features and ``role``, which is null outside the sample.
+
+        The split comes before the balancing, so test flights keep the real class mix and are never
+        trained on.
+        """
+        columns = ["flight_id", *self.feature_set.columns, "is_delayed"]
+        role = F.when(sampling.is_drawn(self.sample), sampling.split_role())
+        flights = self.profile.clean(raw_flights, columns).withColumn("role", role)
+        if self.balance is None:
+            return flights
+        is_train = F.col("role") == TRAIN
+        is_surplus = is_train & ~self.balance.keeps(ClassCounts.of(flights.where(is_train)))
+        return flights.withColumn("role", F.when(is_surplus, UNUSED).otherwise(F.col("role")))
+
 
 class Experiment:
     """A design applied to raw flights.
 
-    Creating it gives each clean flight its ``role`` and prepares the training examples. The split
-    comes before the balancing, so test flights keep the real class mix and are never trained on.
+    Creating it merges the flights into examples and reports the sizes of the sets. Validation,
+    training, testing and all metrics work on those examples. Only ``all_flights`` reads the flights
+    again, to hand each of them its score.
     """
 
     def __init__(self, raw_flights: DataFrame, design: Design, output: Output):
         self.design = design
         self.output = output
-        columns = design.feature_set.columns
-        clean = design.profile.clean(raw_flights, ["flight_id", *columns, "is_delayed"])
-        self.flights, self.class_balance = self._assign_roles(clean)
-
-        train = self.flights.where(F.col("role") == TRAIN)
-        if design.validation:
-            train, columns = train.withColumn("fold", design.validation.fold()), [*columns, "fold"]
-        self.examples = materialize(merge_examples(train, columns))
-        if design.balance:
-            reached = ClassCounts.of(self.examples, FLIGHTS)
-            output.report(balanced_flights=sum(reached), balanced_classes=reached._asdict())
-
-    def _assign_roles(self, clean: DataFrame) -> tuple[DataFrame, dict]:
-        design = self.design
-        split = clean.withColumn(
-            "role", F.when(sampling.is_drawn(design.sample), sampling.split_role())
-        )
-        sizes = materialize(merge_examples(split, ["role"]))
-        balance = class_balance(sizes, FLIGHTS).first().asDict()
-        counts = {(role, label): flights for role, label, flights in sizes.collect()}
-        train, test = (
-            ClassCounts(*[counts.get((role, label), 0) for label in (0, 1)])
-            for role in (TRAIN, TEST)
-        )
-        self.output.report(
-            clean_flights=balance["total_flights"],
-            class_balance=balance,
-            train_flights=sum(train),
-            test_flights=sum(test),
-        )
-        flights = split.where(F.col("role").isNotNull())
-        if design.balance:
-            stays = (F.col("role") == TEST) | design.balance.keeps(train)
-            flights = flights.withColumn("role", F.when(stays, F.col("role")).otherwise(UNUSED))
-        return flights, balance
+        flights = design.assign_roles(raw_flights)
+        self.flights = flights.where(F.col("role").isNotNull())
+        self._examples = materialize(merge_examples(flights, self._example_columns()))
+        self.class_balance = class_balance(self._examples, FLIGHTS).first().asDict()
+        self._report_sizes()
 
-    def test_flights(self) -> DataFrame:
-        return self.flights.where(F.col("role") == TEST)
-
-    def training_set(self, class_weight: Column | None = None) -> TrainingSet:
-        return TrainingSet.from_examples(self.examples, self.design.feature_set, class_weight)
+    def examples(self, *roles: str) -> DataFrame:
+        """The examples of the training flights, the test flights or both."""
+        return self._examples.where(F.col("role").isin(*roles))
 
     def choose(self, candidates: Sequence[Learner]) -> Learner:
         """Validate the candidates and return the first one with the best mean AUC."""
         started = time.perf_counter()
-        held_out = self.design.validation.held_out
-        models = fit_folds(self.examples, self.design.feature_set, candidates, held_out)
+        design = self.design
+        outcome = validate(self.examples(TRAIN), design.feature_set, candidates, design.validation)
         results = [
             {"params": dict(learner.params), "fold_auc": areas, "mean_auc": mean_area(areas)}
-            for learner, areas in zip(candidates, fold_areas(self.examples, models))
+            for learner, areas in zip(candidates, outcome.fold_areas)
         ]
         best = max(range(len(candidates)), key=lambda number: results[number]["mean_auc"] or 0)
         self.output.report(
@@ -105,12 +90,29 @@ class Experiment:
     def train(self, learner: Learner, class_weight: Column | None = None) -> DelayModel:
         """Fit one learner to all training flights."""
         started = time.perf_counter()
-        model = self.training_set(class_weight).fit(learner)
+        model = self._training_set(class_weight).fit(learner)
         self.output.report(training_seconds=time.perf_counter() - started)
         return model
 
+    def test(self, model: DelayModel, learner: Learner) -> DataFrame:
+        """Store and return ``test_scores``, store their curves, and report AUC and accuracy."""
+        scored = model.score(self.examples(TEST).drop("fold"))
+        scores = self.output.write("test_scores", scored.withColumns(_judgement(learner, "score")))
+        curve = ScoreCurve.exact(scores, flights_per_row=FLIGHTS).materialized()
+        accuracy = verdicts.accuracy(scores, flights_per_row=FLIGHTS)
+        areas = curve.area().select("model_name", "auc")
+        stored = self.output.write_all(
+            test_metrics=accuracy.join(areas, "model_name", "left"),
+            confusion_matrix=verdicts.confusion_matrix(scores, flights_per_row=FLIGHTS),
+            roc_points=curve.roc_points(),
+            precision_recall_points=curve.precision_recall_points(),
+        )
+        metrics = stored["test_metrics"].first()
+        self.output.report(test_metrics=metrics.asDict() if metrics else None)
+        return scores
+
     def run(self, *candidates: Learner) -> tuple[Learner, DataFrame]:
-        """Validate, train the winner and test it. Returns it with its test predictions."""
+        """Validate, train the winner and test it. Returns it with its ``test_scores``."""
         if len(candidates) == 1:
             # Validation cannot change the choice, so training need not wait for it.
             steps = [partial(self.choose, candidates), partial(self.train, candidates[0])]
@@ -120,63 +122,82 @@ class Experiment:
             model = self.train(winner)
         return winner, self.test(model, winner)
 
-    def test(self, model: DelayModel, learner: Learner) -> DataFrame:
-        """Store the test predictions and their curves, and report AUC and accuracy."""
-        predictions = self.output.write(
-            "predictions",
-            model.score(self.test_flights()).select(
-                "flight_id", "role", "is_delayed", *_judgement(learner, "score")
-            ),
-        )
-        curve = ScoreCurve.exact(predictions)
-        areas = curve.area().select("model_name", "auc")
-        stored = self.output.write_all(
-            test_metrics=verdicts.accuracy(predictions).join(areas, "model_name", "left"),
-            confusion_matrix=verdicts.confusion_matrix(predictions),
-            roc_points=curve.roc_points(),
-            precision_recall_points=curve.precision_recall_points(),
-        )
-        metrics = stored["test_metrics"].first()
-        self.output.report(test_metrics=metrics.asDict() if metrics else None)
-        return predictions
-
     def compare(self, learners: Mapping[str, Learner]) -> DataFrame:
-        """Train several learners on one encoding and store a table of how they do.
+        """Train several learners on one encoding and store a ``comparison`` of how they do.
 
-        Returns the test flights with a score column for each key of ``learners``. The learners
-        run one after the other, so that their times are comparable.
+        Returns ``test_scores`` with a score column for each key of ``learners``. The learners run
+        one after the other, so that their training times are comparable.
         """
-        training = self.training_set()
-        scored = encode(training.encoder, self.test_flights())
+        training = self._training_set()
+        scored = training.encoder.transform(self.examples(TEST).drop("fold"))
         runs = []
         for column, learner in learners.items():
             started = time.perf_counter()
             scored = training.fit(learner).score_encoded(scored, column)
             runs.append((learner.name, time.perf_counter() - started))
-        predictions = self.output.write(
-            "predictions", scored.select("flight_id", "role", "is_delayed", *learners)
-        )
+        scores = self.output.write("test_scores", scored.drop("features", "is_known"))
 
-        judgements = [F.struct(_judgement(learner, column)) for column, learner in learners.items()]
-        metrics = verdicts.area_and_accuracy(
-            predictions.select("is_delayed", F.inline(F.array(judgements)))
-        )
-        times = literal_table(self.output.spark, runs, "model_name string, seconds double")
-        comparison = times.join(metrics, "model_name", "left").select(
-            "model_name", "auc", "accuracy", "seconds"
+        per_learner = [
+            F.struct([value.alias(name) for name, value in _judgement(learner, column).items()])
+            for column, learner in learners.items()
+        ]
+        judged = scores.select("is_delayed", FLIGHTS, F.inline(F.array(per_learner)))
+        comparison = (
+            literal_table(self.output.spark, runs, "model_name string, seconds double")
+            .join(verdicts.area_and_accuracy(judged, flights_per_row=FLIGHTS), "model_name", "left")
+            .select("model_name", "auc", "accuracy", "seconds")
         )
         preview("comparison", self.output.write("comparison", comparison))
-        return predictions
+        return scores
+
+    def all_flights(self, test_scores: DataFrame, *columns: str) -> DataFrame:
+        """Every flight with its role and the given columns of ``test_scores``, null if untested."""
+        keys = [*self.design.feature_set.columns, "role", "is_delayed"]
+        scores = LookupTable.measure(test_scores.select(*keys, *columns), keys)
+        if scores.is_small:
+            flights = scores.attach(self.flights)
+        else:
+            # Reading the other flights a second time is cheaper than shuffling them.
+            is_test = F.col("role") == TEST
+            tested, others = self.flights.where(is_test), self.flights.where(~is_test)
+            flights = scores.attach(tested).unionByName(others, allowMissingColumns=True)
+        return flights.select("flight_id", "role", "is_delayed", *columns)
+
+    def _example_columns(self) -> list[Column | str]:
+        """Flights that are neither trained nor tested on lose their features, and are only counted."""
+        columns = [
+            F.expr(f"IF(role IN ('{TRAIN}', '{TEST}'), {name}, NULL) AS {name}")
+            for name in self.design.feature_set.columns
+        ]
+        if self.design.validation:
+            fold = F.when(F.col("role") == TRAIN, self.design.validation.fold())
+            columns.append(fold.alias("fold"))
+        return [*columns, "role"]
+
+    def _report_sizes(self) -> None:
+        sizes = merge_examples(self._examples, ["role"], FLIGHTS).collect()
+
+        def flights(*roles: str, classes: Sequence[int] = (0, 1)) -> int:
+            return sum(size for role, label, size in sizes if role in roles and label in classes)
+
+        self.output.report(
+            clean_flights=self.class_balance["total_flights"],
+            class_balance=self.class_balance,
+            train_flights=flights(TRAIN, UNUSED),
+            test_flights=flights(TEST),
+        )
+        if self.design.balance:
+            reached = ClassCounts(flights(TRAIN, classes=[0]), flights(TRAIN, classes=[1]))
+            self.output.report(balanced_flights=sum(reached), balanced_classes=reached._asdict())
 
-    def all_flights(self, predictions: DataFrame) -> DataFrame:
-        """The test predictions followed by the other flights, whose scores are null."""
-        others = self.flights.where(F.col("role") != TEST).select("flight_id", "role", "is_delayed")
-        return predictions.drop("model_name").unionByName(others, allowMissingColumns=True)
+    def _training_set(self, class_weight: Column | None = None) -> TrainingSet:
+        feature_set = self.design.feature_set
+        return TrainingSet.from_examples(self.examples(TRAIN), feature_set, class_weight)
 
 
-def _judgement(learner: Learner, score: str) -> list[Column]:
-    return [
-        F.lit(learner.name).alias("model_name"),
-        F.col(score).alias("score"),
-        (F.col(score) > learner.undecided_score).cast("int").alias("prediction"),
-    ]
+def _judgement(learner: Learner, score: str) -> dict[str, Column]:
+    return {
+        "model_name": F.lit(learner.name),
+        "score": F.col(score),
+        "prediction": (F.col(score) > learner.undecided_score).cast("int"),
+    }

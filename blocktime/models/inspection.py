@@ -5,8 +5,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.models.training import FLIGHTS, DelayModel, encode
+from blocktime.models.training import FLIGHTS, DelayModel
 from blocktime.operators.curves import ScoreCurve
+from blocktime.session import materialize
 from blocktime.sources.literals import literal_table
 
 
@@ -37,15 +38,17 @@ def metrics_by_tree_count(model: DelayModel, examples: DataFrame, by: str) -> Da
 
     Every tree is applied once; the shorter models' margins are running sums of the trees' outputs.
     """
-    rows = encode(model.encoder, examples).where("is_known")
+    rows = model.encoder.transform(examples).where("is_known")
     contributions = []
     if model.classifier is not None:
         weighted_trees = zip(model.classifier.trees, model.classifier.treeWeights)
         for number, (tree, weight) in enumerate(weighted_trees):
             rows = tree.setPredictionCol(f"tree_{number}").transform(rows)
             contributions.append(F.col(f"tree_{number}") * weight)
-    margins = F.array(*accumulate(contributions)).cast("array<double>")
-    staged = rows.select(by, "is_delayed", FLIGHTS, F.posexplode(margins).alias("tree", "margin"))
+    margins = F.array(*accumulate(contributions)).cast("array<double>").alias("margins")
+    staged = materialize(rows.select(by, "is_delayed", FLIGHTS, margins)).select(
+        by, "is_delayed", FLIGHTS, F.posexplode("margins").alias("tree", "margin")
+    )
     # Spark's boosted trees give the delay probability 1 / (1 + exp(-2 * margin)).
     loss = F.expr(f"sum({FLIGHTS} * log1p(exp(IF(is_delayed = 1, -2, 2) * margin))) AS loss")
     curve = ScoreCurve.exact(staged, [by, "tree"], "margin", FLIGHTS, [loss])

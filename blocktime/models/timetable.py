@@ -22,7 +22,7 @@ def score_timetable(model: DelayModel, timetable: DataFrame) -> DataFrame:
     return model.score(rows).select(
         "schedule_id",
         F.when(~F.col("is_valid"), "invalid")
-        .when(~F.col("is_known"), "unseen")
+        .when(F.col("score").isNull(), "unseen")
         .otherwise("scored")
         .alias("status"),
         F.when(F.col("is_valid"), F.col("score")).alias("score"),

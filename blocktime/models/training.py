@@ -1,9 +1,9 @@
 """Fitting classifiers to labelled flights, and scoring with them.
 
 A timetable repeats day after day, so far fewer distinct combinations of features and outcome
-exist than flights. Training therefore runs on *examples*: one row per combination, weighted by its
-number of ``flights``. The loss is that of all the flights, but the many passes of an iterative
-learner go over a table that hardly grows with the history.
+exist than flights. Training and testing therefore run on *examples*: one row per combination,
+weighted by its number of ``flights``. The loss is that of all the flights, but the many passes of
+an iterative learner go over a table that hardly grows with the history.
 """
 
 import math
@@ -22,30 +22,17 @@ from blocktime.session import materialize
 
 FLIGHTS = "flights"
 
-# Learners run hundreds of short stages. Tasks below the first size cost more than they save.
-MIN_EXAMPLES_PER_TASK = 10_000
-MAX_EXAMPLES_PER_TASK = 500_000
-
-# Spark ML refuses infinite features, which the lenient cleaning profiles let through.
-LARGEST_NUMBER = 1e15
+# Feature values per task. Learners run hundreds of short stages, in which smaller tasks cost more
+# than they save. Larger ones would strain memory, since the tree learners cache every value.
+MIN_VALUES_PER_TASK = 150_000
+MAX_VALUES_PER_TASK = 50_000_000
 
 
 def merge_examples(
-    rows: DataFrame, columns: Sequence[str], flights_per_row: str = "1"
+    rows: DataFrame, columns: Sequence[Column | str], flights_per_row: str = "1"
 ) -> DataFrame:
     """One row per combination of the columns and ``is_delayed``, with its number of flights."""
-    return rows.groupBy(*columns, "is_delayed").agg(F.sum(F.expr(flights_per_row)).alias(FLIGHTS))
-
-
-def _finite(value: Column) -> Column:
-    return F.when(F.abs(value) > LARGEST_NUMBER, F.signum(value) * LARGEST_NUMBER).otherwise(value)
-
-
-def encode(encoder: FeatureEncoder, rows: DataFrame) -> DataFrame:
-    """Add the ``features`` that a classifier sees, and ``is_known``."""
-    numbers = rows.select(*encoder.feature_set.numbers).dtypes
-    limited = {name: _finite(F.col(name)) for name, kind in numbers if kind == "double"}
-    return encoder.transform(rows.withColumns(limited))
+    return rows.groupBy(*columns, "is_delayed").agg(F.expr(f"sum({flights_per_row}) AS {FLIGHTS}"))
 
 
 @dataclass(frozen=True)
@@ -56,11 +43,11 @@ class DelayModel:
     classifier: Model | None
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add ``is_known`` and the score, which is null for a category that training lacked.
+        """Add the score, which is null for a category that training lacked.
 
         The score is the delay probability, or the signed margin of a classifier without one.
         """
-        return self.score_encoded(encode(self.encoder, rows), name).drop("features")
+        return self.score_encoded(self.encoder.transform(rows), name).select(*rows.columns, name)
 
     def score_encoded(self, encoded: DataFrame, name: str = "score") -> DataFrame:
         """``score`` for rows that were encoded already, so that models can share that work."""
@@ -82,6 +69,7 @@ class TrainingSet:
 
     @classmethod
     def from_flights(cls, flights: DataFrame, feature_set: FeatureSet) -> Self:
+        """Merge labelled flights into examples and encode those."""
         examples = materialize(merge_examples(flights, feature_set.columns))
         return cls.from_examples(examples, feature_set)
 
@@ -96,24 +84,23 @@ class TrainingSet:
         """
         encoder = feature_set.fit(examples, FLIGHTS)
         content = [*feature_set.columns, "is_delayed"]
-        laid_out = (
-            merge_examples(examples, feature_set.columns, FLIGHTS)
-            .repartition(_task_count(examples), *content)
-            .sortWithinPartitions(*content)
-        )
+        spread = examples.repartition(_task_count(examples, encoder), *content)
+        merged = merge_examples(spread, feature_set.columns, FLIGHTS)
         weight = F.col(FLIGHTS) * (F.lit(1.0) if class_weight is None else class_weight)
-        vectors = encode(encoder, laid_out).select(
+        vectors = encoder.transform(merged.sortWithinPartitions(content)).select(
             "features", as_category(F.col("is_delayed"), "label", 2), weight.alias("weight")
         )
         return cls(encoder, materialize(vectors))
 
     def fit(self, learner: Learner) -> DelayModel:
+        """Train one learner on the vectors."""
         if self.encoder.max_levels == 0:
             return DelayModel(self.encoder, None)
         return DelayModel(self.encoder, learner.build(self.encoder).fit(self.vectors))
 
 
-def _task_count(examples: DataFrame) -> int:
-    rows, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, rows // MIN_EXAMPLES_PER_TASK)
-    return max(1, worthwhile, math.ceil(rows / MAX_EXAMPLES_PER_TASK))
+def _task_count(examples: DataFrame, encoder: FeatureEncoder) -> int:
+    values = examples.count() * encoder.vector_size
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, values // MIN_VALUES_PER_TASK)
+    return max(1, worthwhile, math.ceil(values / MAX_VALUES_PER_TASK))

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import fmean
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.draws import uniform
 from blocktime.models.learners import Learner
-from blocktime.models.training import FLIGHTS, DelayModel, TrainingSet
+from blocktime.models.training import FLIGHTS, TrainingSet
 from blocktime.operators import sampling
 from blocktime.operators.curves import ScoreCurve
 from blocktime.operators.features import FeatureSet
-from blocktime.session import concurrently
+from blocktime.session import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -45,46 +46,49 @@ class SampledHoldOut:
 
 
 Validation = CrossValidation | SampledHoldOut
-FoldModels = dict[int, list[DelayModel]]
 
 
-def fit_folds(
-    examples: DataFrame,
-    feature_set: FeatureSet,
-    learners: Sequence[Learner],
-    held_out: Sequence[int],
-) -> FoldModels:
-    """For each held-out ``fold``, fit the encoding and all learners to the other folds."""
-    spark = examples.sparkSession
-
-    def fit_without(fold: int) -> list[DelayModel]:
-        training = TrainingSet.from_examples(examples.where(F.col("fold") != fold), feature_set)
-        return concurrently(spark, [partial(training.fit, learner) for learner in learners])
+class Outcome(NamedTuple):
+    """The held-out examples, and per learner each fold's exact AUC, None if a class is missing.
 
-    return dict(zip(held_out, concurrently(spark, [partial(fit_without, n) for n in held_out])))
+    An example appears once per learner, with the learner's number as ``candidate`` and its ``score``.
+    """
 
+    scores: DataFrame
+    fold_areas: list[list[float | None]]
 
-def score_held_out(rows: DataFrame, models: FoldModels) -> DataFrame:
-    """Score each fold's rows with the models that lack it; ``candidate`` numbers the learners."""
-    return reduce(
-        DataFrame.unionByName,
-        [
-            model.score(rows.where(F.col("fold") == fold)).withColumn("candidate", F.lit(number))
-            for fold, candidates in models.items()
-            for number, model in enumerate(candidates)
-        ],
-    )
 
+def validate(
+    examples: DataFrame,
+    feature_set: FeatureSet,
+    learners: Sequence[Learner],
+    validation: Validation,
+) -> Outcome:
+    """Score each held-out ``fold`` with an encoding and models fitted to the other folds only."""
+    spark = examples.sparkSession
 
-def fold_areas(examples: DataFrame, models: FoldModels) -> list[list[float | None]]:
-    """Per learner, the exact AUC of each held-out fold; None where a class is missing."""
-    scored = score_held_out(examples, models)
-    curve = ScoreCurve.exact(scored, ["candidate", "fold"], flights_per_row=FLIGHTS)
+    def score_fold(fold: int) -> DataFrame:
+        training = TrainingSet.from_examples(examples.where(f"fold <> {fold}"), feature_set)
+        models = concurrently(spark, [partial(training.fit, learner) for learner in learners])
+        scored = training.encoder.transform(examples.where(f"fold = {fold}"))
+        names = [f"score_{number}" for number in range(len(models))]
+        for model, name in zip(models, names):
+            scored = model.score_encoded(scored, name)
+        per_learner = F.posexplode(F.array(names)).alias("candidate", "score")
+        return scored.select(*examples.columns, per_learner)
+
+    folds = concurrently(spark, [partial(score_fold, fold) for fold in validation.held_out])
+    scores = materialize(reduce(DataFrame.unionByName, folds))
+    curve = ScoreCurve.exact(scores, ["candidate", "fold"], flights_per_row=FLIGHTS)
     areas = {(row.candidate, row.fold): row.auc for row in curve.area().collect()}
-    candidates = range(max(map(len, models.values())))
-    return [[areas.get((candidate, fold)) for fold in models] for candidate in candidates]
+    fold_areas = [
+        [areas.get((candidate, fold)) for fold in validation.held_out]
+        for candidate in range(len(learners))
+    ]
+    return Outcome(scores, fold_areas)
 
 
 def mean_area(areas: Sequence[float | None]) -> float | None:
+    """The mean AUC of the folds that have one."""
     known = [area for area in areas if area is not None]
     return fmean(known) if known else None

@@ -6,7 +6,6 @@ It is applied by a join: a broadcast while it is small, and a salted shuffle oth
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
 from operator import and_
 from typing import Self
@@ -20,6 +19,8 @@ from blocktime.operators.ordering import number_rows
 NAMES = ("airline", "origin", "dest")
 NAMES_AND_ROUTE = (*NAMES, "route")
 
+_ENTRY = ("category", "category_idx")
+
 
 def _one_row_per_value(rows: DataFrame, features: Sequence[str], *carried: Column) -> DataFrame:
     values = rows.unpivot(list(carried), list(features), "feature", "category")
@@ -27,8 +28,8 @@ def _one_row_per_value(rows: DataFrame, features: Sequence[str], *carried: Colum
 
 
 def _per_feature(values: Mapping[str, int]) -> Column:
-    lookup = F.create_map(*[F.lit(item) for pair in values.items() for item in pair])
-    return lookup[F.col("feature")]
+    cases = " ".join(f"WHEN '{feature}' THEN {value}" for feature, value in values.items())
+    return F.expr(f"CASE feature {cases} END")
 
 
 @dataclass(frozen=True)
@@ -64,25 +65,28 @@ class Dictionary:
         """Measure stored levels, whose numbers may start anywhere but are consecutive."""
         firsts, sizes, byte_sizes = (dict.fromkeys(features, 0) for _ in range(3))
         extents = levels.groupBy("feature").agg(
-            F.min("category_idx"), F.count("*"), total_bytes("category", "category_idx")
+            F.min("category_idx"), F.count("*"), total_bytes(levels.select(*_ENTRY))
         )
         for feature, *extent in extents.collect():
             firsts[feature], sizes[feature], byte_sizes[feature] = extent
         from_zero = (F.col("category_idx") - _per_feature(firsts)).cast("int")
         return cls(levels.withColumn("category_idx", from_zero), sizes, byte_sizes)
 
+    def lookup(self, feature: str) -> LookupTable:
+        """One feature's values with their ``<feature>_idx``."""
+        entries = self.levels.where(f"feature = '{feature}'").select(*_ENTRY)
+        named = entries.toDF(feature, f"{feature}_idx")
+        return LookupTable(named, [feature], self.bytes_per_feature[feature])
+
     def index(self, rows: DataFrame) -> DataFrame:
         """Add ``<feature>_idx`` for each feature; it is null for a missing or unknown value."""
-        for feature, size_in_bytes in self.bytes_per_feature.items():
-            entries = self.levels.where(F.col("feature") == feature).select(
-                F.col("category").alias(feature), F.col("category_idx").alias(f"{feature}_idx")
-            )
-            rows = LookupTable(entries, feature, size_in_bytes).attach(rows)
+        for feature in self.sizes:
+            rows = self.lookup(feature).attach(rows)
         return rows
 
     def all_known(self) -> Column:
         """Whether ``index`` found all of a row's values."""
-        return reduce(and_, [F.col(f"{feature}_idx").isNotNull() for feature in self.sizes])
+        return F.expr(" AND ".join(f"{feature}_idx IS NOT NULL" for feature in self.sizes))
 
     def block_starts(self, drop_last: bool) -> dict[str, int]:
         """Where each feature's block begins when the indicators of all are laid side by side."""

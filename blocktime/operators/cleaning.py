@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions import flight, rules
@@ -25,9 +25,8 @@ DERIVED_COLUMNS: dict[str, Callable[[], Column]] = {
 
 def select_columns(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Select raw and derived columns by name."""
-    return records.select(
-        *[DERIVED_COLUMNS[name]().alias(name) if name in DERIVED_COLUMNS else name for name in names]
-    )
+    derived = {name: DERIVED_COLUMNS[name]() for name in names if name in DERIVED_COLUMNS}
+    return records.withColumns(derived).select(*names)
 
 
 @dataclass(frozen=True)
@@ -47,18 +46,16 @@ class Profile:
         failing = records.where(~rules.passes(self.rules))
         return failing.withColumn("failed_rules", rules.failed_rules(self.rules))
 
-    def counted(self, records: DataFrame) -> tuple[DataFrame, Observation]:
-        """Count raw, operated and clean flights on the way, during the next pass over them."""
-        counts = Observation()
-        observed = records.observe(
-            counts,
+    def counts(self) -> list[Column]:
+        """Aggregates for the number of raw, operated and clean flights."""
+        return [
             F.count("*").alias("raw_flights"),
             F.count_if(rules.passes(rules.OPERATED)).alias("operated_flights"),
             F.count_if(rules.passes(self.rules)).alias("clean_flights"),
-        )
-        return observed, counts
+        ]
 
     def with_rules(self, **more_rules: str) -> Self:
+        """The profile with further named SQL conditions."""
         return replace(self, rules={**self.rules, **more_rules})
 
     def with_known_delay(self) -> Self:

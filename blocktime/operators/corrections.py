@@ -22,7 +22,7 @@ VERSION_COLUMNS = ["issued_at", "update_id"]
 
 def first_deliveries(messages: DataFrame, seen: DataFrame) -> DataFrame:
     """One copy of each message whose ``update_id`` is not among those ``seen`` before."""
-    delivered_again = rows_with_keys(seen, messages.select(MESSAGE_KEY).distinct(), MESSAGE_KEY)
+    delivered_again = rows_with_keys(seen, messages, MESSAGE_KEY)
     return messages.dropDuplicates(MESSAGE_KEY).join(delivered_again, MESSAGE_KEY, "left_anti")
 
 

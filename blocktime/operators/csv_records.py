@@ -4,83 +4,61 @@ Every line is matched with its own file's header and then handled alone. No step
 in one place, so one file may be as large as all the others together.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.csv_fields import TYPE_PATTERNS, read_as, split_fields
+from blocktime.functions import csv_fields
 from blocktime.operators.joins import LookupTable
-from blocktime.schema import RECORD_COLUMNS, RECORD_TYPES
+from blocktime.schema import PARSED_LINES, RECORD_COLUMNS, RECORD_TYPES
+from blocktime.session import materialize
 
 LOADED, SKIPPED, MALFORMED = "loaded", "skipped", "malformed"
 
+_EXPECTED_NAMES = f"array{RECORD_COLUMNS}"
+
 
 def _headers(lines: DataFrame) -> LookupTable:
     """Per file its ``header`` text, the ``names`` in it and the record columns' ``positions``."""
-    first_lines = lines.where("line_no = 1").groupBy("file_name")
-    lower_names = F.transform("names", lambda name: F.lower(name))
-    positions = F.transform(
-        F.lit(list(RECORD_COLUMNS)), lambda name: F.array_position(lower_names, name).cast("int") - 1
-    )
+    positions = f"transform({_EXPECTED_NAMES}, name -> int(array_position(lower_names, name)) - 1)"
     headers = (
-        first_lines.agg(F.min_by("line_text", "line_id").alias("header"))
-        .withColumn("names", split_fields(F.col("header")))
-        .withColumn("positions", positions)
+        lines.where("line_no = 1")
+        .groupBy("file_name")
+        .agg(F.min_by("line_text", "line_id").alias("header"))
+        .withColumn("names", csv_fields.split_fields("header"))
+        .withColumn("lower_names", F.expr("transform(names, name -> lower(name))"))
+        .withColumns({"field_count": F.array_size("names"), "positions": F.expr(positions)})
     )
-    return LookupTable.measure(headers, "file_name")
+    return LookupTable.measure(materialize(headers), ["file_name"])
 
 
 def _split(lines: DataFrame, headers: LookupTable) -> DataFrame:
     """The lines after the header, with ``fields``, ``is_skipped`` and any ``shape_fault``."""
-    text = F.col("line_text")
-    shape_fault = (
-        F.when(F.col("names").isNull(), "no header")
-        .when(F.col("fields").isNull(), "open quote")
-        .when(F.size("fields") != F.size("names"), "wrong field count")
-    )
-    return (
-        headers.attach(lines.where("line_no <> 1"))
-        .withColumn("fields", split_fields(text))
-        .withColumns(
-            {
-                "is_skipped": (text == "") | text.eqNullSafe(F.col("header")),
-                "shape_fault": shape_fault,
-            }
-        )
+    data = lines.where("line_no <> 1").withColumn("fields", csv_fields.split_fields("line_text"))
+    return headers.attach(data).selectExpr(
+        "*",
+        "line_text = '' OR line_text <=> header AS is_skipped",
+        """CASE WHEN field_count IS NULL THEN 'no header'
+                WHEN fields IS NULL THEN 'open quote'
+                WHEN array_size(fields) <> field_count THEN 'wrong field count'
+           END AS shape_fault""",
     )
 
 
 def _parse(lines: DataFrame, headers: LookupTable) -> DataFrame:
-    texts = {
-        f"{name}_text": F.expr(f"get(fields, positions[{number}])")
-        for number, name in enumerate(RECORD_COLUMNS)
-    }
-    values = {
-        name: read_as(F.col(f"{name}_text"), kind.simpleString())
-        for name, kind in RECORD_TYPES.items()
-    }
-    misfits = [
-        F.expr(f"IF({name} IS NULL AND {name}_text <> '', 'bad value in {name}', NULL)")
-        for name in RECORD_COLUMNS
-    ]
-    status = (
-        F.when(F.col("is_skipped"), SKIPPED)
-        .when(F.col("reason").isNotNull(), MALFORMED)
-        .otherwise(LOADED)
-    )
+    texts, values, misfits = {}, {}, []
+    for number, (name, kind) in enumerate(RECORD_TYPES.items()):
+        texts[f"{name}_text"] = F.expr(f"get(fields, positions[{number}])")
+        values[name] = csv_fields.read_as(f"{name}_text", kind.simpleString())
+        misfits.append(f"WHEN {name} IS NULL AND {name}_text <> '' THEN 'bad value in {name}'")
+    reason = F.expr(f"IF(is_skipped, NULL, coalesce(shape_fault, CASE {' '.join(misfits)} END))")
+    status = F.expr(f"IF(is_skipped, '{SKIPPED}', IF(reason IS NULL, '{LOADED}', '{MALFORMED}'))")
     return (
         _split(lines, headers)
         .withColumns(texts)
         .withColumns(values)
-        .withColumn("reason", F.when(~F.col("is_skipped"), F.coalesce("shape_fault", *misfits)))
-        .select(
-            "line_id",
-            "file_name",
-            "line_no",
-            status.alias("status"),
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-            *RECORD_COLUMNS,
-        )
+        .withColumn("reason", reason)
+        .withColumns({"status": status, "line_text": F.expr("nvl2(reason, line_text, NULL)")})
+        .select(*PARSED_LINES.names)
     )
 
 
@@ -96,12 +74,13 @@ def parse(lines: DataFrame) -> DataFrame:
 
 
 def loaded(parsed: DataFrame) -> DataFrame:
+    """The lines that gave a typed record."""
     return parsed.where(F.col("status") == LOADED)
 
 
 def as_flights(parsed: DataFrame) -> DataFrame:
     """The loaded records as a raw flight table, in which the line's id is the flight's."""
-    return loaded(parsed).select(F.col("line_id").alias("flight_id"), *RECORD_COLUMNS)
+    return loaded(parsed).selectExpr("line_id AS flight_id", *RECORD_COLUMNS)
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
@@ -114,72 +93,51 @@ def malformed(parsed: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, its lines by status and how its header differs from the flight schema."""
     headers = _headers(lines)
-    count_names = {SKIPPED: "skipped_lines", MALFORMED: "malformed_lines", LOADED: "loaded_records"}
-    counts = (
-        _parse(lines, headers)
-        .groupBy("file_name", "status")
-        .count()
-        .groupBy("file_name")
-        .agg(
-            F.sum("count").alias("data_lines"),
-            *[
-                F.sum(F.when(F.col("status") == status, F.col("count"))).alias(name)
-                for status, name in count_names.items()
-            ],
-        )
-    )
-    expected = F.lit(list(RECORD_COLUMNS))
-    present = F.coalesce(F.transform("names", lambda name: F.lower(name)), F.array())
+    statuses = [SKIPPED, MALFORMED, LOADED]
+    counts = _parse(lines, headers).groupBy("file_name").pivot("status", statuses).count()
+    present = "coalesce(lower_names, array())"
     return (
         counts.join(headers.entries, "file_name", "full")
-        .select(
-            *counts.columns,
-            F.sort_array(F.array_except(expected, present)).alias("missing_columns"),
-            F.sort_array(F.array_except(present, expected)).alias("extra_columns"),
+        .fillna(0, statuses)
+        .selectExpr(
+            "file_name",
+            f"{SKIPPED} + {MALFORMED} + {LOADED} AS data_lines",
+            f"{SKIPPED} AS skipped_lines",
+            f"{MALFORMED} AS malformed_lines",
+            f"{LOADED} AS loaded_records",
+            f"sort_array(array_except({_EXPECTED_NAMES}, {present})) AS missing_columns",
+            f"sort_array(array_except({present}, {_EXPECTED_NAMES})) AS extra_columns",
         )
-        .fillna(0)
     )
 
 
-def _narrowest_type(field: Column) -> Column:
-    fitting = [F.when(read_as(field, name).isNotNull(), name) for name in TYPE_PATTERNS]
-    return F.coalesce(F.when(field == "", "empty"), *fitting, F.lit("string"))
-
-
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits all of its non-empty values."""
     headers = _headers(lines)
-    values_by_type = (
+    # Lines that don't count lose their fields. A filter would split every line a second time.
+    counted_fields = F.expr("IF(is_skipped OR shape_fault IS NOT NULL, NULL, fields)")
+    columns = (
         _split(lines, headers)
-        .select(
-            "file_name",
-            F.posexplode_outer(F.expr("IF(is_skipped OR shape_fault IS NOT NULL, NULL, fields)")),
+        .select("file_name", F.posexplode_outer(counted_fields).alias("position", "text"))
+        .groupBy("file_name", "position")
+        .agg(
+            F.bit_and(csv_fields.fitting_types("text")).alias("common_types"),
+            F.expr("count_if(text <> '') AS filled_values"),
+            F.expr("count_if(text = '') AS empty_values"),
         )
-        .groupBy("file_name", "pos", _narrowest_type(F.col("col")).alias("type"))
-        .count()
     )
-    columns = values_by_type.groupBy("file_name", "pos").agg(
-        F.expr("sum(count) FILTER (WHERE type <> 'empty') AS filled_values"),
-        F.expr("sum(count) FILTER (WHERE type = 'empty') AS empty_values"),
-        F.expr(
-            """CASE WHEN every(type = 'empty') THEN 'string'
-                    WHEN every(type IN ('empty', 'int')) THEN 'int'
-                    WHEN every(type IN ('empty', 'int', 'bigint')) THEN 'bigint'
-                    WHEN every(type IN ('empty', 'int', 'bigint', 'double')) THEN 'double'
-                    WHEN every(type IN ('empty', 'date')) THEN 'date'
-                    ELSE 'string' END AS inferred_type"""
-        ),
+    named = headers.entries.select(
+        "file_name", F.posexplode("names").alias("position", "column_name")
     )
-    named = headers.entries.select("file_name", F.posexplode("names").alias("pos", "column_name"))
     return (
-        named.join(columns, ["file_name", "pos"], "left")
-        .fillna({"inferred_type": "string", "filled_values": 0, "empty_values": 0})
+        named.join(columns, ["file_name", "position"], "left")
         .select(
             "file_name",
-            (F.col("pos") + 1).alias("column_no"),
+            F.expr("position + 1 AS column_no"),
             "column_name",
-            "inferred_type",
+            csv_fields.narrowest_type("common_types").alias("inferred_type"),
             "filled_values",
             "empty_values",
         )
+        .fillna(0)
     )

@@ -5,14 +5,15 @@ The counts are then accumulated range by range, so a model without ties needs no
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.flight import is_number
-from blocktime.operators.ordering import running_totals
+from blocktime.operators.ordering import range_limits, running_totals
+from blocktime.session import materialize
 
 BY_MODEL = ("model_name",)
 
@@ -47,27 +48,39 @@ class ScoreCurve:
         score: str = "score",
         flights_per_row: str = "1",
         per_step: Sequence[Column] = (),
+        limits: Sequence[float] | None = None,
     ) -> Self:
-        """The curve of the rows that have a score. ``per_step`` are more aggregates to carry."""
+        """The curve of the rows that have a score. ``per_step`` are more sums to carry.
+
+        ``scored`` is sampled first, so it should be stored. If it is costly to compute, pass the
+        ``range_limits`` of a stored table with like scores as ``limits``.
+        """
+        if limits is None:
+            limits = range_limits(scored, score)
         counts = (
             scored.where(is_number(F.col(score)))
             .groupBy(*by, F.col(score).alias("threshold"))
             .agg(
                 F.expr(f"sum({flights_per_row} * is_delayed) AS delayed"),
                 F.expr(f"sum({flights_per_row} * (1 - is_delayed)) AS on_time"),
-                F.lit(1).alias("points"),
+                F.expr("1L AS points"),
                 *per_step,
             )
         )
-        steps = running_totals(counts, [F.desc("threshold")], ["points", "delayed", "on_time"], by)
-        names = {
-            "running_points": "point_no",
-            "running_delayed": "true_positives",
-            "running_on_time": "false_positives",
-            "total_delayed": "delayed_rows",
-            "total_on_time": "on_time_rows",
-        }
-        return cls(steps.withColumnsRenamed(names).drop("points", "total_points"), by)
+        amounts = [name for name in counts.columns if name not in (*by, "threshold")]
+        steps = running_totals(counts, "threshold", limits, amounts, by).selectExpr(
+            *counts.columns,
+            "running_points AS point_no",
+            "running_delayed AS true_positives",
+            "running_on_time AS false_positives",
+            "total_delayed AS delayed_rows",
+            "total_on_time AS on_time_rows",
+        )
+        return cls(steps, by)
+
+    def materialized(self) -> Self:
+        """The same curve, computed once for several uses."""
+        return replace(self, steps=materialize(self.steps))
 
     def area(self, *per_group: Column) -> DataFrame:
         """``auc``: the share of (delayed, on-time) pairs in the right order, ties counting half."""
@@ -97,7 +110,10 @@ class ScoreCurve:
         )
 
     def best_balanced_threshold(self) -> DataFrame:
-        """The lowest score with the best mean of recall and specificity, given both classes."""
+        """The lowest score with the best mean of recall and specificity, given both classes.
+
+        A step without delayed rows only adds false alarms, so it cannot be the best.
+        """
         # Rises and falls with the balanced accuracy, but is an integer, so ties are exact.
         merit = _exact_product("true_positives", "on_time_rows") - _exact_product(
             "false_positives", "delayed_rows"
@@ -108,7 +124,7 @@ class ScoreCurve:
             F.expr("(on_time_rows - false_positives) / on_time_rows AS specificity"),
         )
         return (
-            self.steps.where("delayed_rows > 0 AND on_time_rows > 0")
+            self.steps.where("delayed > 0 AND on_time_rows > 0")
             .groupBy(*self.by)
             .agg(F.max_by(measures, F.struct(merit, "point_no")).alias("best"))
             .selectExpr(

@@ -99,7 +99,7 @@ def answer_together(clean: DataFrame, reports: Sequence[Report]) -> dict[str, Da
         for report in reports
     }
     all_keys = {alias: column for own in keys.values() for alias, column in own.items()}
-    owner = F.coalesce(*[F.when(F.grouping(next(iter(own))) == 0, name) for name, own in keys.items()])
+    owner = F.coalesce(*[F.when(F.grouping(min(own)) == 0, name) for name, own in keys.items()])
     counts = materialize(
         clean.withColumns(all_keys)
         .groupingSets([list(own) for own in keys.values()], *all_keys)

@@ -1,8 +1,8 @@
-"""Turning flights into Spark ML feature vectors."""
+"""Turning flights into feature vectors."""
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.vectors import as_category
 from blocktime.operators.categories import NAMES, NAMES_AND_ROUTE, Dictionary, blank_after_missing
+from blocktime.session import materialize
 
 # A packed position holds one of 31 levels or none, which fits the trees' default of 32 bins.
 LEVELS_PER_POSITION = 31
 WIDEST_UNPACKED_BLOCK = 512
 
+# The size of a sparse vector with one entry.
+ONE_HOT_BYTES = 96
+
+# Spark ML refuses infinite features, which the lenient cleaning profiles let through.
+STAND_IN_FOR_INFINITY = 1e15
+
 
 class Encoding(StrEnum):
     """How a categorical column enters the vector."""
@@ -32,11 +39,11 @@ class Encoding(StrEnum):
 def one_hot(indexed: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
     """Add ``<feature>_vec`` for each non-null ``<feature>_idx``, leaving out the last level."""
     varying = [name for name, levels in sizes.items() if levels > 1]
-    empty = array_to_vector(F.array().cast("array<double>"))
-    encoded = indexed.withColumns({f"{name}_vec": empty for name in sizes if name not in varying})
+    for name in sizes.keys() - varying:
+        indexed = indexed.withColumn(f"{name}_vec", array_to_vector(F.expr("array_repeat(0D, 0)")))
     if not varying:
-        return encoded
-    marked = encoded.select(
+        return indexed
+    marked = indexed.select(
         "*", *[as_category(F.col(f"{name}_idx"), f"_{name}", sizes[name]) for name in varying]
     )
     inputs = [f"_{name}" for name in varying]
@@ -47,30 +54,44 @@ def one_hot(indexed: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
 def encode_names(flights: DataFrame) -> tuple[DataFrame, Dictionary]:
     """Fit and add an index and a one-hot vector for airline, origin and destination.
 
-    A flight with a missing name is skipped, and does not count towards the later names' levels.
+    A vector is built once per level and reaches the flights together with its index. A flight with
+    a missing name is skipped, and does not count towards the later names' levels.
     """
     dictionary = Dictionary.fit(blank_after_missing(flights, NAMES), NAMES)
-    indexed = dictionary.index(flights.dropna(subset=list(NAMES)))
+    encoded = flights.dropna(subset=list(NAMES))
+    for name, levels in dictionary.sizes.items():
+        indexes = dictionary.lookup(name)
+        vectors = replace(
+            indexes,
+            entries=one_hot(indexes.entries, {name: levels}),
+            size_in_bytes=indexes.size_in_bytes + levels * ONE_HOT_BYTES,
+        )
+        encoded = vectors.attach(encoded)
     added = [f"{name}_{suffix}" for suffix in ("idx", "vec") for name in NAMES]
-    return one_hot(indexed, dictionary.sizes).select(*flights.columns, *added), dictionary
+    return encoded.select(*flights.columns, *added), dictionary
 
 
-def _packed_block(feature: str, levels: int) -> Column:
+def _packed_block(feature: str, width: int) -> Column:
     """A one-hot block in a 31st of the positions, with no level lost.
 
     Spark's tree learners hold every row densely, so thousands of route indicators cost tens of
     kilobytes per row in each pass. At most one indicator of a block is set, so 31 of them can
-    share a categorical position that says which. A split can still single out any one level, and
-    may take several levels of a position at once.
+    share a categorical position that says which. A split there takes the best set of these levels,
+    which is at least as good as the best single one.
     """
-    width = math.ceil(levels / LEVELS_PER_POSITION)
-    position, code = f"{feature}_idx % {width}", f"double({feature}_idx DIV {width} + 1)"
+    level = f"int({feature}_idx)"
+    position, code = f"{level} % {width}", f"double({level} DIV {width} + 1)"
     values = F.expr(f"array_insert(array_repeat(0D, {width - 1}), {position} + 1, {code})")
     attributes = [{"idx": n, "num_vals": LEVELS_PER_POSITION + 1} for n in range(width)]
     metadata = {"ml_attr": {"attrs": {"nominal": attributes}, "num_attrs": width}}
     return array_to_vector(values).alias(f"{feature}_vec", metadata=metadata)
 
 
+def _finite(number: str) -> Column:
+    stand_in = f"signum({number}) * {STAND_IN_FOR_INFINITY}"
+    return F.expr(f"IF(abs({number}) = double('inf'), {stand_in}, {number})")
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """What a vector holds: a block for each of the ``categories``, then the ``numbers``."""
@@ -85,12 +106,17 @@ class FeatureSet:
         return [*self.categories, *self.numbers]
 
     def fit(self, rows: DataFrame, flights_per_row: str = "1") -> "FeatureEncoder":
-        """Learn the category levels and, for scaling, the numbers' extremes."""
-        dictionary = Dictionary.fit(rows, self.categories, flights_per_row=flights_per_row)
+        """Learn the category levels and, for scaling, the numbers' extremes, in one scan."""
         extremes = {}
         if self.scaled:
-            limits = [F.array(F.min(name), F.max(name)).alias(name) for name in self.numbers]
-            extremes = rows.agg(*limits).first().asDict()
+            per_combination = rows.groupBy(*self.categories).agg(
+                F.expr(f"sum({flights_per_row}) AS flights"),
+                *[F.expr(f"array(min({name}), max({name})) AS {name}") for name in self.numbers],
+            )
+            rows, flights_per_row = materialize(per_combination), "flights"
+            overall = [f"array(min({name}[0]), max({name}[1])) AS {name}" for name in self.numbers]
+            extremes = rows.selectExpr(*overall).first().asDict()
+        dictionary = Dictionary.fit(rows, self.categories, flights_per_row=flights_per_row)
         return FeatureEncoder(self, dictionary, extremes)
 
 
@@ -106,43 +132,91 @@ class FeatureEncoder:
     def max_levels(self) -> int:
         return max(self.dictionary.sizes.values())
 
+    @property
+    def vector_size(self) -> int:
+        blocks = map(self._block_width, self.dictionary.sizes.values())
+        return sum(blocks) + len(self.feature_set.numbers)
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` and ``is_known``.
+        """Add the Spark ML vector ``features``, and ``is_known``.
 
         No row is dropped, so results need not be joined back. Where ``is_known`` is false a
         category was not seen in fitting, and the vector is only a placeholder.
         """
         indexes = [
-            as_category(F.coalesce(f"{name}_idx", F.lit(0)), f"{name}_idx", max(levels, 1))
+            as_category(F.expr(f"zeroifnull({name}_idx)"), f"{name}_idx", max(levels, 1))
             for name, levels in self.dictionary.sizes.items()
         ]
-        numbers = {f"{name}_value": self._number(name) for name in self.feature_set.numbers}
-        indexed = self.dictionary.index(rows).select(
-            *rows.columns, self.dictionary.all_known().alias("is_known"), *indexes
+        numbers = [f"{name}_value" for name in self.feature_set.numbers]
+        indexed = self._with_indexes_and_values(rows).select(
+            *rows.columns,
+            self.dictionary.all_known().alias("is_known"),
+            *indexes,
+            *[_finite(name).alias(name) for name in numbers],
         )
-        encoded, blocks = self._with_blocks(indexed.withColumns(numbers))
+        encoded, blocks = self._with_blocks(indexed)
         assembler = VectorAssembler(
             inputCols=[*blocks, *numbers], outputCol="features", handleInvalid="keep"
         )
         return assembler.transform(encoded).select(*rows.columns, "is_known", "features")
 
-    def _with_blocks(self, indexed: DataFrame) -> tuple[DataFrame, list[str]]:
-        sizes, encoding = self.dictionary.sizes, self.feature_set.encoding
-        if encoding == Encoding.INDEX:
-            return indexed, [f"{name}_idx" for name in sizes]
-        widest = WIDEST_UNPACKED_BLOCK if encoding == Encoding.PACKED else math.inf
-        plain = {name: levels for name, levels in sizes.items() if levels <= widest}
-        packed = [_packed_block(name, levels) for name, levels in sizes.items() if levels > widest]
-        return one_hot(indexed, plain).select("*", *packed), [f"{name}_vec" for name in sizes]
+    def one_hot_entries(self, rows: DataFrame) -> DataFrame:
+        """Add the one-hot vector as ``vector_size`` and its non-zero ``slots`` and ``slot_values``.
+
+        These follow from the indexes by arithmetic, at a third of the cost of assembling a Spark ML
+        vector. An unknown category sets no slot.
+        """
+        if self.feature_set.encoding != Encoding.ONE_HOT:
+            raise ValueError(f"The encoding is {self.feature_set.encoding}, not one_hot.")
+        sizes, numbers = self.dictionary.sizes, self.feature_set.numbers
+        entries = {
+            f"{start} + {name}_idx": f"IF({name}_idx < {sizes[name] - 1}, 1D, 0D)"
+            for name, start in self.dictionary.block_starts(drop_last=True).items()
+        }
+        for slot, name in enumerate(numbers, start=self.vector_size - len(numbers)):
+            entries[slot] = f"{name}_value"
+        slots = ", ".join(f"IF({value} = 0, -1, {slot})" for slot, value in entries.items())
+        return self._with_indexes_and_values(rows).selectExpr(
+            *rows.columns,
+            f"{self.vector_size} AS vector_size",
+            f"array_remove(array({slots}), -1) AS slots",
+            f"array_remove(array({', '.join(entries.values())}), 0D) AS slot_values",
+        )
+
+    def _with_indexes_and_values(self, rows: DataFrame) -> DataFrame:
+        values = {f"{name}_value": self._number(name) for name in self.feature_set.numbers}
+        return self.dictionary.index(rows).withColumns(values)
 
     def _number(self, name: str) -> Column:
         """Indicators span 0 to 1 already, so scaling only the numbers keeps the vector sparse."""
-        value = F.col(name).cast("double")
+        value = F.expr(f"double({name})")
         if not self.feature_set.scaled:
             return value
         lowest, highest = self.extremes[name]
         return F.lit(0.5) if lowest == highest else (value - lowest) / (highest - lowest)
 
+    def _is_packed(self, levels: int) -> bool:
+        return self.feature_set.encoding == Encoding.PACKED and levels > WIDEST_UNPACKED_BLOCK
+
+    def _block_width(self, levels: int) -> int:
+        if self.feature_set.encoding == Encoding.INDEX:
+            return 1
+        if self._is_packed(levels):
+            return math.ceil(levels / LEVELS_PER_POSITION)
+        return max(levels - 1, 0)
+
+    def _with_blocks(self, indexed: DataFrame) -> tuple[DataFrame, list[str]]:
+        if self.feature_set.encoding == Encoding.INDEX:
+            return indexed, [f"{name}_idx" for name in self.dictionary.sizes]
+        sizes = {name: levels for name, levels in self.dictionary.sizes.items() if levels > 1}
+        plain = {name: levels for name, levels in sizes.items() if not self._is_packed(levels)}
+        packed = [
+            _packed_block(name, self._block_width(levels))
+            for name, levels in sizes.items()
+            if name not in plain
+        ]
+        return one_hot(indexed, plain).select("*", *packed), [f"{name}_vec" for name in sizes]
+
 
 TREE = FeatureSet(NAMES, ("dep_hour", "distance", "crs_elapsed_time"), Encoding.INDEX)
 ONE_HOT = FeatureSet(NAMES, ("dep_hour", "crs_elapsed_time", "distance"))

@@ -8,73 +8,80 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.draws import SEED
-from blocktime.session import materialize
+from blocktime.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
 
-# Session settings, with their defaults.
-BROADCAST_BYTES = ("spark.blocktime.broadcastBytes", 32 * 2**20)
-HOT_KEY_ROWS = ("spark.blocktime.hotKeyRows", 100_000)
+# A field's slot in a row, and as much again for the hash table that holds the row.
+BYTES_PER_FIELD = 16
 
 # A key that is not among this many most frequent ones holds less than 0.1% of the rows.
 MAX_HOT_KEYS = 1000
 SIGHTINGS_OF_HOT_KEY = 100
-
-
-def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
-    name, default = setting
-    return int(spark.conf.get(name, str(default)))
+SALTS_PER_PARTITION = 4
 
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    return size_in_bytes <= _setting(spark, BROADCAST_BYTES)
+    """Whether a table of this measured size may be sent to every executor."""
+    return size_in_bytes <= BROADCAST_BYTES.of(spark)
 
 
-def total_bytes(*columns: str) -> Column:
-    """An aggregate for the size of the columns, measured as JSON text."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns)))), F.lit(0))
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate for the memory that the rows take as a broadcast."""
+    sizes = [f"{BYTES_PER_FIELD * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            sizes.append(f"zeroifnull(octet_length({name}))")
+        elif kind.startswith(("array", "map", "struct")):
+            sizes.append(f"zeroifnull(octet_length(to_json({name})))")
+    return F.expr(f"zeroifnull(sum({' + '.join(sizes)}))")
 
 
-def _hot_key_hashes(facts: DataFrame, key: str) -> list[int]:
+def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys with very many rows. A sample will do: a miss costs time, not rows."""
-    fraction = min(1.0, SIGHTINGS_OF_HOT_KEY / _setting(facts.sparkSession, HOT_KEY_ROWS))
-    sightings = facts.select(key).sample(fraction, SEED).groupBy(F.xxhash64(key)).count()
+    fraction = min(1.0, SIGHTINGS_OF_HOT_KEY / HOT_KEY_ROWS.of(facts.sparkSession))
+    sightings = facts.select(*keys).sample(fraction, SEED).groupBy(F.xxhash64(*keys)).count()
     hot = sightings.where(F.col("count") >= SIGHTINGS_OF_HOT_KEY).orderBy(F.desc("count"))
     return [row[0] for row in hot.take(MAX_HOT_KEYS)]
 
 
-def salted_join(facts: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+def salted_join(facts: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``entries``, which has one row per key, to ``facts``; both may be of any size.
 
     The rows of a hot key are dealt out over all shuffle partitions, and its entry is copied to
-    each of them. Other keys are not copied.
+    each of them. Other keys are not copied. Rows are dealt by their content, which should include
+    an id, so that a repeated task deals them the same way.
     """
-    hot_hashes = _hot_key_hashes(facts, key)
+    hot_hashes = _hot_key_hashes(facts, keys)
     if not hot_hashes:
-        return facts.join(entries, key, "left")
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(key).isin(hot_hashes), 4 * partitions).otherwise(1)
+        return facts.join(entries, list(keys), "left")
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), most_salts).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
     copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
 @dataclass(frozen=True)
 class LookupTable:
-    """A materialized table with one row per key and a measured size."""
+    """A stored or materialized table with one row per key and a measured size."""
 
     entries: DataFrame
-    key: str
+    keys: Sequence[str]
     size_in_bytes: int
 
     @classmethod
-    def measure(cls, entries: DataFrame, key: str) -> Self:
-        stored = materialize(entries)
-        return cls(stored, key, stored.agg(total_bytes(*stored.columns)).first()[0])
+    def measure(cls, entries: DataFrame, keys: Sequence[str]) -> Self:
+        return cls(entries, keys, entries.agg(total_bytes(entries)).first()[0])
+
+    @property
+    def is_small(self) -> bool:
+        """Whether ``attach`` broadcasts the entries and leaves the facts where they are."""
+        return fits_broadcast(self.entries.sparkSession, self.size_in_bytes)
 
     def attach(self, facts: DataFrame) -> DataFrame:
         """Add the entry's columns to each fact, null where there is none."""
-        if fits_broadcast(facts.sparkSession, self.size_in_bytes):
-            return facts.join(F.broadcast(self.entries), self.key, "left")
-        return salted_join(facts, self.entries, self.key)
+        if self.is_small:
+            return facts.join(F.broadcast(self.entries), list(self.keys), "left")
+        return salted_join(facts, self.entries, self.keys)
 
 
 def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -85,11 +92,13 @@ def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     """
     wanted = wanted.select(*keys)
     extent = wanted.agg(
-        total_bytes(*keys).alias("_bytes"),
-        *[F.array(F.min(key), F.max(key)).alias(key) for key in keys],
+        total_bytes(wanted).alias("_bytes"),
+        # As text, since not every date survives the way through Python.
+        *[F.array(F.min(key), F.max(key)).cast("array<string>").alias(key) for key in keys],
     ).first()
-    for key in keys:
-        table = table.where(F.col(key).between(*extent[key]))
+    for key, kind in wanted.dtypes:
+        table = table.where(F.col(key).between(*[F.lit(end).cast(kind) for end in extent[key]]))
+    wanted = wanted.distinct()
     if fits_broadcast(table.sparkSession, extent["_bytes"]):
         wanted = F.broadcast(wanted)
     return table.join(wanted, list(keys), "left_semi")

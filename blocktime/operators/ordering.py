@@ -1,81 +1,104 @@
 """Row numbers and running totals over any number of rows.
 
 A window that spans a whole table, or one huge group, runs in a single task. Here the rows are
-cut into ranges of the sort order. Each range is handled on its own and then shifted by the totals
-of the ranges before it. Spark picks the range limits by sampling, so the ranges are materialized
-before anything is derived from them.
+cut into ranges of the sort order. Each range is handled on its own and shifted by the totals of
+the ranges before it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blocktime.session import materialize
+from blocktime.functions.draws import SEED
+from blocktime.session import materialize, shuffle_partitions
 
+# Ranges are hashed to tasks, so each task needs many of them for the loads to even out.
+RANGES_PER_PARTITION = 16
+MIN_ROWS_PER_RANGE = 20_000
+SAMPLES_PER_RANGE = 10
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort the rows and number them from 1, without gaps, in the bigint column ``name``."""
-    ranged = materialize(
-        rows.orderBy(*order_by).withColumns(
-            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-        )
-    )
-    # One row per partition. Positions are consecutive within a partition.
-    extents = ranged.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()
-    shifts = [0] * (1 + max((extent[0] for extent in extents), default=0))
+
+def number_rows(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Sort the rows and number them from 1, without gaps, in the bigint column ``name``.
+
+    Spark picks a sort's ranges anew in every run, so the sorted rows are first passed to ``store``,
+    with their ``sort_range`` and a ``sort_position`` that rises, with gaps between the ranges.
+    """
+    places = {"sort_range": F.spark_partition_id(), "sort_position": F.monotonically_increasing_id()}
+    stored = store(rows.orderBy(*order_by).withColumns(places))
+    one_per_range = stored.groupBy("sort_range").agg(F.min("sort_position"), F.count("*")).collect()
+    shifts = [0] * (1 + max((row.sort_range for row in one_per_range), default=0))
     next_number = 1
-    for range_id, first_position, size in sorted(extents):
-        shifts[range_id] = next_number - first_position
+    for sort_range, first_position, size in sorted(one_per_range):
+        shifts[sort_range] = next_number - first_position
         next_number += size
-    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
-    return ranged.withColumn(name, F.col("_position") + shift).drop("_range", "_position")
+    number = F.expr(f"sort_position + array({', '.join(map(str, shifts))})[sort_range]")
+    return stored.withColumn(name, number).drop(*places)
+
+
+def range_limits(rows: DataFrame, value: str) -> list[float]:
+    """Limits that cut a numeric column into ranges of about equally many rows.
+
+    They come from a sample whose size follows the number of shuffle partitions, not of rows. They
+    only decide how work is shared out: any limits give the same results.
+    """
+    size = rows.count()
+    most_ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ranges = min(size // MIN_ROWS_PER_RANGE, most_ranges)
+    if ranges < 2:
+        return []
+    sample = rows.select(value).sample(ranges * SAMPLES_PER_RANGE / size, SEED).dropna()
+    return sorted(row[0] for row in sample.collect())[::SAMPLES_PER_RANGE]
 
 
 def running_totals(
     rows: DataFrame,
-    order_by: Sequence[Column | str],
+    value: str,
+    limits: Sequence[float],
     amounts: Sequence[str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``running_<amount>``, up to and including the row, and ``total_<amount>`` per group.
+    """Add ``running_<amount>`` from the highest ``value`` down to the row, and ``total_<amount>``.
 
-    ``order_by`` has to be unique within a group. Null is a group value like any other.
+    ``value`` has to be a number and unique within a group. Each range of a group gets an opening
+    row that carries the sums of the higher ranges, so no window is larger than one range or than
+    the number of ranges, and nothing is joined or broadcast.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*within, *order_by).withColumn(
-            "_piece", F.struct(F.spark_partition_id().alias("_range"), *within)
+    splits = sorted({-math.inf, 0.0, math.inf, *limits})
+    ranged = Bucketizer(splits=splits, inputCol=value, outputCol="_range").transform(rows)
+
+    group = Window.partitionBy(*within).orderBy(F.desc("_range"))
+    higher = group.rowsBetween(Window.unboundedPreceding, -1)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    openings = (
+        ranged.groupBy("_range", *within)
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .select(
+            "_range",
+            *within,
+            *[F.sum(name).over(higher).alias(name) for name in amounts],
+            *[F.sum(name).over(whole).alias(f"total_{name}") for name in amounts],
         )
     )
-    piece = Window.partitionBy("_piece").orderBy(*order_by)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
-    sums |= {f"total_{name}": F.sum(name).over(whole) for name in amounts}
-    return (
-        ranged.withColumns(sums)
-        .join(F.broadcast(_totals_of_other_pieces(ranged, amounts, within)), "_piece", "left")
-        .withColumns({name: F.col(name) + F.coalesce(f"_other.{name}", F.lit(0)) for name in sums})
-        .drop("_piece", "_other")
-    )
-
 
-def _totals_of_other_pieces(
-    ranged: DataFrame, amounts: Sequence[str], within: Sequence[str]
-) -> DataFrame:
-    """For each piece of a group that spans ranges, the sums of its earlier and all other pieces.
-
-    Only the first and the last group of a range can reach into another one, so there are at most
-    two such rows per partition, however many groups there are.
-    """
-    pieces = ranged.groupBy("_piece").agg(*[F.sum(name).alias(name) for name in amounts])
-    group = Window.partitionBy(*[f"_piece.{name}" for name in within]).orderBy("_piece._range")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    others = [F.sum(name).over(earlier).alias(f"running_{name}") for name in amounts]
-    others += [(F.sum(name).over(whole) - F.col(name)).alias(f"total_{name}") for name in amounts]
+    so_far = (
+        Window.partitionBy("_range", *within)
+        .orderBy(F.desc_nulls_first(value))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sums = {f"running_{name}": F.sum(name).over(so_far) for name in amounts}
+    sums |= {f"total_{name}": F.first(f"total_{name}").over(so_far) for name in amounts}
     return (
-        pieces.select("_piece", F.struct(*others).alias("_other"), F.count("*").over(whole).alias("n"))
-        .where("n > 1")
-        .drop("n")
+        ranged.unionByName(openings, allowMissingColumns=True)
+        .withColumns(sums)
+        .where(F.col(value).isNotNull())
+        .drop("_range")
     )

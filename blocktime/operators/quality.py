@@ -1,12 +1,14 @@
 """Data quality reports on raw flights. Each reads its input once."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FractionalType, IntegralType, NumericType, StructField
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from blocktime.functions import flight, rules
+from blocktime.functions.counts import count_where
 from blocktime.functions.rules import Rules
 from blocktime.operators.cleaning import PROFILES, STRICT, Profile
 from blocktime.sources.literals import literal_table
@@ -21,7 +23,7 @@ def validation_funnel(flights: DataFrame, funnel: Rules = rules.STRICT) -> DataF
     patterns = flights.groupBy(failures.alias("failures")).count()
 
     def rows_where(mask: int, value: int) -> Column:
-        return F.expr(f"coalesce(sum(count) FILTER (WHERE failures & {mask} = {value}), 0)")
+        return count_where(f"failures & {mask} = {value}", "count")
 
     steps = []
     for bit, name in enumerate(funnel):
@@ -46,9 +48,7 @@ def compare_profiles(flights: DataFrame, profiles: Sequence[Profile] = PROFILES)
         *[rules.passes(profile.rules).alias(f"kept_{n}") for n, profile in enumerate(profiles)],
     ).count()
 
-    def rows_where(condition: str) -> Column:
-        return F.expr(f"coalesce(sum(count) FILTER (WHERE {condition}), 0)")
-
+    rows_where = partial(count_where, flights_per_row="count")
     summaries = []
     for n, profile in enumerate(profiles):
         kept, delayed = rows_where(f"kept_{n}"), rows_where(f"kept_{n} AND is_delayed = 1")
@@ -102,57 +102,30 @@ def quality_by_airline_month(flights: DataFrame) -> DataFrame:
     )
 
 
-def _cell(column_no: int, field: StructField) -> Column:
-    """One value in a shape common to all columns, in the slot that holds its type without loss."""
-    slots = {"whole": "bigint", "real": "double", "text": "string"}
-    value, slot = F.col(field.name), "text"
-    if isinstance(field.dataType, DateType):
-        value, slot = F.unix_date(value), "whole"
-    elif isinstance(field.dataType, IntegralType):
-        slot = "whole"
-    elif isinstance(field.dataType, FractionalType):
-        slot = "real"
-    return F.struct(
-        F.lit(column_no).alias("column_no"),
-        *[
-            (value if name == slot else F.lit(None)).cast(kind).alias(name)
-            for name, kind in slots.items()
-        ],
+def _profile_type(table: DataFrame, data_type: DataType) -> DataFrame:
+    """The figures of all columns of one type, from the counts of their distinct values."""
+    names = [field.name for field in table.schema if field.dataType == data_type]
+    values = table.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+    number = "double(value)" if isinstance(data_type, NumericType) else "double(NULL)"
+    is_empty = "value = ''" if isinstance(data_type, StringType) else "false"
+    return values.groupBy("column_name").agg(
+        F.sum("count").alias("total_rows"),
+        count_where("value IS NULL", "count").alias("null_rows"),
+        count_where(f"isnan({number})", "count").alias("nan_rows"),
+        count_where(is_empty, "count").alias("empty_rows"),
+        count_where(f"value IS NOT NULL AND NOT isnan({number})").alias("distinct_values"),
+        F.expr(f"min(nanvl({number}, NULL)) AS min_value"),
+        F.expr(f"max(nanvl({number}, NULL)) AS max_value"),
     )
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column of any flat table: type, missing values, exact distinct values and range."""
-    cells = F.array(*[_cell(number, field) for number, field in enumerate(table.schema)])
-    values = table.select(F.inline(cells)).groupBy("column_no", "whole", "real", "text").count()
-    number = "coalesce(whole, nanvl(real, NULL))"
-    is_null = "whole IS NULL AND real IS NULL AND text IS NULL"
-    figures = values.groupBy("column_no").agg(
-        F.expr("sum(count) AS total_rows"),
-        F.expr(f"sum(count) FILTER (WHERE {is_null}) AS null_rows"),
-        F.expr("sum(count) FILTER (WHERE isnan(real)) AS nan_rows"),
-        F.expr("sum(count) FILTER (WHERE text = '') AS empty_rows"),
-        F.expr(f"count_if(NOT ({is_null}) AND NOT isnan(real)) AS distinct_values"),
-        F.expr(f"min({number}) AS lowest"),
-        F.expr(f"max({number}) AS highest"),
-    )
-    columns = literal_table(
-        table.sparkSession,
-        [
-            (n, field.name, field.dataType.simpleString(), isinstance(field.dataType, NumericType))
-            for n, field in enumerate(table.schema)
-        ],
-        "column_no int, column_name string, data_type string, is_numeric boolean",
-    )
+    """Per column of a flat table: type, missing values, exact distinct values and range.
+
+    There is one scan per data type. Each reads other columns, so no value is read twice.
+    """
+    data_types = dict.fromkeys(field.dataType for field in table.schema)
+    figures = reduce(DataFrame.union, [_profile_type(table, kind) for kind in data_types])
+    columns = literal_table(table.sparkSession, table.dtypes, "column_name string, data_type string")
     counts = ["total_rows", "null_rows", "nan_rows", "empty_rows", "distinct_values"]
-    return (
-        columns.join(figures, "column_no", "left")
-        .fillna(0, counts)
-        .selectExpr(
-            "column_name",
-            "data_type",
-            *counts,
-            "IF(is_numeric, lowest, NULL) AS min_value",
-            "IF(is_numeric, highest, NULL) AS max_value",
-        )
-    )
+    return columns.join(figures, "column_name", "left").fillna(0, counts)

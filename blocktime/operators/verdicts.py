@@ -1,10 +1,15 @@
-"""How often delayed or on-time verdicts are right, and how that varies with the threshold."""
+"""How often delayed or on-time verdicts are right, and how that varies with the threshold.
+
+The input has ``is_delayed`` and a ``prediction`` or a ``score``. A row counts as one flight, or
+as many as the SQL expression ``flights_per_row`` says.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.counts import count_where
 from blocktime.functions.flight import is_number
 from blocktime.operators.curves import BY_MODEL, ScoreCurve
 
@@ -13,21 +18,38 @@ THRESHOLD_PERCENTS = range(10, 100, 5)
 DEFAULT_PERCENT = 50
 FINAL_PERCENT = 55
 
+# The cells of a confusion matrix, each with its true class and its verdict.
+CELLS = {
+    "true_positives": (1, 1),
+    "false_positives": (0, 1),
+    "false_negatives": (1, 0),
+    "true_negatives": (0, 0),
+}
+
+
+def _reaches(percent: int) -> str:
+    return f"score >= {percent} / 100"
+
+
+def _highest_reached(percents: Sequence[int], otherwise: int) -> Column:
+    cases = [f"WHEN {_reaches(percent)} THEN {percent}" for percent in sorted(percents)[::-1]]
+    return F.expr(f"CASE {' '.join(cases)} ELSE {otherwise} END")
+
 
 def verdict_at(percent: int) -> Column:
     """1 if ``score`` reaches the threshold, else 0; null without a score."""
-    return (F.col("score") >= percent / 100).cast("int")
+    return F.expr(f"int({_reaches(percent)})")
 
 
 def accuracy(
-    predicted: DataFrame, by: Sequence[str] = BY_MODEL, prediction: str = "prediction"
+    predicted: DataFrame, by: Sequence[str] = BY_MODEL, flights_per_row: str = "1"
 ) -> DataFrame:
     """Accuracy over the rows with a verdict and over all rows, beside the larger class's share."""
     counts = predicted.groupBy(*by).agg(
-        F.count("*").alias("test_rows"),
-        F.count(prediction).alias("scored_rows"),
-        F.count_if(F.col(prediction) == F.col("is_delayed")).alias("correct_rows"),
-        F.sum("is_delayed").alias("delayed_rows"),
+        count_where("true", flights_per_row).alias("test_rows"),
+        count_where("prediction IS NOT NULL", flights_per_row).alias("scored_rows"),
+        count_where("prediction = is_delayed", flights_per_row).alias("correct_rows"),
+        count_where("is_delayed = 1", flights_per_row).alias("delayed_rows"),
     )
     return counts.selectExpr(
         "* EXCEPT (delayed_rows)",
@@ -38,11 +60,14 @@ def accuracy(
 
 
 def area_and_accuracy(
-    predicted: DataFrame, by: Sequence[str] = BY_MODEL, score: str = "score"
+    predicted: DataFrame,
+    by: Sequence[str] = BY_MODEL,
+    flights_per_row: str = "1",
+    limits: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Exact AUC and accuracy over the rows with a score, from one pass over them."""
-    correct = F.expr("count_if(prediction = is_delayed) AS correct")
-    curve = ScoreCurve.exact(predicted, by, score, per_step=[correct])
+    """Exact AUC and accuracy over the rows with a score. ``limits`` go to ``ScoreCurve.exact``."""
+    correct = count_where("prediction = is_delayed", flights_per_row).alias("correct")
+    curve = ScoreCurve.exact(predicted, by, "score", flights_per_row, [correct], limits)
     return curve.area(F.sum("correct").alias("correct_rows")).selectExpr(
         *by,
         "delayed_rows + on_time_rows AS scored_rows",
@@ -52,71 +77,57 @@ def area_and_accuracy(
     )
 
 
-def count_outcomes(
-    predicted: DataFrame, by: Sequence[str] = BY_MODEL, prediction: str = "prediction"
-) -> DataFrame:
-    """The four confusion counts and the rows without a 0 or 1 verdict; also works on a stream."""
+def _cell_counts(flights_per_row: str) -> list[Column]:
+    return [
+        count_where(f"is_delayed = {truth} AND prediction = {verdict}", flights_per_row).alias(name)
+        for name, (truth, verdict) in CELLS.items()
+    ]
 
-    def cell(truth: int, verdict: int) -> Column:
-        return F.expr(f"count_if(is_delayed = {truth} AND {prediction} = {verdict})")
 
-    return predicted.groupBy(*by).agg(
-        cell(1, 1).alias("true_positives"),
-        cell(0, 1).alias("false_positives"),
-        cell(1, 0).alias("false_negatives"),
-        cell(0, 0).alias("true_negatives"),
-        F.expr(f"count_if(({prediction} IN (0, 1)) IS NOT TRUE) AS skipped_rows"),
-    )
+def count_outcomes(predicted: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """The four confusion counts and the rows without a 0 or 1 verdict; also works on a stream."""
+    skipped = count_where("(prediction IN (0, 1)) IS NOT TRUE").alias("skipped_rows")
+    return predicted.groupBy(*by).agg(*_cell_counts("1"), skipped)
 
 
 def with_accuracy(outcomes: DataFrame) -> DataFrame:
     """Add ``accuracy`` to rows with the four confusion counts."""
-    right = F.col("true_positives") + F.col("true_negatives")
-    wrong = F.col("false_positives") + F.col("false_negatives")
-    return outcomes.withColumn("accuracy", F.try_divide(right, right + wrong))
+    share_right = f"try_divide(true_positives + true_negatives, {' + '.join(CELLS)})"
+    return outcomes.withColumn("accuracy", F.expr(share_right))
 
 
 def confusion_matrix(
-    predicted: DataFrame, by: Sequence[str] = BY_MODEL, prediction: str = "prediction"
+    predicted: DataFrame, by: Sequence[str] = BY_MODEL, flights_per_row: str = "1"
 ) -> DataFrame:
     """Four rows per group, truth by verdict, with 0 for an empty cell."""
-    return count_outcomes(predicted.where(F.col(prediction).isin(0, 1)), by, prediction).selectExpr(
-        *by,
-        """stack(4, 0, 0, true_negatives, 0, 1, false_positives,
-                    1, 0, false_negatives, 1, 1, true_positives)
-           AS (is_delayed, predicted, cell_rows)""",
+    cells = ", ".join(f"{truth}, {verdict}, {name}" for name, (truth, verdict) in CELLS.items())
+    return (
+        predicted.where("prediction IN (0, 1)")
+        .groupBy(*by)
+        .agg(*_cell_counts(flights_per_row))
+        .selectExpr(*by, f"stack({len(CELLS)}, {cells}) AS (is_delayed, predicted, cell_rows)")
     )
 
 
 def threshold_sweep(
-    scored: DataFrame, by: Sequence[str] = BY_MODEL, percents: Sequence[int] = THRESHOLD_PERCENTS
+    scored: DataFrame,
+    by: Sequence[str] = BY_MODEL,
+    flights_per_row: str = "1",
+    percents: Sequence[int] = THRESHOLD_PERCENTS,
 ) -> DataFrame:
     """Confusion counts and accuracy at every threshold.
 
     Rows are counted once, under the highest threshold they reach. Only those counts are repeated
     for each threshold.
     """
-    reached = F.coalesce(
-        *[F.when(verdict_at(percent) == 1, percent) for percent in sorted(percents, reverse=True)],
-        F.lit(-1),
-    )
-
-    def cell(truth: int, flagged: bool) -> Column:
-        in_cell = f"is_delayed = {truth} AND (reached >= threshold_pct) = {flagged}"
-        return F.expr(f"sum(IF({in_cell}, count, 0))")
-
     return with_accuracy(
         scored.where(is_number(F.col("score")))
-        .groupBy(*by, "is_delayed", reached.alias("reached"))
-        .count()
+        .groupBy(*by, "is_delayed", _highest_reached(percents, -1).alias("reached"))
+        .agg(F.expr(f"sum({flights_per_row}) AS flights"))
         .withColumn("threshold_pct", F.explode(F.lit(list(percents))))
+        .withColumn("prediction", F.expr("int(reached >= threshold_pct)"))
         .groupBy(*by, "threshold_pct")
-        .agg(
-            cell(1, flagged=True).alias("true_positives"),
-            cell(0, flagged=True).alias("false_positives"),
-            cell(1, flagged=False).alias("false_negatives"),
-            cell(0, flagged=False).alias("true_negatives"),
-        )
+        .agg(*_cell_counts("flights"))
     )
 
 
@@ -125,8 +136,21 @@ def best_threshold(sweep: DataFrame, by: Sequence[str] = BY_MODEL) -> DataFrame:
     right = "true_positives + true_negatives"
     winner = f"max_by(threshold_pct, struct({right}, -threshold_pct))"
     return sweep.groupBy(*by).agg(
-        F.expr(f"max({right} + false_positives + false_negatives) AS scored_rows"),
+        F.expr(f"max({' + '.join(CELLS)}) AS scored_rows"),
         F.expr(f"IF(max({right}) > 0, {winner}, {DEFAULT_PERCENT}) AS best_threshold_pct"),
         F.expr("max(accuracy) AS best_accuracy"),
         F.expr(f"max(IF(threshold_pct = {DEFAULT_PERCENT}, accuracy, NULL)) AS default_accuracy"),
     )
+
+
+def calibration(scored: DataFrame, by: Sequence[str] = BY_MODEL, width: int = 10) -> DataFrame:
+    """Mean ``score`` against the actual delay rate, in score bands of ``width`` percent."""
+    return (
+        scored.where(is_number(F.col("score")))
+        .groupBy(*by, _highest_reached(range(width, 100, width), 0).alias("band_start_pct"))
+        .agg(
+            F.count("*").alias("scored_rows"),
+            F.avg("score").alias("mean_score"),
+            F.avg("is_delayed").alias("delay_rate"),
+        )
+    )

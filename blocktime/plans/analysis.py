@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktime.operators import delay_rates, features
-from blocktime.operators.cleaning import STRICT
+from blocktime.operators.cleaning import OPERATED, STRICT
 from blocktime.operators.delay_rates import Report
 from blocktime.plans import benchmark
 from blocktime.plans.ingest import ingest_csv
-from blocktime.plans.validation import clean_strict
 from blocktime.sources.datasets import read_flights
 from blocktime.sources.output import Output
 
@@ -35,6 +34,17 @@ EXPLORATION_REPORTS = (
 )
 
 
+def _answer(raw: DataFrame, reports: Sequence[Report], out: Output) -> dict[str, DataFrame]:
+    """Answer the reports, which include the hourly one, and report what validation left."""
+    answers = delay_rates.answer_together(STRICT.clean(raw), reports)
+    out.report(
+        raw_flights=raw.count(),
+        operated_flights=OPERATED.clean(raw).count(),
+        clean_flights=sum(hour.total_flights for hour in answers[delay_rates.HOUR.name].collect()),
+    )
+    return answers
+
+
 def _stack(reports: Sequence[Report], answers: Mapping[str, DataFrame], *kept: str) -> DataFrame:
     """Reports with different keys in one table, each group named by up to two text labels."""
     parts = []
@@ -62,22 +72,21 @@ def _with_report_order(report: Report, answer: DataFrame) -> DataFrame:
 def flight_analysis_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load CSV files, validate them, write six delay reports, run the benchmark and encode.
 
-    The CSV text is parsed once; later steps read the stored tables. Each table is replaced whole,
+    The CSV text is parsed once; later steps read the stored records. Each table is replaced whole,
     so the job can be run again after a stop. Returns the six reports in one table.
     """
     out = Output(spark, output)
-    ingest_csv(spark, source, out.folder)
-    clean = clean_strict(spark, out.folder, out.folder)
+    raw = ingest_csv(spark, source, out.folder).withColumnRenamed("line_id", "flight_id")
 
-    answers = delay_rates.answer_together(clean, ANALYSIS_REPORTS)
+    answers = _answer(raw, ANALYSIS_REPORTS, out)
     stored = out.write_all(
         **{
             f"delay_by_{report.name}": _with_report_order(report, answers[report.name])
             for report in ANALYSIS_REPORTS
         }
     )
-    out.write("benchmark", benchmark.benchmark_suite(spark, out.folder))
-    encoded, dictionary = features.encode_names(clean)
+    out.write("benchmark", benchmark.time_tasks(raw))
+    encoded, dictionary = features.encode_names(STRICT.clean(raw))
     out.write_all(encoded_flights=encoded, category_levels=dictionary.levels)
 
     reports = {report.name: stored[f"delay_by_{report.name}"] for report in ANALYSIS_REPORTS}
@@ -94,9 +103,8 @@ def exploration_report(spark: SparkSession, source: str, output: str | None = No
     raw = read_flights(spark, source)
     STRICT.clean(raw).createOrReplaceTempView(CLEAN_VIEW)
 
-    observed, counts = STRICT.counted(raw)
-    answers = delay_rates.answer_together(STRICT.clean(observed), EXPLORATION_REPORTS)
+    answers = _answer(raw, EXPLORATION_REPORTS, out)
     out.write("airline_hour_matrix", delay_rates.hour_matrix(answers["airline_hour"]))
     _, seconds = benchmark.time_task(benchmark.TASKS["departures_by_origin"], raw)
-    out.report(**counts.get, departures_by_origin_seconds=seconds)
+    out.report(departures_by_origin_seconds=seconds)
     return _stack(EXPLORATION_REPORTS, answers)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from blocktime.operators import features, sampling, traffic
 from blocktime.operators.categories import NAMES
 from blocktime.operators.cleaning import OPERATED
-from blocktime.session import cached
 from blocktime.sources.datasets import read_flights
 from blocktime.sources.literals import literal_table
+from blocktime.sources.output import Output
 
 log = logging.getLogger("blocktime")
 
@@ -50,22 +50,25 @@ def time_task(task: Task, raw_flights: DataFrame) -> tuple[int, float]:
 def time_tasks(
     raw_flights: DataFrame, tasks: Mapping[str, Task] = TASKS, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
-    """Time each task on each sample, which is drawn and cached beforehand.
+    """Time each task on each sample. Samples are stored beforehand, as Parquet like the whole.
 
     A task that fails in Spark is logged and gets a row without size and time; the others still run.
     """
+    scratch = Output(raw_flights.sparkSession)
     timings = []
     for percent in percents:
-        drawn = sampling.sample(raw_flights, percent / 100)
-        with cached(drawn.select("cancelled", "diverted", *TASK_COLUMNS)) as sample:
-            sample_rows = sample.count()
-            for name, task in tasks.items():
-                try:
-                    outcome = time_task(task, sample)
-                except (PySparkException, Py4JJavaError):
-                    log.exception("Task %s failed on %d%% of the flights.", name, percent)
-                    outcome = (None, None)
-                timings.append((name, percent, sample_rows, *outcome))
+        sample = raw_flights
+        if percent < 100:
+            drawn = sampling.sample(raw_flights, percent / 100)
+            sample = scratch.write("sample", drawn.select("cancelled", "diverted", *TASK_COLUMNS))
+        sample_rows = sample.count()
+        for name, task in tasks.items():
+            try:
+                outcome = time_task(task, sample)
+            except (PySparkException, Py4JJavaError):
+                log.exception("Task %s failed on %d%% of the flights.", name, percent)
+                outcome = (None, None)
+            timings.append((name, percent, sample_rows, *outcome))
     return literal_table(raw_flights.sparkSession, timings, TIMINGS)
 
 

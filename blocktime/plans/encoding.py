@@ -26,8 +26,7 @@ def _describe_one_hot(encoded: DataFrame) -> DataFrame:
 
 def _describe_vectors(flights: DataFrame, profile: Profile, feature_set: FeatureSet) -> DataFrame:
     clean = profile.clean(flights, ["flight_id", "is_delayed", *feature_set.columns])
-    vectors = feature_set.fit(clean).transform(clean)
-    return vectors.select("flight_id", "is_delayed", *non_zero_entries("features"))
+    return feature_set.fit(clean).one_hot_entries(clean).drop(*feature_set.columns)
 
 
 def category_index(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from blocktime.functions import flight
 from blocktime.operators import curves, verdicts
 from blocktime.operators.curves import ScoreCurve
 from blocktime.operators.joins import salted_join
-from blocktime.operators.ordering import number_rows
+from blocktime.operators.ordering import number_rows, range_limits
 from blocktime.sources.datasets import read_flights, read_predictions
 from blocktime.sources.output import Output, preview
 
@@ -33,7 +33,7 @@ def approx_auc(spark: SparkSession, source: str) -> DataFrame:
 
 def roc_points(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List every point of each model's ROC curve, and store the areas as ``roc_areas``."""
-    curve = ScoreCurve.exact(_labelled_log(spark, source))
+    curve = ScoreCurve.exact(_labelled_log(spark, source)).materialized()
     preview("ROC areas", Output(spark, output).write("roc_areas", curve.area()))
     return curve.roc_points()
 
@@ -76,6 +76,14 @@ def best_balanced_threshold(spark: SparkSession, source: str) -> DataFrame:
     return ScoreCurve.exact(_labelled_log(spark, source)).best_balanced_threshold()
 
 
+def calibration_by_model(spark: SparkSession, source: str) -> DataFrame:
+    """Compare each model's mean score with the actual delay rate in ten score bands.
+
+    Training on balanced flights inflates scores; this shows whether they still read as chances.
+    """
+    return verdicts.calibration(_labelled_log(spark, source))
+
+
 def apply_threshold(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Relabel the logged scores at the final threshold of 0.55 and show which verdicts change.
 
@@ -84,11 +92,12 @@ def apply_threshold(spark: SparkSession, source: str, output: str | None = None)
     relabelled = (
         _labelled_log(spark, source)
         .where(flight.is_number(F.col("score")))
-        .withColumn("new_prediction", verdicts.verdict_at(verdicts.FINAL_PERCENT))
+        .withColumnRenamed("prediction", "logged_prediction")
+        .withColumn("prediction", verdicts.verdict_at(verdicts.FINAL_PERCENT))
     )
     Output(spark, output).write_all(
-        accuracy=verdicts.accuracy(relabelled, prediction="new_prediction"),
-        confusion_matrix=verdicts.confusion_matrix(relabelled, prediction="new_prediction"),
+        accuracy=verdicts.accuracy(relabelled),
+        confusion_matrix=verdicts.confusion_matrix(relabelled),
     )
     return relabelled.selectExpr(
         "prediction_id",
@@ -96,19 +105,21 @@ def apply_threshold(spark: SparkSession, source: str, output: str | None = None)
         "flight_id",
         "score",
         "is_delayed",
-        "new_prediction",
-        "new_prediction = is_delayed AS is_correct",
-        "new_prediction <> prediction AS is_changed",
+        "prediction AS new_prediction",
+        "prediction = is_delayed AS is_correct",
+        "prediction <> logged_prediction AS is_changed",
     )
 
 
 def metrics_by_airline(spark: SparkSession, source: str) -> DataFrame:
     """Break each model's ROC area and accuracy down by airline; unknown flights count as null."""
-    judged = (
-        _labelled_log(spark, source)
-        .where(F.col("prediction").isin(0, 1) & flight.is_number(F.col("margin")))
-        .select("prediction_id", "flight_id", "model_name", "margin", "prediction", "is_delayed")
+    log = _labelled_log(spark, source).selectExpr(
+        "prediction_id", "flight_id", "model_name", "margin AS score", "prediction", "is_delayed"
     )
+    judged = log.where(F.col("prediction").isin(0, 1) & flight.is_number(F.col("score")))
     airlines = read_flights(spark, source).select("flight_id", "airline")
-    with_airline = salted_join(judged, airlines, "flight_id")
-    return verdicts.area_and_accuracy(with_airline, ["model_name", "airline"], "margin")
+    return verdicts.area_and_accuracy(
+        salted_join(judged, airlines, ["flight_id"]),
+        by=["model_name", "airline"],
+        limits=range_limits(log, "score"),
+    )

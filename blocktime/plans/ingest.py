@@ -3,24 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime.operators import csv_records, quality
-from blocktime.session import cached
-from blocktime.sources.datasets import read_csv_lines, read_flights
+from blocktime.sources.datasets import read_csv_lines, read_flights, store_parsed
 from blocktime.sources.output import Output, preview
 
 
 def ingest_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load CSV files of differing layouts into one typed flight table.
 
-    Stores ``flights``, which makes the output folder a source for other jobs, and
-    ``malformed_lines`` with file, line number and reason. A rerun replaces both whole, so no
-    record is lost or doubled.
+    Stores ``parsed_lines``, whose partition ``status=loaded`` holds the typed records and makes the
+    output folder a source for other jobs. ``malformed_lines`` is the quarantine, with file, line
+    number and reason. A rerun replaces both whole, so no record is lost or doubled.
     """
     out = Output(spark, output)
-    with cached(csv_records.parse(read_csv_lines(spark, source))) as parsed:
-        lines_by_status = dict(parsed.groupBy("status").count().collect())
-        flights = out.write_all(
-            flights=csv_records.as_flights(parsed), malformed_lines=csv_records.malformed(parsed)
-        )["flights"]
+    parsed = store_parsed(read_csv_lines(spark, source), out)
+    out.write("malformed_lines", csv_records.malformed(parsed))
+    flights = csv_records.as_flights(parsed)
+    lines_by_status = dict(parsed.groupBy("status").count().collect())
     out.report(schema=flights.schema.simpleString(), lines=lines_by_status)
     preview("first flights", flights, 5)
     return flights.withColumnRenamed("flight_id", "line_id")

@@ -1,9 +1,9 @@
 """Modelling jobs, each from raw flights to a tested or applied classifier.
 
 The jobs with a train/test split return every clean flight with its ``role``. Only test flights
-have scores, and only if training saw all their categories. They store ``predictions``,
+have scores, and only if training saw all their categories. They store ``test_scores``,
 ``test_metrics``, ``confusion_matrix``, ``roc_points`` and ``precision_recall_points`` (the two
-comparisons: ``predictions`` and ``comparison``), and report set sizes, class balance, validation
+comparisons: ``test_scores`` and ``comparison``), and report set sizes, class balance, validation
 AUCs and times.
 """
 
@@ -25,16 +25,10 @@ from blocktime.models.learners import (
 )
 from blocktime.models.store import load_model, save_model
 from blocktime.models.training import FLIGHTS, TrainingSet, merge_examples
-from blocktime.models.validation import (
-    CrossValidation,
-    SampledHoldOut,
-    fit_folds,
-    fold_areas,
-    mean_area,
-    score_held_out,
-)
+from blocktime.models.validation import CrossValidation, SampledHoldOut, mean_area, validate
 from blocktime.operators import balancing, cleaning, features, verdicts
 from blocktime.operators.balancing import ClassCounts, by_class
+from blocktime.operators.joins import LookupTable
 from blocktime.operators.sampling import TEST, TRAIN
 from blocktime.session import materialize
 from blocktime.sources.datasets import MissingInputError, read_flights, read_timetable
@@ -54,12 +48,12 @@ def _experiment(spark: SparkSession, source: str, output: str | None, design: De
 
 
 def _train_and_test(experiment: Experiment, learner: Learner) -> DataFrame:
-    _, predictions = experiment.run(learner)
-    return experiment.all_flights(predictions)
+    _, scores = experiment.run(learner)
+    return experiment.all_flights(scores, "score", "prediction")
 
 
-def _search_threshold(predictions: DataFrame, percents: Sequence[int], out: Output) -> int:
-    sweep = out.write("threshold_sweep", verdicts.threshold_sweep(predictions, [], percents))
+def _search_threshold(scores: DataFrame, percents: Sequence[int], out: Output) -> int:
+    sweep = out.write("threshold_sweep", verdicts.threshold_sweep(scores, [], FLIGHTS, percents))
     preview("accuracy by threshold", sweep.orderBy("threshold_pct"))
     best = verdicts.best_threshold(sweep, []).first()
     out.report(threshold_search=best.asDict())
@@ -85,7 +79,7 @@ def compare_models_baseline(
         "boosted_score": boosted_trees(trees=10),
         "svc_margin": linear_svc(),
     }
-    return experiment.all_flights(experiment.compare(learners))
+    return experiment.all_flights(experiment.compare(learners), *learners)
 
 
 def compare_models_balanced(
@@ -99,7 +93,7 @@ def compare_models_balanced(
         "boosted_score": boosted_trees(),
         "svc_margin": linear_svc(),
     }
-    return experiment.all_flights(experiment.compare(learners))
+    return experiment.all_flights(experiment.compare(learners), *learners)
 
 
 def tuned_boosting_seasonal(
@@ -113,8 +107,8 @@ def tuned_boosting_seasonal(
         validation=SampledHoldOut(),
     )
     experiment = _experiment(spark, source, output, design)
-    winner, predictions = experiment.run(boosted_trees(depth=5), boosted_trees(depth=8))
-    flights = experiment.all_flights(predictions)
+    winner, scores = experiment.run(boosted_trees(depth=5), boosted_trees(depth=8))
+    flights = experiment.all_flights(scores, "score", "prediction")
     return flights.withColumn("best_depth", F.lit(winner.params["maxDepth"]))
 
 
@@ -123,8 +117,8 @@ def factor_machine_cross_validated(
 ) -> DataFrame:
     """Train a factorization machine, choosing its step size by three-fold cross-validation."""
     experiment = _experiment(spark, source, output, FACTORS)
-    winner, predictions = experiment.run(factor_machine(step=0.01), factor_machine(step=0.1))
-    flights = experiment.all_flights(predictions)
+    winner, scores = experiment.run(factor_machine(step=0.01), factor_machine(step=0.1))
+    flights = experiment.all_flights(scores, "score", "prediction")
     return flights.withColumn("best_step", F.lit(winner.params["stepSize"]))
 
 
@@ -157,9 +151,9 @@ def boosting_threshold_search(
 ) -> DataFrame:
     """Train capped boosted trees and find the most accurate threshold from 0.10 to 0.90."""
     experiment = _experiment(spark, source, output, CAPPED_TREES)
-    _, predictions = experiment.run(boosted_trees())
-    best = _search_threshold(predictions, range(10, 95, 5), experiment.output)
-    flights = experiment.all_flights(predictions).drop("prediction")
+    _, scores = experiment.run(boosted_trees())
+    best = _search_threshold(scores, range(10, 95, 5), experiment.output)
+    flights = experiment.all_flights(scores, "score")
     return flights.withColumn("best_threshold_pct", F.lit(best))
 
 
@@ -168,20 +162,20 @@ def boosting_threshold_applied(
 ) -> DataFrame:
     """Train capped boosted trees and give verdicts at the most accurate threshold and at 0.55."""
     experiment = _experiment(spark, source, output, CAPPED_TREES)
-    _, predictions = experiment.run(boosted_trees(trees=10))
-    best = _search_threshold(predictions, verdicts.THRESHOLD_PERCENTS, experiment.output)
+    _, scores = experiment.run(boosted_trees(trees=10))
+    best = _search_threshold(scores, verdicts.THRESHOLD_PERCENTS, experiment.output)
     final_verdict = verdicts.verdict_at(verdicts.FINAL_PERCENT)
-    final = predictions.withColumn("prediction", final_verdict)
+    final = scores.withColumn("prediction", final_verdict)
     experiment.output.write_all(
-        final_accuracy=verdicts.accuracy(final),
-        final_confusion_matrix=verdicts.confusion_matrix(final),
+        final_accuracy=verdicts.accuracy(final, flights_per_row=FLIGHTS),
+        final_confusion_matrix=verdicts.confusion_matrix(final, flights_per_row=FLIGHTS),
     )
     decisions = {
         "best_threshold_pct": F.lit(best),
         "best_prediction": verdicts.verdict_at(best),
         "final_prediction": final_verdict,
     }
-    return experiment.all_flights(predictions).drop("prediction").withColumns(decisions)
+    return experiment.all_flights(scores, "score").withColumns(decisions)
 
 
 def boosting_class_weighted(
@@ -192,8 +186,8 @@ def boosting_class_weighted(
     balance = experiment.class_balance
     class_weight = by_class(balance["on_time_weight"], balance["delayed_weight"])
     learner = boosted_trees()
-    predictions = experiment.test(experiment.train(learner, class_weight), learner)
-    return experiment.all_flights(predictions).select(
+    scores = experiment.test(experiment.train(learner, class_weight), learner)
+    return experiment.all_flights(scores, "score").select(
         "flight_id", "role", "is_delayed", class_weight.alias("class_weight"), "score"
     )
 
@@ -202,9 +196,8 @@ def boosting_round_curve(spark: SparkSession, source: str, output: str | None =
     """Follow log loss and AUC as 20 trees are added, to see where more trees stop paying."""
     experiment = _experiment(spark, source, output, TREES)
     model = experiment.train(boosted_trees())
-    examples = merge_examples(experiment.flights, [*features.TREE.columns, "role"])
     return (
-        inspection.metrics_by_tree_count(model, examples, "role")
+        inspection.metrics_by_tree_count(model, experiment.examples(TRAIN, TEST), "role")
         .groupBy(F.col("trees").alias("boosting_round"))
         .pivot("role", [TRAIN, TEST])
         .agg(F.max("log_loss").alias("log_loss"), F.max("auc").alias("auc"))
@@ -218,10 +211,11 @@ def cross_validation_scores(
     validation = CrossValidation(2)
     clean = cleaning.STRICT.clean(read_flights(spark, source)).withColumn("fold", validation.fold())
     examples = materialize(merge_examples(clean, [*features.TREE.columns, "fold"]))
-    models = fit_folds(examples, features.TREE, [boosted_trees()], validation.held_out)
-    [areas] = fold_areas(examples, models)
+    scores, [areas] = validate(examples, features.TREE, [boosted_trees()], validation)
     Output(spark, output).report(fold_auc=areas, mean_auc=mean_area(areas))
-    return score_held_out(clean, models).select("flight_id", "fold", "is_delayed", "score")
+    keys = [*features.TREE.columns, "fold", "is_delayed"]
+    scored = LookupTable.measure(scores.select(*keys, "score"), keys).attach(clean)
+    return scored.select("flight_id", "fold", "is_delayed", "score")
 
 
 def linear_svc_weights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Samples, splits and balanced training sets."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,8 +71,8 @@ def balance_capped(spark: SparkSession, source: str, output: str | None = None)
 
 
 def flights_in_date_order(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the clean flights of both classes sorted and numbered by date, then id."""
+    """Store the clean flights of both classes sorted by date, then id, and number them."""
     clean = STRICT.clean(read_flights(spark, source))
-    numbered = number_rows(clean, ["fl_date", "flight_id"], "row_no")
-    stored = Output(spark, output).write("flights_in_date_order", numbered)
-    return stored.select("flight_id", "row_no", "fl_date", "is_delayed")
+    store = partial(Output(spark, output).write, "flights_in_date_order")
+    numbered = number_rows(clean, ["fl_date", "flight_id"], "row_no", store)
+    return numbered.select("flight_id", "row_no", "fl_date", "is_delayed")

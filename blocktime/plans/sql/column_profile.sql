@@ -1,7 +1,7 @@
 SELECT column_name,
        replace(replace(lower(cell.kind), 'integer', 'int'), 'varchar', 'string') AS data_type,
-       count(*) AS total_rows,
-       count(*) FILTER (cell.value IS NULL) AS null_rows,
+       count(*) - 1 AS total_rows,
+       count(*) FILTER (cell.value IS NULL) - 1 AS null_rows,
        count(*) FILTER (isnan(number)) AS nan_rows,
        count(*) FILTER (cell.value = '') AS empty_rows,
        CASE WHEN cell.kind = 'DOUBLE' THEN count(DISTINCT number) FILTER (NOT isnan(number))
@@ -12,7 +12,9 @@ SELECT column_name,
 FROM (
     SELECT *, CASE WHEN cell.kind NOT IN ('DATE', 'VARCHAR') THEN cell.value::DOUBLE END AS number
     FROM (
-        UNPIVOT (SELECT {kind: typeof(COLUMNS(*)), value: COLUMNS(*)::VARCHAR} FROM flights)
+        UNPIVOT (
+            SELECT {kind: typeof(COLUMNS(*)), value: COLUMNS(*)::VARCHAR} FROM ($flights_and_blank)
+        )
         ON COLUMNS(*) INTO NAME column_name VALUE cell
     )
 )

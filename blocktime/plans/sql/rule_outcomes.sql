@@ -13,5 +13,5 @@ FROM (
         (9, 'names', airline <> '' AND origin <> '' AND dest <> ''),
         (10, 'date', fl_date IS NOT NULL)
     ], recursive := true)
-    FROM (SELECT *, distance / nullif(crs_elapsed_time / 60, 0) AS speed FROM flights)
+    FROM (SELECT *, distance / nullif(crs_elapsed_time / 60, 0) AS speed FROM ($flights_and_blank))
 )

@@ -1,6 +1,6 @@
 """Cleaning raw flights, and accounting for what the cleaning removes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from blocktime.operators import quality
 from blocktime.operators.cleaning import BASELINE, LENIENT, OPERATED, SEASONAL, STRICT
@@ -16,12 +16,18 @@ def operated_flights(spark: SparkSession, source: str) -> DataFrame:
 def clean_strict(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the labelled flights that pass all ten strict rules as ``clean_flights``."""
     out = Output(spark, output)
-    flights, counts = STRICT.counted(read_flights(spark, source))
+    counts = Observation()
+    flights = read_flights(spark, source).observe(counts, *STRICT.counts())
     clean = out.write("clean_flights", STRICT.clean(flights))
     out.report(**counts.get)
     return clean
 
 
+def clean_known_delays(spark: SparkSession, source: str) -> DataFrame:
+    """Label the strictly clean flights whose arrival delay is known, so that no label is a guess."""
+    return STRICT.with_known_delay().clean(read_flights(spark, source))
+
+
 def clean_baseline(spark: SparkSession, source: str) -> DataFrame:
     """Label flights with a plausible departure time, distance, duration and top speed."""
     return BASELINE.clean(read_flights(spark, source))

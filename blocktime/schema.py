@@ -46,6 +46,17 @@ CSV_LINES = _struct(
     line_id=LongType(), file_name=StringType(), line_no=LongType(), line_text=StringType()
 )
 
+# Every CSV line after a header, with its typed record or the reason why it has none.
+PARSED_LINES = _struct(
+    line_id=LongType(),
+    file_name=StringType(),
+    line_no=LongType(),
+    reason=StringType(),
+    line_text=StringType(),
+    **RECORD_TYPES,
+    status=StringType(),
+)
+
 UPDATES = _struct(
     update_id=LongType(), flight_id=LongType(), issued_at=TimestampNTZType(), **RECORD_TYPES
 )
@@ -69,6 +80,7 @@ PREDICTIONS = _struct(
 TABLES = {
     "flights": FLIGHTS,
     "flight_csv_lines": CSV_LINES,
+    "parsed_lines": PARSED_LINES,
     "flight_updates": UPDATES,
     "upcoming_flights": TIMETABLE,
     "model_predictions": PREDICTIONS,

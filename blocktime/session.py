@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,33 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind each column expression makes building plans much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+class Setting(NamedTuple):
+    """A whole number that can be changed in the session's configuration."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# The largest table, by its measured size, that a join broadcasts.
+BROADCAST_BYTES = Setting("spark.blocktime.broadcastBytes", 64 * 2**20)
+# The number of rows from which a join key is spread over several tasks.
+HOT_KEY_ROWS = Setting("spark.blocktime.hotKeyRows", 100_000)
+# The most input that one micro-batch takes, which splits up a large backlog.
+BATCH_BYTES = Setting("spark.blocktime.batchBytes", 64 * 2**30)
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def build_session(
     app_name: str = "blocktime",
     master: str | None = None,
@@ -31,6 +54,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, before small ones are merged."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,21 +1,22 @@
 """CSV files on disk as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blocktime.operators.joins import LookupTable
-from blocktime.operators.ordering import running_totals
 from blocktime.session import materialize
 
 READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
 
+SPLIT = ["file_name", "split_start"]
+
 
 def with_file_position(text: DataFrame) -> DataFrame:
     """Add to a batch or streaming text scan the file and split that each line comes from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+    return text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
     )
 
 
@@ -23,32 +24,26 @@ def number_lines(text: DataFrame) -> DataFrame:
     """Give the lines of ``with_file_position`` their ``line_no`` and a unique ``line_id``.
 
     Large files stay split over tasks and the text is not shuffled: a task counts along its split,
-    and only the splits' line counts are added up.
+    and only the splits' line counts are added up. The windows hold one row per input split, a list
+    that Spark needs in one place anyway to plan the scan.
     """
-    counted = materialize(
-        text.select(
-            F.struct("file_name", "split_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
+    counted = materialize(text.withColumn("position", F.monotonically_increasing_id()))
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
+    split_ends = counted.groupBy(*SPLIT).agg(
+        F.max("position").alias("last_position"),
+        F.sum(F.count("*")).over(in_file).alias("last_line_no"),
+        F.sum(F.count("*")).over(Window.orderBy(*SPLIT)).alias("last_line_id"),
+    )
+    return (
+        LookupTable.measure(materialize(split_ends), SPLIT)
+        .attach(counted)
+        .selectExpr(
+            "last_line_id - (last_position - position) AS line_id",
+            "file_name",
+            "last_line_no - (last_position - position) AS line_no",
             "line_text",
         )
     )
-    splits = counted.groupBy("split").agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
-    )
-    in_file = running_totals(
-        splits.withColumn("file_name", F.col("split.file_name")),
-        order_by=["split"],
-        amounts=["lines"],
-        within=["file_name"],
-    ).select("split", "lines", "last_position", F.col("running_lines").alias("last_line_no"))
-    ends = LookupTable.measure(running_totals(in_file, ["split"], ["lines"]), "split")
-    lines_to_go = F.col("last_position") - F.col("position")
-    return ends.attach(counted).select(
-        (F.col("running_lines") - lines_to_go).alias("line_id"),
-        "split.file_name",
-        (F.col("last_line_no") - lines_to_go).alias("line_no"),
-        "line_text",
-    )
 
 
 def read_csv_files(spark: SparkSession, location: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Finding a job's input tables.
 
 A ``source`` is a folder. It holds each table as ``<name>.parquet``, a file or a folder of files,
-or as ``<name>`` if another job stored it there. Where a job reads only flights, the source may
-also be a CSV file or a folder of them.
+or as ``<name>`` if another job stored it there. Flights may also come from the output folder of
+``ingest_csv``, or straight from a CSV file or a folder of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +43,20 @@ def _require_csv_files(spark: SparkSession, source: str, name: str) -> DataFrame
     raise MissingInputError(source, name)
 
 
+def store_parsed(lines: DataFrame, output: Output) -> DataFrame:
+    """Parse CSV lines once into ``parsed_lines``, which has a partition for each status."""
+    return output.write("parsed_lines", csv_records.parse(lines), partition_by=["status"])
+
+
 def read_flights(spark: SparkSession, source: str) -> DataFrame:
-    """Reported flights, typed but not validated. CSV is parsed once, into a Parquet copy."""
+    """Reported flights, typed but not validated."""
     flights = _find(spark, source, "flights")
     if flights is not None:
         return flights
-    lines = _require_csv_files(spark, source, "flights")
-    return csv_records.as_flights(Output(spark).write("parsed_lines", csv_records.parse(lines)))
+    parsed = _find(spark, source, "parsed_lines")
+    if parsed is None:
+        parsed = store_parsed(_require_csv_files(spark, source, "flights"), Output(spark))
+    return csv_records.as_flights(parsed)
 
 
 def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The few file operations the jobs need, on any file system that Spark is set up for."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,16 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def all_inside(spark: SparkSession, uris: Iterable[str], folder: str) -> bool:
+    """Whether the files, named as ``DataFrame.inputFiles`` names them, all lie below a folder."""
+    file_system, path = _locate(spark, folder)
+    parent = urlsplit(file_system.makeQualified(path).toUri().toString())
+    return all(
+        file.netloc == parent.netloc and file.path.startswith(f"{parent.path}/")
+        for file in map(urlsplit, uris)
+    )
+
+
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
     """Write a small JSON document. An existing file is never replaced."""
     file_system, path = _locate(spark, location)

@@ -37,11 +37,12 @@ class Output:
         return KeyedTable(self.spark, self.path(name), keys, schema)
 
     def read(self, name: str) -> DataFrame:
+        """The current content of a table that is replaced or appended to."""
         return self.table(name).read()
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table's content and return it as stored."""
-        stored = self.table(name).replace(rows)
+        stored = self.table(name).replace(rows, partition_by)
         log.info("wrote %s", self.path(name))
         return stored
 
@@ -50,6 +51,11 @@ class Output:
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes)))
 
+    def holds(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` are read from this folder's tables alone."""
+        inputs = rows.inputFiles()
+        return bool(inputs) and files.all_inside(self.spark, inputs, self.folder)
+
     def report(self, **figures: Any) -> None:
         """Log named figures and keep them as JSON under ``figures``."""
         for name, value in figures.items():

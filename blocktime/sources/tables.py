@@ -58,17 +58,19 @@ class Table:
         self.schema = schema
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(finished_writes(self.spark, self.path))
 
     def has(self, version: int) -> bool:
+        """Whether a write of this version has finished."""
         return bool(finished_writes(self.spark, self.path, version))
 
     def next_version(self) -> int:
         return next_version(self.spark, self.path)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        return self._scan([self._write(rows, self.next_version(), FULL)])
+        return self._scan([self._write(rows, self.next_version(), FULL, partition_by)])
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as ``version``, unless that version is stored already."""
@@ -99,9 +101,12 @@ class Table:
         writes = list(attempts.values())
         return writes[max((i for i, write in enumerate(writes) if write.is_full), default=0) :]
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> Write:
+    def _write(
+        self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()
+    ) -> Write:
         folder = new_folder(self.path, version, kind)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=list(partition_by) or None)
         self.schema = rows.schema
         return Write(version, kind == FULL, folder)
 

@@ -9,7 +9,8 @@ from blocktime.functions import flight, rules
 from blocktime.operators import csv_records
 from blocktime.operators.cleaning import STRICT
 from blocktime.session import cached, concurrently
-from blocktime.sources import csv_files
+from blocktime.sources import csv_files, files
+from blocktime.sources.datasets import MissingInputError
 from blocktime.sources.output import Output
 from blocktime.streaming.runner import has_table, read_stream, run_stream
 
@@ -47,9 +48,11 @@ def stream_csv_files(
     file_counts = out.table("file_counts", FILE_COUNTS)
     if has_table(spark, source, "flight_csv_lines"):
         arriving = read_stream(spark, source, "flight_csv_lines", limited=False)
-    else:
+    elif files.exists(spark, source):
         text = spark.readStream.options(**csv_files.READ_OPTIONS).text(source)
         arriving = csv_files.with_file_position(text)
+    else:
+        raise MissingInputError(source, "CSV files")
 
     def store(batch: DataFrame, number: int) -> None:
         lines = batch if "line_no" in batch.columns else csv_files.number_lines(batch)

@@ -60,18 +60,18 @@ def stream_latest_flights(
 ) -> DataFrame:
     """Keep ``latest_flights`` at the newest version of every flight, and count its versions."""
     out = Output(spark, output)
-    messages = read_stream(spark, source, "flight_updates").withColumn("versions", F.expr("1L"))
-    seen = out.table("message_ids", "update_id bigint")
+    messages = read_stream(spark, source, "flight_updates").selectExpr("*", "0L AS versions")
+    seen = out.table("message_ids", "update_id bigint, flight_id bigint")
     latest = out.keyed_table("latest_flights", FLIGHT_KEY, messages.schema)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_messages(rows, F.sum("versions").alias("versions"))
-
     def store(batch: DataFrame, number: int) -> None:
-        with cached(newest(first_deliveries(batch, seen.read(number - 1)))) as arrived:
-            stored = rows_with_keys(latest.read(number - 1), arrived, FLIGHT_KEY)
-            latest.upsert(newest(arrived.unionByName(stored)), number)
-        seen.append(batch.select(MESSAGE_KEY).distinct(), number)
+        # Copies cannot change which message is the latest, so only the ids are deduplicated.
+        ids = batch.select(*MESSAGE_KEY, *FLIGHT_KEY)
+        seen.append(first_deliveries(ids, seen.read(number - 1)), number)
+        new_versions = seen.added(number).selectExpr(*FLIGHT_KEY, "1L AS versions")
+        stored = rows_with_keys(latest.read(number - 1), batch, FLIGHT_KEY)
+        known = batch.unionByName(stored).unionByName(new_versions, allowMissingColumns=True)
+        latest.upsert(latest_messages(known, F.sum("versions").alias("versions")), number)
 
     run_stream(messages, store, out, interval)
     return latest.read().select("flight_id", "update_id", "versions", *RECORD_COLUMNS)

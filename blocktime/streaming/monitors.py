@@ -7,9 +7,21 @@ from blocktime.operators import verdicts
 from blocktime.operators.cleaning import STRICT
 from blocktime.operators.delay_rates import count_delays, with_rate
 from blocktime.sources.output import Output
+from blocktime.sources.tables import KeyedTable
 from blocktime.streaming.runner import read_stream, run_stream
 
 
+def _keep_current(groups: DataFrame, table: KeyedTable, out: Output, interval: str | None) -> None:
+    def store(changed: DataFrame, number: int) -> None:
+        if table.has(number):
+            # A replayed batch is not stored again, but only running it advances the state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, number)
+
+    run_stream(groups, store, out, interval)
+
+
 def stream_delay_by_airline_hour(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -19,7 +31,7 @@ def stream_delay_by_airline_hour(
     clean = STRICT.clean(read_stream(spark, source, "flights"))
     rates = with_rate(count_delays(clean.groupBy(*keys)))
     table = out.keyed_table("delay_by_airline_hour", keys, rates.schema)
-    run_stream(rates, table.upsert, out, interval)
+    _keep_current(rates, table, out, interval)
     return table.read()
 
 
@@ -34,5 +46,5 @@ def stream_model_confusion(
     )
     outcomes = verdicts.with_accuracy(verdicts.count_outcomes(log, keys))
     table = out.keyed_table("model_confusion", keys, outcomes.schema)
-    run_stream(outcomes, table.upsert, out, interval)
+    _keep_current(outcomes, table, out, interval)
     return table.read()

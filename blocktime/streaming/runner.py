@@ -6,17 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime import schema
+from blocktime.session import BATCH_BYTES, SHUFFLE_PARTITIONS
 from blocktime.sources import files
 from blocktime.sources.datasets import MissingInputError
 from blocktime.sources.output import Output
 
-# Session setting and default for the input of one micro-batch, which splits up a large backlog.
-BATCH_BYTES = ("spark.blocktime.batchBytes", 64 * 2**30)
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether the source holds ``<name>.parquet``."""
     return files.exists(spark, f"{source}/{name}.parquet")
 
 
@@ -26,8 +23,7 @@ def read_stream(spark: SparkSession, source: str, name: str, limited: bool = Tru
         raise MissingInputError(source, name)
     reader = spark.readStream.schema(schema.TABLES[name])
     if limited:
-        setting, default = BATCH_BYTES
-        reader = reader.option("maxBytesPerTrigger", spark.conf.get(setting, str(default)))
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     # As a glob pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{source}/{{{name}.parquet}}")
 
@@ -35,14 +31,14 @@ def read_stream(spark: SparkSession, source: str, name: str, limited: bool = Tru
 @contextmanager
 def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
     """A stream's partitions are fixed at its start, and each costs files in every micro-batch."""
-    if spark.conf.get(_PARTITIONS, None) is not None:
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
         yield
         return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        spark.conf.unset(_PARTITIONS)
+        spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 def run_stream(
