@@ -17,6 +17,7 @@ OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("blocktime", description="Flight punctuality jobs for Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():

@@ -164,7 +164,7 @@ class Experiment:
         return flights.select("flight_id", "role", "is_delayed", *columns)
 
     def _example_columns(self) -> list[Column | str]:
-        """Flights that are neither trained nor tested on lose their features, and are only counted."""
+        """Flights outside training and test lose their features, and are only counted."""
         columns = [
             F.expr(f"IF(role IN ('{TRAIN}', '{TEST}'), {name}, NULL) AS {name}")
             for name in self.design.feature_set.columns

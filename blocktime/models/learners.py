@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClas
 
 from blocktime.functions.draws import SEED
 from blocktime.models.factor_machine import FactorMachine
-from blocktime.operators.features import Encoding, FeatureEncoder
+from blocktime.operators.features import LEVELS_PER_POSITION, Encoding, FeatureEncoder
 
 MIN_BINS_FOR_INDEXES = 400
 
@@ -27,29 +27,34 @@ class Learner:
     undecided_score: float = 0.5
 
     def build(self, encoder: FeatureEncoder) -> Estimator:
-        """The estimator for vectors of ``encoder``. Trees need a bin for each level of an index."""
+        """The estimator for vectors of ``encoder``. Trees need a bin for each category."""
         estimator = self.estimator(weightCol="weight", **self.params)
         if encoder.feature_set.encoding == Encoding.INDEX:
             estimator.setMaxBins(max(MIN_BINS_FOR_INDEXES, encoder.max_levels))
+        elif encoder.feature_set.encoding == Encoding.PACKED:
+            estimator.setMaxBins(LEVELS_PER_POSITION + 1)
         return estimator
 
 
 def boosted_trees(trees: int = 20, depth: int = 5) -> Learner:
+    """Gradient-boosted trees."""
     params = {"maxIter": trees, "maxDepth": depth, "seed": SEED}
     return Learner("boosted_trees", GBTClassifier, params)
 
 
 def random_forest(trees: int = 20, depth: int = 5) -> Learner:
+    """A random forest. Its trees resample whole examples, each with all of its flights."""
     params = {"numTrees": trees, "maxDepth": depth, "seed": SEED}
     return Learner("random_forest", RandomForestClassifier, params)
 
 
 def linear_svc(iterations: int = 10, tolerance: float = 1e-6) -> Learner:
-    """Stops early once twenty iterations together lower the objective by under ``tolerance``."""
+    """A linear support vector classifier. It stops early once it converges to ``tolerance``."""
     params = {"maxIter": iterations, "tol": tolerance}
     return Learner("linear_svc", LinearSVC, params, undecided_score=0.0)
 
 
 def factor_machine(step: float, iterations: int = 100, factors: int = 4) -> Learner:
+    """A factorization machine, which wants its features scaled to 0 to 1."""
     params = {"stepSize": step, "maxIter": iterations, "factorSize": factors, "seed": SEED}
     return Learner("factor_machine", FactorMachine, params)

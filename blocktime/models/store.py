@@ -12,6 +12,7 @@ from blocktime.sources import files, tables
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a complete model is stored under ``path``."""
     return bool(tables.finished_writes(spark, path))
 
 

@@ -53,7 +53,7 @@ class DelayModel:
         """``score`` for rows that were encoded already, so that models can share that work."""
         if self.classifier is None:
             return encoded.withColumn(name, F.lit(None).cast("double"))
-        # A copy lacks the training summary, whose reference to the session cannot go to tasks.
+        # A copy lacks the training summary, which holds the session and cannot go to tasks.
         classified = self.classifier.copy().transform(encoded)
         output = "probability" if "probability" in classified.columns else "rawPrediction"
         score = F.when(F.col("is_known"), positive_class(F.col(output)))
@@ -85,9 +85,9 @@ class TrainingSet:
         encoder = feature_set.fit(examples, FLIGHTS)
         content = [*feature_set.columns, "is_delayed"]
         spread = examples.repartition(_task_count(examples, encoder), *content)
-        merged = merge_examples(spread, feature_set.columns, FLIGHTS)
+        encoded = encoder.transform(merge_examples(spread, feature_set.columns, FLIGHTS))
         weight = F.col(FLIGHTS) * (F.lit(1.0) if class_weight is None else class_weight)
-        vectors = encoder.transform(merged.sortWithinPartitions(content)).select(
+        vectors = encoded.sortWithinPartitions(*content).select(
             "features", as_category(F.col("is_delayed"), "label", 2), weight.alias("weight")
         )
         return cls(encoder, materialize(vectors))

@@ -51,7 +51,7 @@ Validation = CrossValidation | SampledHoldOut
 class Outcome(NamedTuple):
     """The held-out examples, and per learner each fold's exact AUC, None if a class is missing.
 
-    An example appears once per learner, with the learner's number as ``candidate`` and its ``score``.
+    An example appears once per learner, with that learner's ``candidate`` number and ``score``.
     """
 
     scores: DataFrame

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames, independent of where the rows are stored."""
+"""The DataFrame transformations that the jobs are made of. None of them knows a path."""

@@ -33,6 +33,8 @@ def by_class(on_time: float | None, delayed: float | None) -> Column:
 
 
 class ClassCounts(NamedTuple):
+    """The number of flights in each class."""
+
     on_time: int
     delayed: int
 

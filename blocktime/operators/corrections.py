@@ -46,23 +46,24 @@ def as_first_versions(flights: DataFrame) -> DataFrame:
     return conform(flights, UPDATES)
 
 
-def revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``latest`` messages that are news to ``stored``, with the ``previous`` row if any."""
-    affected = rows_with_keys(stored, latest, FLIGHT_KEY)
+def revisions(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest messages that are news to ``stored``, each with the ``previous`` row if any."""
+    affected = rows_with_keys(stored, messages, FLIGHT_KEY)
     previous = affected.select(*FLIGHT_KEY, F.struct(*stored.columns).alias("previous"))
-    return latest.join(previous, FLIGHT_KEY, "left").where(
-        "previous.update_id IS NULL "
-        "OR (issued_at, update_id) > (previous.issued_at, previous.update_id)"
+    is_newer = "(issued_at, update_id) > (previous.issued_at, previous.update_id)"
+    return (
+        latest_messages(messages)
+        .join(previous, FLIGHT_KEY, "left")
+        .where(f"previous.update_id IS NULL OR {is_newer}")
     )
 
 
 def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
     """Upsert messages into stored flights, whose ``outcome`` says where each row came from."""
+    stored = table.read()
     outcome = F.expr("IF(previous.outcome IN ('kept', 'updated'), 'updated', 'inserted')")
-    with cached(latest_messages(messages)) as latest:
-        stored = table.read()
-        changes = revisions(latest, stored).withColumn("outcome", outcome)
-        table.upsert(changes.select(*stored.columns), table.next_version())
+    changes = revisions(messages, stored).withColumn("outcome", outcome)
+    table.upsert(changes.select(*stored.columns), table.next_version())
 
 
 class RevisableRates:
@@ -85,13 +86,12 @@ class RevisableRates:
 
     def apply(self, messages: DataFrame, version: int, flights: DataFrame | None = None) -> None:
         """Apply messages as ``version``. ``flights`` are those given to ``start_from``, if any."""
-        with cached(latest_messages(messages)) as latest:
-            applied = self.ledger.read() if self.ledger.exists() else latest.limit(0)
-            stored = applied.select(*latest.columns)
-            if flights is not None:
-                uncorrected = flights.join(stored.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
-                stored = stored.unionByName(as_first_versions(uncorrected))
-            self.ledger.upsert(revisions(latest, stored), version)
+        applied = self.ledger.read() if self.ledger.exists() else messages.limit(0)
+        stored = applied.select(*UPDATES.names)
+        if flights is not None:
+            uncorrected = flights.join(stored.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
+            stored = stored.unionByName(as_first_versions(uncorrected))
+        self.ledger.upsert(revisions(messages, stored), version)
         self._adjust_rates(version)
 
     def catch_up(self) -> None:

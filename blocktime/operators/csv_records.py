@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions import csv_fields
+from blocktime.functions.counts import count_where
 from blocktime.operators.joins import LookupTable
 from blocktime.schema import PARSED_LINES, RECORD_COLUMNS, RECORD_TYPES
 from blocktime.session import materialize
@@ -119,11 +120,13 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     columns = (
         _split(lines, headers)
         .select("file_name", F.posexplode_outer(counted_fields).alias("position", "text"))
+        .groupBy("file_name", "position", csv_fields.fitting_types("text").alias("types"))
+        .count()
         .groupBy("file_name", "position")
         .agg(
-            F.bit_and(csv_fields.fitting_types("text")).alias("common_types"),
-            F.expr("count_if(text <> '') AS filled_values"),
-            F.expr("count_if(text = '') AS empty_values"),
+            F.bit_and("types").alias("common_types"),
+            count_where("types IS NOT NULL", "count").alias("filled_values"),
+            count_where("types IS NULL", "count").alias("empty_values"),
         )
     )
     named = headers.entries.select(

@@ -29,6 +29,7 @@ def add_counts(groups: GroupedData) -> DataFrame:
 
 
 def with_rate(counts: DataFrame) -> DataFrame:
+    """Add ``delay_rate`` to the result of ``count_delays``; null without flights."""
     return counts.withColumn("delay_rate", F.try_divide("delayed_flights", "total_flights"))
 
 

@@ -14,9 +14,8 @@ from blocktime.functions.vectors import as_category
 from blocktime.operators.categories import NAMES, NAMES_AND_ROUTE, Dictionary, blank_after_missing
 from blocktime.session import materialize
 
-# A packed position holds one of 31 levels or none, which fits the trees' default of 32 bins.
-LEVELS_PER_POSITION = 31
-WIDEST_UNPACKED_BLOCK = 512
+# A packed position holds one of this many levels or none. Narrower blocks are not packed.
+LEVELS_PER_POSITION = 127
 
 # The size of a sparse vector with one entry.
 ONE_HOT_BYTES = 96
@@ -32,7 +31,7 @@ class Encoding(StrEnum):
     INDEX = "index"
     # One position per level but the last.
     ONE_HOT = "one_hot"
-    # One-hot, but the indicators of a very wide block share positions; for tree learners only.
+    # One-hot, but the indicators of a wide block share positions; for tree learners only.
     PACKED = "packed"
 
 
@@ -72,12 +71,12 @@ def encode_names(flights: DataFrame) -> tuple[DataFrame, Dictionary]:
 
 
 def _packed_block(feature: str, width: int) -> Column:
-    """A one-hot block in a 31st of the positions, with no level lost.
+    """A one-hot block in only ``width`` positions, with no level lost.
 
     Spark's tree learners hold every row densely, so thousands of route indicators cost tens of
-    kilobytes per row in each pass. At most one indicator of a block is set, so 31 of them can
-    share a categorical position that says which. A split there takes the best set of these levels,
-    which is at least as good as the best single one.
+    kilobytes per row in each pass. At most one indicator of a block is set, so many of them can
+    share a categorical position that says which. A split there takes the best set of these levels
+    instead of the best single one.
     """
     level = f"int({feature}_idx)"
     position, code = f"{level} % {width}", f"double({level} DIV {width} + 1)"
@@ -163,7 +162,7 @@ class FeatureEncoder:
     def one_hot_entries(self, rows: DataFrame) -> DataFrame:
         """Add the one-hot vector as ``vector_size`` and its non-zero ``slots`` and ``slot_values``.
 
-        These follow from the indexes by arithmetic, at a third of the cost of assembling a Spark ML
+        These follow from the indexes by arithmetic, which costs far less than assembling a Spark ML
         vector. An unknown category sets no slot.
         """
         if self.feature_set.encoding != Encoding.ONE_HOT:
@@ -196,7 +195,7 @@ class FeatureEncoder:
         return F.lit(0.5) if lowest == highest else (value - lowest) / (highest - lowest)
 
     def _is_packed(self, levels: int) -> bool:
-        return self.feature_set.encoding == Encoding.PACKED and levels > WIDEST_UNPACKED_BLOCK
+        return self.feature_set.encoding == Encoding.PACKED and levels > LEVELS_PER_POSITION
 
     def _block_width(self, levels: int) -> int:
         if self.feature_set.encoding == Encoding.INDEX:

@@ -32,8 +32,8 @@ def number_rows(
     Spark picks a sort's ranges anew in every run, so the sorted rows are first passed to ``store``,
     with their ``sort_range`` and a ``sort_position`` that rises, with gaps between the ranges.
     """
-    places = {"sort_range": F.spark_partition_id(), "sort_position": F.monotonically_increasing_id()}
-    stored = store(rows.orderBy(*order_by).withColumns(places))
+    place = {"sort_range": F.spark_partition_id(), "sort_position": F.monotonically_increasing_id()}
+    stored = store(rows.orderBy(*order_by).withColumns(place))
     one_per_range = stored.groupBy("sort_range").agg(F.min("sort_position"), F.count("*")).collect()
     shifts = [0] * (1 + max((row.sort_range for row in one_per_range), default=0))
     next_number = 1
@@ -41,7 +41,7 @@ def number_rows(
         shifts[sort_range] = next_number - first_position
         next_number += size
     number = F.expr(f"sort_position + array({', '.join(map(str, shifts))})[sort_range]")
-    return stored.withColumn(name, number).drop(*places)
+    return stored.withColumn(name, number).drop(*place)
 
 
 def range_limits(rows: DataFrame, value: str) -> list[float]:

@@ -105,7 +105,8 @@ def quality_by_airline_month(flights: DataFrame) -> DataFrame:
 def _profile_type(table: DataFrame, data_type: DataType) -> DataFrame:
     """The figures of all columns of one type, from the counts of their distinct values."""
     names = [field.name for field in table.schema if field.dataType == data_type]
-    values = table.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+    cells = table.unpivot([], names, "column_name", "value")
+    values = cells.groupBy("column_name", "value").count()
     number = "double(value)" if isinstance(data_type, NumericType) else "double(NULL)"
     is_empty = "value = ''" if isinstance(data_type, StringType) else "false"
     return values.groupBy("column_name").agg(
@@ -126,6 +127,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     """
     data_types = dict.fromkeys(field.dataType for field in table.schema)
     figures = reduce(DataFrame.union, [_profile_type(table, kind) for kind in data_types])
-    columns = literal_table(table.sparkSession, table.dtypes, "column_name string, data_type string")
+    columns = literal_table(
+        table.sparkSession, table.dtypes, "column_name string, data_type string"
+    )
     counts = ["total_rows", "null_rows", "nan_rows", "empty_rows", "distinct_values"]
     return columns.join(figures, "column_name", "left").fillna(0, counts)

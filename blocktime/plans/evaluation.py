@@ -8,6 +8,7 @@ from blocktime.operators import curves, verdicts
 from blocktime.operators.curves import ScoreCurve
 from blocktime.operators.joins import salted_join
 from blocktime.operators.ordering import number_rows, range_limits
+from blocktime.session import materialize
 from blocktime.sources.datasets import read_flights, read_predictions
 from blocktime.sources.output import Output, preview
 
@@ -95,9 +96,10 @@ def apply_threshold(spark: SparkSession, source: str, output: str | None = None)
         .withColumnRenamed("prediction", "logged_prediction")
         .withColumn("prediction", verdicts.verdict_at(verdicts.FINAL_PERCENT))
     )
+    cells = materialize(relabelled.groupBy("model_name", "is_delayed", "prediction").count())
     Output(spark, output).write_all(
-        accuracy=verdicts.accuracy(relabelled),
-        confusion_matrix=verdicts.confusion_matrix(relabelled),
+        accuracy=verdicts.accuracy(cells, flights_per_row="count"),
+        confusion_matrix=verdicts.confusion_matrix(cells, flights_per_row="count"),
     )
     return relabelled.selectExpr(
         "prediction_id",

@@ -229,7 +229,7 @@ def linear_svc_weights(spark: SparkSession, source: str, output: str | None = No
     equal_classes = by_class(*[sum(counts) / (2 * max(count, 1)) for count in counts])
     usable = examples if all(counts) else examples.limit(0)
     training = TrainingSet.from_examples(usable, features.ONE_HOT, equal_classes)
-    model = training.fit(linear_svc(iterations=500, tolerance=5e-4))
+    model = training.fit(linear_svc(iterations=500, tolerance=1e-4))
     if model.classifier is not None:
         summary = model.classifier.summary()
         Output(spark, output).report(

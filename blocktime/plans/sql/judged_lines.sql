@@ -16,7 +16,9 @@ WITH picked AS (
     ]) AS declared
     FROM picked
 ), misfits AS (
-    SELECT line_id FROM cells WHERE field IS NOT NULL AND NOT list_contains($fitting_types, declared)
+    SELECT line_id
+    FROM cells
+    WHERE field IS NOT NULL AND NOT list_contains($fitting_types, declared)
 )
 SELECT line_id, file_name, record,
        CASE WHEN is_skipped THEN 'skipped'

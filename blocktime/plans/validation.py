@@ -24,7 +24,7 @@ def clean_strict(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def clean_known_delays(spark: SparkSession, source: str) -> DataFrame:
-    """Label the strictly clean flights whose arrival delay is known, so that no label is a guess."""
+    """Label the strictly clean flights whose arrival delay is known, so no label is a guess."""
     return STRICT.with_known_delay().clean(read_flights(spark, source))
 
 

@@ -17,7 +17,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind each column expression makes building plans much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -59,6 +58,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def with_default(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give an SQL setting a value inside the block, unless the user has set it."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -89,7 +101,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them."""
-    rows.persist()
+    merge_small_partitions = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with with_default(rows.sparkSession, merge_small_partitions, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

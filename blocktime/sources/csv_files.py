@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from blocktime.operators.joins import LookupTable
 from blocktime.session import materialize
+from blocktime.sources.output import Output
 
 READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
 
 SPLIT = ["file_name", "split_start"]
 
 
-def with_file_position(text: DataFrame) -> DataFrame:
+def with_split(text: DataFrame) -> DataFrame:
     """Add to a batch or streaming text scan the file and split that each line comes from."""
     return text.selectExpr(
         "_metadata.file_path AS file_name",
@@ -20,14 +21,18 @@ def with_file_position(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Give the lines of ``with_file_position`` their ``line_no`` and a unique ``line_id``.
+def count_along(text: DataFrame) -> DataFrame:
+    """Add to the lines of ``with_split`` a ``position`` that is consecutive within a split."""
+    return text.withColumn("position", F.monotonically_increasing_id())
 
-    Large files stay split over tasks and the text is not shuffled: a task counts along its split,
-    and only the splits' line counts are added up. The windows hold one row per input split, a list
-    that Spark needs in one place anyway to plan the scan.
+
+def number_lines(counted: DataFrame) -> DataFrame:
+    """Give the lines of ``count_along`` their ``line_no`` and a unique ``line_id``.
+
+    They have to be stored or cached, since another scan might split the files differently. Large
+    files stay split over tasks and the text is not shuffled: only the splits' line counts are added
+    up. The windows hold one row per split, a list that Spark gathers anyway to plan the scan.
     """
-    counted = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     split_ends = counted.groupBy(*SPLIT).agg(
         F.max("position").alias("last_position"),
@@ -48,4 +53,5 @@ def number_lines(text: DataFrame) -> DataFrame:
 
 def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
     """The numbered lines of a CSV file, or of all CSV files below a folder."""
-    return number_lines(with_file_position(spark.read.options(**READ_OPTIONS).text(location)))
+    text = with_split(spark.read.options(**READ_OPTIONS).text(location))
+    return number_lines(Output(spark).write("text_lines", count_along(text)))

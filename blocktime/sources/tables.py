@@ -123,7 +123,8 @@ class KeyedTable(Table):
     """A table with one row per non-null key, in which a later row replaces an earlier one.
 
     An upsert writes only the changed rows. Readers lay them over the last full write, and once
-    ``max_parts`` upserts have gathered they are folded into a new full write.
+    ``max_parts`` upserts have gathered they are folded into a new full write, sorted by key so
+    that looking up a range of keys skips most files.
     """
 
     def __init__(
@@ -143,7 +144,7 @@ class KeyedTable(Table):
         self.append(rows, version)
         parts = [write for write in self._needed() if not write.is_full]
         if len(parts) >= self.max_parts:
-            self._write(self.read(), parts[-1].version, FULL)
+            self._write(self.read().orderBy(*self.keys), parts[-1].version, FULL)
 
     def read(self, version: int | None = None) -> DataFrame:
         writes = self._needed(version)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blocktime.functions import flight, rules
 from blocktime.operators import csv_records
 from blocktime.operators.cleaning import STRICT
-from blocktime.session import cached, concurrently
+from blocktime.session import BATCH_BYTES, cached, concurrently
 from blocktime.sources import csv_files, files
 from blocktime.sources.datasets import MissingInputError
 from blocktime.sources.output import Output
@@ -46,16 +46,8 @@ def stream_csv_files(
     out = Output(spark, output)
     clean, malformed = out.table("clean_flights"), out.table("malformed_lines")
     file_counts = out.table("file_counts", FILE_COUNTS)
-    if has_table(spark, source, "flight_csv_lines"):
-        arriving = read_stream(spark, source, "flight_csv_lines", limited=False)
-    elif files.exists(spark, source):
-        text = spark.readStream.options(**csv_files.READ_OPTIONS).text(source)
-        arriving = csv_files.with_file_position(text)
-    else:
-        raise MissingInputError(source, "CSV files")
 
-    def store(batch: DataFrame, number: int) -> None:
-        lines = batch if "line_no" in batch.columns else csv_files.number_lines(batch)
+    def store_lines(lines: DataFrame, number: int) -> None:
         with cached(csv_records.parse(lines)) as parsed:
             records = csv_records.loaded(parsed)
             appends = [
@@ -65,5 +57,17 @@ def stream_csv_files(
             ]
             concurrently(spark, appends)
 
-    run_stream(arriving, store, out, interval)
+    def store_text(text: DataFrame, number: int) -> None:
+        with cached(csv_files.count_along(text)) as counted:
+            store_lines(csv_files.number_lines(counted), number)
+
+    if has_table(spark, source, "flight_csv_lines"):
+        lines = read_stream(spark, source, "flight_csv_lines", limited=False)
+        run_stream(lines, store_lines, out, interval)
+    elif files.exists(spark, source):
+        options = {**csv_files.READ_OPTIONS, "maxBytesPerTrigger": BATCH_BYTES.of(spark)}
+        text = csv_files.with_split(spark.readStream.options(**options).text(source))
+        run_stream(text, store_text, out, interval)
+    else:
+        raise MissingInputError(source, "CSV files")
     return file_counts.read()

@@ -1,12 +1,11 @@
 """Reading an input table as a stream, and running a stream into stored tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime import schema
-from blocktime.session import BATCH_BYTES, SHUFFLE_PARTITIONS
+from blocktime.session import BATCH_BYTES, SHUFFLE_PARTITIONS, with_default
 from blocktime.sources import files
 from blocktime.sources.datasets import MissingInputError
 from blocktime.sources.output import Output
@@ -28,19 +27,6 @@ def read_stream(spark: SparkSession, source: str, name: str, limited: bool = Tru
     return reader.parquet(f"{source}/{{{name}.parquet}}")
 
 
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream's partitions are fixed at its start, and each costs files in every micro-batch."""
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
-
-
 def run_stream(
     stream: DataFrame,
     store_batch: Callable[[DataFrame, int], None],
@@ -54,7 +40,9 @@ def run_stream(
     so tables that use the number as their version receive every row exactly once.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _one_partition_per_core(output.spark):
+    # A stream's partitions are fixed at its start, and each costs state files in every micro-batch.
+    cores = output.spark.sparkContext.defaultParallelism
+    with with_default(output.spark, SHUFFLE_PARTITIONS, cores):
         query = (
             stream.writeStream.foreachBatch(store_batch)
             .outputMode("update")

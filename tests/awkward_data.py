@@ -97,13 +97,14 @@ def _predictions(random: Random, flight_ids: list[int]) -> list[dict]:
     for prediction_id in range(1500):
         model = random.choice(["fine", "fine", "fine", *scores_by_model])
         score = scores_by_model[model]()
+        delays = delays_by_model.get(model, [None, nan, -3.0, 15.0, 40.0])
         rows.append(
             {
                 "prediction_id": prediction_id,
                 "model_name": model,
                 "flight_id": random.choice([HOT_FLIGHT, random.choice(flight_ids), 10**7]),
                 "scored_at": datetime(2024, 2, 1) + timedelta(microseconds=random.randrange(-1, 2)),
-                "arr_delay": random.choice(delays_by_model.get(model, [None, nan, -3.0, 15.0, 40.0])),
+                "arr_delay": random.choice(delays),
                 "margin": score and score * 1e12,
                 "probability": random.choice([[0.5, score]] * 9 + [None, [], [1.0]]),
                 "prediction": score and random.choice([0.0, 0.0, 1.0, 1.0, None, nan, 2.0]),

@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from io import StringIO
@@ -110,16 +111,36 @@ def assert_matches_sql(result: DataFrame, job: str, source: str | Path) -> None:
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The ROC area by its definition, from all pairs of a delayed and an on-time row."""
     labels, scores = np.asarray(labels), np.asarray(scores)
-    on_time = scores[labels == 0]
-    wins = [np.mean(score > on_time) + np.mean(score == on_time) / 2 for score in scores[labels == 1]]
+    on_time, delayed = scores[labels == 0], scores[labels == 1]
+    wins = [np.mean(score > on_time) + np.mean(score == on_time) / 2 for score in delayed]
     return float(np.mean(wins))
 
 
+def has_known_categories(
+    rows: pd.DataFrame, seen: pd.DataFrame, names: Sequence[str]
+) -> np.ndarray:
+    return np.all([rows[name].isin(seen[name]) for name in names], axis=0)
+
+
 def is_plausible(count: float, mean: float) -> bool:
     """Whether a random count lies within five standard deviations of its expected value."""
     return abs(count - mean) <= 5 * math.sqrt(mean) + 5
 
 
+def run_selected_jobs(request: pytest.FixtureRequest, run: Callable) -> dict[str, Future]:
+    """Call ``run`` for the ``job`` of each selected test that uses the requesting fixture.
+
+    On small data a job mostly waits for Spark to plan its stages, so several run side by side.
+    """
+    selected = dict.fromkeys(
+        item.callspec.params["job"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    )
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in selected}
+
+
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain(mode)

@@ -51,12 +51,12 @@ def test_infinite_numbers_reach_learners_as_finite_ones(spark):
 
 
 def test_packing_keeps_all_levels_apart(spark):
-    clean = STRICT.clean(flights_with(spark, [{"origin": f"O{n}"} for n in range(620)]))
+    clean = STRICT.clean(flights_with(spark, [{"origin": f"O{n}"} for n in range(5 * 127)]))
     encoder = replace(features.ONE_HOT, encoding=features.Encoding.PACKED).fit(clean)
     vectors = np.array([row.features.toArray() for row in encoder.transform(clean).collect()])
-    assert vectors.shape[1] == encoder.vector_size == 23
-    assert len(np.unique(vectors, axis=0)) == 620
-    assert vectors[:, :20].max() == features.LEVELS_PER_POSITION
+    assert vectors.shape[1] == encoder.vector_size == 5 + 3
+    assert len(np.unique(vectors, axis=0)) == 5 * 127
+    assert vectors[:, :5].max() == features.LEVELS_PER_POSITION
 
 
 def test_tree_vectors_mark_their_categories(spark, small_source):

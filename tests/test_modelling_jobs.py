@@ -1,6 +1,5 @@
 """The modelling jobs from end to end, judged on held-out flights."""
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -9,18 +8,16 @@ import pytest
 
 from blocktime.catalog import jobs
 from blocktime.operators.categories import NAMES, NAMES_AND_ROUTE
-from blocktime.plans import modelling, samples
+from blocktime.operators.sampling import split_role
+from blocktime.plans import samples
+from blocktime.sources.datasets import read_flights
 from blocktime.sources.output import Output
-from blocktime.streaming.scoring import stream_score_upcoming
-from tests import awkward_data
 from tests.helpers import (
-    VALID_RECORD,
     expected,
+    has_known_categories,
     is_plausible,
-    numbered,
     pairwise_auc,
-    stops_at_write_to,
-    write_table,
+    run_selected_jobs,
 )
 
 pytestmark = pytest.mark.training
@@ -55,18 +52,67 @@ CASES = {
 }
 
 
-def has_known_categories(rows: pd.DataFrame, train: pd.DataFrame, categories=NAMES) -> np.ndarray:
-    return np.all([rows[name].isin(train[name]) for name in categories], axis=0)
+def for_jobs(*names: str):
+    return pytest.mark.parametrize("job", names)
 
 
-def assert_scores_only_known_test_flights(rows: pd.DataFrame, categories=NAMES) -> None:
+@pytest.fixture(scope="module")
+def runs(spark, medium_source, request):
+    def run(job: str) -> tuple[pd.DataFrame, Output]:
+        output = Output(spark)
+        return jobs()[job](spark, medium_source, output.folder).toPandas(), output
+
+    return run_selected_jobs(request, run)
+
+
+@pytest.fixture
+def result(runs, job) -> pd.DataFrame:
+    return runs[job].result()[0]
+
+
+@pytest.fixture
+def out(runs, job) -> Output:
+    return runs[job].result()[1]
+
+
+@pytest.fixture
+def clean(medium_source, job) -> pd.DataFrame:
+    return expected(CASES.get(job, Case()).cleaning, medium_source).query("0 <= dep_hour <= 25")
+
+
+@pytest.fixture
+def rows(result, clean) -> pd.DataFrame:
+    """The job's result beside the features of its flights."""
+    merged = result.merge(clean, on=["flight_id", "is_delayed"], validate="1:1")
+    assert len(merged) == len(result)
+    return merged
+
+
+@for_jobs(*CASES)
+def test_flights_are_split_first_and_then_balanced(spark, medium_source, job, rows, clean, out):
+    assert len(rows) == len(clean) == out.figures()["clean_flights"]
+    held_out = read_flights(spark, medium_source).where(split_role() == "test").toPandas()
+    assert ((rows.role == "test") == rows.flight_id.isin(held_out.flight_id)).all()
+    split = rows.merge(samples.split_train_test(spark, medium_source).toPandas(), on="flight_id")
+    assert ((split.role_x == "test") == (split.role_y == "test")).all()
+    train, unused = (rows.is_delayed[rows.role == role] for role in ("train", "unused"))
+    if ratio := CASES[job].on_time_ratio:
+        assert not unused.any() and len(train) == out.figures()["balanced_flights"]
+        assert is_plausible(len(train) - train.sum(), ratio * train.sum())
+    else:
+        assert unused.empty
+
+
+@for_jobs(*CASES, "boosting_on_tenth")
+def test_only_test_flights_with_known_categories_are_scored(job, rows):
+    categories = CASES.get(job, Case()).categories
     known = has_known_categories(rows, rows[rows.role == "train"], categories)
     for column in rows.columns.intersection(["score", *COMPARED.values()]):
         assert (rows[column].notna() == (known & (rows.role == "test"))).all()
 
 
-def assert_metrics_describe(rows: pd.DataFrame, out: Output) -> None:
-    """The stored metrics, which come from merged examples, are those of the single flights."""
+@for_jobs(*[job for job in CASES if not job.startswith("compare")], "boosting_on_tenth")
+def test_metrics_of_merged_examples_are_those_of_the_single_flights(rows, out):
     scored, metrics = rows.dropna(subset="score"), out.figures()["test_metrics"]
     verdict = (scored.score > 0.5).astype(int)
     assert (scored.get("prediction", verdict) == verdict).all()
@@ -79,43 +125,14 @@ def assert_metrics_describe(rows: pd.DataFrame, out: Output) -> None:
         assert out.read(curve).count() == scored.score.nunique() + 1
 
 
-def most_accurate(rows: pd.DataFrame, percents: range) -> int:
-    scored = rows.dropna(subset="score")
-    return max(percents, key=lambda pct: ((scored.score >= pct / 100) == scored.is_delayed).sum())
+@for_jobs(*[job for job in CASES if not job.startswith("compare")])
+def test_model_ranks_held_out_flights_better_than_chance(out):
+    assert out.figures()["test_metrics"]["auc"] > LEAST_AUC
 
 
-@pytest.fixture
-def run(spark, medium_source, out):
-    """Run a job, check its roles, and return its rows beside those of the clean flights."""
-
-    def run_job(job: str) -> pd.DataFrame:
-        case = CASES[job]
-        clean = expected(case.cleaning, medium_source).query("0 <= dep_hour <= 25")
-        result = jobs()[job](spark, medium_source, out.folder).toPandas()
-        rows = result.merge(clean, on=["flight_id", "is_delayed"], validate="1:1")
-        assert len(rows) == len(result) == len(clean) == out.figures()["clean_flights"]
-
-        split = rows.merge(samples.split_train_test(spark, medium_source).toPandas(), on="flight_id")
-        assert ((split.role_x == "test") == (split.role_y == "test")).all()
-        train, unused = (rows.is_delayed[rows.role == role] for role in ("train", "unused"))
-        if case.on_time_ratio:
-            assert not unused.any() and len(train) == out.figures()["balanced_flights"]
-            assert is_plausible(len(train) - train.sum(), case.on_time_ratio * train.sum())
-        else:
-            assert unused.empty
-        assert_scores_only_known_test_flights(rows, case.categories)
-        if "score" in rows:
-            assert_metrics_describe(rows, out)
-            assert out.figures()["test_metrics"]["auc"] > LEAST_AUC
-        return rows
-
-    return run_job
-
-
-@pytest.mark.parametrize("job", ["compare_models_baseline", "compare_models_balanced"])
-def test_model_comparison(run, out, job):
-    scored = run(job).dropna(subset="svc_margin")
-    comparison = out.read("comparison").collect()
+@for_jobs("compare_models_baseline", "compare_models_balanced")
+def test_model_comparison(job, rows, out):
+    scored, comparison = rows.dropna(subset="svc_margin"), out.read("comparison").collect()
     assert {row.model_name for row in comparison} == set(COMPARED)
     for model, auc, accuracy, seconds in comparison:
         score = scored[COMPARED[model]]
@@ -127,10 +144,10 @@ def test_model_comparison(run, out, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "folds"), [("boosting_balanced", 2), ("boosting_capped", 2), ("factor_machine_capped", 3)]
+    ("job", "folds"),
+    [("boosting_balanced", 2), ("boosting_capped", 2), ("factor_machine_capped", 3)],
 )
-def test_cross_validated_model(run, out, job, folds):
-    run(job)
+def test_folds_are_validated(out, folds):
     [validation] = out.figures()["validation"]
     assert len(validation["fold_auc"]) == folds and min(validation["fold_auc"]) > 0.5
 
@@ -142,20 +159,24 @@ def test_cross_validated_model(run, out, job, folds):
         ("factor_machine_cross_validated", "best_step", [0.01, 0.1]),
     ],
 )
-def test_tuning_picks_the_best_validated_candidate(run, out, job, column, candidates):
-    rows = run(job)
+def test_tuning_picks_the_best_validated_candidate(result, out, column, candidates):
     areas = [candidate["mean_auc"] for candidate in out.figures()["validation"]]
-    assert set(rows[column]) == {candidates[np.argmax(areas)]}
+    assert set(result[column]) == {candidates[np.argmax(areas)]}
 
 
-def test_threshold_search(run, out):
-    rows = run("boosting_threshold_search")
+def most_accurate(rows: pd.DataFrame, percents: range) -> int:
+    scored = rows.dropna(subset="score")
+    return max(percents, key=lambda pct: ((scored.score >= pct / 100) == scored.is_delayed).sum())
+
+
+@for_jobs("boosting_threshold_search")
+def test_threshold_search(rows, out):
     assert set(rows.best_threshold_pct) == {most_accurate(rows, range(10, 95, 5))}
     assert out.read("threshold_sweep").count() == 17
 
 
-def test_applied_thresholds(run, out):
-    rows = run("boosting_threshold_applied")
+@for_jobs("boosting_threshold_applied")
+def test_applied_thresholds(rows, out):
     best = most_accurate(rows, range(10, 100, 5))
     assert set(rows.best_threshold_pct) == {best}
     for verdict, threshold in [(rows.best_prediction, best / 100), (rows.final_prediction, 0.55)]:
@@ -164,125 +185,42 @@ def test_applied_thresholds(run, out):
     assert out.read("final_accuracy").first().correct_rows == right
 
 
-def test_class_weights_raise_the_scores(run):
-    rows = run("boosting_class_weighted")
+@for_jobs("boosting_class_weighted")
+def test_class_weights_raise_the_scores(rows):
     class_size = rows.groupby("is_delayed").flight_id.transform("size")
     assert np.allclose(rows.class_weight, np.sqrt(len(rows) / (2 * class_size)))
     scored = rows.dropna(subset="score")
     assert scored.score.mean() > scored.is_delayed.mean() + 0.05
 
 
-def test_trial_on_a_tenth(spark, medium_source, out):
-    clean = expected("clean_strict", medium_source)
-    rows = modelling.boosting_on_tenth(spark, medium_source, out.folder).toPandas().merge(clean)
+@for_jobs("boosting_on_tenth")
+def test_trial_takes_a_tenth(rows, clean, out):
     assert out.figures()["clean_flights"] == len(clean)
     assert is_plausible(len(rows), len(clean) / 10)
     assert is_plausible((rows.role == "test").sum(), len(rows) / 5)
-    assert_scores_only_known_test_flights(rows)
-    assert_metrics_describe(rows, out)
 
 
-def test_every_flight_gets_an_out_of_fold_score(spark, medium_source, out):
-    clean = expected("clean_strict", medium_source)
-    rows = modelling.cross_validation_scores(spark, medium_source, out.folder).toPandas().merge(clean)
+@for_jobs("cross_validation_scores")
+def test_every_flight_gets_an_out_of_fold_score(rows, clean, out):
     assert len(rows) == len(clean)
     for fold, auc in enumerate(out.figures()["fold_auc"]):
         own, other = rows[rows.fold == fold], rows[rows.fold != fold]
         assert is_plausible(len(own), len(rows) / 2)
-        assert (own.score.notna() == has_known_categories(own, other)).all()
+        assert (own.score.notna() == has_known_categories(own, other, NAMES)).all()
         scored = own.dropna(subset="score")
         assert LEAST_AUC < auc == pytest.approx(pairwise_auc(scored.is_delayed, scored.score))
 
 
-def test_training_loss_falls_with_every_tree(spark, small_source):
-    curve = modelling.boosting_round_curve(spark, small_source).sort("boosting_round").toPandas()
+@for_jobs("boosting_round_curve")
+def test_training_loss_falls_with_every_tree(result):
+    curve = result.sort_values("boosting_round")
     assert list(curve.boosting_round) == list(range(1, 21))
-    assert curve.train_log_loss.is_monotonic_decreasing and curve.test_auc.between(0, 1).all()
-
-
-def lowest_hinge_loss(signed: np.ndarray, weights: np.ndarray) -> float:
-    """Minimise the weighted hinge loss by iteratively reweighted least squares."""
-    slack = np.ones(len(weights))
-    for _ in range(100):
-        scale = np.maximum(abs(slack), 1e-4)
-        weighted = signed.T * weights / scale
-        normal = weighted @ signed + 1e-9 * np.eye(signed.shape[1])
-        slack = 1 - signed @ np.linalg.solve(normal, weighted @ (1 + scale))
-    return weights @ np.maximum(slack, 0)
-
-
-def test_linear_weights_come_close_to_the_lowest_loss(spark, small_source, out):
-    clean = expected("clean_strict", small_source).assign(intercept=1)
-    terms = modelling.linear_svc_weights(spark, small_source, out.folder).toPandas()
-    assert len(terms) == sum(clean[name].nunique() for name in NAMES) + 4
-    values = [
-        clean[feature] == category if feature in NAMES else clean[feature]
-        for feature, category in zip(terms.feature, terms.category)
-    ]
-    signed = (np.array(values, dtype=float) * (2 * clean.is_delayed.to_numpy() - 1)).T
-    weights = 0.5 / clean.groupby("is_delayed").flight_id.transform("size").to_numpy()
-    loss = weights @ np.maximum(1 - signed @ terms.weight, 0)
-    assert loss == pytest.approx(out.figures()["objective"])
-    assert loss - lowest_hinge_loss(signed, weights) < 0.02
-
-
-def test_timetable_is_scored_alike_in_a_stream_and_from_the_stored_model(spark, tmp_path, out):
-    data, source = awkward_data.tables(), str(tmp_path)
-    timetable = data["upcoming_flights"]
-    write_table(tmp_path, "flights", data["flights"])
-    write_table(tmp_path, "upcoming_flights", timetable[:300])
-    with stops_at_write_to("scored_timetable", after=True):
-        stream_score_upcoming(spark, source, out.folder)
-    past = expected("clean_strict", source)
-    write_table(tmp_path, "flights", [{**VALID_RECORD, "flight_id": 10**9, "airline": "New"}])
-    write_table(tmp_path, "upcoming_flights", timetable[300:])
-    streamed = stream_score_upcoming(spark, source, out.folder).sort("schedule_id").toPandas()
-
-    batch = modelling.score_upcoming_flights(spark, source, model=out.path("model"))
-    assert batch.sort("schedule_id").toPandas().equals(streamed.drop(columns="alert"))
-    assert list(streamed.alert) == [None if np.isnan(s) else s >= 0.55 for s in streamed.score]
-
-    flown = [{**row, "flight_id": row["schedule_id"], "cancelled": 0, "diverted": 0} for row in timetable]
-    write_table(tmp_path / "flown", "flights", flown)
-    valid = expected("clean_strict", tmp_path / "flown")
-    status = dict(zip(valid.flight_id, np.where(has_known_categories(valid, past), "scored", "unseen")))
-    assert list(streamed.status) == [status.get(n, "invalid") for n in range(len(timetable))]
-    assert (streamed.score.notna() == (streamed.status == "scored")).all()
-
-
-def test_timetable_scores_reflect_past_delays(spark, medium_source):
-    scores = modelling.score_upcoming_flights(spark, medium_source).dropna().toPandas()
-    airlines = pd.read_parquet(f"{medium_source}/upcoming_flights.parquet")[["schedule_id", "airline"]]
-    rows = scores.merge(airlines).merge(expected("delay_by_airline", medium_source))
-    assert abs(rows.score.mean() - expected("clean_strict", medium_source).is_delayed.mean()) < 0.06
-    assert rows.score.corr(rows.delay_rate) > 0
-
-
-def test_first_comparison_falls_back_to_demonstration_rows(spark, tmp_path, caplog):
-    with caplog.at_level(logging.WARNING, logger="blocktime"):
-        rows = modelling.compare_models_baseline(spark, str(tmp_path)).toPandas()
-    assert "demonstration rows" in caplog.text and len(rows) == 500
-
-
-def test_comparison_accepts_csv_without_date_and_arrival_time(spark, tmp_path):
-    # A made-up delivery with one airline, one route and no delayed flight.
-    records = pd.DataFrame([VALID_RECORD] * 40).drop(columns=["fl_date", "crs_arr_time"])
-    records.to_csv(tmp_path / "flights.csv", index=False)
-    rows = modelling.compare_models_baseline(spark, str(tmp_path)).toPandas()
-    assert len(rows) == 40 and (rows.boosted_score[rows.role == "test"] < 0.5).all()
+    assert curve.train_log_loss.is_monotonic_decreasing and (curve.test_auc > LEAST_AUC).all()
 
 
-@pytest.mark.parametrize(
-    ("job", "rows"),
-    [
-        ("compare_models_balanced", 30),
-        ("tuned_boosting_seasonal", 30),
-        ("factor_machine_capped", 30),
-        ("boosting_threshold_applied", 30),
-        ("linear_svc_weights", 0),
-    ],
-)
-def test_without_delayed_flights_nothing_is_learned(spark, tmp_path, job, rows):
-    write_table(tmp_path, "flights", numbered([{}] * 30))
-    result = jobs()[job](spark, str(tmp_path)).toPandas()
-    assert len(result) == rows and result.filter(regex="score|margin").isna().all(axis=None)
+@for_jobs("score_upcoming_flights")
+def test_timetable_scores_reflect_past_delays(medium_source, result, clean):
+    timetable = pd.read_parquet(f"{medium_source}/upcoming_flights.parquet")
+    scored = result.dropna().merge(timetable).merge(expected("delay_by_airline", medium_source))
+    assert abs(scored.score.mean() - clean.is_delayed.mean()) < 0.06
+    assert scored.score.corr(scored.delay_rate) > 0

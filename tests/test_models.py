@@ -1,4 +1,3 @@
-from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -10,16 +9,18 @@ from pyspark.sql import DataFrame
 from blocktime.models import inspection
 from blocktime.models.experiments import Design, Experiment
 from blocktime.models.factor_machine import FactorMachineModel
-from blocktime.models.learners import boosted_trees, factor_machine, linear_svc
+from blocktime.models.learners import boosted_trees, factor_machine, linear_svc, random_forest
 from blocktime.models.store import has_model, load_model, save_model
 from blocktime.models.training import DelayModel, TrainingSet, merge_examples
 from blocktime.models.validation import CrossValidation, validate
 from blocktime.operators import features
 from blocktime.operators.balancing import ONE_TO_ONE
+from blocktime.operators.categories import NAMES
 from blocktime.operators.cleaning import LENIENT
+from blocktime.plans.modelling import linear_svc_weights
 from blocktime.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
 from blocktime.sources.datasets import read_flights
-from tests.helpers import pairwise_auc
+from tests.helpers import expected, pairwise_auc
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +65,14 @@ def test_trees_treat_indexes_as_unordered(flights):
     assert sorted(row.origin_no for row in flagged.collect()) == [1, 3, 5, 7]
 
 
+def test_a_model_does_not_depend_on_how_its_input_was_stored(flights):
+    first, second = (
+        scores(TrainingSet.from_flights(layout, features.ONE_HOT).fit(random_forest(3)), flights)
+        for layout in (flights, flights.repartition(7))
+    )
+    assert list(first) == list(second)
+
+
 def test_trees_get_a_bin_for_every_level(flights):
     many_origins = flights.withColumn("origin", flights.flight_id.cast("string"))
     model = TrainingSet.from_flights(many_origins, features.TREE).fit(boosted_trees(1, 1))
@@ -78,10 +87,10 @@ def test_factor_machine_scores_follow_the_model_equation(spark):
     rows = [(Vectors.sparse(6, {n: v for n, v in enumerate(x) if v}),) for x in vectors[:10]]
     rows += [(Vectors.dense(x),) for x in vectors[10:]]
     model = FactorMachineModel(coefficients.tolist())
-    linear, factors = coefficients[0], coefficients[1:]
+    linear, factors = coefficients[0], coefficients[1:].T
     for row in model.transform(spark.createDataFrame(rows, ["features"])).collect():
         x = row.features.toArray()
-        pairs = sum(factors[:, i] @ factors[:, j] * x[i] * x[j] for i, j in combinations(range(6), 2))
+        pairs = sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in combinations(range(6), 2))
         margin = linear[-1] + linear[:-1] @ x + pairs
         assert row.probability[1] == pytest.approx(1 / (1 + np.exp(-margin)))
 
@@ -133,7 +142,7 @@ def test_metrics_by_tree_count_equal_those_of_shorter_models(flights):
 def test_flights_get_their_own_scores_by_broadcast_and_by_shuffle(
     spark, configure, awkward_source, out
 ):
-    design = replace(Design(features.ONE_HOT), profile=LENIENT, balance=ONE_TO_ONE)
+    design = Design(features.ONE_HOT, LENIENT, balance=ONE_TO_ONE)
     experiment = Experiment(read_flights(spark, awkward_source), design, out)
     model = experiment.train(linear_svc(iterations=3))
     test_scores = experiment.test(model, linear_svc())
@@ -145,3 +154,29 @@ def test_flights_get_their_own_scores_by_broadcast_and_by_shuffle(
     configure(BROADCAST_BYTES.name, 0)
     configure(HOT_KEY_ROWS.name, 100)
     assert sorted(experiment.all_flights(test_scores, "score").collect()) == wanted
+
+
+def lowest_hinge_loss(signed: np.ndarray, weights: np.ndarray) -> float:
+    """Minimise the weighted hinge loss by iteratively reweighted least squares."""
+    slack = np.ones(len(weights))
+    for _ in range(100):
+        scale = np.maximum(abs(slack), 1e-4)
+        weighted = signed.T * weights / scale
+        normal = weighted @ signed + 1e-9 * np.eye(signed.shape[1])
+        slack = 1 - signed @ np.linalg.solve(normal, weighted @ (1 + scale))
+    return weights @ np.maximum(slack, 0)
+
+
+def test_linear_weights_come_close_to_the_lowest_loss(spark, small_source, out):
+    clean = expected("clean_strict", small_source).assign(intercept=1)
+    terms = linear_svc_weights(spark, small_source, out.folder).toPandas()
+    assert len(terms) == sum(clean[name].nunique() for name in NAMES) + 4
+    values = [
+        clean[feature] == category if feature in NAMES else clean[feature]
+        for feature, category in zip(terms.feature, terms.category)
+    ]
+    signed = (np.array(values, dtype=float) * (2 * clean.is_delayed.to_numpy() - 1)).T
+    weights = 0.5 / clean.groupby("is_delayed").flight_id.transform("size").to_numpy()
+    loss = weights @ np.maximum(1 - signed @ terms.weight, 0)
+    assert loss == pytest.approx(out.figures()["objective"])
+    assert loss - lowest_hinge_loss(signed, weights) < 0.02

@@ -58,7 +58,9 @@ def test_rules_and_column_choice_reach_the_scan(spark, small_source):
     assert "flight_id" not in read and "dep_delay" not in read
 
 
-@pytest.mark.parametrize(("job", "scans"), [("precision_recall_points", 1), ("metrics_by_airline", 2)])
+@pytest.mark.parametrize(
+    ("job", "scans"), [("precision_recall_points", 1), ("metrics_by_airline", 2)]
+)
 def test_both_halves_of_a_curve_share_one_aggregation(spark, small_source, job, scans):
     result = jobs()[job](spark, small_source)
     result.collect()
@@ -77,7 +79,7 @@ def test_rows_are_numbered_across_ranges(spark, fixed_plans):
 def test_running_totals_do_not_depend_on_the_ranges(spark, limits):
     random = Random(3)
     groups = {
-        group: [(float(value), random.randrange(9)) for value in random.sample(range(-50, 50), size)]
+        group: [(value, random.randrange(9)) for value in random.sample(range(-50, 50), size)]
         for group, size in [("large", 90), ("single", 1), (None, 20)]
     }
     rows = [(group, *step) for group, steps in groups.items() for step in steps]

@@ -3,15 +3,27 @@
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from blocktime.catalog import jobs
+from blocktime.operators.categories import NAMES
+from blocktime.plans.modelling import score_upcoming_flights
 from blocktime.session import BATCH_BYTES
 from blocktime.sources.datasets import MissingInputError
 from blocktime.streaming import deliveries, messages
+from blocktime.streaming.scoring import stream_score_upcoming
 from tests import awkward_data
-from tests.helpers import assert_matches_sql, expected, stops_at_write_to, write_table
+from tests.helpers import (
+    VALID_RECORD,
+    assert_matches_sql,
+    expected,
+    has_known_categories,
+    numbered,
+    stops_at_write_to,
+    write_table,
+)
 
 
 @pytest.mark.parametrize(
@@ -24,7 +36,9 @@ from tests.helpers import assert_matches_sql, expected, stops_at_write_to, write
         ("stream_model_confusion", "model_predictions", "model_confusion"),
     ],
 )
-def test_stream_resumes_after_stops(spark, configure, tmp_path, out, job, input_table, output_table):
+def test_stream_resumes_after_stops(
+    spark, configure, tmp_path, out, job, input_table, output_table
+):
     def run():
         return jobs()[job](spark, str(tmp_path), out.folder)
 
@@ -45,7 +59,8 @@ def test_stream_resumes_after_stops(spark, configure, tmp_path, out, job, input_
 def test_csv_files_are_loaded_once_as_they_land(spark, awkward_source, tmp_path, out):
     landing = tmp_path / "landing"
     landing.mkdir()
-    lines = sorted(awkward_data.tables()["flight_csv_lines"], key=itemgetter("file_name", "line_no"))
+    lines = awkward_data.tables()["flight_csv_lines"]
+    lines.sort(key=itemgetter("file_name", "line_no"))
     files = {
         name: "\n".join(line["line_text"] for line in own)
         for name, own in groupby(lines, itemgetter("file_name"))
@@ -58,8 +73,8 @@ def test_csv_files_are_loaded_once_as_they_land(spark, awkward_source, tmp_path,
         (landing / name).write_text(text, encoding="utf-8")
     counts = deliveries.stream_csv_files(spark, str(landing), out.folder)
 
-    base_name = F.url_decode(F.substring_index("file_name", "/", -1))
-    assert_matches_sql(counts.withColumn("file_name", base_name), "stream_csv_files", awkward_source)
+    counts = counts.withColumn("file_name", F.url_decode(F.substring_index("file_name", "/", -1)))
+    assert_matches_sql(counts, "stream_csv_files", awkward_source)
     assert out.read("clean_flights").count() == sum(row.clean_flights for row in counts.collect())
     audit = expected("csv_file_audit", awkward_source).query("file_name != 'no header.csv'")
     assert out.read("malformed_lines").count() == audit.malformed_lines.sum()
@@ -76,3 +91,29 @@ def test_every_message_is_either_passed_on_or_quarantined(spark, awkward_source,
 def test_a_stream_needs_its_input(spark, tmp_path, job):
     with pytest.raises(MissingInputError):
         jobs()[job](spark, str(tmp_path / "absent"))
+
+
+def test_timetable_is_scored_alike_in_a_stream_and_from_the_stored_model(spark, tmp_path, out):
+    data, source = awkward_data.tables(), str(tmp_path)
+    timetable = data["upcoming_flights"]
+    write_table(tmp_path, "flights", data["flights"])
+    write_table(tmp_path, "upcoming_flights", timetable[:300])
+    with stops_at_write_to("scored_timetable", after=True):
+        stream_score_upcoming(spark, source, out.folder)
+    past = expected("clean_strict", source)
+    write_table(tmp_path, "flights", [{**VALID_RECORD, "flight_id": 10**9, "airline": "New"}])
+    write_table(tmp_path, "upcoming_flights", timetable[300:])
+    streamed = stream_score_upcoming(spark, source, out.folder).sort("schedule_id").toPandas()
+
+    assert out.table("model").next_version() == 1
+    batch = score_upcoming_flights(spark, source, model=out.path("model"))
+    assert batch.sort("schedule_id").toPandas().equals(streamed.drop(columns="alert"))
+    assert list(streamed.alert) == [None if np.isnan(s) else s >= 0.55 for s in streamed.score]
+
+    as_flown = numbered([{**row, "cancelled": 0, "diverted": 0} for row in timetable])
+    write_table(tmp_path / "flown", "flights", as_flown)
+    valid = expected("clean_strict", tmp_path / "flown")
+    is_known = has_known_categories(valid, past, NAMES)
+    status = dict(zip(valid.flight_id, np.where(is_known, "scored", "unseen")))
+    assert list(streamed.status) == [status.get(n, "invalid") for n in range(len(timetable))]
+    assert (streamed.score.notna() == (streamed.status == "scored")).all()
