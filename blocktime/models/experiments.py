@@ -113,14 +113,17 @@ class Experiment:
 
     def run(self, *candidates: Learner) -> tuple[Learner, DataFrame]:
         """Validate, train the winner and test it. Returns it with its ``test_scores``."""
-        if len(candidates) == 1:
-            # Validation cannot change the choice, so training need not wait for it.
-            steps = [partial(self.choose, candidates), partial(self.train, candidates[0])]
-            winner, model = concurrently(self.output.spark, steps)
-        else:
+
+        def train_and_test(learner: Learner) -> DataFrame:
+            return self.test(self.train(learner), learner)
+
+        if len(candidates) > 1:
             winner = self.choose(candidates)
-            model = self.train(winner)
-        return winner, self.test(model, winner)
+            return winner, train_and_test(winner)
+        # Validation cannot change the choice, so training need not wait for it.
+        steps = [partial(self.choose, candidates), partial(train_and_test, candidates[0])]
+        winner, scores = concurrently(self.output.spark, steps)
+        return winner, scores
 
     def compare(self, learners: Mapping[str, Learner]) -> DataFrame:
         """Train several learners on one encoding and store a ``comparison`` of how they do.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blocktime.operators.cleaning import STRICT
 from blocktime.operators.delay_rates import add_counts, with_rate
-from blocktime.operators.joins import rows_with_keys
+from blocktime.operators.joins import key_filter
 from blocktime.schema import RECORD_COLUMNS, UPDATES
 from blocktime.session import cached
 from blocktime.sources.literals import conform
@@ -20,9 +20,9 @@ MESSAGE_KEY = ["update_id"]
 VERSION_COLUMNS = ["issued_at", "update_id"]
 
 
-def first_deliveries(messages: DataFrame, seen: DataFrame) -> DataFrame:
-    """One copy of each message whose ``update_id`` is not among those ``seen`` before."""
-    delivered_again = rows_with_keys(seen, messages, MESSAGE_KEY)
+def first_deliveries(messages: DataFrame, seen: KeyedTable, version: int) -> DataFrame:
+    """One copy of each message whose ``update_id`` was not ``seen`` before ``version``."""
+    delivered_again = seen.read(version - 1, only=key_filter(messages, MESSAGE_KEY))
     return messages.dropDuplicates(MESSAGE_KEY).join(delivered_again, MESSAGE_KEY, "left_anti")
 
 
@@ -48,8 +48,7 @@ def as_first_versions(flights: DataFrame) -> DataFrame:
 
 def revisions(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest messages that are news to ``stored``, each with the ``previous`` row if any."""
-    affected = rows_with_keys(stored, messages, FLIGHT_KEY)
-    previous = affected.select(*FLIGHT_KEY, F.struct(*stored.columns).alias("previous"))
+    previous = stored.select(*FLIGHT_KEY, F.struct(*stored.columns).alias("previous"))
     is_newer = "(issued_at, update_id) > (previous.issued_at, previous.update_id)"
     return (
         latest_messages(messages)
@@ -60,7 +59,7 @@ def revisions(messages: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
     """Upsert messages into stored flights, whose ``outcome`` says where each row came from."""
-    stored = table.read()
+    stored = table.read(only=key_filter(messages, FLIGHT_KEY))
     outcome = F.expr("IF(previous.outcome IN ('kept', 'updated'), 'updated', 'inserted')")
     changes = revisions(messages, stored).withColumn("outcome", outcome)
     table.upsert(changes.select(*stored.columns), table.next_version())
@@ -86,10 +85,11 @@ class RevisableRates:
 
     def apply(self, messages: DataFrame, version: int, flights: DataFrame | None = None) -> None:
         """Apply messages as ``version``. ``flights`` are those given to ``start_from``, if any."""
-        applied = self.ledger.read() if self.ledger.exists() else messages.limit(0)
+        affected = key_filter(messages, FLIGHT_KEY)
+        applied = self.ledger.read(only=affected) if self.ledger.exists() else messages.limit(0)
         stored = applied.select(*UPDATES.names)
         if flights is not None:
-            uncorrected = flights.join(stored.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
+            uncorrected = affected(flights).join(stored, FLIGHT_KEY, "left_anti")
             stored = stored.unionByName(as_first_versions(uncorrected))
         self.ledger.upsert(revisions(messages, stored), version)
         self._adjust_rates(version)
@@ -99,9 +99,9 @@ class RevisableRates:
         if self.ledger.exists():
             self._adjust_rates(self.ledger.next_version() - 1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The groups that have flights, now or as of an earlier version."""
-        return self.rates.read(version).where("total_flights > 0")
+    def read(self) -> DataFrame:
+        """The groups that have flights."""
+        return self.rates.read().where("total_flights > 0")
 
     def _adjust_rates(self, version: int) -> None:
         if self.rates.has(version):
@@ -114,7 +114,7 @@ class RevisableRates:
         with cached(self._count(signed)) as change:
             counts = change
             if self.rates.exists():
-                affected = rows_with_keys(self.rates.read(), change, keys)
+                affected = self.rates.read(only=key_filter(change, keys))
                 counts = change.unionByName(affected.select(*change.columns))
             self.rates.upsert(with_rate(add_counts(counts.groupBy(*keys))), version)
 

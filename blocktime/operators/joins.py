@@ -1,7 +1,9 @@
 """Joins that check a side's size before broadcasting it and that spread out hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,21 +86,21 @@ class LookupTable:
         return salted_join(facts, self.entries, self.keys)
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large stored table whose keys occur in ``wanted``, which is read twice.
+def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a large stored table down to the keys that occur in ``wanted``.
 
-    The range of the wanted keys goes into the scan, so that files outside it are skipped. If the
+    The range of the keys goes into the table's scan, so that files outside it are skipped. If the
     keys are few they are broadcast and the table is not shuffled either.
     """
     wanted = wanted.select(*keys)
-    extent = wanted.agg(
-        total_bytes(wanted).alias("_bytes"),
-        # As text, since not every date survives the way through Python.
-        *[F.array(F.min(key), F.max(key)).cast("array<string>").alias(key) for key in keys],
-    ).first()
-    for key, kind in wanted.dtypes:
-        table = table.where(F.col(key).between(*[F.lit(end).cast(kind) for end in extent[key]]))
-    wanted = wanted.distinct()
-    if fits_broadcast(table.sparkSession, extent["_bytes"]):
-        wanted = F.broadcast(wanted)
-    return table.join(wanted, list(keys), "left_semi")
+    # The ends of the range travel as text, since not every date survives the way through Python.
+    ends = [F.array(F.min(key), F.max(key)).cast("array<string>").alias(key) for key in keys]
+    extent = wanted.agg(total_bytes(wanted).alias("_bytes"), *ends).first()
+    in_range = [
+        F.col(key).between(*[F.lit(end).cast(kind) for end in extent[key]])
+        for key, kind in wanted.dtypes
+    ]
+    distinct_keys = wanted.distinct()
+    if fits_broadcast(wanted.sparkSession, extent["_bytes"]):
+        distinct_keys = F.broadcast(distinct_keys)
+    return lambda table: table.where(reduce(and_, in_range)).join(distinct_keys, list(keys), "semi")

@@ -34,10 +34,13 @@ def refresh_monthly_delay_rates(
     rates = RevisableRates(out.keyed_table("applied_messages", FLIGHT_KEY), summary)
     flights = read_flights(spark, source)
     rates.start_from(flights)
+    first_reported = out.table("first_reported_rates")
+    if not first_reported.exists():
+        first_reported.replace(rates.read())
     rates.catch_up()
     rates.apply(read_updates(spark, source), summary.next_version(), flights)
 
-    before = rates.read(version=0).selectExpr(
+    before = first_reported.read().selectExpr(
         *keys, "total_flights AS flights_before", "delayed_flights AS delayed_before"
     )
     after = rates.read().selectExpr(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import Any
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,7 @@ from blocktime.sources.tables import KeyedTable, Table
 
 log = logging.getLogger("blocktime")
 
-PREVIEW_ROWS = 30
+PREVIEW_ROWS, PREVIEW_WIDTH = 30, 40
 
 
 class Output:
@@ -73,5 +74,5 @@ class Output:
 def preview(title: str, rows: DataFrame, limit: int = PREVIEW_ROWS) -> None:
     """Log the first rows of a stored table, if anyone is listening."""
     if log.isEnabledFor(logging.INFO):
-        lines = [str(row.asDict()) for row in rows.take(limit)]
-        log.info("%s:\n  %s", title, "\n  ".join(lines))
+        first_rows = pd.DataFrame(rows.take(limit), columns=rows.columns, dtype=object)
+        log.info("%s:\n%s", title, first_rows.to_string(index=False, max_colwidth=PREVIEW_WIDTH))

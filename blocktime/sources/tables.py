@@ -7,7 +7,7 @@ object stores.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from blocktime.sources import files
 
 FULL, PART = "full", "part"
+MAX_PARTS = 64
 
 
 class Write(NamedTuple):
@@ -86,10 +87,14 @@ class Table:
         return self._scan(finished_writes(self.spark, self.path, version)[:1])
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only hold history, for a retention policy to clear."""
+        """Folders that only hold history, for a retention policy to clear.
+
+        The version before the last is not history yet: a replayed micro-batch starts from it.
+        """
+        still_needed = self._needed(self.next_version() - 2)
+        oldest = still_needed[0].version if still_needed else 0
         writes = finished_writes(self.spark, self.path)
-        newest_full = max((write.version for write in writes if write.is_full), default=0)
-        return [write.folder for write in writes if write.version < newest_full]
+        return [write.folder for write in writes if write.version < oldest]
 
     def _needed(self, version: int | None = None) -> list[Write]:
         """The last full write and the parts after it, one attempt of each."""
@@ -123,7 +128,7 @@ class KeyedTable(Table):
     """A table with one row per non-null key, in which a later row replaces an earlier one.
 
     An upsert writes only the changed rows. Readers lay them over the last full write, and once
-    ``max_parts`` upserts have gathered they are folded into a new full write, sorted by key so
+    ``MAX_PARTS`` upserts have gathered they are folded into a new full write, sorted by key so
     that looking up a range of keys skips most files.
     """
 
@@ -133,35 +138,31 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         schema: StructType | str | None = None,
-        max_parts: int = 64,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.max_parts = max_parts
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, at most one per key, as ``version``, unless it is stored already."""
         self.append(rows, version)
         parts = [write for write in self._needed() if not write.is_full]
-        if len(parts) >= self.max_parts:
+        if len(parts) >= MAX_PARTS:
             self._write(self.read().orderBy(*self.keys), parts[-1].version, FULL)
 
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(
+        self,
+        version: int | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The table's content. ``only`` picks rows by key before the writes are laid together."""
         writes = self._needed(version)
-        base = self._scan(writes[:1])
+        base = only(self._scan(writes[:1]))
         if len(writes) < 2:
             return base
-        changes = self._scan(writes[1:])
-        if len(writes) > 2:
-            changes = self._last_written(changes)
+        written_in = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/[^/]+$", 1)
+        changes = only(self._scan(writes[1:]).withColumn("_version", written_in.cast("bigint")))
         kept = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        return kept.unionByName(changes).select(*base.columns)
-
-    def _last_written(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in changes.columns if name not in self.keys]
-        version = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/[^/]+$", 1).cast("bigint")
-        return (
-            changes.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*values), version).alias("last"))
-            .select(*self.keys, "last.*")
-        )
+        if len(writes) > 2:
+            last = F.max_by(F.struct(*base.columns), "_version").alias("last")
+            changes = changes.groupBy(*self.keys).agg(last).select("last.*")
+        return kept.select(*base.columns).union(changes.select(*base.columns))

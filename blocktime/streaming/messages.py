@@ -18,12 +18,13 @@ from blocktime.operators.corrections import (
     first_deliveries,
     latest_messages,
 )
-from blocktime.operators.joins import rows_with_keys
+from blocktime.operators.joins import key_filter
 from blocktime.schema import RECORD_COLUMNS
 from blocktime.session import cached, concurrently
 from blocktime.sources.output import Output
 from blocktime.streaming.runner import read_stream, run_stream
 
+MESSAGE_IDS = [*MESSAGE_KEY, *FLIGHT_KEY]
 CLEAN_COLUMNS = ("update_id", *[name for name in STRICT.columns if name != "route"])
 DAILY_RATES = (
     "origin string, fl_date date, total_flights bigint, delayed_flights bigint, delay_rate double"
@@ -39,17 +40,18 @@ def stream_clean_flights(
     """
     out = Output(spark, output)
     messages = read_stream(spark, source, "flight_updates")
+    seen = out.keyed_table("message_ids", MESSAGE_KEY, messages.select(MESSAGE_IDS).schema)
     clean = out.table("clean_messages", STRICT.clean(messages, CLEAN_COLUMNS).schema)
     rejected = out.table("rejected_messages", STRICT.rejected(messages).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        passed, failed = (table.read(number - 1).select(MESSAGE_KEY) for table in (clean, rejected))
-        with cached(first_deliveries(batch, passed.union(failed))) as new:
-            appends = [
+        with cached(first_deliveries(batch, seen, number)) as new:
+            writes = [
                 partial(clean.append, STRICT.clean(new, CLEAN_COLUMNS), number),
                 partial(rejected.append, STRICT.rejected(new), number),
+                partial(seen.upsert, new.select(MESSAGE_IDS), number),
             ]
-            concurrently(spark, appends)
+            concurrently(spark, writes)
 
     run_stream(messages, store, out, interval)
     return clean.read()
@@ -61,15 +63,14 @@ def stream_latest_flights(
     """Keep ``latest_flights`` at the newest version of every flight, and count its versions."""
     out = Output(spark, output)
     messages = read_stream(spark, source, "flight_updates").selectExpr("*", "0L AS versions")
-    seen = out.table("message_ids", "update_id bigint, flight_id bigint")
+    seen = out.keyed_table("message_ids", MESSAGE_KEY, messages.select(MESSAGE_IDS).schema)
     latest = out.keyed_table("latest_flights", FLIGHT_KEY, messages.schema)
 
     def store(batch: DataFrame, number: int) -> None:
         # Copies cannot change which message is the latest, so only the ids are deduplicated.
-        ids = batch.select(*MESSAGE_KEY, *FLIGHT_KEY)
-        seen.append(first_deliveries(ids, seen.read(number - 1)), number)
+        seen.upsert(first_deliveries(batch.select(MESSAGE_IDS), seen, number), number)
         new_versions = seen.added(number).selectExpr(*FLIGHT_KEY, "1L AS versions")
-        stored = rows_with_keys(latest.read(number - 1), batch, FLIGHT_KEY)
+        stored = latest.read(number - 1, only=key_filter(batch, FLIGHT_KEY))
         known = batch.unionByName(stored).unionByName(new_versions, allowMissingColumns=True)
         latest.upsert(latest_messages(known, F.sum("versions").alias("versions")), number)
 

@@ -17,7 +17,7 @@ def restore_log_level(caplog):
 def test_result_is_stored_and_shown(spark, small_source, out, caplog):
     cli.main(["delay_by_weekday", small_source, out.folder])
     assert_matches_sql(out.read("result"), "delay_by_weekday", small_source)
-    assert "'day_name': 'Mon'" in caplog.text
+    assert "day_name" in caplog.text and "Mon" in caplog.text
 
 
 def test_a_result_that_the_job_stored_is_not_copied(spark, small_source, out):

@@ -111,6 +111,14 @@ def test_only_test_flights_with_known_categories_are_scored(job, rows):
         assert (rows[column].notna() == (known & (rows.role == "test"))).all()
 
 
+@for_jobs(*CASES)
+def test_equal_features_give_equal_scores(rows):
+    numbers = ["dep_hour", "distance", "crs_elapsed_time", "month_num", "day_of_week"]
+    alike = rows.groupby([*NAMES, *rows.columns.intersection(numbers)])
+    for column in rows.columns.intersection(["score", *COMPARED.values()]):
+        assert alike[column].nunique().max() == 1
+
+
 @for_jobs(*[job for job in CASES if not job.startswith("compare")], "boosting_on_tenth")
 def test_metrics_of_merged_examples_are_those_of_the_single_flights(rows, out):
     scored, metrics = rows.dropna(subset="score"), out.figures()["test_metrics"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blocktime.catalog import jobs
 from blocktime.operators import ordering
 from blocktime.operators.curves import ScoreCurve
-from blocktime.operators.joins import LookupTable, rows_with_keys, salted_join
+from blocktime.operators.joins import LookupTable, key_filter, salted_join
 from blocktime.session import BROADCAST_BYTES, HOT_KEY_ROWS, scratch_folder, shared_folder
 from blocktime.sources.datasets import read_flights
 from blocktime.sources.literals import literal_table
@@ -117,10 +117,15 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, fixed_plans, configur
         assert ("BroadcastHashJoin" in plan_of(attached)) == broadcast
 
 
-def test_looking_up_keys_limits_the_scan_to_their_range(spark, small_source):
+def test_looking_up_keys_limits_the_scan_of_every_write(spark, small_source, out):
+    table, flights = out.keyed_table("flights", ["flight_id"]), read_flights(spark, small_source)
+    table.replace(flights)
+    table.upsert(flights.withColumn("airline", F.lit("Corrected")), version=1)
     wanted = literal_table(spark, [(40,), (44,), (44,)], "flight_id bigint")
-    plan = plan_of(rows_with_keys(read_flights(spark, small_source), wanted, ["flight_id"]))
-    assert "GreaterThanOrEqual(flight_id,40)" in plan and "LessThanOrEqual(flight_id,44)" in plan
+    found = table.read(only=key_filter(wanted, ["flight_id"]))
+    for pushed in re.findall("PushedFilters: .*", plan_of(found)):
+        assert "GreaterThanOrEqual(flight_id,40), LessThanOrEqual(flight_id,44)" in pushed
+    assert [row.airline for row in found.collect()] == ["Corrected"] * 2
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):

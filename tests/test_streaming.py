@@ -11,6 +11,7 @@ from blocktime.catalog import jobs
 from blocktime.operators.categories import NAMES
 from blocktime.plans.modelling import score_upcoming_flights
 from blocktime.session import BATCH_BYTES
+from blocktime.sources import tables
 from blocktime.sources.datasets import MissingInputError
 from blocktime.streaming import deliveries, messages
 from blocktime.streaming.scoring import stream_score_upcoming
@@ -56,6 +57,26 @@ def test_stream_resumes_after_stops(
     assert out.table(output_table).next_version() == 3
 
 
+@pytest.mark.parametrize(
+    ("job", "output_table"),
+    [("stream_latest_flights", "message_ids"), ("stream_origin_daily_delays", "applied_messages")],
+)
+def test_stream_resumes_when_its_tables_are_folded(
+    spark, configure, monkeypatch, tmp_path, out, job, output_table
+):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    configure(BATCH_BYTES.name, 1)
+    rows = awkward_data.tables()["flight_updates"]
+    write_table(tmp_path, "flight_updates", rows[0::4])
+    jobs()[job](spark, str(tmp_path), out.folder)
+    for start in (1, 2, 3):
+        write_table(tmp_path, "flight_updates", rows[start::4])
+    with stops_at_write_to(output_table, after=True):
+        jobs()[job](spark, str(tmp_path), out.folder)
+    assert_matches_sql(jobs()[job](spark, str(tmp_path), out.folder), job, tmp_path)
+    assert out.table(output_table).superseded_folders()
+
+
 def test_csv_files_are_loaded_once_as_they_land(spark, awkward_source, tmp_path, out):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from blocktime.sources import tables
 from blocktime.sources.literals import literal_table
-from blocktime.sources.tables import KeyedTable
 
 COLUMNS = "key string, value int"
 
@@ -30,7 +30,13 @@ def test_a_failed_write_leaves_the_last_version_in_place(out, rows):
     assert content(out.read("table")) == [("a", 1)]
     out.write("table", rows(c=3))
     assert content(out.read("table")) == [("c", 3)]
-    assert len(out.table("table").superseded_folders()) == 1
+
+
+def test_all_but_the_last_two_versions_are_superseded(out, rows):
+    table = out.table("table")
+    for superseded in (0, 0, 1, 2):
+        table.replace(rows(a=1))
+        assert len(table.superseded_folders()) == superseded
 
 
 def test_a_version_is_appended_once(out, rows):
@@ -42,8 +48,9 @@ def test_a_version_is_appended_once(out, rows):
     assert content(table.added(1)) == [("b", 2)]
 
 
-def test_later_rows_win_before_and_after_folding(spark, out, rows):
-    table = KeyedTable(spark, out.path("table"), ["key"], max_parts=4)
+def test_later_rows_win_before_and_after_folding(monkeypatch, out, rows):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    table = out.keyed_table("table", ["key"])
     changes = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {"a": 4}, {"c": 5}, {"c": 6}]
     wanted = {}
     for version, change in enumerate(changes):
