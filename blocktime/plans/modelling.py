@@ -99,7 +99,10 @@ def compare_models_balanced(
 def tuned_boosting_seasonal(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Boost on route and calendar features too, choosing the tree depth on a fifth of the rows."""
+    """Boost on route and calendar features too, choosing the tree depth on a fifth of the rows.
+
+    The thousands of airport and route indicators reach the trees packed; see ``Encoding.PACKED``.
+    """
     design = Design(
         replace(features.SEASONAL, encoding=features.Encoding.PACKED),
         cleaning.SEASONAL_BINNED,

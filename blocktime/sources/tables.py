@@ -2,8 +2,8 @@
 
 Every write goes to a folder of its own, ``<version>-<kind>-<token>``, and counts only once Spark
 has put ``_SUCCESS`` there. A version that is already stored is not written again, which makes a
-replayed micro-batch harmless. Nothing is renamed, overwritten or deleted, so the same holds on
-object stores.
+replayed micro-batch harmless. No finished write is renamed, overwritten or deleted, so the same
+holds on object stores.
 """
 
 import uuid
@@ -67,6 +67,7 @@ class Table:
         return bool(finished_writes(self.spark, self.path, version))
 
     def next_version(self) -> int:
+        """The version after the last finished one, 0 for a new table."""
         return next_version(self.spark, self.path)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

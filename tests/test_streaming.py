@@ -1,5 +1,7 @@
 """Streams end at the batch result, whatever the micro-batches and wherever they are cut off."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import groupby
 from operator import itemgetter
 
@@ -77,6 +79,28 @@ def test_stream_resumes_when_its_tables_are_folded(
     assert out.table(output_table).superseded_folders()
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path, out):
+    job, rows = "stream_delay_by_airline_hour", awkward_data.tables()["flights"]
+    write_table(tmp_path, "flights", rows[:100])
+    write_table(tmp_path / "on its way", "flights", rows[100:])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs()[job], spark, str(tmp_path), out.folder, "200 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            [late] = (tmp_path / "on its way" / "flights.parquet").iterdir()
+            (tmp_path / "flights.parquet" / late.name).hardlink_to(late)
+            # A look for new files that began before this one arrived may end the first wait.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), job, tmp_path)
+
+
 def test_csv_files_are_loaded_once_as_they_land(spark, awkward_source, tmp_path, out):
     landing = tmp_path / "landing"
     landing.mkdir()
