@@ -12,10 +12,10 @@ from random import Random
 from blocktime.schema import RECORD_COLUMNS
 
 # The last two sort differently by code point than by UTF-16 unit.
-AIRLINES = ["Alder Air", "Birch, Inc.", 'The "Cedar" Line', "Élan", "Ａir", "\U0001d400ir"]
+AIRLINES = ["Alder Air", "Birch, Inc.", 'The "Cedar" Line', "Élan", "\uff21ir", "\U0001d400ir"]
 AIRPORTS = ["AAA", "BBB", "CCC", "A-A", "A", "aaa"]
 
-ODD_TEXTS = [None, "", " ", " AAA", "Élan", "null", "it's", "back\\slash", "x" * 3000]
+ODD_TEXTS = [None, "", " ", " AAA", "E\u0301lan", "null", "it's", "back\\slash", "x" * 3000]
 ODD_TIMES = [None, -5, -100, 0, 59, 60, 1275, 2359, 2400, 2599, 2600, 2**31 - 1, -(2**31)]
 ODD_VALUES = {
     "fl_date": [None, date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 31)],

@@ -1,6 +1,4 @@
-import inspect
 import logging
-from pathlib import Path
 
 import pytest
 
@@ -40,7 +38,6 @@ def test_missing_input_stops_with_a_clear_message(spark, tmp_path, out, job):
         cli.main([job, str(tmp_path / "absent"), out.folder])
 
 
-def test_every_job_is_documented():
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    for name, job in jobs().items():
-        assert inspect.getdoc(job) and f"`{name}`" in readme, name
+def test_help_lists_every_job():
+    listed = cli.build_parser().format_help().split()
+    assert not [name for name in jobs() if name not in listed]

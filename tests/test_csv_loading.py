@@ -44,7 +44,7 @@ def test_a_line_that_ends_inside_quotes_has_no_fields(spark):
 def test_lines_are_numbered_across_input_splits(spark, configure, tmp_path):
     lines = [f"line {number}" for number in range(1, 3001)]
     (tmp_path / "deeper").mkdir()
-    (tmp_path / "plain.csv").write_bytes(("﻿" + "\r\n".join(lines)).encode())
+    (tmp_path / "plain.csv").write_bytes(("\ufeff" + "\r\n".join(lines)).encode())
     (tmp_path / "deeper" / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     (tmp_path / "notes.txt").write_text("not a delivery")
     configure("spark.sql.files.maxPartitionBytes", 4096)
