@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import permutations
 from typing import Self
 
 import numpy as np
@@ -16,7 +17,6 @@ LEVEL = 3
 DICTIONARY_BYTES = 110 * 1024
 # A long text soon becomes its own dictionary, so texts are compressed in blocks of this size.
 BLOCK_BYTES = 1024
-CALIBRATION_FOLDS = 4
 # Keeps the calibration finite where the margins are all equal.
 RIDGE = 1e-6
 
@@ -82,11 +82,9 @@ def _calibration(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries and the line that turns their margin into log-odds of good quality."""
+    """Pairs of dictionaries, each with the line that turns its margin into log-odds."""
 
-    dictionaries: _Dictionaries
-    slope: float
-    intercept: float
+    judges: Sequence[tuple[_Dictionaries, np.ndarray]]
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good. A null or empty one has the margin 0.
@@ -96,17 +94,18 @@ class CompressionClassifier:
         return text_function(self._score, "double")(whole_text(text))
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        margins = self.dictionaries.margins(texts.cast(pa.large_binary()).to_pylist())
-        return pa.array(_logistic(self.slope * margins + self.intercept))
+        encoded = texts.cast(pa.large_binary()).to_pylist()
+        odds = [np.polyval(line, pair.margins(encoded)) for pair, line in self.judges]
+        return pa.array(_logistic(np.mean(odds, axis=0)))
 
 
 def fit_compression_classifier(
-    docs: DataFrame, label: str = "quality", max_docs: int = 4000, max_chars: int = 4000
+    docs: DataFrame, label: str = "quality", max_docs: int = 4000, max_chars: int = 1000
 ) -> CompressionClassifier:
     """Learn from at most ``max_docs`` excerpts of ``max_chars``, labelled 1 (good) or 0 (bad).
 
-    The calibration uses each excerpt's margin under dictionaries that have not seen it, and weighs
-    the classes as in ``docs``. Rows with another label or no text teach nothing. If a class is
+    Either half of the sample trains two dictionaries, which the other half calibrates with the
+    classes weighed as in ``docs``. Rows with another label or no text teach nothing. If a class is
     missing, every text gets one score: on the side of the other class, or 0.5 without either.
     """
     samples = sample_by_label(docs.where(docs[label].isin(0, 1)), label, max_docs, max_chars)
@@ -116,12 +115,10 @@ def fit_compression_classifier(
         for excerpt in sample.excerpts
     ]
     table = np.array(rows, [("text", object), ("label", int), ("weight", float)])
-    texts, labels = table["text"], table["label"]
-    margins = np.zeros(len(table))
-    if len(samples) == 2:
-        for fold in range(CALIBRATION_FOLDS):
-            held = np.arange(len(table)) % CALIBRATION_FOLDS == fold
-            margins[held] = _Dictionaries.of(texts[~held], labels[~held]).margins(texts[held])
-    weights = table["weight"] * len(table) / max(table["weight"].sum(), 1)
-    slope, intercept = _calibration(margins, labels, weights)
-    return CompressionClassifier(_Dictionaries.of(texts, labels), slope, intercept)
+    table["weight"] *= len(table) / max(table["weight"].sum(), 1)
+    judges = []
+    for own, other in permutations([table[::2], table[1::2]]):
+        pair = _Dictionaries.of(own["text"], own["label"])
+        margins = pair.margins(other["text"]) if len(samples) == 2 else np.zeros(len(other))
+        judges.append((pair, _calibration(margins, other["label"], other["weight"])))
+    return CompressionClassifier(judges)
