@@ -21,7 +21,7 @@ from blocktime.llm.words import Windows, Words
 BUCKETS = 2**17
 # Both multinomials are smoothed by the share that this many sightings have in the trusted text,
 # so an n-gram that is rare in both says nothing.
-SMOOTHING = 2.0
+SMOOTHING = 20.0
 IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 REPEAT_WINDOW = 8
 
@@ -81,7 +81,7 @@ class QualityRules:
     """
 
     log_ratios: np.ndarray
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.08
     min_words: int = 20
     max_repeat_percent: int = 30
 
