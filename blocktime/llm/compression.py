@@ -100,15 +100,17 @@ class CompressionClassifier:
 
 
 def fit_compression_classifier(
-    docs: DataFrame, label: str = "quality", max_docs: int = 4000, max_chars: int = 1000
+    docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_chars: int = 1000
 ) -> CompressionClassifier:
-    """Learn from at most ``max_docs`` excerpts of ``max_chars``, labelled 1 (good) or 0 (bad).
+    """Learn from at most ``max_docs`` excerpts of ``max_chars``.
 
+    ``labels`` gives some ``doc_id`` values the ``quality`` 1 (good) or 0 (bad).
     Either half of the sample trains two dictionaries, which the other half calibrates with the
-    classes weighed as in ``docs``. Rows with another label or no text teach nothing. If a class is
-    missing, every text gets one score: on the side of the other class, or 0.5 without either.
+    classes weighed as in ``labels``. Rows with another label or no text teach nothing. If a class
+    is missing, every text gets one score: on the side of the other class, or 0.5 without either.
     """
-    samples = sample_by_label(docs.where(docs[label].isin(0, 1)), label, max_docs, max_chars)
+    labels = labels.select("doc_id", "quality").where("quality IN (0, 1)")
+    samples = sample_by_label(docs, labels, max_docs, max_chars)
     rows = [
         (excerpt.encode(), value, sample.population / len(sample.excerpts))
         for value, sample in samples.items()

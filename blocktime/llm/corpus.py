@@ -71,38 +71,39 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 class LabelSample(NamedTuple):
-    """Distinct excerpts of the texts that have one label, and how many texts have it."""
+    """Distinct excerpts of the texts that have one label, and how many documents have it."""
 
     excerpts: list[str]
     population: int
 
 
 def sample_by_label(
-    docs: DataFrame, label: str, max_docs: int, max_chars: int
+    docs: DataFrame, labels: DataFrame, max_docs: int, max_chars: int
 ) -> dict[str | int, LabelSample]:
     """Collect at most ``max_docs`` excerpts of ``max_chars``, in equal shares for the labels.
 
-    Rows without a label or a text are left out. Documents and the places of their excerpts are
-    chosen by hashes, so the sample does not depend on how the table is stored.
+    ``labels`` has a ``doc_id`` and a label; rows with a null are left out, and so are empty texts.
+    Only the ids that were drawn are sent to the documents. They and the places of the excerpts are
+    chosen by hashes, so the sample does not depend on how the tables are stored.
     """
-    draw = F.pmod(F.xxhash64("doc_id", "text"), 2**53) / 2**53
-    rows = docs.select(F.col(label).alias("label"), whole_text().alias("text"), draw.alias("draw"))
-    rows = rows.where("label IS NOT NULL AND text != ''")
-    populations = dict(sorted(rows.groupBy("label").count().take(max_docs + 1)))
+    labels = labels.toDF("doc_id", "label").dropna()
+    populations = dict(sorted(labels.groupBy("label").count().take(max_docs + 1)))
     if len(populations) > max_docs:
-        raise ValueError(f"{label} has more values than a sample of {max_docs} can hold.")
+        raise ValueError(f"The label has more values than a sample of {max_docs} can hold.")
     if not populations:
         return {}
     population = F.create_map(*[F.lit(part) for pair in populations.items() for part in pair])
-    place = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - max_chars + 1, F.lit(1)))
+    rank = F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53 * population[F.col("label")]
+    ranked = labels.withColumn("rank", rank).where(F.col("rank") < max_docs / len(populations))
+    place = F.pmod(F.xxhash64("rank"), F.greatest(F.length("text") - max_chars + 1, F.lit(1)))
     drawn = (
-        rows.withColumn("rank", F.col("draw") * population[F.col("label")])
-        .where(F.col("rank") < max_docs / len(populations))
-        .select("rank", "label", F.substring("text", place + 1, max_chars).alias("excerpt"))
-        .orderBy("rank", "label")
-        .take(max_docs)
+        id_and_text(docs)
+        .join(F.broadcast(ranked.orderBy("rank", "label").limit(max_docs)), "doc_id")
+        .where("text != ''")
+        .groupBy("label", F.substring("text", place + 1, max_chars).alias("excerpt"))
+        .agg(F.min("rank").alias("rank"))
     )
     samples = {value: LabelSample([], count) for value, count in populations.items()}
-    for value, excerpt in dict.fromkeys((row.label, row.excerpt) for row in drawn):
-        samples[value].excerpts.append(excerpt)
-    return samples
+    for row in drawn.orderBy("rank", "label", "excerpt").take(max_docs):
+        samples[row.label].excerpts.append(row.excerpt)
+    return {value: sample for value, sample in samples.items() if sample.excerpts}

@@ -18,7 +18,7 @@ from blocktime.llm.personal_data import KINDS, Sanitiser
 from blocktime.llm.pieces import PieceCodec
 from blocktime.llm.repeats import remove_repeats
 from blocktime.llm.token_counts import length_histogram
-from blocktime.operators.joins import LookupTable, key_filter
+from blocktime.operators.joins import key_filter
 
 
 def check_sql(name: str) -> str:
@@ -68,11 +68,9 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 
 def compression_quality(spark: SparkSession, source: str) -> DataFrame:
     """Score every document's quality, with a third of the labels held out from learning."""
-    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    docs, labels = (read_table(spark, source, name) for name in ("documents", "labels"))
     held_out = _in_fold(1, 3)
-    labels = read_table(spark, source, "labels").where(~held_out)
-    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    classifier = fit_compression_classifier(LookupTable.measure(labels, ["doc_id"]).attach(docs))
+    classifier = fit_compression_classifier(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out, classifier.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -166,10 +166,11 @@ def _lessons(samples: Sequence[pa.Array], lexicon: _Lexicon) -> Iterator[tuple[C
 def fit_languages(docs: DataFrame, max_docs: int = 4000, max_chars: int = 1000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``max_docs`` excerpts of ``max_chars``.
 
-    Rows with a null ``lang`` or without letters teach nothing. ``doc_id`` only draws the sample.
+    ``doc_id`` only draws the sample. Rows with a null in any of the three, or without letters,
+    teach nothing.
     """
-    samples = {}
-    for language, sample in sample_by_label(docs, "lang", max_docs, max_chars).items():
+    samples, labels = {}, docs.select("doc_id", "lang")
+    for language, sample in sample_by_label(docs, labels, max_docs, max_chars).items():
         spellings = _spell(pa.array(sample.excerpts, pa.string()))
         if len(spellings.words):
             samples[language] = spellings.distinct.take(spellings.words)
