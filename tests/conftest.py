@@ -3,11 +3,13 @@ from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from blocktime.session import build_session
+from blocktime.sources.literals import conform
 from blocktime.sources.output import Output
 from tests import awkward_data
-from tests.helpers import INPUT_TABLES, write_table
+from tests.helpers import INPUT_TABLES, VALID_RECORD, write_table
 
 
 @pytest.fixture(scope="session")
@@ -49,16 +51,22 @@ def out(spark, tmp_path) -> Output:
     return Output(spark, str(tmp_path / "output"))
 
 
+def _sample_source(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the source {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_source() -> str:
     """6,000 flights and the tables that go with them."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_source("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_source() -> str:
     """60,000 flights and the tables that go with them."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_source("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -71,6 +79,16 @@ def awkward_source(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def crowded_source(spark, tmp_path_factory) -> str:
+    """One flight 600,000 times, of which 150,000 are delayed: more than a capped set takes."""
+    folder = tmp_path_factory.mktemp("crowded")
+    record = {name: F.lit(value) for name, value in VALID_RECORD.items()}
+    record |= {"flight_id": F.col("id"), "arr_delay": F.expr("IF(id % 4 = 0, 60, 0)")}
+    conform(spark.range(600_000).withColumns(record)).write.parquet(f"{folder}/flights.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")

@@ -1,6 +1,8 @@
 """Building test tables, and checking results by means that share no code with the library."""
 
 import math
+import os
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -63,26 +65,33 @@ def flights_with(spark: SparkSession, changes: Sequence[dict]) -> DataFrame:
     return spark.createDataFrame(_as_arrow("flights", numbered(changes)))
 
 
-def write_table(source: Path, name: str, rows: Sequence[dict]) -> None:
+def write_table(source: Path, name: str, rows: Sequence[dict]) -> Path:
     """Add one file with these rows to an input table."""
     folder = source / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_as_arrow(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    file = folder / f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(_as_arrow(name, rows), file)
+    return file
 
 
-def _connect(source: str | Path):
+def date_back(file: Path, days: int = 365) -> None:
+    """Make a file look as old as one that a backfill copied with its date."""
+    then = time.time() - days * 86_400
+    os.utime(file, (then, then))
+
+
+def _connect(source: str | Path, sql: str):
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(source, f"{name}.parquet")
-        if path.exists():
+    for path in Path(source).glob("*.parquet"):
+        if path.stem in sql:
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{pattern}')")
+            connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{pattern}')")
     return connection
 
 
 def expected(job: str, source: str | Path) -> pd.DataFrame:
     """What the job's SQL gives in DuckDB."""
-    relation = _connect(source).sql(check_sql(job))
+    relation = _connect(source, check_sql(job)).sql(check_sql(job))
     return pd.DataFrame(relation.fetchall(), columns=relation.columns)
 
 
@@ -97,9 +106,13 @@ def _comparable(name: str, spark_type: str) -> str:
 
 def assert_matches_sql(result: DataFrame, job: str, source: str | Path) -> None:
     """Check that ``result`` has the columns and rows of the job's SQL, copies included."""
-    connection = _connect(source)
+    assert_equals_sql(result, check_sql(job), source)
+
+
+def assert_equals_sql(result: DataFrame, sql: str, source: str | Path) -> None:
+    connection = _connect(source, sql)
     connection.register("result", result.toArrow())
-    connection.execute(f"CREATE TABLE wanted AS {check_sql(job)}")
+    connection.execute(f"CREATE TABLE wanted AS {sql}")
     assert result.columns == connection.table("wanted").columns
     columns = ", ".join(_comparable(*column) for column in result.dtypes)
     for one, other in [("result", "wanted"), ("wanted", "result")]:
@@ -149,8 +162,8 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
 
 @contextmanager
 def stops_at_write_to(table_name: str, after: bool = False) -> Iterator[None]:
-    """Expect the enclosed job to be cut off just before, or after, it writes to a table."""
-    write = Table._write
+    """Expect the enclosed job to be cut off just before, or after, it commits to a table."""
+    write = Table._commit
 
     def write_or_stop(table: Table, *arguments):
         if not table.path.endswith(f"/{table_name}"):
@@ -159,6 +172,6 @@ def stops_at_write_to(table_name: str, after: bool = False) -> Iterator[None]:
             write(table, *arguments)
         raise RuntimeError("stopped by the test")
 
-    with mock.patch.object(Table, "_write", write_or_stop):
+    with mock.patch.object(Table, "_commit", write_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
