@@ -60,7 +60,7 @@ def words_left(texts: Texts, size: int) -> dict[int, list[str]]:
     seen, left = set(), {}
     for doc_id in sorted(texts):
         own = windows(texts[doc_id], size)
-        gone = {at + step for at, window in enumerate(own) if window in seen for step in range(size)}
+        gone = {at + i for at, window in enumerate(own) if window in seen for i in range(size)}
         left[doc_id] = [word for at, word in enumerate(words(texts[doc_id])) if at not in gone]
         seen.update(own)
     return left
