@@ -21,16 +21,20 @@ TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 
 # Possessive quantifiers keep the matching linear and off the stack, however long a field is.
 _FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
+_WELL_QUOTED = r'\A(?:(?:(?:"[^"]*+")++|(?!")(?:[^,"]++|"[^"]*+")*+),)++\z'
 
 
 def split_fields(line: str) -> Column:
-    """The line's fields without their enclosing quotes; null if a quote stays open."""
+    """The line's fields without their enclosing quotes.
+
+    It is null if a quote stays open, or if a field goes on after the quote that closes it.
+    """
     written = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}')"
     inside = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
     unquoted = f"""IF(startswith(field, '"') AND endswith(field, '"'), {inside}, field)"""
     return F.expr(
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                 WHEN (octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 0
+                 WHEN {line} || ',' RLIKE r'{_WELL_QUOTED}'
                  THEN transform({written}, field -> {unquoted})
             END"""
     )
@@ -40,24 +44,31 @@ def _is_spelled(field: str, type_name: str) -> str:
     return rf"{field} RLIKE r'\A(?:{TYPE_PATTERNS[type_name]})\z'"
 
 
+def _converted(field: str, type_name: str) -> str:
+    """A well-spelled field's value; null beyond the type's range, where a double turns infinite."""
+    value = f"try_cast({field} AS {type_name})"
+    return f"IF(abs({value}) = double('inf'), NULL, {value})" if type_name == "double" else value
+
+
 def read_as(field: str, type_name: str) -> Column:
     """The field as a value of the type; null if it is empty or does not fit."""
     if type_name == "string":
         return F.expr(f"IF({field} = '', NULL, {field})")
-    return F.expr(f"IF({_is_spelled(field, type_name)}, try_cast({field} AS {type_name}), NULL)")
+    return F.expr(f"IF({_is_spelled(field, type_name)}, {_converted(field, type_name)}, NULL)")
 
 
 def fitting_types(field: str) -> Column:
     """The sum of the ``TYPE_BITS`` of all types that the field fits; null if empty."""
 
     def bit_if_in_range(type_name: str) -> str:
-        return f"IF(try_cast({field} AS {type_name}) IS NULL, 0, {TYPE_BITS[type_name]})"
+        return f"IF({_converted(field, type_name)} IS NULL, 0, {TYPE_BITS[type_name]})"
 
     return F.expr(
         f"""CASE WHEN {field} = '' THEN NULL
                  WHEN {_is_spelled(field, "bigint")}
-                 THEN {bit_if_in_range("int")} + {bit_if_in_range("bigint")} + {TYPE_BITS["double"]}
-                 WHEN {_is_spelled(field, "double")} THEN {TYPE_BITS["double"]}
+                 THEN {bit_if_in_range("int")} + {bit_if_in_range("bigint")}
+                      + {bit_if_in_range("double")}
+                 WHEN {_is_spelled(field, "double")} THEN {bit_if_in_range("double")}
                  WHEN {_is_spelled(field, "date")} THEN {bit_if_in_range("date")}
                  ELSE 0
             END"""

@@ -1,6 +1,7 @@
 """Storing a model together with the dictionaries and scaling that it was trained with."""
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
@@ -8,32 +9,34 @@ from pyspark.sql import SparkSession
 from blocktime.models.training import DelayModel
 from blocktime.operators.categories import Dictionary
 from blocktime.operators.features import FeatureEncoder, FeatureSet
-from blocktime.sources import files, tables
+from blocktime.sources import files
+from blocktime.sources.tables import Table
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
     """Whether a complete model is stored under ``path``."""
-    return bool(tables.finished_writes(spark, path))
+    return Table(spark, path).exists()
 
 
 def save_model(spark: SparkSession, model: DelayModel, path: str) -> None:
     """Store the model as a new version under ``path``. It becomes visible only when complete."""
-    folder = tables.new_folder(path, tables.next_version(spark, path))
+    Table(spark, path).replace_with(partial(_write_model, spark, model))
+
+
+def _write_model(spark: SparkSession, model: DelayModel, folder: str) -> None:
     encoder = model.encoder
     encoder.dictionary.levels.write.parquet(f"{folder}/levels")
     if model.classifier is not None:
         PipelineModel([model.classifier]).save(f"{folder}/classifier")
     description = {"feature_set": asdict(encoder.feature_set), "extremes": encoder.extremes}
     files.write_json(spark, f"{folder}/encoder.json", description)
-    files.write_json(spark, f"{folder}/_SUCCESS", {})
 
 
 def load_model(spark: SparkSession, path: str) -> DelayModel:
     """The latest model stored under ``path``."""
-    versions = tables.finished_writes(spark, path)
-    if not versions:
+    if not has_model(spark, path):
         raise FileNotFoundError(f"No model has been stored at {path}")
-    folder = versions[-1].folder
+    [folder] = Table(spark, path).folders()
     description = files.read_json(spark, f"{folder}/encoder.json")
     feature_set = FeatureSet(**description["feature_set"])
     levels = spark.read.parquet(f"{folder}/levels")

@@ -22,7 +22,7 @@ VERSION_COLUMNS = ["issued_at", "update_id"]
 
 def first_deliveries(messages: DataFrame, seen: KeyedTable, version: int) -> DataFrame:
     """One copy of each message whose ``update_id`` was not ``seen`` before ``version``."""
-    delivered_again = seen.read(version - 1, only=key_filter(messages, MESSAGE_KEY))
+    delivered_again = seen.look_up(messages, version - 1)
     return messages.dropDuplicates(MESSAGE_KEY).join(delivered_again, MESSAGE_KEY, "left_anti")
 
 
@@ -59,7 +59,7 @@ def revisions(messages: DataFrame, stored: DataFrame) -> DataFrame:
 
 def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
     """Upsert messages into stored flights, whose ``outcome`` says where each row came from."""
-    stored = table.read(only=key_filter(messages, FLIGHT_KEY))
+    stored = table.look_up(messages)
     outcome = F.expr("IF(previous.outcome IN ('kept', 'updated'), 'updated', 'inserted')")
     changes = revisions(messages, stored).withColumn("outcome", outcome)
     table.upsert(changes.select(*stored.columns), table.next_version())
@@ -85,11 +85,11 @@ class RevisableRates:
 
     def apply(self, messages: DataFrame, version: int, flights: DataFrame | None = None) -> None:
         """Apply messages as ``version``. ``flights`` are those given to ``start_from``, if any."""
-        affected = key_filter(messages, FLIGHT_KEY)
-        applied = self.ledger.read(only=affected) if self.ledger.exists() else messages.limit(0)
+        applied = self.ledger.look_up(messages) if self.ledger.exists() else messages.limit(0)
         stored = applied.select(*UPDATES.names)
         if flights is not None:
-            uncorrected = affected(flights).join(stored, FLIGHT_KEY, "left_anti")
+            affected = key_filter(messages, FLIGHT_KEY)(flights)
+            uncorrected = affected.join(stored, FLIGHT_KEY, "left_anti")
             stored = stored.unionByName(as_first_versions(uncorrected))
         self.ledger.upsert(revisions(messages, stored), version)
         self._adjust_rates(version)
@@ -114,8 +114,7 @@ class RevisableRates:
         with cached(self._count(signed)) as change:
             counts = change
             if self.rates.exists():
-                affected = self.rates.read(only=key_filter(change, keys))
-                counts = change.unionByName(affected.select(*change.columns))
+                counts = change.unionByName(self.rates.look_up(change).select(*change.columns))
             self.rates.upsert(with_rate(add_counts(counts.groupBy(*keys))), version)
 
     def _count(self, signed: DataFrame) -> DataFrame:

@@ -4,28 +4,44 @@ Every line is matched with its own file's header and then handled alone. No step
 in one place, so one file may be as large as all the others together.
 """
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple, Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from blocktime.functions import csv_fields
 from blocktime.functions.counts import count_where
 from blocktime.operators.joins import LookupTable
-from blocktime.schema import PARSED_LINES, RECORD_COLUMNS, RECORD_TYPES
+from blocktime.schema import RECORD_COLUMNS, RECORD_TYPES
 from blocktime.session import materialize
+from blocktime.sources.literals import literal_table
 
 LOADED, SKIPPED, MALFORMED = "loaded", "skipped", "malformed"
 
 _EXPECTED_NAMES = f"array{RECORD_COLUMNS}"
 
 
-def _headers(lines: DataFrame) -> LookupTable:
+class Deliveries(NamedTuple):
+    """Numbered CSV ``lines``, each file's ``header`` line, and the files that were not read."""
+
+    lines: DataFrame
+    headers: DataFrame
+    hidden_files: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Self:
+        first_lines = lines.where("line_no = 1").groupBy("file_name")
+        return cls(lines, first_lines.agg(F.min_by("line_text", "line_id").alias("header")))
+
+
+def _headers(deliveries: Deliveries, types: Mapping[str, DataType] = RECORD_TYPES) -> LookupTable:
     """Per file its ``header`` text, the ``names`` in it and the record columns' ``positions``."""
-    positions = f"transform({_EXPECTED_NAMES}, name -> int(array_position(lower_names, name)) - 1)"
+    wanted = f"array{tuple(types)}"
+    positions = f"transform({wanted}, name -> int(array_position(lower_names, name)) - 1)"
     headers = (
-        lines.where("line_no = 1")
-        .groupBy("file_name")
-        .agg(F.min_by("line_text", "line_id").alias("header"))
-        .withColumn("names", csv_fields.split_fields("header"))
+        deliveries.headers.withColumn("names", csv_fields.split_fields("header"))
         .withColumn("lower_names", F.expr("transform(names, name -> lower(name))"))
         .withColumns({"field_count": F.array_size("names"), "positions": F.expr(positions)})
     )
@@ -39,15 +55,18 @@ def _split(lines: DataFrame, headers: LookupTable) -> DataFrame:
         "*",
         "line_text = '' OR line_text <=> header AS is_skipped",
         """CASE WHEN field_count IS NULL THEN 'no header'
-                WHEN fields IS NULL THEN 'open quote'
+                WHEN fields IS NULL
+                THEN IF(regexp_count(line_text, '"') % 2 = 1, 'open quote', 'text after a quote')
                 WHEN array_size(fields) <> field_count THEN 'wrong field count'
            END AS shape_fault""",
     )
 
 
-def _parse(lines: DataFrame, headers: LookupTable) -> DataFrame:
+def _parse(
+    lines: DataFrame, headers: LookupTable, types: Mapping[str, DataType] = RECORD_TYPES
+) -> DataFrame:
     texts, values, misfits = {}, {}, []
-    for number, (name, kind) in enumerate(RECORD_TYPES.items()):
+    for number, (name, kind) in enumerate(types.items()):
         texts[f"{name}_text"] = F.expr(f"get(fields, positions[{number}])")
         values[name] = csv_fields.read_as(f"{name}_text", kind.simpleString())
         misfits.append(f"WHEN {name} IS NULL AND {name}_text <> '' THEN 'bad value in {name}'")
@@ -59,11 +78,11 @@ def _parse(lines: DataFrame, headers: LookupTable) -> DataFrame:
         .withColumns(values)
         .withColumn("reason", reason)
         .withColumns({"status": status, "line_text": F.expr("nvl2(reason, line_text, NULL)")})
-        .select(*PARSED_LINES.names)
+        .select("line_id", "file_name", "line_no", "reason", "line_text", *types, "status")
     )
 
 
-def parse(lines: DataFrame) -> DataFrame:
+def parse(deliveries: Deliveries) -> DataFrame:
     """Read every line after a header against the declared flight schema.
 
     Columns are matched by name in any case; unknown ones are dropped and absent ones are null.
@@ -71,7 +90,16 @@ def parse(lines: DataFrame) -> DataFrame:
     malformed. Malformed lines keep their text and get a ``reason``. Cache or store the result
     before filtering it, or the parsing is repeated inside the filter.
     """
-    return _parse(lines, _headers(lines))
+    return _parse(deliveries.lines, _headers(deliveries))
+
+
+def records(deliveries: Deliveries, types: Mapping[str, DataType] = RECORD_TYPES) -> DataFrame:
+    """``line_id`` and the values of the lines that load, parsed as they are read.
+
+    The records come out of a generator, so later filters are not pushed down into the parsing.
+    """
+    record = F.when(F.col("status") == LOADED, F.array(F.struct("line_id", *types)))
+    return _parse(deliveries.lines, _headers(deliveries, types), types).select(F.inline(record))
 
 
 def loaded(parsed: DataFrame) -> DataFrame:
@@ -91,11 +119,17 @@ def malformed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
-    """Per file, its lines by status and how its header differs from the flight schema."""
-    headers = _headers(lines)
+def audit_files(deliveries: Deliveries) -> DataFrame:
+    """Per file, its lines by status and how its header differs from the flight schema.
+
+    A hidden file is listed without lines and with all columns missing.
+    """
+    lines, headers = deliveries.lines, _headers(deliveries)
     statuses = [SKIPPED, MALFORMED, LOADED]
     counts = _parse(lines, headers).groupBy("file_name").pivot("status", statuses).count()
+    if deliveries.hidden_files:
+        hidden = literal_table(lines.sparkSession, zip(deliveries.hidden_files), "file_name string")
+        counts = counts.unionByName(hidden, allowMissingColumns=True)
     present = "coalesce(lower_names, array())"
     return (
         counts.join(headers.entries, "file_name", "full")
@@ -112,9 +146,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_schemas(lines: DataFrame) -> DataFrame:
+def infer_schemas(deliveries: Deliveries) -> DataFrame:
     """Per file and header field, the narrowest type that fits all of its non-empty values."""
-    headers = _headers(lines)
+    lines, headers = deliveries.lines, _headers(deliveries)
     # Lines that don't count lose their fields. A filter would split every line a second time.
     counted_fields = F.expr("IF(is_skipped OR shape_fault IS NOT NULL, NULL, fields)")
     columns = (

@@ -37,6 +37,12 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"zeroifnull(sum({' + '.join(sizes)}))")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure stored rows, and mark them for a broadcast join if they are few enough."""
+    size = rows.agg(total_bytes(rows)).first()[0]
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows
+
+
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys with very many rows. A sample will do: a miss costs time, not rows."""
     fraction = min(1.0, SIGHTINGS_OF_HOT_KEY / HOT_KEY_ROWS.of(facts.sparkSession))

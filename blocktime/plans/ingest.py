@@ -1,9 +1,14 @@
-"""Loading CSV deliveries and checking what was loaded."""
+"""Loading CSV deliveries, checking what was loaded, and handing flights over as CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from blocktime.operators import csv_records, quality
-from blocktime.sources.datasets import read_csv_lines, read_flights, store_parsed
+from blocktime.sources import csv_export
+from blocktime.sources.csv_files import read_csv_files
+from blocktime.sources.datasets import read_deliveries, read_flights
 from blocktime.sources.output import Output, preview
 
 
@@ -15,25 +20,54 @@ def ingest_csv(spark: SparkSession, source: str, output: str | None = None) -> D
     number and reason. A rerun replaces both whole, so no record is lost or doubled.
     """
     out = Output(spark, output)
-    parsed = store_parsed(read_csv_lines(spark, source), out)
+    deliveries = read_deliveries(spark, source)
+    parsed = out.write("parsed_lines", csv_records.parse(deliveries), partition_by=["status"])
     out.write("malformed_lines", csv_records.malformed(parsed))
     flights = csv_records.as_flights(parsed)
     lines_by_status = dict(parsed.groupBy("status").count().collect())
-    out.report(schema=flights.schema.simpleString(), lines=lines_by_status)
+    out.report(
+        schema=flights.schema.simpleString(),
+        lines=lines_by_status,
+        hidden_files=deliveries.hidden_files,
+    )
     preview("first flights", flights, 5)
     return flights.withColumnRenamed("flight_id", "line_id")
 
 
 def csv_file_audit(spark: SparkSession, source: str) -> DataFrame:
     """Show per file the columns it lacks or adds, and how many of its lines load."""
-    return csv_records.audit_files(read_csv_lines(spark, source))
+    return csv_records.audit_files(read_deliveries(spark, source))
 
 
 def infer_csv_schema(spark: SparkSession, source: str) -> DataFrame:
     """Infer each file's column types, to find where a stray value turns numbers into text."""
-    return csv_records.infer_schemas(read_csv_lines(spark, source))
+    return csv_records.infer_schemas(read_deliveries(spark, source))
 
 
 def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Give each raw flight column's type, missing values, distinct values and range."""
     return quality.profile_columns(read_flights(spark, source))
+
+
+def export_flights_csv(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write all flights as monthly CSV files, and return what can be read back from those.
+
+    The files go to a new folder under ``monthly_csv``, which is reported. Rows that CSV cannot
+    carry go to ``set_aside``. The job fails unless every other row is read back.
+    """
+    out = Output(spark, output)
+    flights, seen = read_flights(spark, source), Observation()
+    marked = flights.withColumn("unfit_column", csv_export.unfit_column(flights))
+    fits = F.col("unfit_column").isNull()
+    counted = marked.observe(seen, F.count_if(fits).alias("written"))
+    set_aside = out.write("set_aside", counted.where(~fits))
+    write = partial(csv_export.write_monthly_files, marked.where(fits).select(*flights.columns))
+    folder = out.table("monthly_csv").replace_with(write)
+
+    types = {field.name: field.dataType for field in flights.schema}
+    read_back = csv_records.records(read_csv_files(spark, folder), types).drop("line_id")
+    rows = {**seen.get, "set_aside": set_aside.count(), "read_back": read_back.count()}
+    out.report(csv_folder=folder, rows=rows)
+    if rows["read_back"] != rows["written"]:
+        raise RuntimeError(f"The export at {folder} does not add up: {rows}")
+    return read_back

@@ -1,6 +1,6 @@
--- CSV lines with their fields, which are null if a quote stays open.
+-- CSV lines with their fields, which are null if a quote stays open or text follows it.
 SELECT *,
-       CASE WHEN len(string_split(line_text, '"')) % 2 = 1 THEN [
+       CASE WHEN regexp_full_match(line_text || ',', '((("[^"]*")*|[^",]([^",]|"[^"]*")*),)*') THEN [
            CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END
            FOR field IN regexp_extract_all(line_text || ',', '((?:"[^"]*"|[^",])*),', 1)
        ] END AS fields

@@ -39,6 +39,8 @@ BROADCAST_BYTES = Setting("spark.blocktime.broadcastBytes", 64 * 2**20)
 HOT_KEY_ROWS = Setting("spark.blocktime.hotKeyRows", 100_000)
 # The most input that one micro-batch takes, which splits up a large backlog.
 BATCH_BYTES = Setting("spark.blocktime.batchBytes", 64 * 2**30)
+# The number of buckets that a new keyed table gets.
+TABLE_BUCKETS = Setting("spark.blocktime.tableBuckets", 16)
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -53,6 +55,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks after a shuffle, before small ones are merged."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -79,7 +86,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="blocktime-")
     if not context.getCheckpointDir():
@@ -110,8 +117,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 16
+) -> list[T]:
     """Submit independent Spark actions together, so that short stages don't leave cores idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

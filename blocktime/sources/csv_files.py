@@ -1,15 +1,39 @@
-"""CSV files on disk as a table of numbered lines."""
+"""CSV files on disk as a table of numbered lines.
+
+Every file below a folder is a delivery, whatever its suffix. By Spark's convention, names that
+begin with ``_`` or ``.`` mark work in progress: such files are left out, and ``hidden_files`` lists
+them. A file that is named directly is always read.
+"""
+
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blocktime.operators.csv_records import Deliveries
 from blocktime.operators.joins import LookupTable
-from blocktime.session import materialize
-from blocktime.sources.output import Output
+from blocktime.session import materialize, scratch_folder
+from blocktime.sources import files
+
+READ_OPTIONS = {"recursiveFileLookup": "true"}
+# The names that Spark does not read, as a glob pattern.
+HIDDEN = "{[_.]*,*._COPYING_}"
+MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+
+SPLIT = ["file_name", "split_start", "split_length"]
 
-READ_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,CSV,csv.gz,csv.bz2}"}
 
-SPLIT = ["file_name", "split_start"]
+def _is_hidden(path: str) -> bool:
+    name = path.rpartition("/")[2]
+    return name[0] == "." or (name[0] == "_" and "=" not in name) or name.endswith("._COPYING_")
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """What reading a folder leaves out, apart from the markers of finished Spark jobs."""
+    levels = (folder + "/*" * depth for depth in count())
+    filled = takewhile(lambda level: files.exists(spark, f"{level}/*"), levels)
+    found = [path for level in filled for path in files.matching_paths(spark, f"{level}/{HIDDEN}")]
+    return [path for path in found if _is_hidden(path) and not path.endswith(("/_SUCCESS", ".crc"))]
 
 
 def with_split(text: DataFrame) -> DataFrame:
@@ -17,6 +41,7 @@ def with_split(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
+        "_metadata.file_block_length AS split_length",
         "value AS line_text",
     )
 
@@ -26,32 +51,47 @@ def count_along(text: DataFrame) -> DataFrame:
     return text.withColumn("position", F.monotonically_increasing_id())
 
 
-def number_lines(counted: DataFrame) -> DataFrame:
+def number_lines(counted: DataFrame) -> Deliveries:
     """Give the lines of ``count_along`` their ``line_no`` and a unique ``line_id``.
 
-    They have to be stored or cached, since another scan might split the files differently. Large
-    files stay split over tasks and the text is not shuffled: only the splits' line counts are added
-    up. The windows hold one row per split, a list that Spark gathers anyway to plan the scan.
+    A first scan only counts each split's lines and picks up the headers. The text is neither stored
+    nor shuffled, and large files stay split over tasks. Later scans have to split the files in the
+    same way, and fail if they don't. The windows hold one row per split, a list that Spark gathers
+    anyway to plan the scan.
     """
     in_file = Window.partitionBy("file_name").orderBy("split_start")
-    split_ends = counted.groupBy(*SPLIT).agg(
-        F.max("position").alias("last_position"),
-        F.sum(F.count("*")).over(in_file).alias("last_line_no"),
-        F.sum(F.count("*")).over(Window.orderBy(*SPLIT)).alias("last_line_id"),
+    splits = materialize(
+        counted.groupBy(*SPLIT).agg(
+            F.min("position").alias("first_position"),
+            F.max("position").alias("last_position"),
+            F.sum(F.count("*")).over(in_file).alias("last_line_no"),
+            F.sum(F.count("*")).over(Window.orderBy(*SPLIT)).alias("last_line_id"),
+            F.min_by("line_text", "position").alias("header"),
+            # With a list among the results, Spark aggregates by hashing and sorts no text.
+            F.collect_set("split_start").alias("starts"),
+        )
     )
-    return (
-        LookupTable.measure(materialize(split_ends), SPLIT)
+    behind = """IF(position BETWEEN first_position AND last_position, last_position - position,
+                   raise_error('The splits of ' || file_name || ' changed between two scans.'))"""
+    lines = (
+        LookupTable.measure(splits.drop("header", "starts"), SPLIT)
         .attach(counted)
         .selectExpr(
-            "last_line_id - (last_position - position) AS line_id",
+            f"last_line_id - {behind} AS line_id",
             "file_name",
-            "last_line_no - (last_position - position) AS line_no",
+            f"last_line_no - {behind} AS line_no",
             "line_text",
         )
     )
+    return Deliveries(lines, splits.where("split_start = 0").select("file_name", "header"))
 
 
-def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
-    """The numbered lines of a CSV file, or of all CSV files below a folder."""
-    text = with_split(spark.read.options(**READ_OPTIONS).text(location))
-    return number_lines(Output(spark).write("text_lines", count_along(text)))
+def read_csv_files(spark: SparkSession, location: str) -> Deliveries:
+    """The numbered lines of a CSV file, or of all files below a folder."""
+    # Left unset, this follows the number of executors, and two scans could split differently.
+    if spark.conf.get(MIN_SCAN_TASKS, None) is None:
+        spark.conf.set(MIN_SCAN_TASKS, spark.sparkContext.defaultParallelism)
+    if files.is_file(spark, location) and _is_hidden(location):
+        name = location.rpartition("/")[2].removesuffix("._COPYING_")
+        location = files.copy(spark, location, f"{scratch_folder(spark)}/copy{name}")
+    return number_lines(count_along(with_split(spark.read.options(**READ_OPTIONS).text(location))))

@@ -5,15 +5,19 @@ or as ``<name>`` if another job stored it there. Flights may also come from the
 ``ingest_csv``, or straight from a CSV file or a folder of them.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blocktime import schema
 from blocktime.operators import csv_records
+from blocktime.operators.csv_records import Deliveries
 from blocktime.sources import files
-from blocktime.sources.csv_files import READ_OPTIONS, read_csv_files
-from blocktime.sources.output import Output
+from blocktime.sources.csv_files import READ_OPTIONS, hidden_files, read_csv_files
 from blocktime.sources.tables import Table
 
+log = logging.getLogger("blocktime")
+
 
 class MissingInputError(FileNotFoundError):
     """The source does not hold a table that the job needs."""
@@ -37,15 +41,22 @@ def _require(spark: SparkSession, source: str, name: str) -> DataFrame:
     return table
 
 
-def _require_csv_files(spark: SparkSession, source: str, name: str) -> DataFrame:
-    if files.exists(spark, source) and spark.read.options(**READ_OPTIONS).text(source).inputFiles():
-        return read_csv_files(spark, source)
-    raise MissingInputError(source, name)
+def is_csv_source(spark: SparkSession, source: str) -> bool:
+    """Whether the source exists and is no folder of tables, so that its files are deliveries."""
+    any_table = f"{source}/{{{','.join(schema.TABLES)}}}"
+    signs = (f"{any_table}.parquet", f"{any_table}/_commits")
+    return files.exists(spark, source) and not any(files.exists(spark, sign) for sign in signs)
 
 
-def store_parsed(lines: DataFrame, output: Output) -> DataFrame:
-    """Parse CSV lines once into ``parsed_lines``, which has a partition for each status."""
-    return output.write("parsed_lines", csv_records.parse(lines), partition_by=["status"])
+def _require_csv_files(spark: SparkSession, source: str, name: str) -> Deliveries:
+    if not is_csv_source(spark, source):
+        raise MissingInputError(source, name)
+    hidden = hidden_files(spark, source)
+    if hidden:
+        log.warning("Left out %d hidden files or folders, such as %s", len(hidden), hidden[0])
+    if files.is_file(spark, source) or spark.read.options(**READ_OPTIONS).text(source).inputFiles():
+        return read_csv_files(spark, source)._replace(hidden_files=hidden)
+    raise MissingInputError(source, name)
 
 
 def read_flights(spark: SparkSession, source: str) -> DataFrame:
@@ -55,14 +66,15 @@ def read_flights(spark: SparkSession, source: str) -> DataFrame:
         return flights
     parsed = _find(spark, source, "parsed_lines")
     if parsed is None:
-        parsed = store_parsed(_require_csv_files(spark, source, "flights"), Output(spark))
+        records = csv_records.records(_require_csv_files(spark, source, "flights"))
+        return records.withColumnRenamed("line_id", "flight_id")
     return csv_records.as_flights(parsed)
 
 
-def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, source: str) -> Deliveries:
     """The numbered text lines of the CSV deliveries."""
     lines = _find(spark, source, "flight_csv_lines")
-    return _require_csv_files(spark, source, "CSV files") if lines is None else lines
+    return _require_csv_files(spark, source, "CSV files") if lines is None else Deliveries.of(lines)
 
 
 def read_updates(spark: SparkSession, source: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The few file operations the jobs need, on any file system that Spark is set up for."""
 
 import json
+import uuid
 from collections.abc import Iterable
 from typing import Any
 from urllib.parse import urlsplit
@@ -25,6 +26,25 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path names a single file."""
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def copy(spark: SparkSession, original: str, location: str) -> str:
+    """Copy a file to a new location, which is returned."""
+    ends = (*_locate(spark, original), *_locate(spark, location))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*ends, False, spark._jsc.hadoopConfiguration())
+    return location
+
+
 def all_inside(spark: SparkSession, uris: Iterable[str], folder: str) -> bool:
     """Whether the files, named as ``DataFrame.inputFiles`` names them, all lie below a folder."""
     file_system, path = _locate(spark, folder)
@@ -36,13 +56,16 @@ def all_inside(spark: SparkSession, uris: Iterable[str], folder: str) -> bool:
 
 
 def write_json(spark: SparkSession, location: str, value: Any) -> None:
-    """Write a small JSON document. An existing file is never replaced."""
+    """Write a small JSON document, which appears whole or not at all and replaces nothing."""
     file_system, path = _locate(spark, location)
-    stream = file_system.create(path, False)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(value, indent=2).encode())
+        stream.write(json.dumps(value).encode())
     finally:
         stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"{location} has been written already.")
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

@@ -1,58 +1,70 @@
 """Parquet tables that a job can rewrite, extend or resume without a reader seeing half a write.
 
-Every write goes to a folder of its own, ``<version>-<kind>-<token>``, and counts only once Spark
-has put ``_SUCCESS`` there. A version that is already stored is not written again, which makes a
-replayed micro-batch harmless. No finished write is renamed, overwritten or deleted, so the same
-holds on object stores.
+Every write goes to a folder of its own, and counts only once a numbered commit in ``_commits``
+lists it. The last commit names all parts of the table, so using a table never lists its history.
+A version that is already stored is not written again, which makes a replayed micro-batch harmless.
+No data file is renamed, overwritten or deleted, so the same holds on object stores.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blocktime.operators.joins import broadcast_if_small, key_filter
+from blocktime.session import TABLE_BUCKETS
 from blocktime.sources import files
 
-FULL, PART = "full", "part"
-MAX_PARTS = 64
+# From this many parts on, the smaller parts of a bucket are folded into one.
+MAX_PARTS = 16
 
 
-class Write(NamedTuple):
-    """One finished write: the whole table as of a version, or the rows that a version adds."""
+class Part(NamedTuple):
+    """The rows that one write put into one bucket. ``folder`` is relative to the table."""
 
-    version: int
-    is_full: bool
     folder: str
+    bucket: int
+    size_in_bytes: int
+
 
+class Commit(NamedTuple):
+    """A table after one write: its ``parts``, oldest first, and those that the version added."""
 
-def finished_writes(spark: SparkSession, path: str, version: int | None = None) -> list[Write]:
-    """The finished writes under ``path``, oldest first; optionally only those of one version."""
-    prefix = "[0-9]*" if version is None else f"{version:08d}"
-    writes = []
-    for marker in files.matching_paths(spark, f"{path}/{prefix}-*-*/_SUCCESS"):
-        folder = marker.rpartition("/")[0]
-        number, kind, _ = folder.rpartition("/")[2].split("-")
-        writes.append(Write(int(number), kind == FULL, folder))
-    return sorted(writes)
+    version: int
+    parts: list[Part]
+    added: list[Part]
+    buckets: int
+    schema: dict | None
 
 
-def next_version(spark: SparkSession, path: str) -> int:
-    """The version after the last finished one, 0 for a new table."""
-    writes = finished_writes(spark, path)
-    return writes[-1].version + 1 if writes else 0
+def _by_bucket(parts: Sequence[Part]) -> list[list[Part]]:
+    buckets = defaultdict(list)
+    for part in parts:
+        buckets[part.bucket].append(part)
+    return list(buckets.values())
 
 
-def new_folder(path: str, version: int, kind: str = FULL) -> str:
-    """An unused folder for one attempt at writing a version."""
-    return f"{path}/{version:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+def _worth_folding(bucket: Sequence[Part]) -> Sequence[Part]:
+    """A crowded bucket's parts from the first one that is no larger than all after it together.
+
+    A part is thus rewritten only as it doubles, and small changes never rewrite a large one.
+    """
+    sizes = [part.size_in_bytes for part in bucket] if len(bucket) >= MAX_PARTS else []
+    return next((bucket[n:] for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), [])
 
 
 class Table:
     """A table with one writer at a time. With a ``schema`` it reads as empty until written."""
 
+    buckets = 1
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -60,77 +72,120 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(finished_writes(self.spark, self.path))
+        return files.exists(self.spark, self._commit_file(0))
 
     def has(self, version: int) -> bool:
-        """Whether a write of this version has finished."""
-        return bool(finished_writes(self.spark, self.path, version))
+        """Whether a write of this version or a later one has finished."""
+        return version < self.next_version()
 
     def next_version(self) -> int:
         """The version after the last finished one, 0 for a new table."""
-        return next_version(self.spark, self.path)
+        return self._state().version + 1
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        return self._scan([self._write(rows, self.next_version(), FULL, partition_by)])
+        parts = self._store(rows, partition_by)
+        self._commit(self.next_version(), parts, parts, rows.schema)
+        return self._scan(parts, self._state())
+
+    def replace_with(self, write: Callable[[str], None]) -> str:
+        """Like ``replace`` for files of any format, which ``write`` puts into a new folder."""
+        parts = [Part(self._new_folder(), 0, 0)]
+        write(f"{self.path}/{parts[0].folder}")
+        self._commit(self.next_version(), parts, parts, None)
+        return f"{self.path}/{parts[0].folder}"
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as ``version``, unless that version is stored already."""
-        if not self.has(version):
-            self._write(rows, version, PART)
+        if self.has(version):
+            return
+        added = self._store(rows)
+        self._commit(version, self._state().parts + added, added, rows.schema)
+        state = self._state()
+        if old := [part for own in _by_bucket(state.parts) for part in _worth_folding(own)]:
+            parts = sorted({*state.parts} - {*old}) + self._store(self._merge(old, state))
+            self._commit(version, parts, added, rows.schema)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's content, now or as of an earlier version."""
-        return self._scan(self._needed(version))
+        state = self._state(version)
+        return self._merge(state.parts, state)
 
     def added(self, version: int) -> DataFrame:
         """The rows that one version brought."""
-        return self._scan(finished_writes(self.spark, self.path, version)[:1])
+        state = self._state(version)
+        return self._scan(state.added if state.version == version else [], state)
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table now."""
+        return [f"{self.path}/{part.folder}" for part in self._state().parts]
 
     def superseded_folders(self) -> list[str]:
         """Folders that only hold history, for a retention policy to clear.
 
         The version before the last is not history yet: a replayed micro-batch starts from it.
         """
-        still_needed = self._needed(self.next_version() - 2)
-        oldest = still_needed[0].version if still_needed else 0
-        writes = finished_writes(self.spark, self.path)
-        return [write.folder for write in writes if write.version < oldest]
-
-    def _needed(self, version: int | None = None) -> list[Write]:
-        """The last full write and the parts after it, one attempt of each."""
-        attempts = {
-            (write.version, write.is_full): write
-            for write in finished_writes(self.spark, self.path)
-            if version is None or write.version <= version
-        }
-        writes = list(attempts.values())
-        return writes[max((i for i, write in enumerate(writes) if write.is_full), default=0) :]
-
-    def _write(
-        self, rows: DataFrame, version: int, kind: str, partition_by: Sequence[str] = ()
-    ) -> Write:
-        folder = new_folder(self.path, version, kind)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder, partitionBy=list(partition_by) or None)
-        self.schema = rows.schema
-        return Write(version, kind == FULL, folder)
-
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
-        if writes:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*[write.folder for write in writes])
-        if self.schema is None:
+        last = self._state()
+        needed = {*last.parts, *last.added, *self._state(last.version - 1).parts}
+        ever = {part for commit in self._commits() for part in commit.parts}
+        return [f"{self.path}/{part.folder}" for part in sorted(ever - needed)]
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
+
+    def _commit_count(self) -> int:
+        """Commits are numbered without gaps, so a few looks find their end."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(number))
+
+        taken = len(list(takewhile(lambda bits: not is_free(2**bits - 1), range(64))))
+        return bisect_left(range(2**taken - 1), True, lo=2**taken // 2, key=is_free)
+
+    def _commits(self) -> Iterator[Commit]:
+        """The commits from the last one back, each read only when it is asked for."""
+        for number in reversed(range(self._commit_count())):
+            entry = files.read_json(self.spark, self._commit_file(number))
+            listed = {name: [Part(*part) for part in entry[name]] for name in ("parts", "added")}
+            yield Commit(**entry | listed)
+
+    def _state(self, version: int | None = None) -> Commit:
+        early = (each for each in self._commits() if version is None or each.version <= version)
+        return next(early, Commit(-1, [], [], 0, None))
+
+    def _commit(
+        self, version: int, parts: list[Part], added: list[Part], schema: StructType | None
+    ) -> None:
+        commit = Commit(version, parts, added, self.buckets, schema and schema.jsonValue())
+        files.write_json(self.spark, self._commit_file(self._commit_count()), commit._asdict())
+
+    def _new_folder(self) -> str:
+        return f"{self._commit_count():010d}-{uuid.uuid4().hex[:12]}"
+
+    def _store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[Part]:
+        folder = self._new_folder()
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+        return [Part(folder, 0, files.total_size(self.spark, f"{self.path}/{folder}"))]
+
+    def _scan(self, parts: Sequence[Part], state: Commit) -> DataFrame:
+        schema = StructType.fromJson(state.schema) if state.schema else self.schema
+        if schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{p.folder}" for p in parts])
+
+    def _merge(self, parts: Sequence[Part], state: Commit) -> DataFrame:
+        """The rows that some parts amount to."""
+        return self._scan(parts, state)
 
 
 class KeyedTable(Table):
     """A table with one row per non-null key, in which a later row replaces an earlier one.
 
-    An upsert writes only the changed rows. Readers lay them over the last full write, and once
-    ``MAX_PARTS`` upserts have gathered they are folded into a new full write, sorted by key so
-    that looking up a range of keys skips most files.
+    Rows are dealt into buckets by the hash of their key, and sorted by key within a file. An upsert
+    writes only the changed rows, and readers lay them over the older ones. Buckets without a
+    changed or wanted key are neither read nor rewritten.
     """
 
     def __init__(
@@ -143,27 +198,64 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
 
+    @cached_property
+    def buckets(self) -> int:
+        """Fixed by the first write."""
+        return self._state().buckets or TABLE_BUCKETS.of(self.spark)
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``rows``, at most one per key, as ``version``, unless it is stored already."""
         self.append(rows, version)
-        parts = [write for write in self._needed() if not write.is_full]
-        if len(parts) >= MAX_PARTS:
-            self._write(self.read().orderBy(*self.keys), parts[-1].version, FULL)
 
-    def read(
+    def look_up(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows whose keys occur in ``wanted``, now or as of an earlier version."""
+        state = self._state(version)
+        if not state.parts:
+            return self._scan([], state)
+        touched = set(wanted.agg(F.collect_set(self._bucket())).first()[0])
+        parts = [part for part in state.parts if part.bucket in touched]
+        return self._latest(parts, state, key_filter(wanted, self.keys))
+
+    def _bucket(self) -> Column:
+        """Keys are hashed as text, so that the width of an integer does not matter."""
+        return F.pmod(F.xxhash64(*[F.col(key).cast("string") for key in self.keys]), self.buckets)
+
+    def _store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[Part]:
+        if partition_by:
+            raise ValueError("A keyed table is partitioned by its buckets alone.")
+        folder = self._new_folder()
+        dealt = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        ordered = dealt.sortWithinPartitions("bucket", *self.keys)
+        ordered.write.parquet(f"{self.path}/{folder}", partitionBy="bucket")
+        return [
+            Part(f"{folder}/bucket={bucket}", bucket, files.total_size(self.spark, path))
+            for path in files.matching_paths(self.spark, f"{self.path}/{folder}/bucket=*")
+            for bucket in [int(path.rpartition("=")[2])]
+        ]
+
+    def _latest(
         self,
-        version: int | None = None,
+        parts: Sequence[Part],
+        state: Commit,
         only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The table's content. ``only`` picks rows by key before the writes are laid together."""
-        writes = self._needed(version)
-        base = only(self._scan(writes[:1]))
-        if len(writes) < 2:
-            return base
-        written_in = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]+/[^/]+$", 1)
-        changes = only(self._scan(writes[1:]).withColumn("_version", written_in.cast("bigint")))
-        kept = base.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(writes) > 2:
-            last = F.max_by(F.struct(*base.columns), "_version").alias("last")
-            changes = changes.groupBy(*self.keys).agg(last).select("last.*")
-        return kept.select(*base.columns).union(changes.select(*base.columns))
+        """Each key's last row in some parts. ``only`` picks rows by key before that."""
+        rows = self._scan(parts, state)
+        if len(_by_bucket(parts)) == len(parts):
+            return only(rows).select(*rows.columns)
+        commit = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/bucket=\d+/[^/]+$", 1)
+        last = F.max_by(F.struct(*rows.columns), "_commit").alias("last")
+        numbered = only(rows.withColumn("_commit", commit.cast("bigint")))
+        return numbered.groupBy(*self.keys).agg(last).select("last.*")
+
+    def _merge(self, parts: Sequence[Part], state: Commit) -> DataFrame:
+        """A bucket's oldest part is its bulk, so it is only filtered by the keys of the others."""
+        unchanged = [own[0] for own in _by_bucket(parts) if len(own) == 1]
+        changed = [own for own in _by_bucket(parts) if len(own) > 1]
+        rows = self._scan(unchanged, state)
+        if not changed:
+            return rows
+        later = [part for own in changed for part in own[1:]]
+        replaced = broadcast_if_small(self._scan(later, state).select(*self.keys))
+        kept = self._scan([own[0] for own in changed], state).join(replaced, self.keys, "anti")
+        return rows.unionByName(kept).unionByName(self._latest(later, state))

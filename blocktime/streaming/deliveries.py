@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from blocktime.functions import flight, rules
 from blocktime.operators import csv_records
 from blocktime.operators.cleaning import STRICT
-from blocktime.session import BATCH_BYTES, cached, concurrently
-from blocktime.sources import csv_files, files
-from blocktime.sources.datasets import MissingInputError
+from blocktime.operators.csv_records import Deliveries
+from blocktime.operators.joins import key_filter
+from blocktime.session import cached, concurrently
+from blocktime.sources import csv_files
+from blocktime.sources.datasets import MissingInputError, is_csv_source, read_deliveries
 from blocktime.sources.output import Output
-from blocktime.streaming.runner import has_table, read_stream, run_stream
+from blocktime.streaming.runner import has_table, read_stream, run_stream, watch
 
 # A flight is identified by its place in its file, which does not depend on the batch it came in.
 CLEAN_COLUMNS = ("file_name", "line_no", *[name for name in STRICT.columns if name != "flight_id"])
@@ -34,6 +36,17 @@ def _count_by_file(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_headers(lines: DataFrame, source: str) -> Deliveries:
+    """Where a batch's limit falls within a delivery, its header is fetched from the whole table."""
+    headers = Deliveries.of(lines).headers
+    files = lines.groupBy("file_name").agg(F.bool_or(F.col("line_no") == 1).alias("has_header"))
+    with cached(files.where("NOT has_header")) as cut_off:
+        if not cut_off.isEmpty():
+            all_headers = read_deliveries(lines.sparkSession, source).headers
+            headers = headers.union(key_filter(cut_off, ["file_name"])(all_headers))
+    return Deliveries(lines, headers)
+
+
 def stream_csv_files(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -41,14 +54,14 @@ def stream_csv_files(
 
     ``source`` is a folder in which CSV files appear, or one with the table of their lines. Either
     way a file has to appear whole. Appends to ``clean_flights``, ``malformed_lines`` and
-    ``file_counts``.
+    ``file_counts``, and reports the ``hidden_files`` that it leaves out.
     """
     out = Output(spark, output)
     clean, malformed = out.table("clean_flights"), out.table("malformed_lines")
     file_counts = out.table("file_counts", FILE_COUNTS)
 
-    def store_lines(lines: DataFrame, number: int) -> None:
-        with cached(csv_records.parse(lines)) as parsed:
+    def store(deliveries: Deliveries, number: int) -> None:
+        with cached(csv_records.parse(deliveries)) as parsed:
             records = csv_records.loaded(parsed)
             appends = [
                 partial(clean.append, STRICT.clean(records, CLEAN_COLUMNS), number),
@@ -57,17 +70,22 @@ def stream_csv_files(
             ]
             concurrently(spark, appends)
 
+    def store_lines(lines: DataFrame, number: int) -> None:
+        store(_with_headers(lines, source), number)
+
     def store_text(text: DataFrame, number: int) -> None:
         with cached(csv_files.count_along(text)) as counted:
-            store_lines(csv_files.number_lines(counted), number)
+            store(csv_files.number_lines(counted), number)
 
     if has_table(spark, source, "flight_csv_lines"):
-        lines = read_stream(spark, source, "flight_csv_lines", limited=False)
-        run_stream(lines, store_lines, out, interval)
-    elif files.exists(spark, source):
-        options = {**csv_files.READ_OPTIONS, "maxBytesPerTrigger": BATCH_BYTES.of(spark)}
-        text = csv_files.with_split(spark.readStream.options(**options).text(source))
-        run_stream(text, store_text, out, interval)
+        run_stream(read_stream(spark, source, "flight_csv_lines"), store_lines, out, interval)
+    elif is_csv_source(spark, source):
+        out.report(hidden_files=csv_files.hidden_files(spark, source))
+        text = watch(spark).options(**csv_files.READ_OPTIONS).text(source)
+        run_stream(csv_files.with_split(text), store_text, out, interval)
     else:
         raise MissingInputError(source, "CSV files")
-    return file_counts.read()
+    counts = ("loaded_records", "clean_flights", "delayed_flights")
+    sums = [F.sum(name).alias(name) for name in counts]
+    span = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+    return file_counts.read().groupBy("file_name").agg(*sums, *span)

@@ -18,7 +18,6 @@ from blocktime.operators.corrections import (
     first_deliveries,
     latest_messages,
 )
-from blocktime.operators.joins import key_filter
 from blocktime.schema import RECORD_COLUMNS
 from blocktime.session import cached, concurrently
 from blocktime.sources.output import Output
@@ -70,7 +69,7 @@ def stream_latest_flights(
         # Copies cannot change which message is the latest, so only the ids are deduplicated.
         seen.upsert(first_deliveries(batch.select(MESSAGE_IDS), seen, number), number)
         new_versions = seen.added(number).selectExpr(*FLIGHT_KEY, "1L AS versions")
-        stored = latest.read(number - 1, only=key_filter(batch, FLIGHT_KEY))
+        stored = latest.look_up(batch, number - 1)
         known = batch.unionByName(stored).unionByName(new_versions, allowMissingColumns=True)
         latest.upsert(latest_messages(known, F.sum("versions").alias("versions")), number)
 

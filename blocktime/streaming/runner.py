@@ -3,28 +3,41 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from blocktime import schema
-from blocktime.session import BATCH_BYTES, SHUFFLE_PARTITIONS, with_default
+from blocktime.session import (
+    BATCH_BYTES,
+    SHUFFLE_PARTITIONS,
+    is_local,
+    shuffle_partitions,
+    with_default,
+)
 from blocktime.sources import files
 from blocktime.sources.datasets import MissingInputError
 from blocktime.sources.output import Output
 
+# By default Spark ignores files that are dated over a week before the newest one, as a backfill is.
+MAX_FILE_AGE = "36500d"
+
+
+def watch(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file, however old its date, in batches of a bounded size."""
+    limits = {"maxFileAge": MAX_FILE_AGE, "maxBytesPerTrigger": BATCH_BYTES.of(spark)}
+    return spark.readStream.options(**limits)
+
 
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
     """Whether the source holds ``<name>.parquet``."""
     return files.exists(spark, f"{source}/{name}.parquet")
 
 
-def read_stream(spark: SparkSession, source: str, name: str, limited: bool = True) -> DataFrame:
-    """Watch ``<name>.parquet`` for files. Unless ``limited``, a batch takes all that arrived."""
+def read_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Watch ``<name>.parquet`` for files."""
     if not has_table(spark, source, name):
         raise MissingInputError(source, name)
-    reader = spark.readStream.schema(schema.TABLES[name])
-    if limited:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     # As a glob pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{source}/{{{name}.parquet}}")
+    return watch(spark).schema(schema.TABLES[name]).parquet(f"{source}/{{{name}.parquet}}")
 
 
 def run_stream(
@@ -41,8 +54,11 @@ def run_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A stream's partitions are fixed at its start, and each costs state files in every micro-batch.
-    cores = output.spark.sparkContext.defaultParallelism
-    with with_default(output.spark, SHUFFLE_PARTITIONS, cores):
+    # One machine needs no more than its cores, but a cluster may still grow.
+    spark = output.spark
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else shuffle_partitions(spark)
+    with with_default(spark, SHUFFLE_PARTITIONS, partitions):
         query = (
             stream.writeStream.foreachBatch(store_batch)
             .outputMode("update")

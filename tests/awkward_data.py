@@ -148,6 +148,9 @@ def _csv_files(random: Random) -> dict[str, list[str]]:
             "2023-02-03,2147483648,100,Alder Air",
             "2023-02-03,905,n/a,Alder Air",
             "2023-02-03,905,100d,Alder Air",
+            "2023-02-03,905,1e999,Alder Air",
+            '2023-02-03,905,100,"A"x"B"',
+            '2023-02-03,905,100,Alder "A,B" Air',
             '2023-02-03,905,"1,000",Alder Air',
             '2023-02-03,905,100,"Alder',
             "2023-02-03,905,100",

@@ -3,6 +3,9 @@
 import csv
 import gzip
 import re
+from datetime import date
+from math import inf, nan
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -11,11 +14,13 @@ from blocktime.functions.csv_fields import split_fields
 from blocktime.operators import csv_records
 from blocktime.plans import analysis, ingest, reports
 from blocktime.schema import RECORD_COLUMNS
+from blocktime.sources import csv_export
 from blocktime.sources.csv_files import read_csv_files
-from blocktime.sources.datasets import MissingInputError, read_csv_lines, read_flights
+from blocktime.sources.datasets import MissingInputError, read_deliveries, read_flights
 from blocktime.sources.literals import literal_table
+from blocktime.streaming.deliveries import stream_csv_files
 from tests.awkward_data import csv_line
-from tests.helpers import assert_matches_sql, plan_of, stops_at_write_to
+from tests.helpers import assert_matches_sql, numbered, plan_of, stops_at_write_to, write_table
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -41,17 +46,83 @@ def test_a_line_that_ends_inside_quotes_has_no_fields(spark):
     assert split(spark, ['a,"b', '"a""', '"']) == [None, None, None]
 
 
+def test_a_field_that_goes_on_after_its_closing_quote_spoils_the_line(spark):
+    assert split(spark, ['"A"x"B"', 'a,"b" ', 'a "b" c']) == [None, None, ['a "b" c']]
+
+
 def test_lines_are_numbered_across_input_splits(spark, configure, tmp_path):
     lines = [f"line {number}" for number in range(1, 3001)]
     (tmp_path / "deeper").mkdir()
     (tmp_path / "plain.csv").write_bytes(("\ufeff" + "\r\n".join(lines)).encode())
     (tmp_path / "deeper" / "packed.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    (tmp_path / "notes.txt").write_text("not a delivery")
+    (tmp_path / "notes.txt").write_text(lines[0])
     configure("spark.sql.files.maxPartitionBytes", 4096)
     configure("spark.sql.files.openCostInBytes", 1)
-    rows = read_csv_files(spark, str(tmp_path)).collect()
-    assert sorted(row.line_id for row in rows) == list(range(1, 6001))
+    deliveries = read_csv_files(spark, str(tmp_path))
+    rows = deliveries.lines.collect()
+    assert sorted(row.line_id for row in rows) == list(range(1, 6002))
     assert all(row.line_text == f"line {row.line_no}" for row in rows)
+    assert [row.header for row in deliveries.headers.collect()] == ["line 1"] * 3
+
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    with pytest.raises(Exception, match="changed between two scans"):
+        deliveries.lines.select("line_no").collect()
+
+
+def test_every_delivered_file_is_loaded_or_reported(spark, tmp_path_factory, out):
+    folder, delivery = tmp_path_factory.mktemp("landing"), b"ORIGIN\nAAA"
+    for name in ("a.csv", "b.Csv", "c.txt", "part-0000", "_draft.csv", "_SUCCESS"):
+        (folder / name).write_bytes(delivery)
+    (folder / "D.CSV.gz").write_bytes(gzip.compress(delivery))
+
+    assert ingest.ingest_csv(spark, str(folder), out.folder).count() == 5
+    assert [Path(name).name for name in out.figures()["hidden_files"]] == ["_draft.csv"]
+    audit = ingest.csv_file_audit(spark, str(folder)).collect()
+    assert len(audit) == 6
+    assert [Path(row.file_name).name for row in audit if not row.loaded_records] == ["_draft.csv"]
+    assert stream_csv_files(spark, str(folder)).count() == 5
+    for name in ("part-0000", "_draft.csv"):
+        assert read_flights(spark, str(folder / name)).select("origin").collect() == [("AAA",)]
+
+
+def test_reading_csv_files_stores_no_copy_of_them(spark, small_source, out):
+    ingest.export_flights_csv(spark, small_source, out.folder)
+    folder, shared = out.figures()["csv_folder"], Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*"))
+    report = reports.delay_by_hour(spark, folder)
+    assert plan_of(report, "simple").count("split(") == 1
+    assert_matches_sql(report, "delay_by_hour", small_source)
+    ingest.ingest_csv(spark, folder, out.path("loaded"))
+
+    assert sum(new.stat().st_size for new in set(shared.rglob("*")) - before if new.is_file()) < 1e5
+    stored = {table.name for table in Path(out.path("loaded")).iterdir()}
+    assert stored == {"parsed_lines", "malformed_lines", "figures"}
+
+
+def test_export_keeps_months_apart_and_sets_aside_what_csv_cannot_carry(spark, tmp_path, out):
+    carried = [
+        {"airline": ' A, "B" \\', "arr_delay": nan, "distance": 0.1 + 0.2},
+        {"fl_date": None, "origin": "", "dest": '"', "dep_time": 1e-300},
+        {"fl_date": date(1, 2, 3)},
+    ]
+    write_table(tmp_path, "flights", numbered([*carried, {"dest": "A\nB"}, {"dep_delay": -inf}]))
+    with stops_at_write_to("monthly_csv"):
+        ingest.export_flights_csv(spark, str(tmp_path), out.folder)
+    read_back = ingest.export_flights_csv(spark, str(tmp_path), out.folder)
+
+    assert_matches_sql(read_back, "export_flights_csv", tmp_path)
+    assert out.figures()["rows"] == {"written": 3, "set_aside": 2, "read_back": 3}
+    reasons = out.read("set_aside").select("flight_id", "unfit_column")
+    assert sorted(reasons.collect()) == [(3, "dest"), (4, "dep_delay")]
+    months = {file.parent.name for file in Path(out.figures()["csv_folder"]).rglob("*.csv")}
+    assert months == {"month=2023-01", "month=undated", "month=0001-02"}
+
+
+def test_export_fails_if_a_row_does_not_come_back(spark, monkeypatch, tmp_path):
+    write_table(tmp_path, "flights", numbered([{"airline": 'A "B"'}]))
+    monkeypatch.setitem(csv_export.WRITE_OPTIONS, "escape", "\\")
+    with pytest.raises(RuntimeError, match="does not add up"):
+        ingest.export_flights_csv(spark, str(tmp_path))
 
 
 def test_flights_survive_a_round_trip_through_csv_files(spark, small_source, tmp_path):
@@ -66,6 +137,7 @@ def test_flights_survive_a_round_trip_through_csv_files(spark, small_source, tmp
 
 def test_malformed_lines_are_quarantined_once_despite_a_stop(spark, tmp_path, out):
     lines = ["ORIGIN,DISTANCE", "AAA,1", "AAA,far", '"AAA,2', "AAA", "", "ORIGIN,DISTANCE"]
+    lines += ["AAA,1e999", '"A"x"B",3']
     source = tmp_path / "delivery.csv"
     source.write_text("\n".join(lines))
     with stops_at_write_to("malformed_lines"):
@@ -77,8 +149,10 @@ def test_malformed_lines_are_quarantined_once_despite_a_stop(spark, tmp_path, ou
         (3, "bad value in distance", "AAA,far"),
         (4, "open quote", '"AAA,2'),
         (5, "wrong field count", "AAA"),
+        (8, "bad value in distance", "AAA,1e999"),
+        (9, "text after a quote", '"A"x"B",3'),
     ]
-    assert out.figures()["lines"] == {"loaded": 1, "malformed": 3, "skipped": 2}
+    assert out.figures()["lines"] == {"loaded": 1, "malformed": 5, "skipped": 2}
     assert read_flights(spark, out.folder).select("origin", "distance").collect() == [("AAA", 1.0)]
 
 
@@ -96,7 +170,7 @@ def test_analysis_run_completes_after_a_stop(spark, small_source, out):
 
 def test_parsing_code_is_short_enough_to_be_compiled(spark, configure, small_source):
     configure("spark.sql.adaptive.enabled", False)
-    lines = read_csv_lines(spark, small_source)
+    lines = read_deliveries(spark, small_source)
     for result in (csv_records.parse(lines), csv_records.audit_files(lines)):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
         assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD

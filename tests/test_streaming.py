@@ -2,8 +2,9 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 from blocktime.catalog import jobs
 from blocktime.operators.categories import NAMES
 from blocktime.plans.modelling import score_upcoming_flights
-from blocktime.session import BATCH_BYTES
+from blocktime.session import BATCH_BYTES, SHUFFLE_PARTITIONS
 from blocktime.sources import tables
 from blocktime.sources.datasets import MissingInputError
-from blocktime.streaming import deliveries, messages
+from blocktime.streaming import deliveries, messages, runner
 from blocktime.streaming.scoring import stream_score_upcoming
 from tests import awkward_data
 from tests.helpers import (
     VALID_RECORD,
     assert_matches_sql,
+    date_back,
     expected,
     has_known_categories,
     numbered,
@@ -79,6 +81,46 @@ def test_stream_resumes_when_its_tables_are_folded(
     assert out.table(output_table).superseded_folders()
 
 
+@pytest.mark.parametrize(
+    ("job", "input_table"),
+    [
+        ("stream_clean_flights", "flight_updates"),
+        ("stream_latest_flights", "flight_updates"),
+        ("stream_origin_daily_delays", "flight_updates"),
+        ("stream_delay_by_airline_hour", "flights"),
+        ("stream_model_confusion", "model_predictions"),
+        ("stream_csv_files", "flight_csv_lines"),
+    ],
+)
+def test_a_file_dated_a_year_back_still_counts(spark, tmp_path, out, job, input_table):
+    rows = awkward_data.tables()[input_table]
+    is_late = [row.get("file_name", n % 2) in ("large.csv", 1) for n, row in enumerate(rows)]
+    write_table(tmp_path, input_table, [row for row, late in zip(rows, is_late) if not late])
+    jobs()[job](spark, str(tmp_path), out.folder)
+    date_back(write_table(tmp_path, input_table, list(compress(rows, is_late))))
+    assert_matches_sql(jobs()[job](spark, str(tmp_path), out.folder), job, tmp_path)
+
+
+def test_a_delivery_may_be_cut_by_the_limit_of_a_batch(spark, configure, awkward_source, out):
+    configure(BATCH_BYTES.name, 1)
+    counts = deliveries.stream_csv_files(spark, awkward_source, out.folder)
+    assert_matches_sql(counts, "stream_csv_files", awkward_source)
+    assert out.table("file_counts").next_version() == 2
+
+
+def test_a_cluster_keeps_its_own_number_of_partitions(spark, configure, small_source, out):
+    configure(SHUFFLE_PARTITIONS, 8)
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    seen = []
+
+    def note(batch, _):
+        seen.append(batch.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+    with mock.patch.object(runner, "is_local", return_value=False):
+        runner.run_stream(runner.read_stream(spark, small_source, "flights"), note, out)
+    assert seen == ["200"]
+
+
 def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path, out):
     job, rows = "stream_delay_by_airline_hour", awkward_data.tables()["flights"]
     write_table(tmp_path, "flights", rows[:100])
@@ -116,6 +158,7 @@ def test_csv_files_are_loaded_once_as_they_land(spark, awkward_source, tmp_path,
         deliveries.stream_csv_files(spark, str(landing), out.folder)
     for name, text in files.items():
         (landing / name).write_text(text, encoding="utf-8")
+        date_back(landing / name)
     counts = deliveries.stream_csv_files(spark, str(landing), out.folder)
 
     counts = counts.withColumn("file_name", F.url_decode(F.substring_index("file_name", "/", -1)))
@@ -147,7 +190,7 @@ def test_timetable_is_scored_alike_in_a_stream_and_from_the_stored_model(spark,
         stream_score_upcoming(spark, source, out.folder)
     past = expected("clean_strict", source)
     write_table(tmp_path, "flights", [{**VALID_RECORD, "flight_id": 10**9, "airline": "New"}])
-    write_table(tmp_path, "upcoming_flights", timetable[300:])
+    date_back(write_table(tmp_path, "upcoming_flights", timetable[300:]))
     streamed = stream_score_upcoming(spark, source, out.folder).sort("schedule_id").toPandas()
 
     assert out.table("model").next_version() == 1

@@ -1,7 +1,11 @@
+from pathlib import Path
+from unittest import mock
+
 import pytest
 from pyspark.sql import DataFrame
 
-from blocktime.sources import tables
+from blocktime.session import TABLE_BUCKETS
+from blocktime.sources import files, tables
 from blocktime.sources.literals import literal_table
 
 COLUMNS = "key string, value int"
@@ -48,7 +52,8 @@ def test_a_version_is_appended_once(out, rows):
     assert content(table.added(1)) == [("b", 2)]
 
 
-def test_later_rows_win_before_and_after_folding(monkeypatch, out, rows):
+def test_later_rows_win_before_and_after_folding(monkeypatch, configure, out, rows):
+    configure(TABLE_BUCKETS.name, 1)
     monkeypatch.setattr(tables, "MAX_PARTS", 4)
     table = out.keyed_table("table", ["key"])
     changes = [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {"a": 4}, {"c": 5}, {"c": 6}]
@@ -58,4 +63,52 @@ def test_later_rows_win_before_and_after_folding(monkeypatch, out, rows):
         wanted |= change
         assert content(table.read()) == sorted(wanted.items())
     assert content(table.added(3)) == [("a", 4)]
-    assert len(table.superseded_folders()) == 3
+    assert content(table.read(version=1)) == [("a", 1), ("b", 2), ("c", 2)]
+    assert len(table.superseded_folders()) == 4
+
+
+def test_untouched_buckets_are_neither_read_nor_rewritten(monkeypatch, configure, out, rows):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    table = out.keyed_table("table", ["key"])
+    wanted = {f"key{number}": number for number in range(20_000)}
+    table.replace(rows(**wanted))
+    bulk = set(table.folders())
+    configure(TABLE_BUCKETS.name, 3)
+    for version in range(1, 8):
+        out.keyed_table("table", ["key"]).upsert(rows(key7=-version), version)
+
+    found = table.look_up(rows(key7=None))
+    assert content(found) == [("key7", -7)]
+    [bucket] = {Path(file).parent.name for file in found.inputFiles()}
+    assert len(bulk) == TABLE_BUCKETS.default and bulk < set(table.folders())
+    assert [Path(folder).name for folder in set(table.folders()) - bulk] == [bucket]
+    assert content(table.read()) == sorted((wanted | {"key7": -7}).items())
+
+
+def test_empty_upserts_write_nothing(monkeypatch, out, rows):
+    monkeypatch.setattr(tables, "MAX_PARTS", 2)
+    table = out.keyed_table("table", ["key"])
+    table.replace(rows(a=1))
+    before = table.folders()
+    for version in (1, 2, 3):
+        table.upsert(rows(), version)
+    assert table.folders() == before and table.next_version() == 4
+
+
+def test_appended_parts_are_folded_and_history_is_not_listed(monkeypatch, out, rows):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    table = out.table("table")
+    for version in range(30):
+        table.append(rows(a=version), version)
+        assert table.next_version() == version + 1 and len(table.folders()) <= 5
+    with mock.patch.object(files, "_locate", wraps=files._locate) as looks:
+        stored = table.read()
+    assert looks.call_count < 15
+    assert content(stored) == [("a", version) for version in range(30)]
+
+
+def test_a_commit_is_never_replaced(spark, out):
+    files.write_json(spark, out.path("commit.json"), 1)
+    with pytest.raises(FileExistsError):
+        files.write_json(spark, out.path("commit.json"), 2)
+    assert files.read_json(spark, out.path("commit.json")) == 1
