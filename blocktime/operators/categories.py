@@ -10,11 +10,11 @@ from itertools import accumulate
 from operator import and_
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from blocktime.operators.joins import LookupTable, total_bytes
-from blocktime.operators.ordering import number_rows
+from blocktime.operators.ordering import number_within
 
 NAMES = ("airline", "origin", "dest")
 NAMES_AND_ROUTE = (*NAMES, "route")
@@ -22,7 +22,8 @@ NAMES_AND_ROUTE = (*NAMES, "route")
 _ENTRY = ("category", "category_idx")
 
 
-def _one_row_per_value(rows: DataFrame, features: Sequence[str], *carried: Column) -> DataFrame:
+def one_row_per_value(rows: DataFrame, features: Sequence[str], *carried: Column) -> DataFrame:
+    """A row with ``feature`` and ``category`` for each value that is not null."""
     values = rows.unpivot(list(carried), list(features), "feature", "category")
     return values.where(F.col("category").isNotNull())
 
@@ -53,24 +54,30 @@ class Dictionary:
         The order is by falling count, or without ``by_frequency`` and on ties by code point.
         """
         counts = (
-            _one_row_per_value(rows, features, F.expr(flights_per_row).alias("_flights"))
+            one_row_per_value(rows, features, F.expr(flights_per_row).alias("_flights"))
             .groupBy("feature", "category")
             .agg(F.sum("_flights").alias("total_flights"))
         )
-        order = ["feature", *([F.desc("total_flights")] if by_frequency else []), "category"]
-        return cls.from_levels(number_rows(counts, order, "category_idx"), features)
+        order = [*([F.desc("total_flights")] if by_frequency else []), "category"]
+        entry_bytes = total_bytes(counts.drop("feature")).alias("bytes")
+        levels, stretches = number_within(counts, ["feature"], order, "category_idx", entry_bytes)
+        from_zero = levels.withColumn("category_idx", F.expr("int(category_idx - 1)"))
+        return cls._measured(from_zero, features, stretches)
 
     @classmethod
     def from_levels(cls, levels: DataFrame, features: Sequence[str]) -> Self:
-        """Measure stored levels, whose numbers may start anywhere but are consecutive."""
-        firsts, sizes, byte_sizes = (dict.fromkeys(features, 0) for _ in range(3))
-        extents = levels.groupBy("feature").agg(
-            F.min("category_idx"), F.count("*"), total_bytes(levels.select(*_ENTRY))
-        )
-        for feature, *extent in extents.collect():
-            firsts[feature], sizes[feature], byte_sizes[feature] = extent
-        from_zero = (F.col("category_idx") - _per_feature(firsts)).cast("int")
-        return cls(levels.withColumn("category_idx", from_zero), sizes, byte_sizes)
+        """Measure the stored ``levels`` of a dictionary."""
+        entry_bytes = total_bytes(levels.select(*_ENTRY)).alias("bytes")
+        extents = levels.groupBy("feature").agg(F.count("*").alias("size"), entry_bytes)
+        return cls._measured(levels, features, extents.collect())
+
+    @classmethod
+    def _measured(cls, levels: DataFrame, features: Sequence[str], extents: Sequence[Row]) -> Self:
+        sizes, byte_sizes = dict.fromkeys(features, 0), dict.fromkeys(features, 0)
+        for extent in extents:
+            sizes[extent.feature] += extent.size
+            byte_sizes[extent.feature] += extent.bytes
+        return cls(levels, sizes, byte_sizes)
 
     def lookup(self, feature: str) -> LookupTable:
         """One feature's values with their ``<feature>_idx``."""
@@ -123,9 +130,9 @@ def indicators(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
 def unseen_values(timetable: DataFrame, past: DataFrame, features: Sequence[str]) -> DataFrame:
     """The timetable's values that no past flight has, with their count and first date."""
     scheduled = (
-        _one_row_per_value(timetable, features, F.col("fl_date"))
+        one_row_per_value(timetable, features, F.col("fl_date"))
         .groupBy("feature", "category")
         .agg(F.count("*").alias("scheduled_flights"), F.min("fl_date").alias("first_date"))
     )
-    known = _one_row_per_value(past, features).distinct()
+    known = one_row_per_value(past, features).distinct()
     return scheduled.join(known, ["feature", "category"], "left_anti")

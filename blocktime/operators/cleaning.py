@@ -92,3 +92,8 @@ PROFILES = (STRICT, BASELINE, LENIENT, SEASONAL)
 
 # Seasonal flights whose departure hour, 0 to 25, falls into a time bin.
 SEASONAL_BINNED = SEASONAL.with_rules(has_time_bin="crs_dep_time >= 0 AND crs_dep_time < 2600")
+
+# Timetable rows that pass the strict rules, as far as those can be checked before the flight.
+PLANNED = Profile(
+    "planned", rules.SCHEDULE, ("month_start", *_NAMES, "route", "dep_hour", *_LENGTHS)
+)

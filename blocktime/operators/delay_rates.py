@@ -73,8 +73,10 @@ class Report:
         return self.from_counts(count_delays(clean.groupBy(*keys)))
 
     def from_counts(self, counts: DataFrame) -> DataFrame:
+        """The answer in reading order: by rank, or else by the keys."""
         rates = _as_rates(counts.where(F.col("total_flights") > self.min_flights))
-        return rank_by_rate(rates, list(self.keys), self.top) if self.ranked else rates
+        keys = list(self.keys)
+        return rank_by_rate(rates, keys, self.top) if self.ranked else rates.orderBy(*keys)
 
 
 WEEKDAY = Report(

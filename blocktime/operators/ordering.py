@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.draws import SEED
@@ -27,21 +27,39 @@ def number_rows(
     name: str,
     store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """Sort the rows and number them from 1, without gaps, in the bigint column ``name``.
+    """Sort the rows and number them from 1, without gaps, in the bigint column ``name``."""
+    return number_within(rows, [], order_by, name, store=store)[0]
+
+
+def number_within(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order_by: Sequence[Column | str],
+    name: str,
+    *measures: Column,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> tuple[DataFrame, list[Row]]:
+    """``number_rows`` for each of a few groups, which may be of any size.
 
     Spark picks a sort's ranges anew in every run, so the sorted rows are first passed to ``store``,
     with their ``sort_range`` and a ``sort_position`` that rises, with gaps between the ranges.
+    Also returns each group's stretch in each range, with its ``size`` and the ``measures``.
     """
     place = {"sort_range": F.spark_partition_id(), "sort_position": F.monotonically_increasing_id()}
-    stored = store(rows.orderBy(*order_by).withColumns(place))
-    one_per_range = stored.groupBy("sort_range").agg(F.min("sort_position"), F.count("*")).collect()
-    shifts = [0] * (1 + max((row.sort_range for row in one_per_range), default=0))
-    next_number = 1
-    for sort_range, first_position, size in sorted(one_per_range):
-        shifts[sort_range] = next_number - first_position
-        next_number += size
+    stored = store(rows.orderBy(*groups, *order_by).withColumns(place))
+    extent = (F.min("sort_position").alias("first_position"), F.count("*").alias("size"))
+    stretches = stored.groupBy("sort_range", *groups).agg(*extent, *measures).collect()
+    shifts = [0] * (1 + max((stretch.sort_range for stretch in stretches), default=0))
+    rows_before, rows_before_group = 0, {(): 0}
+    for stretch in sorted(stretches, key=lambda stretch: stretch.first_position):
+        shifts[stretch.sort_range] = rows_before + 1 - stretch.first_position
+        rows_before_group.setdefault(stretch[1 : 1 + len(groups)], rows_before)
+        rows_before += stretch.size
     number = F.expr(f"sort_position + array({', '.join(map(str, shifts))})[sort_range]")
-    return stored.withColumn(name, number).drop(*place)
+    if groups:
+        starts = F.expr(f"array({', '.join(map(str, rows_before_group.values()))})")
+        number = number - F.array_max(F.filter(starts, lambda start: start < number))
+    return stored.withColumn(name, number).drop(*place), stretches
 
 
 def range_limits(rows: DataFrame, value: str) -> list[float]:
@@ -59,6 +77,12 @@ def range_limits(rows: DataFrame, value: str) -> list[float]:
     return sorted(row[0] for row in sample.collect())[::SAMPLES_PER_RANGE]
 
 
+def with_range(rows: DataFrame, value: str, limits: Sequence[float]) -> DataFrame:
+    """Add ``_range``, which rises with ``value`` at each of the limits."""
+    splits = sorted({-math.inf, 0.0, math.inf, *limits})
+    return Bucketizer(splits=splits, inputCol=value, outputCol="_range").transform(rows)
+
+
 def running_totals(
     rows: DataFrame,
     value: str,
@@ -72,9 +96,7 @@ def running_totals(
     row that carries the sums of the higher ranges, so no window is larger than one range or than
     the number of ranges, and nothing is joined or broadcast.
     """
-    splits = sorted({-math.inf, 0.0, math.inf, *limits})
-    ranged = Bucketizer(splits=splits, inputCol=value, outputCol="_range").transform(rows)
-
+    ranged = with_range(rows, value, limits)
     group = Window.partitionBy(*within).orderBy(F.desc("_range"))
     higher = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

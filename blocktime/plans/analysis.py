@@ -1,18 +1,18 @@
-"""The two end-to-end analyses, which each answer six delay questions."""
+"""The end-to-end analyses, which each answer six delay questions."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blocktime.operators import delay_rates, features
-from blocktime.operators.cleaning import OPERATED, STRICT
+from blocktime.operators import delay_rates, features, trends
+from blocktime.operators.cleaning import STRICT
 from blocktime.operators.delay_rates import Report
 from blocktime.plans import benchmark
 from blocktime.plans.ingest import ingest_csv
 from blocktime.sources.datasets import read_flights
-from blocktime.sources.output import Output
+from blocktime.sources.output import Output, preview
 
 CLEAN_VIEW = "clean_flights"
 
@@ -36,12 +36,12 @@ EXPLORATION_REPORTS = (
 
 def _answer(raw: DataFrame, reports: Sequence[Report], out: Output) -> dict[str, DataFrame]:
     """Answer the reports, which include the hourly one, and report what validation left."""
-    answers = delay_rates.answer_together(STRICT.clean(raw), reports)
-    out.report(
-        raw_flights=raw.count(),
-        operated_flights=OPERATED.clean(raw).count(),
-        clean_flights=sum(hour.total_flights for hour in answers[delay_rates.HOUR.name].collect()),
-    )
+    counts = Observation()
+    clean = STRICT.clean(raw.observe(counts, *STRICT.counts()))
+    answers = delay_rates.answer_together(clean, reports)
+    # Without any clean flight, Spark drops the scan from its final plan, and the counts with it.
+    is_observed = not answers[delay_rates.HOUR.name].isEmpty()
+    out.report(**counts.get if is_observed else raw.agg(*STRICT.counts()).first().asDict())
     return answers
 
 
@@ -108,3 +108,21 @@ def exploration_report(spark: SparkSession, source: str, output: str | None = No
     _, seconds = benchmark.time_task(benchmark.TASKS["departures_by_origin"], raw)
     out.report(departures_by_origin_seconds=seconds)
     return _stack(EXPLORATION_REPORTS, answers)
+
+
+def yearly_delay_change(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Split each year's change of the delay rate into shifted traffic and changed punctuality.
+
+    Shows and stores ``yearly_change_by_<report>`` in reading order for weekday, hour, distance,
+    airline, origin and route, with every group. Returns the six in one table.
+    """
+    changes = trends.yearly_change(STRICT.clean(read_flights(spark, source)), ANALYSIS_REPORTS)
+    reports = {
+        f"yearly_change_by_{report.name}": changes.where(F.col("report") == report.name)
+        for report in ANALYSIS_REPORTS
+    }
+    in_order = {name: rows.orderBy("flight_year", "report_order") for name, rows in reports.items()}
+    Output(spark, output).write_all(**in_order)
+    for name, rows in in_order.items():
+        preview(name, rows)
+    return changes

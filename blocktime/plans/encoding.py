@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 
 from blocktime.functions import flight
 from blocktime.functions.vectors import non_zero_entries
-from blocktime.operators import categories, features
+from blocktime.operators import categories, features, trends
 from blocktime.operators.categories import NAMES, NAMES_AND_ROUTE, Dictionary
-from blocktime.operators.cleaning import LENIENT, OPERATED, SEASONAL_BINNED, STRICT, Profile
+from blocktime.operators.cleaning import (
+    LENIENT,
+    OPERATED,
+    PLANNED,
+    SEASONAL_BINNED,
+    STRICT,
+    Profile,
+)
 from blocktime.operators.features import FeatureSet
 from blocktime.sources.datasets import read_flights, read_timetable
 from blocktime.sources.output import Output
@@ -72,6 +79,26 @@ def unseen_categories(spark: SparkSession, source: str) -> DataFrame:
     return categories.unseen_values(timetable, past, NAMES_AND_ROUTE)
 
 
+def timetable_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Measure per month and feature how far the timetable departs from the clean past flights.
+
+    A model's scores deserve less trust where the drift, from 0 to 1, is large.
+    """
+    past = STRICT.clean(read_flights(spark, source))
+    planned = PLANNED.clean(read_timetable(spark, source))
+    return trends.drift_by_month(past, planned, NAMES_AND_ROUTE, features.TREE.numbers)
+
+
+def delay_history_features(spark: SparkSession, source: str) -> DataFrame:
+    """Give each clean flight the recent delay rates of its airline, airports and route.
+
+    They cover the 28 days before the flight, so they give away nothing of its own day.
+    """
+    flights = trends.with_recent_rates(STRICT.clean(read_flights(spark, source)), NAMES_AND_ROUTE)
+    rates = [f"{name}_{part}" for name in NAMES_AND_ROUTE for part in ("flights", "delay_rate")]
+    return flights.select("flight_id", "fl_date", "is_delayed", *rates)
+
+
 def dummy_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Turn the categories of all raw flights into sparse indicators, keeping every level.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions import flight
-from blocktime.operators import curves, verdicts
+from blocktime.operators import comparison, curves, recalibration, verdicts
 from blocktime.operators.curves import ScoreCurve
 from blocktime.operators.joins import salted_join
 from blocktime.operators.ordering import number_rows, range_limits
@@ -27,6 +27,14 @@ def auc_by_model(spark: SparkSession, source: str) -> DataFrame:
     return ranked.withColumn("auc_rank", F.col("auc_rank").cast("int"))
 
 
+def paired_model_comparison(spark: SparkSession, source: str) -> DataFrame:
+    """Compare every two models' ROC areas on the flights that both scored, with a standard error.
+
+    A lead of less than about two standard errors may be chance.
+    """
+    return comparison.compare_areas(comparison.shared_flights(_labelled_log(spark, source)))
+
+
 def approx_auc(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each model's ROC area to within 0.002, without sorting the log."""
     return curves.approx_area(_labelled_log(spark, source), score="margin")
@@ -85,6 +93,24 @@ def calibration_by_model(spark: SparkSession, source: str) -> DataFrame:
     return verdicts.calibration(_labelled_log(spark, source))
 
 
+def recalibrate_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Turn each model's scores into real delay rates by the best map that keeps their order.
+
+    Stores the ``calibration_maps`` for new scores, and the ``squared_errors`` before and after.
+    """
+    out = Output(spark, output)
+    log = _labelled_log(spark, source).where(flight.is_number(F.col("score")))
+    scored = log.select("prediction_id", "model_name", "score", "is_delayed")
+    maps = out.write("calibration_maps", recalibration.fit_maps(scored))
+    calibrated = recalibration.apply_maps(scored, maps)
+    errors = calibrated.groupBy("model_name").agg(
+        F.expr("avg(pow(score - is_delayed, 2)) AS error_before"),
+        F.expr("avg(pow(calibrated_score - is_delayed, 2)) AS error_after"),
+    )
+    preview("mean squared errors", out.write("squared_errors", errors))
+    return calibrated
+
+
 def apply_threshold(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Relabel the logged scores at the final threshold of 0.55 and show which verdicts change.
 

@@ -3,7 +3,8 @@
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from blocktime.operators import balancing, sampling
 from blocktime.operators.balancing import ClassCounts
@@ -41,12 +42,14 @@ def class_balance(spark: SparkSession, source: str) -> DataFrame:
 
 
 def balance_one_to_one(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep all delayed flights and about as many on-time ones."""
+    """Store all delayed flights and about as many on-time ones as ``balanced_flights``."""
+    out = Output(spark, output)
     clean = STRICT.clean(read_flights(spark, source), ["flight_id", "fl_date", "is_delayed"])
-    before = ClassCounts.of(clean)
-    balanced = clean.where(balancing.ONE_TO_ONE.keeps(before))
-    after = ClassCounts.of(balanced)
-    Output(spark, output).report(before=before._asdict(), after=after._asdict())
+    before, after = ClassCounts.of(clean), Observation()
+    classes = [F.expr(f"count_if(is_delayed = {n}) AS {c}") for n, c in enumerate(before._fields)]
+    kept = clean.where(balancing.ONE_TO_ONE.keeps(before)).observe(after, *classes)
+    balanced = out.write("balanced_flights", kept)
+    out.report(before=before._asdict(), after=after.get)
     return balanced
 
 

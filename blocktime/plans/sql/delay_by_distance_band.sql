@@ -1,14 +1,4 @@
--- The bands' labels, with their limits in miles.
-WITH bands(distance_bin, above, up_to) AS (
-    VALUES ('1. (0-250 mi)', 0, 250),
-           ('2. (251-500 mi)', 250, 500),
-           ('3. (501-750 mi)', 500, 750),
-           ('4. (751-1000 mi)', 750, 1000),
-           ('5. (1001-1500 mi)', 1000, 1500),
-           ('6. (1501-2500 mi)', 1500, 2500),
-           ('7. (2501+ mi)', 2500, 10000)
-)
 SELECT distance_bin, count(*) AS total_flights, avg(is_delayed) AS delay_rate
 FROM ($clean_records)
-JOIN bands ON distance > above AND distance <= up_to
+JOIN ($distance_bands) ON distance > above AND distance <= up_to
 GROUP BY ALL

@@ -18,6 +18,15 @@ def test_result_is_stored_and_shown(spark, small_source, out, caplog):
     assert "day_name" in caplog.text and "Mon" in caplog.text
 
 
+@pytest.mark.parametrize("job", ["delay_by_weekday", "delay_by_hour", "delay_by_distance_band"])
+def test_reports_come_in_reading_order(spark, small_source, out, caplog, job):
+    cli.main([job, small_source, out.folder])
+    keys = [row[0] for row in out.read("result").collect()]
+    assert len(keys) > 5 and keys == sorted(keys)
+    shown = caplog.messages[-1].splitlines()[2:]
+    assert all(line.strip().startswith(str(key)) for line, key in zip(shown, keys, strict=True))
+
+
 def test_a_result_that_the_job_stored_is_not_copied(spark, small_source, out):
     cli.main(["clean_strict", small_source, out.folder])
     assert out.table("clean_flights").exists() and not out.table("result").exists()

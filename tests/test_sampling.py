@@ -101,6 +101,13 @@ def test_capped_sets_are_stored_in_date_order(spark, medium_source, clean, out):
         assert out.figures()["reached"][str(ratio)] == reached
 
 
+def test_capped_sets_hold_100000_delayed_flights(spark, crowded_source, out):
+    samples.balance_capped(spark, crowded_source, out.folder)
+    for ratio, reached in out.figures()["reached"].items():
+        assert is_plausible(reached["delayed"], 100_000)
+        assert is_plausible(reached["on_time"], int(ratio) * 100_000)
+
+
 @pytest.mark.parametrize(
     ("before", "after"),
     [((40_000, 10_000), (4000, 2000)), ((300, 5000), (300, 2000)), ((300, 0), (0, 0))],

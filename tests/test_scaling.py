@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blocktime.catalog import jobs
 from blocktime.operators import ordering
 from blocktime.operators.curves import ScoreCurve
-from blocktime.operators.joins import LookupTable, key_filter, salted_join
+from blocktime.operators.joins import LookupTable, salted_join
 from blocktime.session import BROADCAST_BYTES, HOT_KEY_ROWS, scratch_folder, shared_folder
 from blocktime.sources.datasets import read_flights
 from blocktime.sources.literals import literal_table
@@ -37,7 +37,8 @@ def largest_task_share(rows: DataFrame) -> float:
         ("clean_seasonal", 0),
         ("sample_fractions", 0),
         ("split_train_test", 0),
-        ("delay_by_hour", 1),
+        ("airline_hour_matrix", 2),
+        ("delay_by_hour", 2),
         ("worst_routes", 1),
         ("confusion_matrix", 1),
         ("validation_funnel", 2),
@@ -75,6 +76,30 @@ def test_rows_are_numbered_across_ranges(spark, fixed_plans):
     assert largest_task_share(numbered) < 0.2
 
 
+def test_groups_are_numbered_apart_across_ranges(spark, fixed_plans):
+    rows = spark.range(1000).selectExpr("id", "nullif(least(id % 10, 3), 0) AS name")
+    numbered, stretches = ordering.number_within(rows, ["name"], [F.desc("id")], "number")
+    for _, own in numbered.toPandas().sort_values("id").groupby("name", dropna=False):
+        assert list(own.number) == list(range(len(own), 0, -1))
+    assert sum(stretch.size for stretch in stretches if stretch.name == 3) == 700
+    assert largest_task_share(numbered) < 0.2
+
+
+@pytest.mark.parametrize(("job", "scans"), [("exploration_report", 2), ("balance_one_to_one", 2)])
+def test_counts_are_taken_on_the_way(spark, monkeypatch, small_source, out, job, scans):
+    flights, rows_read = read_flights(spark, small_source), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = flights.mapInArrow(count, flights.schema)
+    monkeypatch.setattr(f"{jobs()[job].__module__}.read_flights", lambda *_: counted)
+    jobs()[job](spark, small_source, out.folder).collect()
+    assert rows_read.value == scans * flights.count()
+
+
 @pytest.mark.parametrize("limits", [[], [-7.0, 3.0, 3.5, 40.0], list(map(float, range(-50, 50)))])
 def test_running_totals_do_not_depend_on_the_ranges(spark, limits):
     random = Random(3)
@@ -122,7 +147,7 @@ def test_looking_up_keys_limits_the_scan_of_every_write(spark, small_source, out
     table.replace(flights)
     table.upsert(flights.withColumn("airline", F.lit("Corrected")), version=1)
     wanted = literal_table(spark, [(40,), (44,), (44,)], "flight_id bigint")
-    found = table.read(only=key_filter(wanted, ["flight_id"]))
+    found = table.look_up(wanted)
     for pushed in re.findall("PushedFilters: .*", plan_of(found)):
         assert "GreaterThanOrEqual(flight_id,40), LessThanOrEqual(flight_id,44)" in pushed
     assert [row.airline for row in found.collect()] == ["Corrected"] * 2

@@ -1,15 +1,17 @@
 """Cases small enough to work out by hand."""
 
-from datetime import date
+from datetime import date, datetime
+from math import nan, sqrt
 
 import pytest
 
+from blocktime.catalog import jobs
 from blocktime.operators import delay_rates, traffic, verdicts
 from blocktime.operators.cleaning import STRICT
 from blocktime.operators.curves import ScoreCurve
 from blocktime.operators.delay_rates import Report
 from blocktime.sources.literals import literal_table
-from tests.helpers import flights_with
+from tests.helpers import VALID_RECORD, flights_with, numbered, write_table
 
 LATE = {"arr_delay": 60.0}
 
@@ -20,6 +22,35 @@ def scored(spark):
     return literal_table(spark, rows, "model_name string, is_delayed int, score double")
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on the given rows of its input tables."""
+
+    def run_job(job: str, **tables: list[dict]):
+        for name, rows in tables.items():
+            write_table(tmp_path, name, rows)
+        return jobs()[job](spark, str(tmp_path))
+
+    return run_job
+
+
+def logged(*entries: tuple[str, int, float, float]) -> list[dict]:
+    """Log rows from a model's name, a flight's id, its delay and its score."""
+    return [
+        {
+            **{"prediction_id": n, "model_name": model, "flight_id": flight_id, "arr_delay": delay},
+            **{"margin": score, "probability": [1 - score, score], "prediction": score // 0.5},
+            "scored_at": datetime(2024, 1, 1),
+        }
+        for n, (model, flight_id, delay, score) in enumerate(entries)
+    ]
+
+
+def message(update_id: int, flight_id: int, day: int, **change) -> dict:
+    ids = {"update_id": update_id, "flight_id": flight_id, "issued_at": datetime(2023, 3, day)}
+    return {**ids, **VALID_RECORD, **change}
+
+
 def test_three_flights_on_one_day_give_nine_pairs(spark):
     flights = flights_with(spark, [{}, {}, {}, {"fl_date": date(2023, 1, 2)}, {"fl_date": None}])
     assert traffic.same_day_pairs(flights).collect() == [("AAA", 4, 2, 9 + 1)]
@@ -57,3 +88,144 @@ def test_a_score_on_a_threshold_is_flagged(scored):
         "threshold_pct", "true_positives + false_positives"
     )
     assert dict(flagged.where("threshold_pct IN (55, 60)").collect()) == {55: 3, 60: 1}
+
+
+def test_calibration_bands_include_their_lower_limit(run):
+    log = logged(("m", 1, 60, 0.5), ("m", 2, 0, 0.5625), ("m", 3, 0, 0.0625), ("m", 4, 60, 1.0))
+    assert sorted(run("calibration_by_model", model_predictions=log).collect()) == [
+        ("m", 0, 1, 0.0625, 0.0),
+        ("m", 50, 2, 0.53125, 0.5),
+        ("m", 90, 1, 1.0, 1.0),
+    ]
+
+
+def test_a_rare_route_is_not_ranked_but_counts_for_its_airline(run):
+    flights = [{"dest": "X", **LATE}] * 50 + [{"dest": "Y"}] * 90
+    flights += [{"dest": "Z", **LATE}] * 15 + [{"dest": "Z"}] * 45
+    assert sorted(run("worst_routes_per_airline", flights=numbered(flights)).collect()) == [
+        ("Alder Air", "AAA -> Y", 2, 90, 0.0, 65 / 200),
+        ("Alder Air", "AAA -> Z", 1, 60, 0.25, 65 / 200),
+    ]
+
+
+def test_metrics_by_airline_keep_unknown_flights_apart(run):
+    log = logged(("m", 0, 60, 0.4), ("m", 1, 0, 0.3), ("m", 2, 0, 0.6), ("m", 99, 60, 0.9))
+    result = run("metrics_by_airline", flights=numbered([{}] * 3), model_predictions=log)
+    assert result.sort("airline").collect() == [
+        ("m", None, 1, 1, 1.0, None),
+        ("m", "Alder Air", 3, 1, 1 / 3, 0.5),
+    ]
+
+
+def test_a_profile_tells_null_nan_and_empty_apart(run):
+    changes = [{"arr_delay": None, "dest": ""}, {"arr_delay": nan}, {"arr_delay": -3.0}, {}, {}]
+    rows = run("column_profile", flights=numbered(changes)).collect()
+    profile = {row.column_name: row[1:] for row in rows}
+    assert profile["arr_delay"] == ("double", 5, 1, 1, 0, 2, -3.0, 5.0)
+    assert profile["dest"] == ("string", 5, 0, 0, 1, 2, None, None)
+
+
+def test_one_stray_value_widens_an_inferred_type(run):
+    # A made-up delivery.
+    texts = ["a,b,c,d,e", "1,1,1,2023-02-28,2023-02-28", ",3000000000,0.5,2023-02-30,"]
+    lines = [
+        {"line_id": n, "file_name": "f", "line_no": n, "line_text": text}
+        for n, text in enumerate(texts, 1)
+    ]
+    columns = sorted(run("infer_csv_schema", flight_csv_lines=lines).collect())
+    assert [row[2:] for row in columns] == [
+        ("a", "int", 1, 1),
+        ("b", "bigint", 2, 0),
+        ("c", "double", 2, 0),
+        ("d", "string", 2, 0),
+        ("e", "date", 1, 1),
+    ]
+
+
+def test_season_and_time_are_pooled_singly_and_together(run):
+    # Both flights leave on a Sunday, day 1, at noon, in time bin 2.
+    flights = numbered([LATE, {"fl_date": date(2023, 2, 5)}])
+    cells = run("delay_by_season_and_time", flights=flights).collect()
+    assert {row[:3]: row[3:] for row in cells} == {
+        (month, day, time_bin): rate
+        for month, rate in [(1, (1, 1.0)), (2, (1, 0.0)), (-1, (2, 0.5))]
+        for day in (1, -1)
+        for time_bin in (2, -1)
+    }
+
+
+def test_the_funnel_removes_a_flight_at_the_first_rule_it_breaks(run):
+    flights = numbered([{}, {"cancelled": 1.0, "dest": "AAA"}, {"dest": "AAA"}, {"distance": 5.0}])
+    steps = run("validation_funnel", flights=flights).where("failing_rows > 0")
+    assert [row[1:] for row in sorted(steps.collect())] == [
+        ("not_cancelled", 1, 1, 3),
+        ("distance", 1, 1, 2),
+        ("speed", 1, 0, 2),
+        ("endpoints", 2, 1, 1),
+    ]
+
+
+def test_the_latest_message_replaces_the_whole_record(run):
+    messages = [message(9, 0, 1, dest="OLD"), message(3, 0, 2, dest="TIE")]
+    messages += [message(4, 0, 2, dest=None), message(5, 7, 1, dest="NEW")]
+    merged = run("merge_flight_updates", flights=numbered([{}, {}]), flight_updates=messages)
+    assert sorted(merged.select("flight_id", "outcome", "update_id", "dest").collect()) == [
+        (0, "updated", 4, None),
+        (1, "kept", None, "BBB"),
+        (7, "inserted", 5, "NEW"),
+    ]
+
+
+def test_a_correction_moves_a_flight_to_another_month(run):
+    messages = [message(1, 0, 1, fl_date=date(2023, 2, 1), **LATE), message(2, 1, 1, cancelled=1.0)]
+    flights = numbered([LATE, LATE, {}])
+    rates = run("refresh_monthly_delay_rates", flights=flights, flight_updates=messages)
+    assert [row[1:] for row in sorted(rates.collect())] == [
+        (date(2023, 1, 1), 3, 2, 1, 0, 0.0),
+        (date(2023, 2, 1), 0, 0, 1, 1, 1.0),
+    ]
+
+
+def test_mix_and_rate_effects_add_up_to_the_yearly_change(run):
+    before = [LATE, {}, {"origin": "GONE"}, {"origin": "GONE"}]
+    now = [{**change, "fl_date": date(2024, 1, 1)} for change in [LATE] * 3 + [{"origin": "NEW"}]]
+    flights = numbered([*before, *now, {"fl_date": date(2026, 1, 1)}])
+    changes = run("yearly_delay_change", flights=flights).where("report = 'origin'").drop("report")
+    assert changes.collect() == [
+        (2024, "AAA", 1, 2, 3, 0.5, 1.0, 0.25 * 0.75, 0.5 * 0.625),
+        (2024, "NEW", 2, 0, 1, None, 0.0, 0.0, 0.0),
+        (2024, "GONE", 3, 2, 0, 0.0, None, 0.0, 0.0),
+    ]
+
+
+def test_history_reaches_back_28_days_and_leaves_out_the_own_day(run):
+    days = [LATE, {}, {"fl_date": date(2023, 1, 29)}, {"fl_date": date(2023, 1, 30), "dest": "X"}]
+    history = run("delay_history_features", flights=numbered(days)).sort("flight_id")
+    assert history.select("origin_flights", "origin_delay_rate", "route_flights").collect() == [
+        (0, None, 0),
+        (0, None, 0),
+        (2, 0.5, 2),
+        (1, 0.0, 0),
+    ]
+
+
+def test_drift_of_a_category_and_of_a_number(run):
+    past = numbered([{"crs_dep_time": hour * 100} for hour in (6, 8, 10, 12)])
+    planned = numbered([{"crs_dep_time": 1100, "origin": "NEW"}, {}, {"distance": 1.0}])
+    drift = run("timetable_drift", flights=past, upcoming_flights=planned)
+    assert sorted(drift.where("drift > 0").drop("month_start").collect()) == [
+        ("dep_hour", 2, 0.75),
+        ("origin", 2, 0.5),
+        ("route", 2, 0.5),
+    ]
+
+
+def test_two_models_are_compared_on_their_shared_flights(run):
+    delays = [60, 60, 0, 0]
+    log = [("a", n, delays[n], score) for n, score in enumerate([0.9, 0.8, 0.2, 0.1])]
+    log += [("a", 4, 0, 0.99), ("b", 0, 60, 0.0)]
+    log += [("b", n, delays[n], score) for n, score in enumerate([0.9, 0.3, 0.5, 0.1])]
+    # In either class the placements differ by 0 and by 0.5, a sample variance of 0.125.
+    assert run("paired_model_comparison", model_predictions=logged(*log)).collect() == [
+        ("a", "b", 2, 2, 1.0, 0.75, sqrt(0.125 / 2 + 0.125 / 2))
+    ]
