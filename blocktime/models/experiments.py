@@ -4,6 +4,7 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,6 @@ from blocktime.operators.balancing import ClassCounts, Undersampling, class_bala
 from blocktime.operators.cleaning import STRICT, Profile
 from blocktime.operators.curves import ScoreCurve
 from blocktime.operators.features import FeatureSet
-from blocktime.operators.joins import LookupTable
 from blocktime.operators.sampling import TEST, TRAIN, UNUSED
 from blocktime.session import concurrently, materialize
 from blocktime.sources.literals import literal_table
@@ -49,6 +49,14 @@ class Design:
         return flights.withColumn("role", F.when(is_surplus, UNUSED).otherwise(F.col("role")))
 
 
+class Trial(NamedTuple):
+    """The chosen learner, its model, and the scores that this gave the test examples."""
+
+    learner: Learner
+    model: DelayModel
+    test_scores: DataFrame
+
+
 class Experiment:
     """A design applied to raw flights.
 
@@ -111,32 +119,32 @@ class Experiment:
         self.output.report(test_metrics=metrics.asDict() if metrics else None)
         return scores
 
-    def run(self, *candidates: Learner) -> tuple[Learner, DataFrame]:
-        """Validate, train the winner and test it. Returns it with its ``test_scores``."""
+    def run(self, *candidates: Learner) -> Trial:
+        """Validate, train the winner and test it."""
 
-        def train_and_test(learner: Learner) -> DataFrame:
-            return self.test(self.train(learner), learner)
+        def train_and_test(learner: Learner) -> Trial:
+            model = self.train(learner)
+            return Trial(learner, model, self.test(model, learner))
 
         if len(candidates) > 1:
-            winner = self.choose(candidates)
-            return winner, train_and_test(winner)
+            return train_and_test(self.choose(candidates))
         # Validation cannot change the choice, so training need not wait for it.
         steps = [partial(self.choose, candidates), partial(train_and_test, candidates[0])]
-        winner, scores = concurrently(self.output.spark, steps)
-        return winner, scores
+        return concurrently(self.output.spark, steps)[1]
 
-    def compare(self, learners: Mapping[str, Learner]) -> DataFrame:
+    def compare(self, learners: Mapping[str, Learner]) -> dict[str, DelayModel]:
         """Train several learners on one encoding and store a ``comparison`` of how they do.
 
-        Returns ``test_scores`` with a score column for each key of ``learners``. The learners run
+        Stores ``test_scores`` with a score column for each key of ``learners``. The learners run
         one after the other, so that their training times are comparable.
         """
         training = self._training_set()
         scored = training.encoder.transform(self.examples(TEST).drop("fold"))
-        runs = []
+        models, runs = {}, []
         for column, learner in learners.items():
             started = time.perf_counter()
-            scored = training.fit(learner).score_encoded(scored, column)
+            models[column] = training.fit(learner)
+            scored = models[column].score_encoded(scored, column)
             runs.append((learner.name, time.perf_counter() - started))
         scores = self.output.write("test_scores", scored.drop("features", "is_known"))
 
@@ -151,20 +159,23 @@ class Experiment:
             .select("model_name", "auc", "accuracy", "seconds")
         )
         preview("comparison", self.output.write("comparison", comparison))
-        return scores
+        return models
+
+    def all_flights(self, **models: DelayModel) -> DataFrame:
+        """Every flight with its role and, for test flights, a score from each of the models.
+
+        The models share one encoding. Flights are scored where they are read, with no shuffle.
+        """
+        scored = next(iter(models.values())).encoder.transform(self.flights)
+        scored = scored.withColumn("is_known", F.col("is_known") & (F.col("role") == TEST))
+        for column, model in models.items():
+            scored = model.score_encoded(scored, column)
+        return scored.select("flight_id", "role", "is_delayed", *models)
 
-    def all_flights(self, test_scores: DataFrame, *columns: str) -> DataFrame:
-        """Every flight with its role and the given columns of ``test_scores``, null if untested."""
-        keys = [*self.design.feature_set.columns, "role", "is_delayed"]
-        scores = LookupTable.measure(test_scores.select(*keys, *columns), keys)
-        if scores.is_small:
-            flights = scores.attach(self.flights)
-        else:
-            # Reading the other flights a second time is cheaper than shuffling them.
-            is_test = F.col("role") == TEST
-            tested, others = self.flights.where(is_test), self.flights.where(~is_test)
-            flights = scores.attach(tested).unionByName(others, allowMissingColumns=True)
-        return flights.select("flight_id", "role", "is_delayed", *columns)
+    def all_verdicts(self, trial: Trial) -> DataFrame:
+        """``all_flights`` with one model's ``score`` and its ``prediction``."""
+        prediction = _judgement(trial.learner, "score")["prediction"]
+        return self.all_flights(score=trial.model).withColumn("prediction", prediction)
 
     def _example_columns(self) -> list[Column | str]:
         """Flights outside training and test lose their features, and are only counted."""
@@ -178,16 +189,18 @@ class Experiment:
         return [*columns, "role"]
 
     def _report_sizes(self) -> None:
-        sizes = merge_examples(self._examples, ["role"], FLIGHTS).collect()
+        is_altered = self.design.feature_set.has_infinite_number().alias("is_altered")
+        sizes = merge_examples(self._examples, ["role", is_altered], FLIGHTS).collect()
 
         def flights(*roles: str, classes: Sequence[int] = (0, 1)) -> int:
-            return sum(size for role, label, size in sizes if role in roles and label in classes)
+            return sum(n for role, _, label, n in sizes if role in roles and label in classes)
 
         self.output.report(
             clean_flights=self.class_balance["total_flights"],
             class_balance=self.class_balance,
             train_flights=flights(TRAIN, UNUSED),
             test_flights=flights(TEST),
+            infinite_feature_flights=sum(size[FLIGHTS] for size in sizes if size.is_altered),
         )
         if self.design.balance:
             reached = ClassCounts(flights(TRAIN, classes=[0]), flights(TRAIN, classes=[1]))

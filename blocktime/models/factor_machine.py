@@ -10,21 +10,21 @@ factors. One more column holds the intercept in its first row.
 """
 
 import math
+import pickle
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import RDD, cloudpickle
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasMaxIter, HasSeed, HasStepSize, HasTol, HasWeightCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.vectors import non_zero_entries
@@ -39,7 +39,7 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 # A block's intermediate arrays should fit the processor's cache.
 ROWS_PER_BLOCK = 2048
 # With fewer rows, starting a task takes longer than its arithmetic.
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 15_000
 # Beyond this many tasks, executors add up gradients among themselves before reporting them.
 MAX_REPORTING_TASKS = 32
 
@@ -51,15 +51,12 @@ class _Vectors(NamedTuple):
     values: np.ndarray
 
 
-_Block = tuple[_Vectors, np.ndarray, np.ndarray]
-
-
-def _pad(slots: Sequence[Sequence[int]], values: Sequence[Sequence[float]]) -> _Vectors:
-    lengths = np.array([len(row) for row in slots])
+def _pad(slots: pa.ListArray, values: pa.ListArray) -> _Vectors:
+    lengths = slots.value_lengths().to_numpy()
     filled = np.arange(lengths.max()) < lengths[:, None]
     padded = _Vectors(np.zeros(filled.T.shape, np.int32), np.zeros(filled.T.shape))
-    padded.slots.T[filled] = np.concatenate(slots)
-    padded.values.T[filled] = np.concatenate(values)
+    padded.slots.T[filled] = slots.flatten().to_numpy()
+    padded.values.T[filled] = values.flatten().to_numpy()
     return padded
 
 
@@ -74,10 +71,11 @@ def _forward(vectors: _Vectors, coefficients: np.ndarray) -> tuple[np.ndarray, n
     return np.exp(-np.logaddexp(0, -margin)), partners
 
 
-def _gradient(coefficients: np.ndarray, blocks: Iterable[_Block]) -> Iterator[np.ndarray]:
+def _gradient(coefficients: np.ndarray, blocks: Iterable[bytes]) -> Iterator[np.ndarray]:
     """The gradient of one partition's weighted logistic loss."""
     gradient = np.zeros(coefficients.shape)
-    for vectors, labels, weights in blocks:
+    for slots, values, labels, weights in map(pickle.loads, blocks):
+        vectors = _Vectors(slots, values)
         probability, partners = _forward(vectors, coefficients)
         error = weights * (probability - labels)
         partners *= vectors.values * error
@@ -87,11 +85,13 @@ def _gradient(coefficients: np.ndarray, blocks: Iterable[_Block]) -> Iterator[np
     yield gradient
 
 
-def _blocks(rows: Iterable[Row]) -> Iterator[_Block]:
-    rows = iter(rows)
-    while chunk := list(islice(rows, ROWS_PER_BLOCK)):
-        slots, values, labels, weights = zip(*chunk)
-        yield _pad(slots, values), np.array(labels), np.array(weights)
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn Arrow batches of examples into one row per block of arrays."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_BLOCK):
+            slots, values, labels, weights = batch.slice(start, ROWS_PER_BLOCK).columns
+            block = (*_pad(slots, values), labels.to_numpy(), weights.to_numpy())
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
 def _total_gradient(blocks: RDD, coefficients: np.ndarray) -> np.ndarray:
@@ -122,7 +122,7 @@ class FactorMachine(Estimator, HasMaxIter, HasSeed, HasStepSize, HasTol, HasWeig
             F.count("*"), F.max("vector_size"), F.sum(self.getWeightCol())
         ).first()
         tasks = rows.drop("vector_size").coalesce(max(count // MIN_ROWS_PER_TASK, 1))
-        blocks = tasks.rdd.mapPartitions(_blocks).cache()
+        blocks = tasks.mapInArrow(_blocks, "block binary").rdd.keys().cache()
         try:
             return FactorMachineModel(self._descend(blocks, size, weight).tolist())
         finally:
@@ -157,9 +157,9 @@ class FactorMachineModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         coefficients = np.array(self.getOrDefault(self.coefficients))
 
-        @F.pandas_udf("double")
-        def delay_probability(slots: pd.Series, values: pd.Series) -> pd.Series:
-            return pd.Series(_forward(_pad(slots.tolist(), values.tolist()), coefficients)[0])
+        @F.arrow_udf("double")
+        def delay_probability(slots: pa.Array, values: pa.Array) -> pa.Array:
+            return pa.array(_forward(_pad(slots, values), coefficients)[0])
 
         _, slots, values = non_zero_entries("features")
         return (

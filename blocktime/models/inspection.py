@@ -5,8 +5,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.models.training import FLIGHTS, DelayModel
+from blocktime.functions.draws import ticket
+from blocktime.models.training import FLIGHTS, DelayModel, merge_examples
 from blocktime.operators.curves import ScoreCurve
+from blocktime.operators.ordering import number_rows
 from blocktime.session import materialize
 from blocktime.sources.literals import literal_table
 
@@ -54,3 +56,33 @@ def metrics_by_tree_count(model: DelayModel, examples: DataFrame, by: str) -> Da
     curve = ScoreCurve.exact(staged, [by, "tree"], "margin", FLIGHTS, [loss])
     metrics = curve.area(F.expr("sum(loss) / sum(delayed + on_time) AS log_loss"))
     return metrics.selectExpr(by, "tree + 1 AS trees", "log_loss", "auc")
+
+
+def permutation_importance(model: DelayModel, flights: DataFrame) -> DataFrame:
+    """Per feature, the AUC that is lost when its values are shuffled among the scorable flights.
+
+    The flights are put in a ring in random order, and each takes the value of the next. One ring
+    serves all features, so the flights are sorted and joined once. Without both classes among the
+    flights, or without a model, there are no rows.
+    """
+    columns, dictionary = model.encoder.feature_set.columns, model.encoder.dictionary
+    known = dictionary.index(flights).where(dictionary.all_known())
+    drawn = known.select(*columns, "is_delayed", ticket("permutation").alias("ticket"))
+    ring = number_rows(drawn, ["ticket"], "seat")
+    size = ring.count()
+    seat_before = F.pmod(F.col("seat") - 2, F.lit(max(size, 1))) + 1
+    neighbours = ring.select(seat_before.alias("seat"), F.struct(*columns).alias("next"))
+    variants = [
+        F.struct(F.lit(mixed).alias("mixed"), *[f"next.{n}" if n == mixed else n for n in columns])
+        for mixed in ("", *columns)
+    ]
+    rows = ring.join(neighbours, "seat").select("is_delayed", F.inline(F.array(*variants)))
+    scored = materialize(model.score(merge_examples(rows, ["mixed", *columns])))
+    curve = ScoreCurve.exact(scored, ["mixed"], flights_per_row=FLIGHTS)
+    auc = dict(curve.area().select("mixed", "auc").dropna().collect())
+    return literal_table(
+        flights.sparkSession,
+        [(name, size, auc[""], auc[name], auc[""] - auc[name]) for name in columns if auc],
+        "feature string, scored_rows bigint, base_auc double, shuffled_auc double, "
+        "importance double",
+    )

@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClas
 
 from blocktime.functions.draws import SEED
 from blocktime.models.factor_machine import FactorMachine
-from blocktime.operators.features import LEVELS_PER_POSITION, Encoding, FeatureEncoder
+from blocktime.operators.features import Encoding, FeatureEncoder
 
 MIN_BINS_FOR_INDEXES = 400
 
@@ -18,21 +18,21 @@ MIN_BINS_FOR_INDEXES = 400
 class Learner:
     """An estimator class that accepts row weights, with its parameters.
 
-    Scores above ``undecided_score`` mean delayed.
+    Scores above ``undecided_score`` mean delayed. A learner that ``resamples`` its rows needs one
+    row per flight; the others find the same model in merged examples.
     """
 
     name: str
     estimator: type[Estimator]
     params: Mapping[str, Any]
     undecided_score: float = 0.5
+    resamples: bool = False
 
     def build(self, encoder: FeatureEncoder) -> Estimator:
         """The estimator for vectors of ``encoder``. Trees need a bin for each category."""
         estimator = self.estimator(weightCol="weight", **self.params)
         if encoder.feature_set.encoding == Encoding.INDEX:
             estimator.setMaxBins(max(MIN_BINS_FOR_INDEXES, encoder.max_levels))
-        elif encoder.feature_set.encoding == Encoding.PACKED:
-            estimator.setMaxBins(LEVELS_PER_POSITION + 1)
         return estimator
 
 
@@ -43,9 +43,9 @@ def boosted_trees(trees: int = 20, depth: int = 5) -> Learner:
 
 
 def random_forest(trees: int = 20, depth: int = 5) -> Learner:
-    """A random forest. Its trees resample whole examples, each with all of its flights."""
+    """A random forest, each of whose trees draws its own bootstrap sample of the flights."""
     params = {"numTrees": trees, "maxDepth": depth, "seed": SEED}
-    return Learner("random_forest", RandomForestClassifier, params)
+    return Learner("random_forest", RandomForestClassifier, params, resamples=True)
 
 
 def linear_svc(iterations: int = 10, tolerance: float = 1e-6) -> Learner:

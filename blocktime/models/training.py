@@ -3,7 +3,8 @@
 A timetable repeats day after day, so far fewer distinct combinations of features and outcome
 exist than flights. Training and testing therefore run on *examples*: one row per combination,
 weighted by its number of ``flights``. The loss is that of all the flights, but the many passes of
-an iterative learner go over a table that hardly grows with the history.
+an iterative learner go over a table that hardly grows with the history. Only the random forest,
+which draws flights at random, gets them back one by one.
 """
 
 import math
@@ -26,6 +27,11 @@ FLIGHTS = "flights"
 # than they save. Larger ones would strain memory, since the tree learners cache every value.
 MIN_VALUES_PER_TASK = 150_000
 MAX_VALUES_PER_TASK = 50_000_000
+# Between these limits there are this many tasks. The tree learners draw per task, so the number
+# must not follow the cores at hand, or the same flights would give another model elsewhere.
+USUAL_TASKS = 8
+# An example's single flights are dealt to the tasks in bundles of this size.
+FLIGHTS_PER_BUNDLE = 1000
 
 
 def merge_examples(
@@ -62,9 +68,13 @@ class DelayModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded examples with ``features``, ``label`` and ``weight``, ready for any learner."""
+    """Examples and their encoding, ready for any learner.
+
+    ``vectors`` holds the ``features``, ``label`` and ``weight`` of the examples.
+    """
 
     encoder: FeatureEncoder
+    examples: DataFrame
     vectors: DataFrame
 
     @classmethod
@@ -77,30 +87,41 @@ class TrainingSet:
     def from_examples(
         cls, examples: DataFrame, feature_set: FeatureSet, class_weight: Column | None = None
     ) -> Self:
-        """Fit the encoding to materialized examples and apply it.
-
-        The vectors are laid out by their content, so the model does not depend on how the input
-        was stored, and are checkpointed, so a lost executor does not restart the preparation.
-        """
+        """Fit the encoding to materialized examples and apply it."""
         encoder = feature_set.fit(examples, FLIGHTS)
-        content = [*feature_set.columns, "is_delayed"]
-        spread = examples.repartition(_task_count(examples, encoder), *content)
-        encoded = encoder.transform(merge_examples(spread, feature_set.columns, FLIGHTS))
-        weight = F.col(FLIGHTS) * (F.lit(1.0) if class_weight is None else class_weight)
-        vectors = encoded.sortWithinPartitions(*content).select(
-            "features", as_category(F.col("is_delayed"), "label", 2), weight.alias("weight")
-        )
-        return cls(encoder, materialize(vectors))
+        merged = merge_examples(examples, feature_set.columns, FLIGHTS)
+        merged = merged.withColumn("weight", F.lit(1.0) if class_weight is None else class_weight)
+        laid_out = _lay_out(merged, encoder, examples.count())
+        return cls(encoder, merged, _as_vectors(laid_out, F.col("weight") * F.col(FLIGHTS)))
 
     def fit(self, learner: Learner) -> DelayModel:
-        """Train one learner on the vectors."""
+        """Train one learner."""
         if self.encoder.max_levels == 0:
             return DelayModel(self.encoder, None)
-        return DelayModel(self.encoder, learner.build(self.encoder).fit(self.vectors))
-
-
-def _task_count(examples: DataFrame, encoder: FeatureEncoder) -> int:
-    values = examples.count() * encoder.vector_size
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, values // MIN_VALUES_PER_TASK)
-    return max(1, worthwhile, math.ceil(values / MAX_VALUES_PER_TASK))
+        vectors = self._single_flights() if learner.resamples else self.vectors
+        return DelayModel(self.encoder, learner.build(self.encoder).fit(vectors))
+
+    def _single_flights(self) -> DataFrame:
+        """A vector for each flight. Those of a very common example are spread over the tasks."""
+        starts = F.expr(f"explode(sequence(0, {FLIGHTS} - 1, {FLIGHTS_PER_BUNDLE}))")
+        flights = self.examples.agg(F.sum(FLIGHTS)).first()[0]
+        bundles = self.examples.withColumn("start", starts)
+        bundles = _lay_out(bundles, self.encoder, flights, "start")
+        size = f"int(least({FLIGHTS} - start, {FLIGHTS_PER_BUNDLE}))"
+        single = bundles.selectExpr("*", f"explode(array_repeat(0, {size}))")
+        return _as_vectors(single, F.col("weight"))
+
+
+def _lay_out(examples: DataFrame, encoder: FeatureEncoder, rows: int, *more_keys: str) -> DataFrame:
+    """Encode, deal and sort by content, so the model does not depend on how that was stored."""
+    values = rows * encoder.vector_size
+    worthwhile = min(USUAL_TASKS, values // MIN_VALUES_PER_TASK)
+    tasks = max(1, worthwhile, math.ceil(values / MAX_VALUES_PER_TASK))
+    content = [*encoder.feature_set.columns, "is_delayed", *more_keys]
+    return encoder.transform(examples).repartition(tasks, *content).sortWithinPartitions(*content)
+
+
+def _as_vectors(encoded: DataFrame, weight: Column) -> DataFrame:
+    """What a learner reads, checkpointed so that a lost executor does not restart its making."""
+    label = as_category(F.col("is_delayed"), "label", 2)
+    return materialize(encoded.select("features", label, weight.alias("weight")))

@@ -1,6 +1,5 @@
 """Turning flights into feature vectors."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
@@ -14,13 +13,11 @@ from blocktime.functions.vectors import as_category
 from blocktime.operators.categories import NAMES, NAMES_AND_ROUTE, Dictionary, blank_after_missing
 from blocktime.session import materialize
 
-# A packed position holds one of this many levels or none. Narrower blocks are not packed.
-LEVELS_PER_POSITION = 127
-
 # The size of a sparse vector with one entry.
 ONE_HOT_BYTES = 96
 
-# Spark ML refuses infinite features, which the lenient cleaning profiles let through.
+# Spark ML refuses infinite features, which the lenient cleaning profiles let through. They become
+# this number with their sign, and the modelling jobs report how many flights that alters.
 STAND_IN_FOR_INFINITY = 1e15
 
 
@@ -31,8 +28,6 @@ class Encoding(StrEnum):
     INDEX = "index"
     # One position per level but the last.
     ONE_HOT = "one_hot"
-    # One-hot, but the indicators of a wide block share positions; for tree learners only.
-    PACKED = "packed"
 
 
 def one_hot(indexed: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
@@ -70,22 +65,6 @@ def encode_names(flights: DataFrame) -> tuple[DataFrame, Dictionary]:
     return encoded.select(*flights.columns, *added), dictionary
 
 
-def _packed_block(feature: str, width: int) -> Column:
-    """A one-hot block in only ``width`` positions, with no level lost.
-
-    Spark's tree learners hold every row densely, so thousands of route indicators cost tens of
-    kilobytes per row in each pass. At most one indicator of a block is set, so many of them can
-    share a categorical position that says which. A split there takes the best set of these levels
-    instead of the best single one.
-    """
-    level = f"int({feature}_idx)"
-    position, code = f"{level} % {width}", f"double({level} DIV {width} + 1)"
-    values = F.expr(f"array_insert(array_repeat(0D, {width - 1}), {position} + 1, {code})")
-    attributes = [{"idx": n, "num_vals": LEVELS_PER_POSITION + 1} for n in range(width)]
-    metadata = {"ml_attr": {"attrs": {"nominal": attributes}, "num_attrs": width}}
-    return array_to_vector(values).alias(f"{feature}_vec", metadata=metadata)
-
-
 def _finite(number: str) -> Column:
     stand_in = f"signum({number}) * {STAND_IN_FOR_INFINITY}"
     return F.expr(f"IF(abs({number}) = double('inf'), {stand_in}, {number})")
@@ -104,6 +83,10 @@ class FeatureSet:
     def columns(self) -> list[str]:
         return [*self.categories, *self.numbers]
 
+    def has_infinite_number(self) -> Column:
+        """Whether one of a row's numbers reaches the learners as ``STAND_IN_FOR_INFINITY``."""
+        return F.expr(" OR ".join(f"abs({name}) <=> double('inf')" for name in self.numbers))
+
     def fit(self, rows: DataFrame, flights_per_row: str = "1") -> "FeatureEncoder":
         """Learn the category levels and, for scaling, the numbers' extremes, in one scan."""
         extremes = {}
@@ -194,27 +177,14 @@ class FeatureEncoder:
         lowest, highest = self.extremes[name]
         return F.lit(0.5) if lowest == highest else (value - lowest) / (highest - lowest)
 
-    def _is_packed(self, levels: int) -> bool:
-        return self.feature_set.encoding == Encoding.PACKED and levels > LEVELS_PER_POSITION
-
     def _block_width(self, levels: int) -> int:
-        if self.feature_set.encoding == Encoding.INDEX:
-            return 1
-        if self._is_packed(levels):
-            return math.ceil(levels / LEVELS_PER_POSITION)
-        return max(levels - 1, 0)
+        return 1 if self.feature_set.encoding == Encoding.INDEX else max(levels - 1, 0)
 
     def _with_blocks(self, indexed: DataFrame) -> tuple[DataFrame, list[str]]:
         if self.feature_set.encoding == Encoding.INDEX:
             return indexed, [f"{name}_idx" for name in self.dictionary.sizes]
         sizes = {name: levels for name, levels in self.dictionary.sizes.items() if levels > 1}
-        plain = {name: levels for name, levels in sizes.items() if not self._is_packed(levels)}
-        packed = [
-            _packed_block(name, self._block_width(levels))
-            for name, levels in sizes.items()
-            if name not in plain
-        ]
-        return one_hot(indexed, plain).select("*", *packed), [f"{name}_vec" for name in sizes]
+        return one_hot(indexed, sizes), [f"{name}_vec" for name in sizes]
 
 
 TREE = FeatureSet(NAMES, ("dep_hour", "distance", "crs_elapsed_time"), Encoding.INDEX)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.models import inspection, timetable
+from blocktime.models.backtest import backtest
 from blocktime.models.experiments import Design, Experiment
 from blocktime.models.learners import (
     Learner,
@@ -48,8 +49,7 @@ def _experiment(spark: SparkSession, source: str, output: str | None, design: De
 
 
 def _train_and_test(experiment: Experiment, learner: Learner) -> DataFrame:
-    _, scores = experiment.run(learner)
-    return experiment.all_flights(scores, "score", "prediction")
+    return experiment.all_verdicts(experiment.run(learner))
 
 
 def _search_threshold(scores: DataFrame, percents: Sequence[int], out: Output) -> int:
@@ -79,7 +79,7 @@ def compare_models_baseline(
         "boosted_score": boosted_trees(trees=10),
         "svc_margin": linear_svc(),
     }
-    return experiment.all_flights(experiment.compare(learners), *learners)
+    return experiment.all_flights(**experiment.compare(learners))
 
 
 def compare_models_balanced(
@@ -93,7 +93,7 @@ def compare_models_balanced(
         "boosted_score": boosted_trees(),
         "svc_margin": linear_svc(),
     }
-    return experiment.all_flights(experiment.compare(learners), *learners)
+    return experiment.all_flights(**experiment.compare(learners))
 
 
 def tuned_boosting_seasonal(
@@ -101,18 +101,18 @@ def tuned_boosting_seasonal(
 ) -> DataFrame:
     """Boost on route and calendar features too, choosing the tree depth on a fifth of the rows.
 
-    The thousands of airport and route indicators reach the trees packed; see ``Encoding.PACKED``.
+    The trees hold thousands of route indicators per example, so this job needs the most memory.
     """
     design = Design(
-        replace(features.SEASONAL, encoding=features.Encoding.PACKED),
+        features.SEASONAL,
         cleaning.SEASONAL_BINNED,
         balance=balancing.ONE_TO_ONE,
         validation=SampledHoldOut(),
     )
     experiment = _experiment(spark, source, output, design)
-    winner, scores = experiment.run(boosted_trees(depth=5), boosted_trees(depth=8))
-    flights = experiment.all_flights(scores, "score", "prediction")
-    return flights.withColumn("best_depth", F.lit(winner.params["maxDepth"]))
+    trial = experiment.run(boosted_trees(depth=5), boosted_trees(depth=8))
+    best_depth = F.lit(trial.learner.params["maxDepth"])
+    return experiment.all_verdicts(trial).withColumn("best_depth", best_depth)
 
 
 def factor_machine_cross_validated(
@@ -120,9 +120,9 @@ def factor_machine_cross_validated(
 ) -> DataFrame:
     """Train a factorization machine, choosing its step size by three-fold cross-validation."""
     experiment = _experiment(spark, source, output, FACTORS)
-    winner, scores = experiment.run(factor_machine(step=0.01), factor_machine(step=0.1))
-    flights = experiment.all_flights(scores, "score", "prediction")
-    return flights.withColumn("best_step", F.lit(winner.params["stepSize"]))
+    trial = experiment.run(factor_machine(step=0.01), factor_machine(step=0.1))
+    best_step = F.lit(trial.learner.params["stepSize"])
+    return experiment.all_verdicts(trial).withColumn("best_step", best_step)
 
 
 def factor_machine_capped(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -154,9 +154,9 @@ def boosting_threshold_search(
 ) -> DataFrame:
     """Train capped boosted trees and find the most accurate threshold from 0.10 to 0.90."""
     experiment = _experiment(spark, source, output, CAPPED_TREES)
-    _, scores = experiment.run(boosted_trees())
+    _, model, scores = experiment.run(boosted_trees())
     best = _search_threshold(scores, range(10, 95, 5), experiment.output)
-    flights = experiment.all_flights(scores, "score")
+    flights = experiment.all_flights(score=model)
     return flights.withColumn("best_threshold_pct", F.lit(best))
 
 
@@ -165,7 +165,7 @@ def boosting_threshold_applied(
 ) -> DataFrame:
     """Train capped boosted trees and give verdicts at the most accurate threshold and at 0.55."""
     experiment = _experiment(spark, source, output, CAPPED_TREES)
-    _, scores = experiment.run(boosted_trees(trees=10))
+    _, model, scores = experiment.run(boosted_trees(trees=10))
     best = _search_threshold(scores, verdicts.THRESHOLD_PERCENTS, experiment.output)
     final_verdict = verdicts.verdict_at(verdicts.FINAL_PERCENT)
     final = scores.withColumn("prediction", final_verdict)
@@ -178,7 +178,7 @@ def boosting_threshold_applied(
         "best_prediction": verdicts.verdict_at(best),
         "final_prediction": final_verdict,
     }
-    return experiment.all_flights(scores, "score").withColumns(decisions)
+    return experiment.all_flights(score=model).withColumns(decisions)
 
 
 def boosting_class_weighted(
@@ -189,8 +189,9 @@ def boosting_class_weighted(
     balance = experiment.class_balance
     class_weight = by_class(balance["on_time_weight"], balance["delayed_weight"])
     learner = boosted_trees()
-    scores = experiment.test(experiment.train(learner, class_weight), learner)
-    return experiment.all_flights(scores, "score").select(
+    model = experiment.train(learner, class_weight)
+    experiment.test(model, learner)
+    return experiment.all_flights(score=model).select(
         "flight_id", "role", "is_delayed", class_weight.alias("class_weight"), "score"
     )
 
@@ -207,6 +208,28 @@ def boosting_round_curve(spark: SparkSession, source: str, output: str | None =
     )
 
 
+def feature_importance(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Find the features that boosted trees rely on, by the test AUC lost when each is shuffled.
+
+    There are no rows if the training flights or the scored test flights lack a class.
+    """
+    experiment = _experiment(spark, source, output, TREES)
+    has_both_classes = all(ClassCounts.of(experiment.examples(TRAIN), FLIGHTS))
+    tested = experiment.flights.where((F.col("role") == TEST) & has_both_classes)
+    return inspection.permutation_importance(experiment.train(boosted_trees()), tested)
+
+
+def backtest_by_quarter(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Score each quarter with boosted trees that know only earlier flights, as if retrained then.
+
+    Stores ``quarters``: each one's training size, scored rows, AUC and accuracy, in date order.
+    """
+    clean = cleaning.STRICT.clean(read_flights(spark, source))
+    flights, quarters = backtest(clean, features.TREE, boosted_trees())
+    preview("quarters", Output(spark, output).write("quarters", quarters))
+    return flights.select("flight_id", "quarter_start", "is_delayed", "status", "score")
+
+
 def cross_validation_scores(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

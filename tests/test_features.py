@@ -1,5 +1,3 @@
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
@@ -50,13 +48,12 @@ def test_infinite_numbers_reach_learners_as_finite_ones(spark):
     assert row.distance == np.inf and np.isfinite(row.features.toArray()).all()
 
 
-def test_packing_keeps_all_levels_apart(spark):
-    clean = STRICT.clean(flights_with(spark, [{"origin": f"O{n}"} for n in range(5 * 127)]))
-    encoder = replace(features.ONE_HOT, encoding=features.Encoding.PACKED).fit(clean)
+def test_a_wide_block_has_a_position_for_every_level_but_the_last(spark):
+    clean = STRICT.clean(flights_with(spark, [{"origin": f"O{n}"} for n in range(600)]))
+    encoder = features.ONE_HOT.fit(clean)
     vectors = np.array([row.features.toArray() for row in encoder.transform(clean).collect()])
-    assert vectors.shape[1] == encoder.vector_size == 5 + 3
-    assert len(np.unique(vectors, axis=0)) == 5 * 127
-    assert vectors[:, :5].max() == features.LEVELS_PER_POSITION
+    assert vectors.shape[1] == encoder.vector_size == 599 + 3
+    assert list(vectors[:, :599].sum(axis=0)) == [1] * 599
 
 
 def test_tree_vectors_mark_their_categories(spark, small_source):

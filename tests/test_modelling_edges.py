@@ -41,6 +41,8 @@ def on_punctual_flights(spark, tmp_path_factory, request):
         ("factor_machine_capped", 30),
         ("boosting_threshold_applied", 30),
         ("linear_svc_weights", 0),
+        ("backtest_by_quarter", 30),
+        ("feature_importance", 0),
     ],
 )
 def test_without_delayed_flights_nothing_is_learned(on_punctual_flights, job, rows):
@@ -61,6 +63,8 @@ def on_empty_tables(spark, empty_source, request):
         "boosting_round_curve",
         "cross_validation_scores",
         "score_upcoming_flights",
+        "backtest_by_quarter",
+        "feature_importance",
     ],
 )
 def test_empty_tables_give_an_empty_result(on_empty_tables, job):

@@ -219,6 +219,21 @@ def test_every_flight_gets_an_out_of_fold_score(rows, clean, out):
         assert LEAST_AUC < auc == pytest.approx(pairwise_auc(scored.is_delayed, scored.score))
 
 
+@for_jobs("backtest_by_quarter")
+def test_past_quarters_predict_the_next(rows, clean, out):
+    scored = rows[rows.status == "scored"]
+    assert len(rows) == len(clean) and rows.score.count() == len(scored)
+    assert pairwise_auc(scored.is_delayed, scored.score) > LEAST_AUC
+    assert out.read("quarters").toPandas().training_flights.is_monotonic_increasing
+
+
+@for_jobs("feature_importance")
+def test_airline_origin_and_hour_matter_more_than_length(result):
+    importance = result.set_index("feature").importance
+    least = importance[["airline", "origin", "dep_hour"]].min()
+    assert least > max(0.01, *importance[["distance", "crs_elapsed_time"]])
+
+
 @for_jobs("boosting_round_curve")
 def test_training_loss_falls_with_every_tree(result):
     curve = result.sort_values("boosting_round")

@@ -1,4 +1,5 @@
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -6,7 +7,9 @@ from pyspark.ml.classification import FMClassifier, GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
+from blocktime.models import factor_machine as factoring
 from blocktime.models import inspection
+from blocktime.models.backtest import backtest
 from blocktime.models.experiments import Design, Experiment
 from blocktime.models.factor_machine import FactorMachineModel
 from blocktime.models.learners import boosted_trees, factor_machine, linear_svc, random_forest
@@ -18,9 +21,9 @@ from blocktime.operators.balancing import ONE_TO_ONE
 from blocktime.operators.categories import NAMES
 from blocktime.operators.cleaning import LENIENT
 from blocktime.plans.modelling import linear_svc_weights
-from blocktime.session import BROADCAST_BYTES, HOT_KEY_ROWS, materialize
+from blocktime.session import materialize
 from blocktime.sources.datasets import read_flights
-from tests.helpers import expected, pairwise_auc
+from tests.helpers import expected, flights_with, pairwise_auc, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +76,44 @@ def test_a_model_does_not_depend_on_how_its_input_was_stored(flights):
     assert list(first) == list(second)
 
 
+def test_a_model_does_not_depend_on_the_number_of_cores(spark, flights):
+    wide = flights.withColumn("dest", (flights.flight_id % 401).cast("string"))
+    settings, results = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (2, 5):
+            settings.set("spark.default.parallelism", str(cores))
+            training = TrainingSet.from_flights(wide, features.ONE_HOT)
+            assert cores == spark.sparkContext.defaultParallelism
+            assert training.vectors.rdd.getNumPartitions() > 5
+            learners = (random_forest(3), boosted_trees(2, 3))
+            results.append([list(scores(training.fit(learner), wide)) for learner in learners])
+    finally:
+        settings.remove("spark.default.parallelism")
+    assert results[0] == results[1]
+
+
+def test_the_forest_gives_the_true_delay_rate(spark):
+    flights = spark.range(80_000).selectExpr(
+        *("id AS flight_id", "'Line' AS airline", "'O' || id % 8 AS origin", "'D' AS dest"),
+        *("9 AS dep_hour", "500D AS distance", "90D AS crs_elapsed_time"),
+        "int(id % 5 = 0) AS is_delayed",
+    )
+    model = TrainingSet.from_flights(flights, features.ONE_HOT).fit(random_forest(50, 10))
+    assert scores(model, flights.where("flight_id < 8")) == pytest.approx([0.2] * 8, abs=0.02)
+
+
+def test_factor_machine_spreads_its_blocks_and_finds_the_same_model(flights, monkeypatch):
+    wide = flights.withColumn("dest", (flights.flight_id % 401).cast("string"))
+    training, results = TrainingSet.from_flights(wide, features.SCALED), {}
+    spy = mock.Mock(wraps=factoring._total_gradient)
+    monkeypatch.setattr(factoring, "_total_gradient", spy)
+    for rows_per_task in (10_000, 700):
+        monkeypatch.setattr(factoring, "MIN_ROWS_PER_TASK", rows_per_task)
+        model = training.fit(factor_machine(step=0.05, iterations=3))
+        results[spy.call_args.args[0].getNumPartitions()] = scores(model, wide)
+    assert results[4] == pytest.approx(results[1])
+
+
 def test_trees_get_a_bin_for_every_level(flights):
     many_origins = flights.withColumn("origin", flights.flight_id.cast("string"))
     model = TrainingSet.from_flights(many_origins, features.TREE).fit(boosted_trees(1, 1))
@@ -139,21 +180,57 @@ def test_metrics_by_tree_count_equal_those_of_shorter_models(flights):
     assert measured.auc == pytest.approx(pairwise_auc(rows.is_delayed, rows.score))
 
 
-def test_flights_get_their_own_scores_by_broadcast_and_by_shuffle(
-    spark, configure, awkward_source, out
-):
+def test_flights_get_the_scores_of_their_examples_without_a_shuffle(spark, awkward_source, out):
     design = Design(features.ONE_HOT, LENIENT, balance=ONE_TO_ONE)
     experiment = Experiment(read_flights(spark, awkward_source), design, out)
     model = experiment.train(linear_svc(iterations=3))
-    test_scores = experiment.test(model, linear_svc())
-    one_by_one = model.score(experiment.flights).selectExpr(
-        "flight_id", "role", "is_delayed", "IF(role = 'test', score, NULL)"
+    keys = [*features.ONE_HOT.columns, "role", "is_delayed"]
+    joined = experiment.flights.join(experiment.test(model, linear_svc()), keys, "left")
+    scored = experiment.all_flights(score=model)
+    plan = plan_of(scored, "simple")
+    assert plan.count("FileScan") == 1 and "Exchange hashpartitioning" not in plan
+    assert sorted(scored.collect()) == sorted(joined.select(*scored.columns).collect())
+
+
+def test_flights_with_an_infinite_feature_are_counted(spark, out):
+    raw = flights_with(spark, [{}, {"distance": np.inf}, {"crs_elapsed_time": np.inf}] * 4)
+    Experiment(raw, Design(features.ONE_HOT, LENIENT), out)
+    assert out.figures()["infinite_feature_flights"] == 8
+
+
+def test_shuffling_a_feature_costs_what_the_model_drew_from_it(flights):
+    model = TrainingSet.from_flights(flights, features.TREE).fit(boosted_trees(trees=1, depth=1))
+    found = inspection.permutation_importance(model, flights).toPandas().set_index("feature")
+    rows = model.score(flights).toPandas()
+    assert set(found.scored_rows) == {3000}
+    assert np.allclose(found.base_auc, pairwise_auc(rows.is_delayed, rows.score))
+    assert found.shuffled_auc["origin"] == pytest.approx(0.5, abs=0.04)
+    assert list(found.importance.drop("origin")) == [0] * 5
+    assert inspection.permutation_importance(model, flights.where("is_delayed = 1")).isEmpty()
+
+
+def test_a_quarter_is_scored_from_earlier_quarters_alone(flights):
+    # The first quarter has no delays, and the last has a new airline and reversed outcomes.
+    dated = flights.selectExpr(
+        *("flight_id", "origin", "dest", "dep_hour", "distance", "crs_elapsed_time"),
+        "pmod(hash(flight_id, 1), 4) AS part",
+        "make_date(2023, 3 * part + 2, 9) AS fl_date",
+        "IF(part = 3 AND dest = 'D0', 'New', airline) AS airline",
+        "CASE part WHEN 0 THEN 0 WHEN 3 THEN 1 - is_delayed ELSE is_delayed END AS is_delayed",
     )
-    wanted = sorted(one_by_one.collect())
-    assert sorted(experiment.all_flights(test_scores, "score").collect()) == wanted
-    configure(BROADCAST_BYTES.name, 0)
-    configure(HOT_KEY_ROWS.name, 100)
-    assert sorted(experiment.all_flights(test_scores, "score").collect()) == wanted
+    learner = boosted_trees(2, 2)
+    scored, quarters = backtest(dated, features.TREE, learner)
+    statuses = {(0, "no_model"), (1, "no_model"), (2, "scored"), (3, "scored"), (3, "unseen")}
+    assert set(scored.select("part", "status").collect()) == statuses
+    model = TrainingSet.from_flights(dated.where("part < 3"), features.TREE).fit(learner)
+    last = scored.where("part = 3").orderBy("flight_id").toPandas()
+    np.testing.assert_array_equal(last.score, scores(model, dated.where("part = 3")))
+
+    rows, known = quarters.collect(), last.dropna()
+    assert [row.quarter_start.month for row in rows] == [1, 4, 7, 10]
+    assert rows[0][1:] == (0, 0, None, None)
+    assert rows[3][1:3] == (3000 - len(last), len(known))
+    assert 0.5 > rows[3].auc == pytest.approx(pairwise_auc(known.is_delayed, known.score))
 
 
 def lowest_hinge_loss(signed: np.ndarray, weights: np.ndarray) -> float:
