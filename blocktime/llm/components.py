@@ -60,10 +60,18 @@ def link_portions(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _stars(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for links in link_portions(batches):
-        nodes, roots, _ = spanning_forest(links)
-        yield pa.record_batch({"doc_id": nodes, "partner": roots}).filter(nodes != roots)
+def _stars(links: DataFrame) -> DataFrame:
+    """Within each task, link every node to the smallest one that it can reach there.
+
+    Sorted input makes a repeated task write what the lost one wrote.
+    """
+
+    def contract(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for portion in link_portions(batches):
+            nodes, roots, _ = spanning_forest(portion)
+            yield pa.record_batch({"doc_id": nodes, "partner": roots}).filter(nodes != roots)
+
+    return links.sortWithinPartitions("doc_id", "partner").mapInArrow(contract, LINK)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -74,8 +82,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     few rounds. A task passes on one link per node, however many it got, so a hub is no hot key.
     """
     while True:
-        gathered = links.mapInArrow(_stars, LINK).repartition("doc_id")
-        links = settle(gathered.sortWithinPartitions("doc_id").mapInArrow(_stars, LINK))
+        links = settle(_stars(_stars(links).repartition("doc_id")))
         ends = links.selectExpr("stack(2, doc_id, partner, partner, NULL) AS (partner, onward)")
         unfinished = settle(
             ends.groupBy("partner")

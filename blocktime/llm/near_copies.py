@@ -33,6 +33,7 @@ def _cell_members(cells: DataFrame, classes: DataFrame) -> DataFrame:
     """One row of ``members`` for each cell that holds several components.
 
     The same few documents often meet in many trees; such cells are merged before bitmaps join.
+    The rows are sorted, so that a repeated task chooses the same spanning forest as the lost one.
     """
     rosters = cells.groupBy("cell").agg(F.sort_array(F.collect_list("doc_id")).alias("roster"))
     seats = (
@@ -46,7 +47,7 @@ def _cell_members(cells: DataFrame, classes: DataFrame) -> DataFrame:
         .groupBy("cell")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .where("array_min(members.component) < array_max(members.component)")
-        .select("members")
+        .sortWithinPartitions("cell")
     )
 
 

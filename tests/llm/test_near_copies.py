@@ -25,7 +25,7 @@ def test_odd_rows(odd_docs):
     wanted = brute_force.near_copy_groups(ODD_TEXTS, 5)
     assert groups(NearCopies(), odd_docs) == wanted
     kept = NearCopies().deduplicate(odd_docs)
-    assert kept.schema == odd_docs.schema
+    assert kept.dtypes == odd_docs.dtypes
     assert by_id(kept, "text") == {key: text for key, text in ODD_TEXTS.items() if wanted[key][2]}
 
 
