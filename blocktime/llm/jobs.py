@@ -122,3 +122,17 @@ def sentencepiece_round_trip(spark: SparkSession, source: str) -> DataFrame:
         "n_chunks",
         (F.xxhash64(codec.decode("ids")) == F.col("checksum")).alias("round_trip"),
     )
+
+
+JOBS = (
+    near_duplicates,
+    personal_data_spans,
+    document_languages,
+    compression_quality,
+    quality_rules,
+    repeated_passages,
+    nearest_neighbours,
+    token_length_histogram,
+    packed_sequences,
+    sentencepiece_round_trip,
+)
