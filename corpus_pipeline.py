@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the source
-folder. All but the last return the columns of the documents. Null texts go in the first stage, and
-rows without a ``doc_id`` or with a repeated one in the second. Extra columns pass through, and an
-empty table stays empty.
+folder. All but the last return the columns of the documents, extra ones of any name included. Texts
+of any length are handled whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,29 +31,46 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no known language clearly prevails."""
+    """Drop documents without letters, and those in which no known language clearly prevails.
+
+    Null and empty texts go, and so does a tie. The model learns from the documents' own ``lang``;
+    a row where that is null is judged like any other. Repeated rows stay or go together.
+    """
     return docs.where(fit_languages(docs).identify("text")["score"] > MIN_LANGUAGE_SHARE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Null and empty texts are copies of nothing and stay. Here and in the later stages, rows without
+    a ``doc_id`` go, and of rows that share one only that with the greatest text stays.
+    """
     return NearCopies().deduplicate(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and drop documents of which nothing is left."""
+    """Cut passages that an earlier document has, and drop documents of which nothing is left.
+
+    Null and empty texts stay as they are. Of equal texts, that with the smallest id is earliest.
+    """
     cut = remove_repeats(docs, MIN_REPEAT_WORDS)
     remaining = cut.where("n_removed = 0 OR n_removed < n_words")
     return _with_length(unwrapped(remaining, text=F.col("text")))
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and generalise or remove the words that would give it away."""
+    """Replace personal data, and generalise or remove the words that would give it away.
+
+    Texts without personal data, null and empty ones among them, stay as they are.
+    """
     return _with_length(Sanitiser().sanitise(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and give each piece its place in a sequence of 2048 tokens."""
+    """Encode the documents and give each piece its place in a sequence of 2048 tokens.
+
+    A null or empty text is just its end token. Pieces of equal length go in the order of their ids.
+    """
     return Packer(BytePairs.load()).pack(docs)
 
 
