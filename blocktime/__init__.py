@@ -5,4 +5,11 @@ delay classifiers and ``sources`` reading and writing. ``plans`` and ``streaming
 into the batch and streaming jobs that ``python -m blocktime`` runs.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task code travels with the tasks, so executors need the dependencies but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,14 +11,13 @@ factors. One more column holds the intercept in its first row.
 
 import math
 import pickle
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
+from pyspark import RDD
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
@@ -29,9 +28,6 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.vectors import non_zero_entries
 
-# Tasks receive the functions below by value, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 INITIAL_SPREAD = 0.01
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8

@@ -5,10 +5,7 @@ scores are pooled on their own, and then their pools. The pools of n rows have d
 as rates, so there are no more than about n to the power 2/3 of them, and usually far fewer.
 """
 
-import sys
-
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +13,6 @@ from blocktime.operators.delay_rates import count_delays
 from blocktime.operators.joins import LookupTable, total_bytes
 from blocktime.operators.ordering import range_limits, with_range
 
-# Tasks receive the function below by value, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 POOL = "model_name string, score double, total_flights bigint, delayed_flights bigint"
 
 

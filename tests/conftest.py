@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -24,7 +25,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    session = build_session("blocktime tests", "local[*]", settings)
+    # Started elsewhere, Python workers cannot import this package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("blocktime tests", "local[*]", settings)
     yield session
     session.stop()
 
