@@ -3,10 +3,3 @@
 The operators take DataFrames; ``jobs`` applies each of them to a whole table. Nothing else in
 blocktime depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the tasks, so executors need the dependencies but not blocktime itself.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
