@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.llm.corpus import id_and_text, one_per_id, settle, unwrapped, whole_text, wrapped
-from blocktime.operators.joins import key_filter
 
 
 class Kind(NamedTuple):
@@ -197,7 +196,7 @@ class Sanitiser:
 
     def _disclosing(self, texts: DataFrame, mentions: DataFrame, near: DataFrame) -> DataFrame:
         """The pairs of an ``entity`` and a ``form`` that discloses too much of it."""
-        together = settle(
+        together = (
             near.withColumn("form", F.explode(F.array_compact(F.array("term", "stem"))))
             .groupBy("entity", "form", "digest")
             .agg(F.count_distinct("doc_id").alias("docs"))
@@ -206,8 +205,8 @@ class Sanitiser:
             .where(F.col("texts") >= self.min_texts)
         )
         terms = F.regexp_extract_all(F.lower("text"), F.lit(f"[{TERM_CHARACTERS}]++"), 0)
-        forms = texts.select(F.explode(_forms(terms)).alias("form"))
-        form_counts = key_filter(together, ["form"])(forms).groupBy("form").count()
+        forms = texts.select(F.explode(_forms(terms)).alias("form")).dropna()
+        form_counts = forms.groupBy("form").count()
         entity_counts = mentions.select("entity", "doc_id").distinct().groupBy("entity").count()
         documents = float(texts.count())
         information = F.log(documents / F.col("with_entity"))
