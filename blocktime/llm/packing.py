@@ -15,6 +15,7 @@ from blocktime.llm.arrays import Batches
 from blocktime.llm.byte_pairs import BytePairs
 from blocktime.llm.corpus import id_and_text, one_per_id
 from blocktime.llm.word_cache import SLICE_BYTES
+from blocktime.session import shuffle_partitions
 
 PART = "doc_id long, start long, doc_tokens long, ids binary"
 PIECE = """doc_id long, start long, length long, ids binary, doc_tokens long,
@@ -51,7 +52,8 @@ class Packer:
         pools = math.ceil(size / self.pool_bytes)
         return (
             texts.mapInArrow(self._encode, PART)
-            .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)))
+            .withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int"))
+            .repartitionById(min(pools, shuffle_partitions(docs.sparkSession)), "pool")
             .groupBy("pool")
             .applyInArrow(lambda pool: self._pack_pool(pool, pools), PIECE)
         )
