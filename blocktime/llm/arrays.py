@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Tasks work through this much text at a time, which bounds their temporary arrays.
-SLICE_BYTES = 2**20
+# Tasks work through this much text at a time, so their temporary arrays fit the processor's cache.
+SLICE_BYTES = 2**18
 
 Batches = Iterable[pa.RecordBatch]
 

@@ -23,7 +23,8 @@ LEXICON_WORDS, LEXICON_SIGHTINGS = 2000, 3
 CHAIN_WORDS = 256
 # Training splices fragments of up to this many words, each from a language drawn at random.
 FRAGMENT_WORDS, FRAGMENTS_PER_STEP, STEPS_PER_LANGUAGE = 48, 128, 30
-SLICE_BYTES = 2 * arrays.SLICE_BYTES
+# Features are computed once per distinct word of a slice, so large slices pay.
+SLICE_BYTES = 2 * 2**20
 
 
 class _Spellings(NamedTuple):

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from blocktime.llm import arrays
 
 # Looking words up costs time per call, so texts come in larger slices than elsewhere.
-SLICE_BYTES = 4 * arrays.SLICE_BYTES
+SLICE_BYTES = 4 * 2**20
 # The cache starts afresh when its words take more than this.
 CACHE_BYTES = 12 * 2**20
 # The last but one UTF-8 byte of every white space character beyond ASCII is one of these.

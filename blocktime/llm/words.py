@@ -13,6 +13,7 @@ SHORT_WORD_BYTES = 64
 LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 # 2**64 divided by the golden ratio, the base of the polynomial hash of a word sequence.
 BASE = 0x9E3779B97F4A7C15
+INVERSE_BASE = pow(BASE, -1, 2**64)
 
 
 class Words:
@@ -62,17 +63,19 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    @cached_property
+    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums of the hashes times rising powers of the base, and the powers' inverses."""
+        powers, inverses = (
+            np.cumprod(np.full(len(self), factor, np.uint64)) for factor in (BASE, INVERSE_BASE)
+        )
+        return np.append(np.uint64(0), np.cumsum(self.hashes * powers)), inverses
+
     def ngrams(self, size: int) -> np.ndarray:
         """For each word, a hash of the ``size`` words from there on, or of the rest of its text."""
-        padded = np.append(self.hashes, np.zeros(size, np.uint64))
-        grams = self.hashes.copy()
-        near_end = np.flatnonzero(self.remaining < size)
-        for ahead in range(1, size):
-            grams *= BASE
-            grams += padded[ahead : ahead + len(self)]
-            beyond = near_end[self.remaining[near_end] <= ahead]
-            grams[beyond] -= padded[beyond + ahead]
-        return mix(grams)
+        sums, inverses = self._polynomial
+        ends = np.arange(len(self)) + np.minimum(self.remaining, size)
+        return mix((sums[ends] - sums[:-1]) * inverses)
 
 
 class Windows:

@@ -6,8 +6,6 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.llm.arrays import SLICE_BYTES
-
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING_COLUMNS = (
     *"row spans repeats cut count label draw rank kind digest component partner".split(),
@@ -27,7 +25,7 @@ def edited(random: Random, words: list[str], edits: int) -> str:
 
 
 _STORY = " ".join(prose(Random(0), 60))
-_LONG = " ".join(prose(Random(1), SLICE_BYTES // 5, 5000))
+_LONG = " ".join(prose(Random(1), 200_000, 5000))
 
 ODD_TEXTS = {
     -(2**63): _STORY,
