@@ -10,6 +10,7 @@ Texts here have plain spaces where SentencePiece writes U+2581.
 
 import re
 from collections.abc import Mapping
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,6 +28,8 @@ SPACE_MARK = "▁"
 CODE_POINT_BITS = 21
 # A lattice is built for about this many characters at a time.
 LATTICE_CHARS = 2**18
+# A task remembers its answer for up to this many pairs of pieces; a prime.
+REMEMBERED_PAIRS = 1_000_003
 
 
 class Paths(NamedTuple):
@@ -77,10 +80,24 @@ class Merges:
         self._joins = pd.Index(list(joins), dtype=np.int64)
         self._join_scores = np.array([*joins.values(), -np.inf], np.float32)
 
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.full(REMEMBERED_PAIRS, -1), np.zeros(REMEMBERED_PAIRS, bool)
+
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether both pieces get built, side by side, before any merge across their border."""
+        known_pairs, answers = self._memory
+        pairs = left.astype(np.int64) * self._size + right
+        slots = pairs % REMEMBERED_PAIRS
+        apart, missing = answers[slots], np.flatnonzero(known_pairs[slots] != pairs)
+        if len(missing):
+            which, new = pd.factorize(pairs[missing])
+            apart[missing] = self._replay(new)[which]
+            known_pairs[slots[missing]], answers[slots[missing]] = pairs[missing], apart[missing]
+        return apart
+
+    def _replay(self, pairs: np.ndarray) -> np.ndarray:
         leftmost, rightmost, next_merge = (self._steps[name] for name in self._steps.dtype.names)
-        which, pairs = pd.factorize(left.astype(np.int64) * self._size + right)
         one, other = self._first_step[pairs // self._size], self._first_step[pairs % self._size]
         apart, pending = np.ones(len(pairs), bool), np.arange(len(pairs))
         while len(pending):
@@ -93,7 +110,7 @@ class Merges:
             going = ~crossed & (np.maximum(on_left, on_right) > -np.inf)
             one, other = (one + (on_left >= on_right))[going], (other + (on_left < on_right))[going]
             pending = pending[going]
-        return apart[which]
+        return apart
 
 
 class PieceModel:

@@ -170,20 +170,26 @@ class PieceCodec:
             yield pa.RecordBatch.from_pylist(rows)
 
     def _matrices(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """Each chunk's matrix, less the weight of its whole words, which every entry has."""
+        """Each chunk's matrix, less the weight of its whole words, which every entry has.
+
+        The equal chunks of a long run of one character share the work.
+        """
         for batch in arrays.text_slices(batches, SLICE_BYTES):
-            opens, closes, texts = batch["opens"].to_numpy(), [], []
+            distinct, which = {}, []
             for row in batch.select(["text", "opens", "closes"]).to_pylist():
-                text = row["text"]
-                shared = WHOLE_WORDS.search(text, row["opens"] + 1, row["closes"] + 1)
-                texts.append(text[: shared.start()] + text[shared.end() :] if shared else text)
-                closes.append(row["closes"] - len(text) + len(texts[-1]))
-            closes = np.array(closes)
-            for part in arrays.portions((opens + 1) * closes, LATTICE_CHARS):
-                matrices = self._transfers(texts[part], opens[part], closes[part])
-                yield batch[part].select(["doc_id", "chunk"]).append_column("matrix", matrices)
-
-    def _transfers(self, texts: list[str], opens: np.ndarray, closes: np.ndarray) -> pa.ListArray:
+                text, opens, closes = row.values()
+                if shared := WHOLE_WORDS.search(text, opens + 1, closes + 1):
+                    text = text[: shared.start()] + text[shared.end() :]
+                    closes -= len(shared[0])
+                which.append(distinct.setdefault((text, opens, closes), len(distinct)))
+            texts, opens, closes = zip(*distinct, strict=True)
+            opens, closes = np.array(opens), np.array(closes)
+            parts = arrays.portions((opens + 1) * closes, LATTICE_CHARS)
+            matrices = [self._transfers(texts[part], opens[part], closes[part]) for part in parts]
+            keys = batch.select(["doc_id", "chunk"])
+            yield keys.append_column("matrix", pa.concat_arrays(matrices).take(which))
+
+    def _transfers(self, texts: Sequence[str], opens: np.ndarray, closes: np.ndarray) -> pa.Array:
         """Run forward from each start of an entry piece, and read off each end of an exit piece."""
         chunk = arrays.owners(opens + 1)
         start = arrays.ranges(np.zeros_like(opens), opens + 1)
