@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.llm import shingles
@@ -21,6 +21,7 @@ from blocktime.llm.arrays import Batches
 from blocktime.llm.chosen_path import Forest
 from blocktime.llm.components import LINK, connected_components, link_portions, spanning_forest
 from blocktime.llm.corpus import id_and_text, one_per_id, settle
+from blocktime.llm.crowds import open_cells, trial_cells
 from blocktime.operators.joins import key_filter
 
 
@@ -122,8 +123,7 @@ class NearCopies:
         leaves, clusters = Forest(self.percent / 100, self.recall, self.leaf_size).grow(classes)
         cells = leaves = leaves.select(F.col("node").alias("cell"), "doc_id")
         if clusters:
-            block = F.pmod(F.xxhash64("node", "doc_id"), self._blocks(F.col("size")))
-            cells = cells.union(clusters.select(F.xxhash64("node", block), "doc_id"))
+            cells = cells.union(trial_cells(clusters, self.leaf_size))
         members = _cell_members(cells, classes.withColumn("component", F.col("doc_id")))
         proposed = settle(_candidates(members, self.percent, spanning=True))
 
@@ -137,42 +137,11 @@ class NearCopies:
         if not clusters and verdicts.where("NOT confirmed").isEmpty():
             return stars
 
-        cells = leaves.union(self._open_cells(clusters, stars)) if clusters else leaves
+        cells = leaves
+        if clusters:
+            placed = _with_component(clusters, stars)
+            cells = cells.union(open_cells(placed, sets, self.percent, self.leaf_size))
         members = _cell_members(cells, _with_component(only_suspects(classes), stars))
         verdicts = _confirm(_candidates(members, self.percent, spanning=False), sets, self.percent)
         further = settle(verdicts.where("confirmed").drop("confirmed"))
         return stars if further.isEmpty() else connected_components(stars.unionByName(further))
-
-    def _blocks(self, size: Column) -> Column:
-        return F.ceil(size / self.leaf_size)
-
-    def _open_cells(self, clusters: DataFrame, stars: DataFrame) -> DataFrame:
-        """Cells in which each cluster member outside its main component meets every other member.
-
-        Clusters with the same main component are pooled, and a pool is cut into blocks. A cell is
-        two blocks; those inside the main component are never paired with each other.
-        """
-        placed = settle(_with_component(clusters, stars))
-        shares = placed.groupBy("node", "component").count()
-        largest = F.max_by("component", F.struct("count", "component")).alias("main")
-        inside = (F.col("component") == F.col("main")).alias("inside")
-        pools = settle(
-            placed.join(settle(shares.groupBy("node").agg(largest)), "node")
-            .select("main", "doc_id", inside)
-            .distinct()
-        )
-        blocks = pools.groupBy("main").agg(
-            self._blocks(F.count_if("inside")).alias("core"),
-            self._blocks(F.count_if(~F.col("inside"))).alias("rest"),
-        )
-        draw = "xxhash64(doc_id)"
-        return (
-            pools.join(settle(blocks.where("rest > 0")), "main")
-            .selectExpr(
-                "main",
-                "doc_id",
-                f"if(inside, rest + pmod({draw}, core), pmod({draw}, rest)) AS own",
-                "explode(sequence(0, if(inside, rest, rest + core) - 1)) AS other",
-            )
-            .selectExpr("xxhash64(main, least(own, other), greatest(own, other)) AS cell", "doc_id")
-        )

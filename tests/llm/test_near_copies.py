@@ -1,9 +1,10 @@
-from itertools import pairwise
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from blocktime.llm import components, jobs, shingles
+from blocktime.llm import components, crowds, jobs, shingles
 from blocktime.llm.chosen_path import Forest
 from blocktime.llm.near_copies import NearCopies
 from blocktime.session import BROADCAST_BYTES
@@ -44,7 +45,9 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     }
 
 
-def test_crowds_of_copies_and_of_templates_lose_no_link(spark, configure):
+@pytest.mark.parametrize("rest_blocks", [0, 1000])
+def test_crowds_of_copies_and_of_templates_lose_no_link(spark, configure, monkeypatch, rest_blocks):
+    monkeypatch.setattr(crowds, "MAX_REST_BLOCKS", rest_blocks)
     random = Random(3)
     base, template = prose(random, 90), prose(random, 40)
     texts = [edited(random, base, random.randrange(12)) for _ in range(250)]
@@ -59,6 +62,33 @@ def test_crowds_of_copies_and_of_templates_lose_no_link(spark, configure):
     assert found == brute_force.near_copy_groups(texts, 2)
 
 
+def cells_of_one_cluster(spark, texts: dict[int, str]) -> dict[int, list[int]]:
+    """The cells of each document, if all are in one cluster and no link is known yet."""
+    sets = shingles.shingle_sets(documents(spark, texts), 1)
+    cells = crowds.open_cells(sets.selectExpr("0 node", "doc_id", "doc_id component"), sets, 80, 8)
+    return by_id(cells.groupBy("doc_id").agg(F.collect_list("cell").alias("cells")), "cells")
+
+
+def test_prefix_filtering_keeps_every_link_of_a_cluster(spark):
+    random = Random(8)
+    common, rare = prose(random, 30), prose(random, 100)
+    sets = [
+        {*random.sample(common, random.randint(24, 30)), *random.sample(rare, random.randint(0, 7))}
+        for _ in range(300)
+    ]
+    cells = cells_of_one_cluster(spark, dict(enumerate(map(" ".join, sets))))
+    for (one, own), (other, theirs) in combinations(enumerate(sets), 2):
+        if 100 * len(own & theirs) >= 80 * len(own | theirs):
+            assert not set(cells[one]).isdisjoint(cells[other])
+
+
+def test_pages_of_one_template_are_not_all_compared(spark):
+    random = Random(9)
+    template = prose(random, 80)
+    pages = {n: " ".join(template + prose(random, 12, 10**12)) for n in range(2000)}
+    assert cells_of_one_cluster(spark, {**pages, 2000: f"{pages[7]} more"}).keys() == {7, 2000}
+
+
 def test_pairs_at_the_threshold_reach_the_recall_in_small_nodes(spark):
     random, texts = Random(4), {}
     for pair in range(1500):
