@@ -1,5 +1,6 @@
 """Connected components of a graph of any size, given as ``(doc_id, partner)`` links."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,9 +81,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each round the tasks turn the links that they hold into stars, the stars of one node meet
     in one task, and every link skips ahead to its partner's partner, so even a long chain takes
     few rounds. A task passes on one link per node, however many it got, so a hub is no hot key.
+    The links are counted first, so they should be settled.
     """
+    # The more links a task sees together, the fewer rounds are needed.
+    tasks = max(1, math.ceil(links.count() / LINKS_IN_MEMORY))
     while True:
-        links = settle(_stars(_stars(links).repartition("doc_id")))
+        links = settle(_stars(_stars(links.coalesce(tasks)).repartition("doc_id")))
         ends = links.selectExpr("stack(2, doc_id, partner, partner, NULL) AS (partner, onward)")
         unfinished = settle(
             ends.groupBy("partner")
