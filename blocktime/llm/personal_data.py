@@ -32,6 +32,7 @@ class Kind(NamedTuple):
 LUHN_SUM = """aggregate(sequence(1, length(digits)), 0, (total, place) -> total + int(
     if(place % 2 = 1, substring(digits, -place, 1),
        translate(substring(digits, -place, 1), '0123456789', '0246813579'))))"""
+IS_CARD = f"if(length(digits) BETWEEN 14 AND 19, {LUHN_SUM} % 10 = 0, false)"
 
 # The look-behinds and possessive repeats change no match. They keep the search linear and the
 # stack flat on long runs of letters or digits.
@@ -47,14 +48,16 @@ KINDS = (
         "forall(split(value, '[.]'), part -> ifnull(try_cast(part AS int), 256) <= 255)",
         clue="0-9",
     ),
-    Kind(
-        "card",
-        r"[0-9](?:[ -]?[0-9])++",
-        f"if(length(digits) BETWEEN 14 AND 19, {LUHN_SUM} % 10 = 0, false)",
-        clue="0-9",
-    ),
+    Kind("card", r"[0-9](?:[ -]?[0-9])++", IS_CARD, clue="0-9"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "length(digits) BETWEEN 10 AND 15", clue="0-9"),
 )
+# Above, a card or phone number and a number right beside it are one match, which fails its check.
+# These patterns stop where the card or phone number does.
+ADJOINING_NUMBERS = (
+    Kind("number", r"(?<![0-9])[0-9]{14,19}+(?![0-9])", IS_CARD, clue="0-9"),
+    Kind("number", r"(?<![0-9])[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])", IS_CARD, clue="0-9"),
+    Kind("number", r"\+[0-9](?:[ ().-]{0,2}+[0-9]){9,14}?(?![0-9])", clue="0-9"),
+)
 
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # A generalised term keeps this many characters, followed by a star.
@@ -74,6 +77,14 @@ def _forms(terms: Column) -> Column:
     return F.array_distinct(F.flatten(both))
 
 
+def _uncovered(spans: DataFrame, from_rank: int) -> DataFrame:
+    """Add the ``reach`` of the earlier spans, and from a rank on drop the spans that they cover."""
+    earlier = Window.partitionBy("doc_id").orderBy("start", "rank")
+    reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    reached = spans.withColumn("reach", F.zeroifnull(reach))
+    return reached.where(f"rank < {from_rank} OR end > reach")
+
+
 def _rewritten(text: Column, spans: Column) -> Column:
     """The text with its spans replaced. In UTF-32 a part is cut without counting up to it."""
 
@@ -99,7 +110,8 @@ class Sanitiser:
     A term occurs together with an entity if it lies within ``context_chars`` characters of it, with
     no other match of that kind between them. The term is sanitised there if it discloses at least
     the share ``max_disclosure`` of the entity's information, and the two occur together in at least
-    ``min_texts`` different texts. A document without an entity is never changed.
+    ``min_texts`` different texts. A document without an entity is never changed. A match of one
+    of the ``fallbacks`` is an entity too, unless another entity covers it.
 
     A null text counts as empty. Rows without a ``doc_id`` are left out, and of rows that share one
     the greatest text counts. Other columns play no part; an empty table gives an empty result.
@@ -109,6 +121,7 @@ class Sanitiser:
     max_disclosure: float = 0.9
     context_chars: int = 64
     min_texts: int = 1
+    fallbacks: Sequence[Kind] = ADJOINING_NUMBERS
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Per document its ``spans``, by start and then by the order of the kinds.
@@ -129,6 +142,7 @@ class Sanitiser:
 
     def _mentions(self, texts: DataFrame) -> DataFrame:
         """Each entity with its place and the text ``before`` and ``after`` it."""
+        kinds = [*self.kinds, *self.fallbacks]
         searches = [
             F.struct(
                 F.lit(kind.name).alias("kind"),
@@ -136,9 +150,9 @@ class Sanitiser:
                 F.regexp_extract_all("text", F.lit(kind.pattern), 0).alias("matches"),
                 F.split("text", kind.pattern).alias("gaps"),
             )
-            for rank, kind in enumerate(self.kinds)
+            for rank, kind in enumerate(kinds)
         ]
-        clues = "".join(sorted({kind.clue for kind in self.kinds}))
+        clues = "".join(sorted({kind.clue for kind in kinds}))
         search = ("doc_id", "digest", "kind", "rank")
         # One character more than the context shows whether its outermost term is whole.
         margin = self.context_chars + 1
@@ -158,10 +172,11 @@ class Sanitiser:
                 f"left(col.next, {margin}) AS after",
             )
         )
-        end = F.sum("step").over(Window.partitionBy("doc_id", "kind").orderBy("pos")).cast("int")
-        checks = " ".join(f"WHEN {rank} THEN {kind.check}" for rank, kind in enumerate(self.kinds))
-        return (
-            candidates.withColumns({"end": end, "digits": F.regexp_replace("value", "[^0-9]", "")})
+        end = F.sum("step").over(Window.partitionBy("doc_id", "rank").orderBy("pos")).cast("int")
+        checks = " ".join(f"WHEN {rank} THEN {kind.check}" for rank, kind in enumerate(kinds))
+        checked = (
+            candidates.repartition("doc_id")
+            .withColumns({"end": end, "digits": F.regexp_replace("value", "[^0-9]", "")})
             .where(f"CASE rank {checks} END")
             .selectExpr(
                 *search,
@@ -172,6 +187,7 @@ class Sanitiser:
                 "after",
             )
         )
+        return _uncovered(checked, len(self.kinds)).drop("reach")
 
     def _neighbours(self, mentions: DataFrame) -> DataFrame:
         """Each whole ``word`` in the context of an entity, with its place and its two forms."""
@@ -225,6 +241,7 @@ class Sanitiser:
         disclosing = settle(self._disclosing(texts, mentions, near))
         unsafe_stems = disclosing.selectExpr("entity", "form AS stem", "true AS unsafe")
         generalised = F.col("stem").isNotNull() & F.col("unsafe").isNull()
+        term_rank = len(self.kinds) + len(self.fallbacks)
         terms = (
             near.join(disclosing.toDF("entity", "term"), ["entity", "term"], "semi")
             .join(unsafe_stems, ["entity", "stem"], "left")
@@ -233,22 +250,15 @@ class Sanitiser:
             .select(
                 "doc_id",
                 "start",
-                F.lit(len(self.kinds)).alias("rank"),
+                F.lit(term_rank).alias("rank"),
                 "end",
                 F.when(F.col("safe"), GENERALISED).otherwise(REMOVED).alias("kind"),
                 F.when(F.col("safe"), _stem(F.col("word"))).alias("replacement"),
             )
         )
-        earlier = Window.partitionBy("doc_id").orderBy("start", "rank")
-        reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+        entities = mentions.select("doc_id", "start", "rank", "end", "kind")
+        spans = _uncovered(entities.unionByName(terms, allowMissingColumns=True), term_rank)
         replacement = F.coalesce("replacement", F.format_string("[%s]", F.upper("kind")))
         span = F.struct("kind", "start", "end", replacement.alias("replacement"), "reach")
         in_order = F.sort_array(F.collect_list(F.struct("start", "rank", span.alias("span"))))
-        return settle(
-            mentions.select("doc_id", "start", "rank", "end", "kind")
-            .unionByName(terms, allowMissingColumns=True)
-            .withColumn("reach", F.zeroifnull(reach))
-            .where(f"rank < {len(self.kinds)} OR end > reach")
-            .groupBy("doc_id")
-            .agg(in_order["span"].alias("spans"))
-        )
+        return settle(spans.groupBy("doc_id").agg(in_order["span"].alias("spans")))

@@ -70,6 +70,21 @@ def test_overlapping_entities_are_all_replaced(spark):
     }
 
 
+def test_a_number_next_to_an_entity_does_not_hide_it(spark):
+    cases = {
+        "4111111111111111 5500000000000004": "[NUMBER] [NUMBER]",
+        "4111 1111 1111 1111 12/29": "[NUMBER] 12/29",
+        "in 2024 4111111111111111": "in 2024 [NUMBER]",
+        "+1 (202) 555-0143 192.168.10.20": "[NUMBER] [IP]",
+        "+1 (202) 555-0143 4111111111111111": "[NUMBER] [NUMBER]",
+        "4111111111111111 or +1 (202) 555-0143": "[CARD] or [PHONE]",
+    }
+    harmless = ["4111111111111112 4111111111111113", "4111111111111111" * 2, "+1 202 555"]
+    docs = documents(spark, enumerate([*cases, *harmless]))
+    wanted = dict(enumerate([*cases.values(), *harmless]))
+    assert by_id(ENTITIES_ONLY.sanitise(docs), "text") == wanted
+
+
 def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark, configure):
     # The address is in 2 of 32 documents: 4 bits. "ward" is in 4 of them and discloses 3 bits.
     texts = {n: f"the marker is near the gate {n}" for n in range(28)}
