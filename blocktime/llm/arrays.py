@@ -104,10 +104,15 @@ def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut into slices with about ``limit`` bytes of ``text``."""
+    """The batches, cut into slices with about ``limit`` bytes of ``text``.
+
+    A worker outlives its task, so at the end it gives back the memory that it has freed.
+    """
     for batch in batches:
         for part in portions(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[part]
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_function(

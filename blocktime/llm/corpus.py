@@ -9,9 +9,23 @@ from pyspark.sql import functions as F
 
 from blocktime.session import materialize, with_default
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH_BYTES = 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python a few megabytes at a time, unless the user has chosen a size.
+
+    The JVM and the worker each hold a batch several times over, outside the heap. Spark reads the
+    setting only when a result is computed, so it stays for the rest of the session.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SMALL_BATCH_BYTES)
+
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``embeddings`` of a source folder."""
+    """``documents``, ``labels`` or ``embeddings`` of a source folder, in small batches."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
