@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.llm.byte_pairs import BytePairs
-from blocktime.llm.corpus import read_table, unwrapped
+from blocktime.llm.corpus import read_table, unwrapped, use_small_batches
 from blocktime.llm.languages import fit_languages
 from blocktime.llm.near_copies import NearCopies
 from blocktime.llm.packing import Packer
@@ -36,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts go, and so does a tie. The model learns from the documents' own ``lang``;
     a row where that is null is judged like any other. Repeated rows stay or go together.
     """
+    use_small_batches(spark)
     return docs.where(fit_languages(docs).identify("text")["score"] > MIN_LANGUAGE_SHARE)
 
 
@@ -45,6 +46,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts are copies of nothing and stay. Here and in the later stages, rows without
     a ``doc_id`` go, and of rows that share one only that with the greatest text stays.
     """
+    use_small_batches(spark)
     return NearCopies().deduplicate(docs)
 
 
@@ -53,6 +55,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts stay as they are. Of equal texts, that with the smallest id is earliest.
     """
+    use_small_batches(spark)
     cut = remove_repeats(docs, MIN_REPEAT_WORDS)
     remaining = cut.where("n_removed = 0 OR n_removed < n_words")
     return _with_length(unwrapped(remaining, text=F.col("text")))
@@ -71,6 +74,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just its end token. Pieces of equal length go in the order of their ids.
     """
+    use_small_batches(spark)
     return Packer(BytePairs.load()).pack(docs)
 
 
