@@ -6,18 +6,14 @@ there. Two sets of similarity s follow a selected position into the same child w
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm import arrays
-from blocktime.llm.arrays import Batches
 from blocktime.llm.corpus import settle
 from blocktime.llm.shingles import SIGNATURE_LENGTH
 
@@ -39,24 +35,22 @@ class Nodes(NamedTuple):
 
 
 def _descend(frontier: DataFrame, branching: float) -> DataFrame:
-    """Follow each set from its ``nodes`` down one round of levels."""
-
-    def follow(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens = arrays.to_bytes(batch["signature"])[0].view("<u2").reshape(len(batch), -1)
-            nodes = batch["nodes"].flatten().to_numpy().view(np.uint64)
-            rows = arrays.owners(arrays.lengths_of(batch["nodes"]))
-            for _ in range(LEVELS_PER_ROUND):
-                selected = (branching + nodes / 2.0**64).astype(np.intp)
-                turn = arrays.ranges(np.ones_like(selected), selected).astype(np.uint64)
-                choice = arrays.mix(np.repeat(nodes, selected) + turn)
-                rows = np.repeat(rows, selected)
-                nodes = arrays.mix(choice + tokens[rows, choice % SIGNATURE_LENGTH])
-            ids = batch["doc_id"].take(rows)
-            yield pa.record_batch({"node": nodes.view(np.int64), "doc_id": ids})
-
-    needed = frontier.select("doc_id", "signature", "nodes")
-    return needed.mapInArrow(follow, "node long, doc_id long")
+    """Follow each set from its ``nodes`` down one round of levels.
+
+    A node's name is the hash of its path, and decides how many positions it selects and which.
+    """
+    extra, certain = math.modf(branching)
+    fewer, more = (F.lit(list(range(int(certain) + n))).cast("array<int>") for n in (0, 1))
+    turns = F.when(F.col("node") < int((extra - 0.5) * 2**64), more).otherwise(fewer)
+    token = F.expr(f"substring(signature, 2 * int(pmod(choice, {SIGNATURE_LENGTH})) + 1, 2)")
+    paths = frontier.select("doc_id", "signature", F.explode("nodes").alias("node"))
+    for _ in range(LEVELS_PER_ROUND):
+        paths = (
+            paths.withColumn("turn", F.explode(turns))
+            .withColumn("choice", F.xxhash64("node", "turn"))
+            .select("doc_id", "signature", F.xxhash64("choice", token).alias("node"))
+        )
+    return paths.select("node", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -91,9 +85,14 @@ class Forest:
 
     def _tightness(self, crowded: DataFrame, sketches: DataFrame) -> DataFrame:
         """Per node, whether its sets are on average too similar for branching to pay."""
-        agreement = " + ".join(f"pow(2 * avg(getbit(bits, {bit})) - 1, 2)" for bit in range(64))
-        tight = F.expr(agreement) / 64 * self.branching > LEAST_THINNING
-        return crowded.join(sketches, "doc_id").groupBy("node").agg(tight.alias("tight"))
+        ones = ", ".join(f"count_if(getbit(bits, {bit}) = 1)" for bit in range(64))
+        agreement = "aggregate(ones, 0D, (total, n) -> total + pow(2 * n / size - 1, 2)) / 64"
+        return (
+            crowded.join(sketches, "doc_id")
+            .groupBy("node", "size")
+            .agg(F.expr(f"array({ones}) AS ones"))
+            .select("node", (F.expr(agreement) * self.branching > LEAST_THINNING).alias("tight"))
+        )
 
     def grow(self, sketches: DataFrame) -> Nodes:
         """Branch all trees together until every node is small or tight."""
@@ -112,12 +111,14 @@ class Forest:
             crowded = placed.where(~small)
             tightness = settle(self._tightness(crowded, sketches))
             any_tight, all_tight = tightness.agg(F.bool_or("tight"), F.bool_and("tight")).first()
-            if any_tight:
-                clusters.append(settle(crowded.join(tightness.where("tight"), "node", "semi")))
             if all_tight:
+                clusters.append(crowded)
                 break
-            loose = crowded.join(tightness.where("NOT tight"), "node", "semi")
-            onward = loose.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+            if any_tight:
+                judged = settle(crowded.join(tightness, "node"))
+                clusters.append(judged.where("tight").drop("tight"))
+                crowded = judged.where("NOT tight")
+            onward = crowded.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
             frontier = settle(onward.join(sketches.select("doc_id", "signature"), "doc_id"))
         union = DataFrame.unionByName
         return Nodes(reduce(union, leaves), reduce(union, clusters) if clusters else None)

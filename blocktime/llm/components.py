@@ -75,6 +75,16 @@ def _stars(links: DataFrame) -> DataFrame:
     return links.sortWithinPartitions("doc_id", "partner").mapInArrow(contract, LINK)
 
 
+def _unfinished(stars: DataFrame) -> DataFrame:
+    """Each ``partner`` that has a link to a smaller node, ``onward``, and another link besides."""
+    ends = stars.selectExpr("stack(2, doc_id, partner, partner, NULL) AS (partner, onward)")
+    return (
+        ends.groupBy("partner")
+        .agg(F.min("onward").alias("onward"), F.count("*").alias("links"))
+        .where("onward IS NOT NULL AND links > 1")
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Link every node straight to the smallest node of its component, which itself has no row.
 
@@ -85,16 +95,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     # The more links a task sees together, the fewer rounds are needed.
     tasks = max(1, math.ceil(links.count() / LINKS_IN_MEMORY))
-    while True:
-        links = settle(_stars(_stars(links.coalesce(tasks)).repartition("doc_id")))
-        ends = links.selectExpr("stack(2, doc_id, partner, partner, NULL) AS (partner, onward)")
-        unfinished = settle(
-            ends.groupBy("partner")
-            .agg(F.min("onward").alias("onward"), F.count("*").alias("links"))
-            .where("onward IS NOT NULL AND links > 1")
-        )
-        if unfinished.isEmpty():
-            return links
-        links = links.join(unfinished, "partner", "left").select(
+    stars = settle(_stars(links.coalesce(tasks)))
+    while not (unfinished := settle(_unfinished(stars))).isEmpty():
+        links = stars.join(unfinished, "partner", "left").select(
             "doc_id", F.coalesce("onward", "partner").alias("partner")
         )
+        stars = settle(_stars(_stars(links.coalesce(tasks)).repartition("doc_id")))
+    return stars

@@ -39,8 +39,9 @@ def _cell_members(cells: DataFrame, classes: DataFrame) -> DataFrame:
     rosters = cells.groupBy("cell").agg(F.sort_array(F.collect_list("doc_id")).alias("roster"))
     seats = (
         rosters.select("roster", F.xxhash64("roster").alias("cell"))
-        .distinct()
         .select("cell", F.explode("roster").alias("doc_id"))
+        .repartition("doc_id")
+        .distinct()
     )
     member = F.struct("n_shingles", "doc_id", "component", "bitmap")
     return (
