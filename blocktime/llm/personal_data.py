@@ -4,7 +4,7 @@ Patterns find the protected entities. A word near an entity is then judged as in
 "C-sanitized: a privacy model for document redaction and sanitization" (2016). With shares of all
 documents as probabilities, an entity holds log(1 / p(entity)) of information, and a term discloses
 log(p(entity, term) / (p(entity) p(term))) of it. A term that discloses too much is generalised to
-its first letters, or removed if even those disclose too much.
+its first letters, or removed if even those disclose too much, wherever the document has it.
 """
 
 from collections.abc import Sequence
@@ -66,6 +66,16 @@ STEM_LENGTH = 3
 GENERALISED, REMOVED = "generalised", "removed"
 
 
+def _steps(text: str) -> Column:
+    """A text up to its last word, cut after every word."""
+    return F.regexp_extract_all(text, F.lit(f"\\G[^{TERM_CHARACTERS}]*+[{TERM_CHARACTERS}]++"), 0)
+
+
+def _word(step: str) -> Column:
+    """The word with which one of those steps ends."""
+    return F.regexp_replace(step, f"^[^{TERM_CHARACTERS}]+", "")
+
+
 def _stem(term: Column) -> Column:
     """The generalised form of a term; null if the term is too short to have one."""
     return F.when(F.length(term) > STEM_LENGTH, F.concat(term.substr(1, STEM_LENGTH), F.lit("*")))
@@ -77,6 +87,26 @@ def _forms(terms: Column) -> Column:
     return F.array_distinct(F.flatten(both))
 
 
+def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each ``doc_id`` and ``term``, every such ``word`` of the whole text, with its place.
+
+    A sieve of 64 bits for each document keeps most of its other words out of the shuffle.
+    """
+    bit = F.expr("shiftleft(1L, pmod(hash(term), 64))")
+    sieves = terms.groupBy("doc_id").agg(F.bit_or(bit).alias("sieve"))
+    end = F.sum(F.length("col")).over(Window.partitionBy("doc_id").orderBy("pos")).cast("int")
+    return (
+        texts.join(sieves, "doc_id")
+        .repartition("doc_id")
+        .select("doc_id", "sieve", F.posexplode(_steps("text")))
+        .select("doc_id", "sieve", _word("col").alias("word"), end.alias("end"))
+        .withColumns({"term": F.lower("word"), "start": F.col("end") - F.length("word")})
+        .where(bit.bitwiseAND(F.col("sieve")) != 0)
+        .drop("sieve")
+        .join(terms, ["doc_id", "term"])
+    )
+
+
 def _uncovered(spans: DataFrame, from_rank: int) -> DataFrame:
     """Add the ``reach`` of the earlier spans, and from a rank on drop the spans that they cover."""
     earlier = Window.partitionBy("doc_id").orderBy("start", "rank")
@@ -108,10 +138,10 @@ class Sanitiser:
     """Finds the entities of ``kinds`` and the terms that disclose them.
 
     A term occurs together with an entity if it lies within ``context_chars`` characters of it, with
-    no other match of that kind between them. The term is sanitised there if it discloses at least
-    the share ``max_disclosure`` of the entity's information, and the two occur together in at least
-    ``min_texts`` different texts. A document without an entity is never changed. A match of one
-    of the ``fallbacks`` is an entity too, unless another entity covers it.
+    no other match of that kind between them. The term is sanitised throughout that document if it
+    discloses at least the share ``max_disclosure`` of the entity's information, and the two occur
+    together in at least ``min_texts`` different texts. A document without an entity is never
+    changed. A match of one of the ``fallbacks`` is an entity too, unless another entity covers it.
 
     A null text counts as empty. Rows without a ``doc_id`` are left out, and of rows that share one
     the greatest text counts. Other columns play no part; an empty table gives an empty result.
@@ -140,6 +170,11 @@ class Sanitiser:
         rewritten = _rewritten(whole_text("row.text"), F.col("spans"))
         return unwrapped(joined, text=F.nvl2("spans", rewritten, "row.text"))
 
+    def _with_clues(self, texts: DataFrame) -> DataFrame:
+        """The texts that can hold an entity at all."""
+        clues = "".join(sorted({kind.clue for kind in (*self.kinds, *self.fallbacks)}))
+        return texts.where(F.col("text").rlike(f"[{clues}]"))
+
     def _mentions(self, texts: DataFrame) -> DataFrame:
         """Each entity with its place and the text ``before`` and ``after`` it."""
         kinds = [*self.kinds, *self.fallbacks]
@@ -152,12 +187,11 @@ class Sanitiser:
             )
             for rank, kind in enumerate(kinds)
         ]
-        clues = "".join(sorted({kind.clue for kind in kinds}))
         search = ("doc_id", "digest", "kind", "rank")
         # One character more than the context shows whether its outermost term is whole.
         margin = self.context_chars + 1
         candidates = (
-            texts.where(F.col("text").rlike(f"[{clues}]"))
+            self._with_clues(texts)
             .withColumn("digest", F.xxhash64("text"))
             .select("doc_id", "digest", F.inline(F.array(*searches)))
             .withColumn("next", F.expr("slice(gaps, 2, size(matches))"))
@@ -190,10 +224,9 @@ class Sanitiser:
         return _uncovered(checked, len(self.kinds)).drop("reach")
 
     def _neighbours(self, mentions: DataFrame) -> DataFrame:
-        """Each whole ``word`` in the context of an entity, with its place and its two forms."""
+        """Each whole word in the context of an entity, as a ``term`` and as its ``stem``."""
         mention = ("doc_id", "digest", "entity")
-        steps = F.lit(f"[^{TERM_CHARACTERS}]*+[{TERM_CHARACTERS}]++")
-        word = F.regexp_replace("col", f"^[^{TERM_CHARACTERS}]+", "")
+        word = _word("col")
         end = F.expr("origin + length(array_join(slice(steps, 1, pos + 1), ''))")
         return (
             mentions.selectExpr(
@@ -202,12 +235,12 @@ class Sanitiser:
                 f"end + {self.context_chars} AS highest",
                 "stack(2, start - length(before), before, end, after) AS (origin, context)",
             )
-            .withColumn("steps", F.regexp_extract_all("context", steps, 0))
+            .withColumn("steps", _steps("context"))
             .select("*", F.posexplode("steps"))
             .withColumns({"word": word, "start": end - F.length(word), "end": end})
             .where("start >= lowest AND end <= highest")
             .withColumns({"term": F.lower("word"), "stem": _stem(F.lower("word"))})
-            .select(*mention, "word", "start", "end", "term", "stem")
+            .select(*mention, "term", "stem")
         )
 
     def _disclosing(self, texts: DataFrame, mentions: DataFrame, near: DataFrame) -> DataFrame:
@@ -242,19 +275,19 @@ class Sanitiser:
         unsafe_stems = disclosing.selectExpr("entity", "form AS stem", "true AS unsafe")
         generalised = F.col("stem").isNotNull() & F.col("unsafe").isNull()
         term_rank = len(self.kinds) + len(self.fallbacks)
-        terms = (
+        verdicts = settle(
             near.join(disclosing.toDF("entity", "term"), ["entity", "term"], "semi")
             .join(unsafe_stems, ["entity", "stem"], "left")
-            .groupBy("doc_id", "start", "end", "word")
+            .groupBy("doc_id", "term")
             .agg(F.bool_and(generalised).alias("safe"))
-            .select(
-                "doc_id",
-                "start",
-                F.lit(term_rank).alias("rank"),
-                "end",
-                F.when(F.col("safe"), GENERALISED).otherwise(REMOVED).alias("kind"),
-                F.when(F.col("safe"), _stem(F.col("word"))).alias("replacement"),
-            )
+        )
+        terms = _occurrences(self._with_clues(texts), verdicts).select(
+            "doc_id",
+            "start",
+            F.lit(term_rank).alias("rank"),
+            "end",
+            F.when(F.col("safe"), GENERALISED).otherwise(REMOVED).alias("kind"),
+            F.when(F.col("safe"), _stem(F.col("word"))).alias("replacement"),
         )
         entities = mentions.select("doc_id", "start", "rank", "end", "kind")
         spans = _uncovered(entities.unionByName(terms, allowMissingColumns=True), term_rank)

@@ -103,6 +103,18 @@ def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark, conf
     assert changed(min_texts=3) == {"the Marlowe ward: [EMAIL], Quux"}
 
 
+def test_a_disclosing_term_is_sanitised_throughout_its_document(spark):
+    far = " 😀 and the" * 20_000
+    texts = {n: f"the marker and the gate {n}" for n in range(30)}
+    texts[30] = f"MARLOWE{far} Marlowe, marlowe@example.org, Quux{far} (quux) marlowes marlowe"
+    # Elsewhere the term stays: there is no entity that it could give away.
+    texts[31] = "Marlowe"
+    found = by_id(Sanitiser(max_disclosure=0.75).sanitise(documents(spark, texts)), "text")
+    wanted = "MAR*~ Mar*, [EMAIL], [REMOVED]~ ([REMOVED]) marlowes mar*"
+    assert found.pop(30).replace(far, "~") == wanted
+    assert found == {doc_id: text for doc_id, text in texts.items() if doc_id != 30}
+
+
 def test_further_kinds_can_be_protected(spark):
     texts = {1: "takes zorbitol for moonpox", 2: "takes tea for breakfast"}
     sanitiser = Sanitiser([*KINDS, Kind("illness", r"\bmoonpox\b")])
