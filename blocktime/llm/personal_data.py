@@ -1,6 +1,6 @@
 """Finding personal data, and the words around it that would give it away. No Python runs in tasks.
 
-Patterns find the protected entities. A word near an entity is then judged as in Sánchez and Batet,
+Patterns find the protected entities. Each word of their texts is judged as in Sánchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization" (2016). With shares of all
 documents as probabilities, an entity holds log(1 / p(entity)) of information, and a term discloses
 log(p(entity, term) / (p(entity) p(term))) of it. A term that discloses too much is generalised to
@@ -81,12 +81,27 @@ def _stem(term: Column) -> Column:
     return F.when(F.length(term) > STEM_LENGTH, F.concat(term.substr(1, STEM_LENGTH), F.lit("*")))
 
 
-def _forms(terms: Column) -> Column:
-    """The distinct terms and generalised terms of an array of terms."""
-    both = F.transform(F.array_distinct(terms), lambda term: F.array(term, _stem(term)))
+def _forms(text: str) -> Column:
+    """The distinct terms and generalised terms of a whole text."""
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(f"[{TERM_CHARACTERS}]++"), 0))
+    both = F.transform(F.transform(words, F.lower), lambda term: F.array(term, _stem(term)))
     return F.array_distinct(F.flatten(both))
 
 
+def _holders(mentions: DataFrame) -> DataFrame:
+    """Each document's distinct entities, and how many documents have them, ``with_entity``.
+
+    The same terms disclose all entities that are in just the same documents, so these become one
+    ``entity``. A long list of addresses is thus not paired with its words address by address.
+    """
+    held = settle(mentions.select("doc_id", "digest", "entity").distinct())
+    alike = held.groupBy("entity").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("documents"), F.count("*").alias("with_entity")
+    )
+    joined = held.join(settle(alike), "entity")
+    return joined.selectExpr("doc_id", "digest", "documents AS entity", "with_entity").distinct()
+
+
 def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """For each ``doc_id`` and ``term``, every such ``word`` of the whole text, with its place.
 
@@ -137,11 +152,11 @@ def _rewritten(text: Column, spans: Column) -> Column:
 class Sanitiser:
     """Finds the entities of ``kinds`` and the terms that disclose them.
 
-    A term occurs together with an entity if it lies within ``context_chars`` characters of it, with
-    no other match of that kind between them. The term is sanitised throughout that document if it
+    A term occurs together with an entity if one document has both, however far apart. If it
     discloses at least the share ``max_disclosure`` of the entity's information, and the two occur
-    together in at least ``min_texts`` different texts. A document without an entity is never
-    changed. A match of one of the ``fallbacks`` is an entity too, unless another entity covers it.
+    together in at least ``min_texts`` different texts, it is sanitised throughout every document
+    that has both. A document without an entity is never changed. A match of one of the
+    ``fallbacks`` is an entity too, unless another entity covers it.
 
     A null text counts as empty. Rows without a ``doc_id`` are left out, and of rows that share one
     the greatest text counts. Other columns play no part; an empty table gives an empty result.
@@ -149,7 +164,6 @@ class Sanitiser:
 
     kinds: Sequence[Kind] = KINDS
     max_disclosure: float = 0.9
-    context_chars: int = 64
     min_texts: int = 1
     fallbacks: Sequence[Kind] = ADJOINING_NUMBERS
 
@@ -176,7 +190,7 @@ class Sanitiser:
         return texts.where(F.col("text").rlike(f"[{clues}]"))
 
     def _mentions(self, texts: DataFrame) -> DataFrame:
-        """Each entity with its place and the text ``before`` and ``after`` it."""
+        """Each entity with its place and the ``digest`` of its text."""
         kinds = [*self.kinds, *self.fallbacks]
         searches = [
             F.struct(
@@ -188,22 +202,17 @@ class Sanitiser:
             for rank, kind in enumerate(kinds)
         ]
         search = ("doc_id", "digest", "kind", "rank")
-        # One character more than the context shows whether its outermost term is whole.
-        margin = self.context_chars + 1
         candidates = (
             self._with_clues(texts)
             .withColumn("digest", F.xxhash64("text"))
             .select("doc_id", "digest", F.inline(F.array(*searches)))
-            .withColumn("next", F.expr("slice(gaps, 2, size(matches))"))
-            .select(*search, F.posexplode(F.arrays_zip("matches", "gaps", "next")))
+            .select(*search, F.posexplode(F.arrays_zip("matches", "gaps")))
             .where("col.matches IS NOT NULL")
             .selectExpr(
                 *search,
                 "pos",
                 "col.matches AS value",
                 "length(col.gaps) + length(col.matches) AS step",
-                f"right(col.gaps, {margin}) AS before",
-                f"left(col.next, {margin}) AS after",
             )
         )
         end = F.sum("step").over(Window.partitionBy("doc_id", "rank").orderBy("pos")).cast("int")
@@ -217,80 +226,74 @@ class Sanitiser:
                 "xxhash64(kind, lower(value)) AS entity",
                 "end - length(value) AS start",
                 "end",
-                "before",
-                "after",
             )
         )
         return _uncovered(checked, len(self.kinds)).drop("reach")
 
-    def _neighbours(self, mentions: DataFrame) -> DataFrame:
-        """Each whole word in the context of an entity, as a ``term`` and as its ``stem``."""
-        mention = ("doc_id", "digest", "entity")
-        word = _word("col")
-        end = F.expr("origin + length(array_join(slice(steps, 1, pos + 1), ''))")
-        return (
-            mentions.selectExpr(
-                *mention,
-                f"start - {self.context_chars} AS lowest",
-                f"end + {self.context_chars} AS highest",
-                "stack(2, start - length(before), before, end, after) AS (origin, context)",
-            )
-            .withColumn("steps", _steps("context"))
-            .select("*", F.posexplode("steps"))
-            .withColumns({"word": word, "start": end - F.length(word), "end": end})
-            .where("start >= lowest AND end <= highest")
-            .withColumns({"term": F.lower("word"), "stem": _stem(F.lower("word"))})
-            .select(*mention, "term", "stem")
-        )
+    def _discloses(self, with_both: str, documents: int) -> Column:
+        """Whether a form says too much of an entity, if so many of the documents have both."""
+        information = F.log(float(documents) / F.col("with_entity"))
+        disclosed = information + F.log(F.col(with_both) / F.col("with_form"))
+        above_chance = F.col(with_both) / F.col("with_form") > F.col("with_entity") / documents
+        return above_chance & (disclosed >= self.max_disclosure * information)
+
+    def _suspects(self, texts: DataFrame, holders: DataFrame, documents: int) -> DataFrame:
+        """Per document, each ``entity`` with each ``form`` that is rare enough to disclose it.
 
-    def _disclosing(self, texts: DataFrame, mentions: DataFrame, near: DataFrame) -> DataFrame:
-        """The pairs of an ``entity`` and a ``form`` that discloses too much of it."""
-        together = (
-            near.withColumn("form", F.explode(F.array_compact(F.array("term", "stem"))))
-            .groupBy("entity", "form", "digest")
-            .agg(F.count_distinct("doc_id").alias("docs"))
-            .groupBy("entity", "form")
-            .agg(F.sum("docs").alias("with_both"), F.count("*").alias("texts"))
-            .where(F.col("texts") >= self.min_texts)
+        A form discloses most if all documents of the entity have it. One that would be harmless
+        even then is left out, which changes no verdict.
+        """
+        form = F.explode(_forms("text")).alias("form")
+        form_counts = texts.select(form).dropna().groupBy("form").count().toDF("form", "with_form")
+        forms = settle(
+            self._with_clues(texts)
+            .join(holders.select("doc_id"), "doc_id", "semi")
+            .select("doc_id", form)
+            .join(settle(form_counts), "form")
         )
-        terms = F.regexp_extract_all(F.lower("text"), F.lit(f"[{TERM_CHARACTERS}]++"), 0)
-        forms = texts.select(F.explode(_forms(terms)).alias("form")).dropna()
-        form_counts = forms.groupBy("form").count()
-        entity_counts = mentions.select("entity", "doc_id").distinct().groupBy("entity").count()
-        documents = float(texts.count())
-        information = F.log(documents / F.col("with_entity"))
-        disclosed = information + F.log(F.col("with_both") / F.col("with_form"))
-        return (
-            together.join(settle(form_counts.toDF("form", "with_form")), "form")
-            .join(settle(entity_counts.toDF("entity", "with_entity")), "entity")
-            .where((disclosed > 0) & (disclosed >= self.max_disclosure * information))
+        return forms.join(holders, "doc_id").where(self._discloses("with_entity", documents))
+
+    def _disclosing(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
+        """Per ``doc_id``, each ``form`` that discloses too much of one of its entities."""
+        documents = texts.count()
+        suspects = settle(self._suspects(texts, settle(_holders(mentions)), documents))
+        pairs = settle(
+            suspects.groupBy("entity", "form", "with_entity", "with_form")
+            .agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("texts"))
+            .where((F.col("texts") >= self.min_texts) & self._discloses("with_both", documents))
             .select("entity", "form")
         )
+        return suspects.join(pairs, ["entity", "form"], "semi").select("doc_id", "form").distinct()
 
     def _spans(self, texts: DataFrame) -> DataFrame:
         """The ``spans`` of the documents that have any."""
         mentions = settle(self._mentions(texts))
-        near = self._neighbours(mentions)
-        disclosing = settle(self._disclosing(texts, mentions, near))
-        unsafe_stems = disclosing.selectExpr("entity", "form AS stem", "true AS unsafe")
-        generalised = F.col("stem").isNotNull() & F.col("unsafe").isNull()
+        disclosing = settle(self._disclosing(texts, mentions))
+        unsafe_stems = disclosing.selectExpr("doc_id", "form AS stem", "true AS unsafe")
         term_rank = len(self.kinds) + len(self.fallbacks)
         verdicts = settle(
-            near.join(disclosing.toDF("entity", "term"), ["entity", "term"], "semi")
-            .join(unsafe_stems, ["entity", "stem"], "left")
-            .groupBy("doc_id", "term")
-            .agg(F.bool_and(generalised).alias("safe"))
+            disclosing.where(~F.col("form").endswith("*"))
+            .select("doc_id", F.col("form").alias("term"), _stem(F.col("form")).alias("stem"))
+            .join(unsafe_stems, ["doc_id", "stem"], "left")
+            .selectExpr("doc_id", "term", "stem IS NOT NULL AND unsafe IS NULL AS safe")
         )
         terms = _occurrences(self._with_clues(texts), verdicts).select(
             "doc_id",
             "start",
             F.lit(term_rank).alias("rank"),
             "end",
-            F.when(F.col("safe"), GENERALISED).otherwise(REMOVED).alias("kind"),
-            F.when(F.col("safe"), _stem(F.col("word"))).alias("replacement"),
+            F.when(F.col("safe"), _stem(F.col("word"))).alias("stem"),
         )
         entities = mentions.select("doc_id", "start", "rank", "end", "kind")
-        spans = _uncovered(entities.unionByName(terms, allowMissingColumns=True), term_rank)
+        # The stem of a word that runs into an entity could show a part of that entity.
+        following = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start", "rank"))
+        apart = (F.col("reach") <= F.col("start")) & (F.col("end") <= F.coalesce(following, "end"))
+        term_kind = F.nvl2("replacement", F.lit(GENERALISED), F.lit(REMOVED))
+        spans = (
+            _uncovered(entities.unionByName(terms, allowMissingColumns=True), term_rank)
+            .withColumn("replacement", F.when(apart, F.col("stem")))
+            .withColumn("kind", F.coalesce("kind", term_kind))
+        )
         replacement = F.coalesce("replacement", F.format_string("[%s]", F.upper("kind")))
         span = F.struct("kind", "start", "end", replacement.alias("replacement"), "reach")
         in_order = F.sort_array(F.collect_list(F.struct("start", "rank", span.alias("span"))))

@@ -1,6 +1,9 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import re
+from collections import defaultdict
 from hashlib import sha256
+from math import log
 from random import Random
 
 from blocktime.llm import jobs, personal_data
@@ -99,22 +102,88 @@ def test_terms_are_kept_generalised_or_removed_by_what_they_disclose(spark, conf
 
     assert changed(max_disclosure=0.76) == {"the Mar* ward: [EMAIL], [REMOVED]"}
     assert changed(max_disclosure=0.74) == {"the Mar* [REMOVED]: [EMAIL], [REMOVED]"}
-    assert changed(context_chars=13) == {"the Marlowe ward: [EMAIL], [REMOVED]"}
+    assert changed() == {"the Mar* ward: [EMAIL], [REMOVED]"}
     assert changed(min_texts=3) == {"the Marlowe ward: [EMAIL], Quux"}
 
 
 def test_a_disclosing_term_is_sanitised_throughout_its_document(spark):
     far = " 😀 and the" * 20_000
-    texts = {n: f"the marker and the gate {n}" for n in range(30)}
+    texts = {n: f"the marker and the marlowean gate {n}" for n in range(30)}
     texts[30] = f"MARLOWE{far} Marlowe, marlowe@example.org, Quux{far} (quux) marlowes marlowe"
+    texts[30] += " marlowean"
     # Elsewhere the term stays: there is no entity that it could give away.
     texts[31] = "Marlowe"
     found = by_id(Sanitiser(max_disclosure=0.75).sanitise(documents(spark, texts)), "text")
-    wanted = "MAR*~ Mar*, [EMAIL], [REMOVED]~ ([REMOVED]) marlowes mar*"
+    wanted = "MAR*~ Mar*, [EMAIL], [REMOVED]~ ([REMOVED]) mar* mar* marlowean"
     assert found.pop(30).replace(far, "~") == wanted
     assert found == {doc_id: text for doc_id, text in texts.items() if doc_id != 30}
 
 
+def sanitised_among_others(spark, texts: list[str]) -> list[str]:
+    """The texts as sanitised among 200 harmless ones. ``~`` stands for a long, harmless passage."""
+    far = " and the" * 100 + " "
+    others = ["dear all and the marker 4110 x41a"] * 200
+    docs = documents(spark, enumerate([text.replace("~", far) for text in texts] + others))
+    found = by_id(Sanitiser().sanitise(docs), "text")
+    return [found[doc_id].replace(far, "~") for doc_id in range(len(texts))]
+
+
+def test_terms_are_judged_however_far_from_the_entity(spark):
+    cases = {
+        # Never near its address.
+        "Marlowe~kim@example.org": "Mar*~[EMAIL]",
+        # Near it in too few of its documents to disclose it by those alone.
+        "Quux lee@example.org": "[REMOVED] [EMAIL]",
+        "Quux~lee@example.org": "[REMOVED]~[EMAIL]",
+        "lee@example.org~Quux": "[EMAIL]~[REMOVED]",
+        # Near it in all of its documents but one.
+        "Zorb sam@example.org": "[REMOVED] [EMAIL]",
+        "sam@example.org Zorb": "[EMAIL] [REMOVED]",
+        "dear Zorb~sam@example.org": "dear [REMOVED]~[EMAIL]",
+    }
+    assert sanitised_among_others(spark, list(cases)) == list(cases.values())
+
+
+def test_a_stem_never_shows_a_part_of_an_entity(spark):
+    texts = ["4111111111111111x", "x4111111111111111"]
+    assert sanitised_among_others(spark, texts) == ["[CARD][REMOVED]", "[REMOVED][CARD]"]
+
+
+def test_disclosing_terms_are_those_of_the_plain_formula(spark):
+    random, texts = Random(2), {}
+    for doc_id in range(300):
+        topic = int(random.expovariate(0.1))
+        words = [f"w{topic + random.randrange(2)}{'x' * random.randrange(4)}" for _ in range(6)]
+        words += [f"m{topic + n}@example.org" for n in range(random.randrange(3))] + ["the"] * 60
+        texts[doc_id] = " ".join(random.sample(words, len(words)))
+    with_form, with_entity = defaultdict(set), defaultdict(set)
+    for doc_id, text in texts.items():
+        for term in re.findall(r"\w+", text):
+            for form in (term, f"{term[:3]}*" if len(term) > 3 else term):
+                with_form[form].add(doc_id)
+        for _, start, end in brute_force.entity_spans(text):
+            with_entity[text[start:end]].add(doc_id)
+
+    def discloses(form: str, doc_id: int) -> bool:
+        return any(
+            log(len(texts) * len(docs & with_form[form]) / len(docs) / len(with_form[form]))
+            >= 0.7 * log(len(texts) / len(docs))
+            for docs in with_entity.values()
+            if doc_id in docs
+        )
+
+    wanted = {
+        (doc_id, "removed" if removed else "generalised", *word.span())
+        for doc_id, text in texts.items()
+        for word in re.finditer(r"\S+", text)
+        if "@" not in word[0] and discloses(word[0], doc_id)
+        for removed in [len(word[0]) <= 3 or discloses(f"{word[0][:3]}*", doc_id)]
+    }
+    assert {span[1] for span in wanted} == {"removed", "generalised"}
+    found = by_id(Sanitiser(max_disclosure=0.7).find(documents(spark, texts)), "spans")
+    assert {(n, *span[:3]) for n in found for span in found[n] if span.kind != "email"} == wanted
+
+
 def test_further_kinds_can_be_protected(spark):
     texts = {1: "takes zorbitol for moonpox", 2: "takes tea for breakfast"}
     sanitiser = Sanitiser([*KINDS, Kind("illness", r"\bmoonpox\b")])
