@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from blocktime.llm import arrays
 from blocktime.llm.arrays import Batches
-from blocktime.llm.corpus import whole_text
+from blocktime.llm.corpus import settle, whole_text
 from blocktime.llm.words import Windows, Words
+from blocktime.operators.joins import broadcast_if_small
 
 BUCKETS = 2**17
 # Both multinomials are smoothed by the share that this many sightings have in the trusted text,
@@ -43,10 +44,21 @@ def _count_features(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"bucket": np.arange(BUCKETS), "count": counts}).filter(counts > 0)
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only texts that share their digest have to be compared."""
+    texts = docs.select(whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
+    shared = texts.groupBy("digest").count().where("count > 1").select("digest")
+    shared = broadcast_if_small(settle(shared))
+    copied = texts.join(shared, "digest", "semi").select("text").distinct()
+    return texts.join(shared, "digest", "anti").select("text").union(copied)
+
+
 def feature_counts(docs: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all texts. Every task sends one row per bucket at most."""
-    texts = docs.select(whole_text().alias("text"))
-    partial = texts.mapInArrow(_count_features, "bucket long, count long")
+    """How often each bucket occurs in the distinct texts. A task sends one row per bucket at most.
+
+    Copies count once, or a much copied text would make all others look rare and lift their ratios.
+    """
+    partial = _distinct_texts(docs).mapInArrow(_count_features, "bucket long, count long")
     totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(BUCKETS, np.int64)
     counts[totals["bucket"].to_numpy()] = totals["count"].to_numpy()

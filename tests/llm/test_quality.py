@@ -117,3 +117,13 @@ def test_the_log_ratio_follows_its_definition(spark):
     for doc_id, own in grams.items():
         wanted = sum(map(log_ratio, own)) / len(own)
         assert (found[doc_id].log_ratio, found[doc_id].kept) == (pytest.approx(wanted), wanted >= 0)
+
+
+def test_copies_of_a_text_do_not_shift_the_log_ratios(spark):
+    texts = {1: "a b a c", 2: "a b", 3: "z z z z z a", 4: "c y"}
+    docs = documents(spark, texts)
+    copies = {n: texts[1] if n < 0 else texts[4] for n in range(-20, 200)}
+    crowded = documents(spark, copies | texts)
+    wanted = log_ratios(docs.where("doc_id <= 2"), docs)
+    assert wanted.any()
+    assert (log_ratios(crowded.where("doc_id <= 2 AND doc_id != 0"), crowded) == wanted).all()
