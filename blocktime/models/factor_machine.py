@@ -11,22 +11,20 @@ factors. One more column holds the intercept in its first row.
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasMaxIter, HasSeed, HasStepSize, HasTol, HasWeightCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.vectors import non_zero_entries
+from blocktime.models.blocks import BlockModel, Vectors, pad
 
 INITIAL_SPREAD = 0.01
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
@@ -40,23 +38,7 @@ MIN_ROWS_PER_TASK = 15_000
 MAX_REPORTING_TASKS = 32
 
 
-class _Vectors(NamedTuple):
-    """Sparse vectors, one per column, padded with zeros to the same number of entries."""
-
-    slots: np.ndarray
-    values: np.ndarray
-
-
-def _pad(slots: pa.ListArray, values: pa.ListArray) -> _Vectors:
-    lengths = slots.value_lengths().to_numpy()
-    filled = np.arange(lengths.max()) < lengths[:, None]
-    padded = _Vectors(np.zeros(filled.T.shape, np.int32), np.zeros(filled.T.shape))
-    padded.slots.T[filled] = slots.flatten().to_numpy()
-    padded.values.T[filled] = values.flatten().to_numpy()
-    return padded
-
-
-def _forward(vectors: _Vectors, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _forward(vectors: Vectors, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's delay probability, and what each of its terms is multiplied with."""
     terms = coefficients.take(vectors.slots, axis=1) * vectors.values
     sums = terms.sum(axis=1, keepdims=True)
@@ -71,7 +53,7 @@ def _gradient(coefficients: np.ndarray, blocks: Iterable[bytes]) -> Iterator[np.
     """The gradient of one partition's weighted logistic loss."""
     gradient = np.zeros(coefficients.shape)
     for slots, values, labels, weights in map(pickle.loads, blocks):
-        vectors = _Vectors(slots, values)
+        vectors = Vectors(slots, values)
         probability, partners = _forward(vectors, coefficients)
         error = weights * (probability - labels)
         partners *= vectors.values * error
@@ -86,7 +68,7 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), ROWS_PER_BLOCK):
             slots, values, labels, weights = batch.slice(start, ROWS_PER_BLOCK).columns
-            block = (*_pad(slots, values), labels.to_numpy(), weights.to_numpy())
+            block = (*pad(slots, values), labels.to_numpy(), weights.to_numpy())
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
@@ -141,8 +123,8 @@ class FactorMachine(Estimator, HasMaxIter, HasSeed, HasStepSize, HasTol, HasWeig
         return coefficients
 
 
-class FactorMachineModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``probability``, the vector (on time, delayed), like Spark's own classifiers."""
+class FactorMachineModel(BlockModel):
+    """A fitted factorization machine."""
 
     coefficients = Param(Params._dummy(), "coefficients", "the matrix, as a list of its rows")
 
@@ -150,16 +132,6 @@ class FactorMachineModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._set(coefficients=coefficients)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def _scorer(self) -> Callable[[Vectors], np.ndarray]:
         coefficients = np.array(self.getOrDefault(self.coefficients))
-
-        @F.arrow_udf("double")
-        def delay_probability(slots: pa.Array, values: pa.Array) -> pa.Array:
-            return pa.array(_forward(_pad(slots, values), coefficients)[0])
-
-        _, slots, values = non_zero_entries("features")
-        return (
-            dataset.withColumn("probability", delay_probability(slots, values))
-            .withColumn("probability", F.expr("array(1 - probability, probability)"))
-            .withColumn("probability", array_to_vector(F.col("probability")))
-        )
+        return lambda vectors: _forward(vectors, coefficients)[0]

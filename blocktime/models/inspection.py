@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.draws import ticket
 from blocktime.models.training import FLIGHTS, DelayModel, merge_examples
+from blocktime.models.trees import SparseBoostingModel
 from blocktime.operators.curves import ScoreCurve
 from blocktime.operators.ordering import number_rows
 from blocktime.session import materialize
@@ -42,7 +43,9 @@ def metrics_by_tree_count(model: DelayModel, examples: DataFrame, by: str) -> Da
     """
     rows = model.encoder.transform(examples).where("is_known")
     contributions = []
-    if model.classifier is not None:
+    if isinstance(model.classifier, SparseBoostingModel):
+        contributions = model.classifier.contributions()
+    elif model.classifier is not None:
         weighted_trees = zip(model.classifier.trees, model.classifier.treeWeights)
         for number, (tree, weight) in enumerate(weighted_trees):
             rows = tree.setPredictionCol(f"tree_{number}").transform(rows)
