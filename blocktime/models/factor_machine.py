@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.vectors import non_zero_entries
-from blocktime.models.blocks import BlockModel, Vectors, pad
+from blocktime.models.blocks import BlockModel, Vectors, add_up, pad
 
 INITIAL_SPREAD = 0.01
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
@@ -34,8 +34,6 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 ROWS_PER_BLOCK = 2048
 # With fewer rows, starting a task takes longer than its arithmetic.
 MIN_ROWS_PER_TASK = 15_000
-# Beyond this many tasks, executors add up gradients among themselves before reporting them.
-MAX_REPORTING_TASKS = 32
 
 
 def _forward(vectors: Vectors, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +72,8 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _total_gradient(blocks: RDD, coefficients: np.ndarray) -> np.ndarray:
     """One pass over the cached blocks. As an RDD they are not planned and converted every time."""
-    depth = 1 if blocks.getNumPartitions() <= MAX_REPORTING_TASKS else 2
-    return blocks.mapPartitions(partial(_gradient, coefficients)).treeReduce(np.add, depth)
+    [total] = add_up(blocks.mapPartitions(partial(_gradient, coefficients)), sum).collect()
+    return total
 
 
 def _norm(matrix: np.ndarray) -> float:

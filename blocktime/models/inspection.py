@@ -1,18 +1,22 @@
 """Looking inside trained models."""
 
+import math
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.draws import ticket
 from blocktime.models.training import FLIGHTS, DelayModel, merge_examples
 from blocktime.models.trees import SparseBoostingModel
 from blocktime.operators.curves import ScoreCurve
-from blocktime.operators.ordering import number_rows
 from blocktime.session import materialize
 from blocktime.sources.literals import literal_table
 
+# A task sorts about this many flights and merges their variants, whatever the size of the table.
+SHUFFLED_FLIGHTS_PER_TASK = 100_000
+
 
 def linear_weights(model: DelayModel) -> DataFrame:
     """A linear model's weight for each category level and each number, and its intercept.
@@ -61,26 +65,49 @@ def metrics_by_tree_count(model: DelayModel, examples: DataFrame, by: str) -> Da
     return metrics.selectExpr(by, "tree + 1 AS trees", "log_loss", "auc")
 
 
+def _with_next_in_ring(drawn: DataFrame, columns: Sequence[str], tasks: int) -> DataFrame:
+    """Add ``next``, the columns of the row with the next ``ticket``; the last row gets the first.
+
+    Tickets are uniform, so each task takes an equal ``arc`` of their range. The first row of an
+    arc is also a guest at the end of the one before it.
+    """
+    arc = F.expr(f"int(shiftright((shiftright(ticket, 32) + {2**31}) * {tasks}, 32))")
+    seated = drawn.withColumns({"arc": arc, "is_guest": F.lit(False)})
+    firsts = sorted(seated.groupBy("arc").min("ticket").collect())
+    hosts = [(first, firsts[number - 1].arc) for number, (_, first) in enumerate(firsts)]
+    invited = literal_table(drawn.sparkSession, hosts, "ticket bigint, arc int")
+    guests = drawn.join(F.broadcast(invited), "ticket").withColumn("is_guest", F.lit(True))
+    along_arc = Window.partitionBy("arc").orderBy("is_guest", "ticket", *columns, "is_delayed")
+    return (
+        seated.unionByName(guests)
+        .repartitionById(tasks, "arc")
+        .withColumn("next", F.lead(F.struct(*columns)).over(along_arc))
+        .where("NOT is_guest")
+    )
+
+
 def permutation_importance(model: DelayModel, flights: DataFrame) -> DataFrame:
     """Per feature, the AUC that is lost when its values are shuffled among the scorable flights.
 
     The flights are put in a ring in random order, and each takes the value of the next. One ring
-    serves all features, so the flights are sorted and joined once. Without both classes among the
-    flights, or without a model, there are no rows.
+    serves all features, so the flights are sorted once. Without both classes among the flights, or
+    without a model, there are no rows.
     """
     columns, dictionary = model.encoder.feature_set.columns, model.encoder.dictionary
     known = dictionary.index(flights).where(dictionary.all_known())
-    drawn = known.select(*columns, "is_delayed", ticket("permutation").alias("ticket"))
-    ring = number_rows(drawn, ["ticket"], "seat")
-    size = ring.count()
-    seat_before = F.pmod(F.col("seat") - 2, F.lit(max(size, 1))) + 1
-    neighbours = ring.select(seat_before.alias("seat"), F.struct(*columns).alias("next"))
+    drawn = materialize(known.select(*columns, "is_delayed", ticket("permutation").alias("ticket")))
+    size = drawn.count()
+    tasks = max(math.ceil(size / SHUFFLED_FLIGHTS_PER_TASK), 1)
     variants = [
         F.struct(F.lit(mixed).alias("mixed"), *[f"next.{n}" if n == mixed else n for n in columns])
         for mixed in ("", *columns)
     ]
-    rows = ring.join(neighbours, "seat").select("is_delayed", F.inline(F.array(*variants)))
-    scored = materialize(model.score(merge_examples(rows, ["mixed", *columns])))
+    ring, keys = _with_next_in_ring(drawn, columns, tasks), ["mixed", *columns]
+    rows = ring.select("arc", "is_delayed", F.inline(F.array(*variants)))
+    per_arc = merge_examples(rows, ["arc", *keys])
+    scoring_tasks = max(tasks, flights.sparkSession.sparkContext.defaultParallelism)
+    examples = merge_examples(per_arc.repartition(scoring_tasks, *keys), keys, FLIGHTS)
+    scored = materialize(model.score(examples).select("mixed", "is_delayed", FLIGHTS, "score"))
     curve = ScoreCurve.exact(scored, ["mixed"], flights_per_row=FLIGHTS)
     auc = dict(curve.area().select("mixed", "auc").dropna().collect())
     return literal_table(

@@ -53,7 +53,8 @@ def export_flights_csv(spark: SparkSession, source: str, output: str | None = No
     """Write all flights as monthly CSV files, and return what can be read back from those.
 
     The files go to a new folder under ``monthly_csv``, which is reported. Rows that CSV cannot
-    carry go to ``set_aside``. The job fails unless every other row is read back.
+    carry go to ``set_aside``. The job fails unless every other row is read back. The files are
+    parsed once, into the table ``read_back``, which is both counted and returned.
     """
     out = Output(spark, output)
     flights, seen = read_flights(spark, source), Observation()
@@ -65,7 +66,8 @@ def export_flights_csv(spark: SparkSession, source: str, output: str | None = No
     folder = out.table("monthly_csv").replace_with(write)
 
     types = {field.name: field.dataType for field in flights.schema}
-    read_back = csv_records.records(read_csv_files(spark, folder), types).drop("line_id")
+    records = csv_records.records(read_csv_files(spark, folder), types)
+    read_back = out.write("read_back", records.drop("line_id"))
     rows = {**seen.get, "set_aside": set_aside.count(), "read_back": read_back.count()}
     out.report(csv_folder=folder, rows=rows)
     if rows["read_back"] != rows["written"]:

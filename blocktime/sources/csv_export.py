@@ -12,7 +12,7 @@ WRITE_OPTIONS = {
 }
 # Per type, the values that a line of CSV cannot carry.
 UNFIT = {
-    "string": r"{} RLIKE '[\r\n]'",
+    "string": r"contains({0}, '\r') OR contains({0}, '\n')",
     "double": "abs({}) = double('inf')",
     "date": "{} NOT BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'",
 }

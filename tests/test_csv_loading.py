@@ -179,3 +179,34 @@ def test_parsing_code_is_short_enough_to_be_compiled(spark, configure, small_sou
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="No flights found"):
         reports.delay_by_hour(spark, str(tmp_path))
+
+
+def test_export_parses_its_files_only_once(spark, tmp_path, out):
+    write_table(tmp_path, "flights", numbered([{}] * 3))
+    read_back = ingest.export_flights_csv(spark, str(tmp_path), out.folder)
+    for file in Path(out.figures()["csv_folder"]).rglob("*.csv"):
+        file.write_text("")
+    assert_matches_sql(read_back, "export_flights_csv", tmp_path)
+
+
+def test_lines_read_in_batches_equal_those_read_field_by_field(spark, tmp_path):
+    spellings = {
+        "fl_date": ["2023-01-31", "2024-02-29", "2023-02-29", "2023-04-31", "1500-03-01", ""],
+        "airline": ["A", '"A, ""B"""', '""', " é\\", "\ufeffNA", 'a"b', '"a"b', "\0", "\udcff", ""],
+        "crs_dep_time": ["7", "-0", "0012", "2147483648", "+1", '"3"', "0x1", ""],
+        "distance": ["-0.0", "0.30000000000000004", "1.0E-7", "12", "NaN", "1e999", " 1", "1d", ""],
+        "other": ["x", '"y,z"', "y,z", ""],
+    }
+    random = Random(5)
+    for count in (1, 2, 3, 4, 5):
+        names = random.sample(list(spellings), count)
+        rows = [[random.choice(spellings[name]) for name in names] for _ in range(1500)]
+        text = "\n".join(map(",".join, [names, *rows, names]))
+        (tmp_path / f"{count}.csv").write_bytes(text.encode(errors="surrogateescape"))
+    deliveries = read_csv_files(spark, str(tmp_path))
+    wanted = [row for row in csv_records.parse(deliveries).collect() if row.status == "loaded"]
+    found = csv_records.records(deliveries)
+    assert len(wanted) > 1500
+    assert sorted(repr(list(row)) for row in found.collect()) == sorted(
+        repr([row[name] for name in found.columns]) for row in wanted
+    )

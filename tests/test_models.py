@@ -7,6 +7,7 @@ from pyspark.ml.classification import FMClassifier, GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
+from blocktime.functions.draws import ticket
 from blocktime.models import factor_machine as factoring
 from blocktime.models import inspection
 from blocktime.models.backtest import backtest
@@ -209,6 +210,20 @@ def test_shuffling_a_feature_costs_what_the_model_drew_from_it(flights):
     assert inspection.permutation_importance(model, flights.where("is_delayed = 1")).isEmpty()
 
 
+@pytest.mark.parametrize(("size", "per_task"), [(3000, 500), (24, 1)])
+def test_the_ring_is_cut_into_small_tasks_and_stays_whole(flights, monkeypatch, size, per_task):
+    model = TrainingSet.from_flights(flights, features.TREE).fit(boosted_trees(trees=1, depth=1))
+    tested = flights.where(f"flight_id % {3000 // size} = 0")
+    spy = mock.Mock(wraps=inspection.merge_examples)
+    monkeypatch.setattr(inspection, "merge_examples", spy)
+    monkeypatch.setattr(inspection, "SHUFFLED_FLIGHTS_PER_TASK", per_task)
+    found = inspection.permutation_importance(model, tested).where("feature = 'origin'").first()
+    assert spy.call_args_list[0].args[0].rdd.getNumPartitions() == size // per_task
+    ring = model.score(tested).orderBy(ticket("permutation")).toPandas()
+    wanted = pairwise_auc(ring.is_delayed, ring.score.shift(-1, fill_value=ring.score[0]))
+    assert (found.scored_rows, found.shuffled_auc) == (size, pytest.approx(wanted, abs=1e-12))
+
+
 def test_a_quarter_is_scored_from_earlier_quarters_alone(flights):
     # The first quarter has no delays, and the last has a new airline and reversed outcomes.
     dated = flights.selectExpr(

@@ -2,18 +2,20 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.models import blocks, inspection, trees
-from blocktime.models.learners import boosted_trees
+from blocktime.models.learners import boosted_trees, factor_machine, random_forest
 from blocktime.models.splits import BINS_PER_SLOT, Bins
 from blocktime.models.store import load_model, save_model
 from blocktime.models.training import DelayModel, TrainingSet, merge_examples
 from blocktime.operators.features import FeatureSet
+from blocktime.plans.modelling import compare_models_balanced
 from blocktime.session import materialize
-from tests.helpers import pairwise_auc
+from tests.helpers import numbered, pairwise_auc, write_table
 
 MIXED = FeatureSet(("origin",), ("dep_hour", "distance"))
 ROUTES = FeatureSet(("route",), ("distance",))
@@ -66,7 +68,9 @@ def test_many_values_get_bins_of_equal_weight(spark):
     assert list(np.bincount(found[0, 1:])) == [200] * 16 + [100] * 16
 
 
-@pytest.mark.parametrize("learner", [boosted_trees(11, 1)], ids=lambda learner: learner.name)
+@pytest.mark.parametrize(
+    "learner", [boosted_trees(11, 1), random_forest(3, 2)], ids=lambda learner: learner.name
+)
 def test_trees_are_the_same_from_many_tasks_and_when_stored(flights, out, monkeypatch, learner):
     monkeypatch.setattr("blocktime.models.training.MIN_VALUES_PER_TASK", 2000)
     training = TrainingSet.from_flights(flights, MIXED)
@@ -94,3 +98,42 @@ def test_metrics_by_tree_count_work_on_one_hot_trees(flights):
     loss = -np.log(np.where(rows.is_delayed, rows.score, 1 - rows.score)).mean()
     measured = staged.where("trees = 2").select("log_loss", "auc").first()
     assert measured == pytest.approx((loss, pairwise_auc(rows.is_delayed, rows.score)))
+
+
+def test_the_driver_gets_one_gradient_per_iteration_from_any_number_of_tasks(flights, monkeypatch):
+    monkeypatch.setattr("blocktime.models.training.MIN_VALUES_PER_TASK", 2000)
+    monkeypatch.setattr("blocktime.models.factor_machine.MIN_ROWS_PER_TASK", 1)
+    training = TrainingSet.from_flights(flights, MIXED)
+    assert training.vectors.rdd.getNumPartitions() == 3
+    collect, received = RDD.collect, []
+
+    def note(rows: RDD) -> list:
+        received.append(collect(rows))
+        return received[-1]
+
+    monkeypatch.setattr(RDD, "collect", note)
+    training.fit(factor_machine(step=0.05, iterations=2))
+    assert list(map(len, received)) == [1, 1]
+
+
+def test_the_forest_resamples_a_billion_flights_without_listing_them(spark, monkeypatch):
+    examples = spark.range(2).selectExpr(
+        *("id AS flight_id", "'R' AS route", "500D AS distance", "int(id) AS is_delayed"),
+        "IF(id = 1, 200000000L, 800000000L) AS flights",
+    )
+    monkeypatch.delattr(TrainingSet, "_single_flights")
+    model = TrainingSet.from_examples(examples, ROUTES).fit(random_forest(400, 2))
+    rates = [tree.means[0] for tree in model.classifier._arrays()[1]]
+    assert np.std(rates) == pytest.approx(np.sqrt(0.2 * 0.8 / 1e9), rel=0.15)
+    assert scores(model, examples) == pytest.approx([0.2, 0.2], abs=1e-5)
+
+
+@pytest.mark.training
+def test_the_balanced_comparison_learns_from_merged_examples_alone(spark, tmp_path, monkeypatch):
+    records = [{"airline": "Late", "arr_delay": 60.0}, {"airline": "Early", "arr_delay": 0.0}]
+    write_table(tmp_path, "flights", numbered(records * 100))
+    monkeypatch.delattr(TrainingSet, "_single_flights")
+    rows = compare_models_balanced(spark, str(tmp_path)).toPandas()
+    assert (rows.forest_score.notna() == (rows.role == "test")).all()
+    tested = rows[rows.role == "test"]
+    assert pairwise_auc(tested.is_delayed, tested.forest_score) == 1
