@@ -1,5 +1,7 @@
 """The learners for one-hot vectors. All flights here are made up for the tests."""
 
+from glob import glob
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -8,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.models import blocks, inspection, trees
-from blocktime.models.learners import boosted_trees, factor_machine, random_forest
+from blocktime.models.learners import Learner, boosted_trees, factor_machine, random_forest
 from blocktime.models.splits import BINS_PER_SLOT, Bins
 from blocktime.models.store import load_model, save_model
 from blocktime.models.training import DelayModel, TrainingSet, merge_examples
@@ -82,6 +84,27 @@ def test_trees_are_the_same_from_many_tasks_and_when_stored(flights, out, monkey
     assert list(scores(load_model(out.spark, out.path("model")), flights)) == list(wanted)
 
 
+def shuffles_on_disk(spark) -> set[str]:
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    found = [glob(f"{folder}/*/shuffle_*.data") for folder in disk.localDirsString()]
+    return {path.split("_")[-3] for paths in found for path in paths}
+
+
+def shuffles_left_by(learner: Learner, flights: DataFrame, monkeypatch) -> int:
+    monkeypatch.setattr("blocktime.models.training.MIN_VALUES_PER_TASK", 2000)
+    training = TrainingSet.from_flights(flights, MIXED)
+    assert training.vectors.rdd.getNumPartitions() == 3
+    before = shuffles_on_disk(flights.sparkSession)
+    training.fit(learner)
+    return len(shuffles_on_disk(flights.sparkSession) - before)
+
+
+def test_grown_levels_leave_no_shuffle_files(flights, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_ROWS_PER_TASK", 1)
+    # Only the few shuffles that find the bins may remain, and none of the 24 levels.
+    assert shuffles_left_by(boosted_trees(8, 3), flights, monkeypatch) < 10
+
+
 def test_vectors_without_entries_give_a_single_leaf(spark):
     flights = spark.range(4).selectExpr(
         "id AS flight_id", "'R' AS route", "0D AS distance", "int(id = 0) AS is_delayed"
