@@ -6,17 +6,19 @@ iteration no longer grows with the length of the history. Model, logistic loss,
 and full-batch Adam steps are the usual ones.
 
 The coefficients are a matrix with a column per vector position: its linear weight, then its
-factors. One more column holds the intercept in its first row.
+factors. One more column holds the intercept in its first row. The matrix grows with the number of
+categories, so it stays on the executors while it is fitted, and the driver receives it once.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasMaxIter, HasSeed, HasStepSize, HasTol, HasWeightCol
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.vectors import non_zero_entries
 from blocktime.models.blocks import BlockModel, Vectors, add_up, pad
+from blocktime.session import shared_folder
 
 INITIAL_SPREAD = 0.01
 # Adam's decay rates and its guard against division by zero (Kingma and Ba, 2015).
@@ -34,6 +37,8 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 ROWS_PER_BLOCK = 2048
 # With fewer rows, starting a task takes longer than its arithmetic.
 MIN_ROWS_PER_TASK = 15_000
+# A lost executor costs at most this many steps, and only their shuffle files are kept.
+STEPS_PER_CHECKPOINT = 10
 
 
 def _forward(vectors: Vectors, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,14 +75,51 @@ def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
-def _total_gradient(blocks: RDD, coefficients: np.ndarray) -> np.ndarray:
+def _norm(matrix: np.ndarray) -> float:
+    return math.sqrt(np.square(matrix).sum())
+
+
+def _total_gradient(partitions: RDD, state: RDD) -> RDD:
     """One pass over the cached blocks. As an RDD they are not planned and converted every time."""
-    [total] = add_up(blocks.mapPartitions(partial(_gradient, coefficients)), sum).collect()
-    return total
 
+    def share(pair: tuple) -> Iterator[np.ndarray]:
+        blocks, (coefficients, *_) = pair
+        return _gradient(coefficients, blocks)
 
-def _norm(matrix: np.ndarray) -> float:
-    return math.sqrt(np.square(matrix).sum())
+    return add_up(partitions.cartesian(state).flatMap(share), sum)
+
+
+def _first_state(shape: tuple[int, int], seed: int) -> tuple:
+    """A state holds the coefficients, Adam's two moments, and whether the descent is over."""
+    coefficients = np.random.default_rng(seed).normal(0, INITIAL_SPREAD, shape)
+    coefficients[0] = coefficients[:, -1] = 0
+    return coefficients, np.zeros(shape), np.zeros(shape), False
+
+
+def _final_coefficients(state: tuple) -> np.ndarray | None:
+    coefficients, *_, is_over = state
+    return coefficients if is_over else None
+
+
+class _Adam(NamedTuple):
+    """The settings of a descent."""
+
+    steps: int
+    step_size: float
+    tolerance: float
+    total_weight: float
+
+    def advance(self, step: int, pair: tuple) -> tuple:
+        """The next state, from a state and its total gradient."""
+        (coefficients, mean, square, _), total = pair
+        gradient = total / self.total_weight
+        mean = mean + (1 - BETA_1) * (gradient - mean)
+        square = square + (1 - BETA_2) * (gradient**2 - square)
+        scale = np.sqrt(square / (1 - BETA_2**step)) + EPSILON
+        change = self.step_size * mean / (1 - BETA_1**step) / scale
+        coefficients = coefficients - change
+        has_converged = _norm(change) < self.tolerance * max(_norm(coefficients), 1)
+        return coefficients, mean, square, has_converged or step == self.steps
 
 
 class FactorMachine(Estimator, HasMaxIter, HasSeed, HasStepSize, HasTol, HasWeightCol):
@@ -98,26 +140,37 @@ class FactorMachine(Estimator, HasMaxIter, HasSeed, HasStepSize, HasTol, HasWeig
             F.count("*"), F.max("vector_size"), F.sum(self.getWeightCol())
         ).first()
         tasks = rows.drop("vector_size").coalesce(max(count // MIN_ROWS_PER_TASK, 1))
-        blocks = tasks.mapInArrow(_blocks, "block binary").rdd.keys().cache()
+        partitions = tasks.mapInArrow(_blocks, "block binary").rdd.keys().glom()
+        shared_folder(dataset.sparkSession)
         try:
-            return FactorMachineModel(self._descend(blocks, size, weight).tolist())
+            partitions.persist(StorageLevel.MEMORY_AND_DISK)
+            return FactorMachineModel(self._descend(partitions, size, weight).tolist())
         finally:
-            blocks.unpersist()
+            partitions.unpersist()
 
-    def _descend(self, blocks: RDD, vector_size: int, total_weight: float) -> np.ndarray:
+    def _descend(self, partitions: RDD, vector_size: int, total_weight: float) -> np.ndarray:
         shape = (self.getOrDefault(self.factorSize) + 1, vector_size + 1)
-        coefficients = np.random.default_rng(self.getSeed()).normal(0, INITIAL_SPREAD, shape)
-        coefficients[0] = coefficients[:, -1] = 0
-        mean, square = np.zeros(shape), np.zeros(shape)
-        for step in range(1, self.getMaxIter() + 1):
-            gradient = _total_gradient(blocks, coefficients) / total_weight
-            mean += (1 - BETA_1) * (gradient - mean)
-            square += (1 - BETA_2) * (gradient**2 - square)
-            scale = np.sqrt(square / (1 - BETA_2**step)) + EPSILON
-            change = self.getStepSize() * mean / (1 - BETA_1**step) / scale
-            coefficients = coefficients - change
-            if _norm(change) < self.getTol() * max(_norm(coefficients), 1):
-                break
+        adam = _Adam(self.getMaxIter(), self.getStepSize(), self.getTol(), total_weight)
+        if adam.steps < 1:
+            return _first_state(shape, self.getSeed())[0]
+        seeds = partitions.context.parallelize([self.getSeed()], 1)
+        earlier = state = seeds.map(partial(_first_state, shape))
+        try:
+            for step in range(1, adam.steps + 1):
+                total = _total_gradient(partitions, state)
+                earlier, state = state, state.cartesian(total).map(partial(adam.advance, step))
+                state.persist(StorageLevel.MEMORY_AND_DISK)
+                if step % STEPS_PER_CHECKPOINT == 0:
+                    state.checkpoint()
+                [coefficients] = state.map(_final_coefficients).collect()
+                earlier.unpersist()
+                if step % STEPS_PER_CHECKPOINT == 0 or coefficients is not None:
+                    total.cleanShuffleDependencies()
+                if coefficients is not None:
+                    break
+        finally:
+            earlier.unpersist()
+            state.unpersist()
         return coefficients
 
 

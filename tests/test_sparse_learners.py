@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.models import blocks, inspection, trees
+from blocktime.models.factor_machine import FactorMachine
 from blocktime.models.learners import Learner, boosted_trees, factor_machine, random_forest
 from blocktime.models.splits import BINS_PER_SLOT, Bins
 from blocktime.models.store import load_model, save_model
@@ -139,6 +140,32 @@ def test_the_driver_gets_one_gradient_per_iteration_from_any_number_of_tasks(fli
     assert list(map(len, received)) == [1, 1]
 
 
+def test_the_driver_gets_the_coefficients_once_however_long_the_descent(flights, monkeypatch):
+    training = TrainingSet.from_flights(flights, MIXED)
+    collect, received = RDD.collect, []
+
+    def note(rows: RDD) -> list:
+        received.append(collect(rows))
+        return received[-1]
+
+    monkeypatch.setattr(RDD, "collect", note)
+    model = training.fit(factor_machine(step=0.05, iterations=12)).classifier
+    matrices = [answer.tolist() for [answer] in received if answer is not None]
+    assert matrices == [model.getOrDefault(model.coefficients)]
+
+
+def test_the_descent_ends_at_the_step_that_converges(flights):
+    vectors = TrainingSet.from_flights(flights, MIXED).vectors
+    converged, cut = FactorMachine(tol=10.0).fit(vectors), FactorMachine(maxIter=1).fit(vectors)
+    assert converged.getOrDefault("coefficients") == cut.getOrDefault("coefficients")
+
+
+def test_the_descent_leaves_no_shuffle_files(flights, monkeypatch):
+    monkeypatch.setattr("blocktime.models.factor_machine.MIN_ROWS_PER_TASK", 1)
+    # Only the shuffle that counts the examples may remain.
+    assert shuffles_left_by(factor_machine(step=0.05, iterations=13), flights, monkeypatch) <= 1
+
+
 def test_the_forest_resamples_a_billion_flights_without_listing_them(spark, monkeypatch):
     examples = spark.range(2).selectExpr(
         *("id AS flight_id", "'R' AS route", "500D AS distance", "int(id) AS is_delayed"),
