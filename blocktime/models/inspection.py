@@ -1,20 +1,28 @@
 """Looking inside trained models."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.draws import ticket
+from blocktime.models.leaves import LeafTables
 from blocktime.models.training import FLIGHTS, DelayModel, merge_examples
 from blocktime.models.trees import SparseBoostingModel
 from blocktime.operators.curves import ScoreCurve
+from blocktime.operators.features import Encoding
+from blocktime.operators.ordering import range_limits
 from blocktime.session import materialize
 from blocktime.sources.literals import literal_table
 
-# A task sorts about this many flights and merges their variants, whatever the size of the table.
+# A task sorts about this many flights and scores their variants, whatever the size of the table.
 SHUFFLED_FLIGHTS_PER_TASK = 100_000
 
 
@@ -65,8 +73,8 @@ def metrics_by_tree_count(model: DelayModel, examples: DataFrame, by: str) -> Da
     return metrics.selectExpr(by, "tree + 1 AS trees", "log_loss", "auc")
 
 
-def _with_next_in_ring(drawn: DataFrame, columns: Sequence[str], tasks: int) -> DataFrame:
-    """Add ``next``, the columns of the row with the next ``ticket``; the last row gets the first.
+def _seat_in_ring(drawn: DataFrame, tasks: int) -> DataFrame:
+    """Deal the rows to the tasks by their ``ticket``.
 
     Tickets are uniform, so each task takes an equal ``arc`` of their range. The first row of an
     arc is also a guest at the end of the one before it.
@@ -77,13 +85,46 @@ def _with_next_in_ring(drawn: DataFrame, columns: Sequence[str], tasks: int) ->
     hosts = [(first, firsts[number - 1].arc) for number, (_, first) in enumerate(firsts)]
     invited = literal_table(drawn.sparkSession, hosts, "ticket bigint, arc int")
     guests = drawn.join(F.broadcast(invited), "ticket").withColumn("is_guest", F.lit(True))
+    return seated.unionByName(guests).repartitionById(tasks, "arc")
+
+
+def _with_next(ring: DataFrame, columns: Sequence[str], value: Column) -> DataFrame:
+    """Add ``next``, the value of the row with the next ``ticket``; the last row gets the first."""
     along_arc = Window.partitionBy("arc").orderBy("is_guest", "ticket", *columns, "is_delayed")
-    return (
-        seated.unionByName(guests)
-        .repartitionById(tasks, "arc")
-        .withColumn("next", F.lead(F.struct(*columns)).over(along_arc))
-        .where("NOT is_guest")
-    )
+    return ring.withColumn("next", F.lead(value).over(along_arc)).where("NOT is_guest")
+
+
+def _count_scores(trees: LeafTables, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pair = [batch[n].flatten().to_numpy().reshape(len(batch), -1) for n in ("own", "next")]
+        labels = batch["is_delayed"].to_numpy()
+        for mixed, scores in enumerate(trees.variant_scores(*pair)):
+            for label in np.unique(labels):
+                distinct, flights = np.unique(scores[labels == label], return_counts=True)
+                keys = [np.full(len(distinct), key, np.int32) for key in (mixed, label)]
+                names = ["mixed", "is_delayed", "score", FLIGHTS]
+                yield pa.record_batch([*keys, distinct, flights], names)
+
+
+def _variant_scores(model: DelayModel, ring: DataFrame) -> DataFrame:
+    """Partial counts of the flights per score, if feature number ``mixed`` is the next flight's.
+
+    Number 0 leaves the flights as they are. Variants are scored in the task that forms them.
+    """
+    feature_set, classifier = model.encoder.feature_set, model.classifier
+    columns = feature_set.columns
+    if feature_set.encoding == Encoding.INDEX and isinstance(classifier, GBTClassificationModel):
+        encoded = model.encoder.transform(ring).withColumn("own", vector_to_array("features"))
+        pairs = _with_next(encoded, columns, F.col("own")).select("own", "next", "is_delayed")
+        count = partial(_count_scores, LeafTables.of(ring.sparkSession, classifier))
+        return pairs.mapInArrow(count, f"mixed int, is_delayed int, score double, {FLIGHTS} bigint")
+    variants = [
+        F.struct(F.lit(mixed).alias("mixed"), *[f"next.{n}" if n == name else n for n in columns])
+        for mixed, name in enumerate(["", *columns])
+    ]
+    pairs = _with_next(ring, columns, F.struct(*columns))
+    rows = pairs.select("arc", "is_delayed", F.inline(F.array(*variants)))
+    return merge_examples(model.score(rows), ["arc", "mixed", "score"])
 
 
 def permutation_importance(model: DelayModel, flights: DataFrame) -> DataFrame:
@@ -96,20 +137,14 @@ def permutation_importance(model: DelayModel, flights: DataFrame) -> DataFrame:
     columns, dictionary = model.encoder.feature_set.columns, model.encoder.dictionary
     known = dictionary.index(flights).where(dictionary.all_known())
     drawn = materialize(known.select(*columns, "is_delayed", ticket("permutation").alias("ticket")))
-    size = drawn.count()
+    size, keys = drawn.count(), ["mixed", "score"]
     tasks = max(math.ceil(size / SHUFFLED_FLIGHTS_PER_TASK), 1)
-    variants = [
-        F.struct(F.lit(mixed).alias("mixed"), *[f"next.{n}" if n == mixed else n for n in columns])
-        for mixed in ("", *columns)
-    ]
-    ring, keys = _with_next_in_ring(drawn, columns, tasks), ["mixed", *columns]
-    rows = ring.select("arc", "is_delayed", F.inline(F.array(*variants)))
-    per_arc = merge_examples(rows, ["arc", *keys])
-    scoring_tasks = max(tasks, flights.sparkSession.sparkContext.defaultParallelism)
-    examples = merge_examples(per_arc.repartition(scoring_tasks, *keys), keys, FLIGHTS)
-    scored = materialize(model.score(examples).select("mixed", "is_delayed", FLIGHTS, "score"))
-    curve = ScoreCurve.exact(scored, ["mixed"], flights_per_row=FLIGHTS)
-    auc = dict(curve.area().select("mixed", "auc").dropna().collect())
+    counts = _variant_scores(model, _seat_in_ring(drawn, tasks))
+    scored = merge_examples(counts.repartition(tasks, *keys), keys, FLIGHTS)
+    limits = range_limits(model.score(drawn), "score")
+    curve = ScoreCurve.exact(scored, ["mixed"], flights_per_row=FLIGHTS, limits=limits)
+    areas = curve.area().select("mixed", "auc").dropna().collect()
+    auc = {["", *columns][mixed]: area for mixed, area in areas}
     return literal_table(
         flights.sparkSession,
         [(name, size, auc[""], auc[name], auc[""] - auc[name]) for name in columns if auc],

@@ -2,6 +2,7 @@ from itertools import combinations
 from unittest import mock
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import FMClassifier, GBTClassifier
 from pyspark.ml.linalg import Vectors
@@ -224,6 +225,29 @@ def test_the_ring_is_cut_into_small_tasks_and_stays_whole(flights, monkeypatch,
     assert (found.scored_rows, found.shuffled_auc) == (size, pytest.approx(wanted, abs=1e-12))
 
 
+@pytest.mark.parametrize(
+    ("feature_set", "learner"),
+    [(features.TREE, boosted_trees(3, 4)), (features.ONE_HOT, linear_svc(iterations=3))],
+)
+def test_variants_are_scored_in_place_and_only_scores_are_merged(
+    flights, monkeypatch, feature_set, learner
+):
+    varied = flights.withColumn("distance", 100.0 * (flights.flight_id % 7 + flights.is_delayed))
+    varied = varied.replace(700.0, np.inf, "distance")
+    model = TrainingSet.from_flights(varied, feature_set).fit(learner)
+    spy = mock.Mock(wraps=inspection.merge_examples)
+    monkeypatch.setattr(inspection, "merge_examples", spy)
+    monkeypatch.setattr(inspection, "SHUFFLED_FLIGHTS_PER_TASK", 1000)
+    found = inspection.permutation_importance(model, varied).select("feature", "shuffled_auc")
+    merged_by = {name for call in spy.call_args_list for name in call.args[1]}
+    assert merged_by.isdisjoint(feature_set.columns)
+    ring = varied.orderBy(ticket("permutation")).toPandas()
+    variants = [ring.assign(mixed=n, **{n: np.roll(ring[n], -1)}) for n in feature_set.columns]
+    rows = model.score(flights.sparkSession.createDataFrame(pd.concat(variants))).toPandas()
+    wanted = {name: pairwise_auc(own.is_delayed, own.score) for name, own in rows.groupby("mixed")}
+    assert dict(found.collect()) == pytest.approx(wanted, abs=1e-12)
+
+
 def test_a_quarter_is_scored_from_earlier_quarters_alone(flights):
     # The first quarter has no delays, and the last has a new airline and reversed outcomes.
     dated = flights.selectExpr(
