@@ -1,6 +1,7 @@
 """The learners for one-hot vectors. All flights here are made up for the tests."""
 
 from glob import glob
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from blocktime.models import blocks, inspection, trees
 from blocktime.models.factor_machine import FactorMachine
 from blocktime.models.learners import Learner, boosted_trees, factor_machine, random_forest
-from blocktime.models.splits import BINS_PER_SLOT, Bins
+from blocktime.models.splits import BINS_PER_SLOT, Bins, Sums, Tree
 from blocktime.models.store import load_model, save_model
 from blocktime.models.training import DelayModel, TrainingSet, merge_examples
 from blocktime.operators.features import FeatureSet
@@ -178,6 +179,22 @@ def test_the_forest_resamples_a_billion_flights_without_listing_them(spark, monk
     assert scores(model, examples) == pytest.approx([0.2, 0.2], abs=1e-5)
 
 
+def test_the_forest_adds_up_only_drawn_rows_and_offered_slots(monkeypatch):
+    binned = np.arange(40_000, dtype=np.uint16).reshape(4, -1) % 400
+    root = Tree(*np.zeros((3, 1), int), np.zeros(1), open_nodes=1)
+
+    def tally(offered: int, flights: float) -> set[tuple]:
+        block = binned, np.arange(10_000) % 3 == 0, np.full(10_000, flights)
+        return set(zip(*trees._tally_bootstrap(42, np.arange(400), 400, offered, 0, root, block)))
+
+    assert tally(20, flights=0.0) == set()
+    of_all_slots, spy = tally(400, flights=1.0), mock.Mock(wraps=Sums.of)
+    monkeypatch.setattr(Sums, "of", spy)
+    of_offered = tally(20, flights=1.0)
+    assert len(of_offered) == 21 and of_offered < of_all_slots
+    assert sum(len(call.args[0]) for call in spy.call_args_list) < binned.size / 4
+
+
 @pytest.mark.training
 def test_the_balanced_comparison_learns_from_merged_examples_alone(spark, tmp_path, monkeypatch):
     records = [{"airline": "Late", "arr_delay": 60.0}, {"airline": "Early", "arr_delay": 0.0}]
