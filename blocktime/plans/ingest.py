@@ -54,21 +54,23 @@ def export_flights_csv(spark: SparkSession, source: str, output: str | None = No
 
     The files go to a new folder under ``monthly_csv``, which is reported. Rows that CSV cannot
     carry go to ``set_aside``. The job fails unless every other row is read back. The files are
-    parsed once, into the table ``read_back``, which is both counted and returned.
+    parsed once, into the table ``read_back``, which is returned. Rows are counted as they are
+    written, and the flights are read a second time only if some have to be set aside.
     """
     out = Output(spark, output)
     flights, seen = read_flights(spark, source), Observation()
-    marked = flights.withColumn("unfit_column", csv_export.unfit_column(flights))
-    fits = F.col("unfit_column").isNull()
-    counted = marked.observe(seen, F.count_if(fits).alias("written"))
-    set_aside = out.write("set_aside", counted.where(~fits))
-    write = partial(csv_export.write_monthly_files, marked.where(fits).select(*flights.columns))
+    write = partial(csv_export.write_monthly_files, flights, counts=seen)
     folder = out.table("monthly_csv").replace_with(write)
+    unfit = csv_export.unfit_rows(flights)
+    # Even an empty table is written, to replace what an earlier run set aside.
+    out.write("set_aside", unfit if seen.get["set_aside"] else unfit.limit(0))
 
     types = {field.name: field.dataType for field in flights.schema}
     records = csv_records.records(read_csv_files(spark, folder), types)
-    read_back = out.write("read_back", records.drop("line_id"))
-    rows = {**seen.get, "set_aside": set_aside.count(), "read_back": read_back.count()}
+    parsed = Observation()
+    counted = records.drop("line_id").observe(parsed, F.count("*").alias("read_back"))
+    read_back = out.write("read_back", counted)
+    rows = {**seen.get, **parsed.get}
     out.report(csv_folder=folder, rows=rows)
     if rows["read_back"] != rows["written"]:
         raise RuntimeError(f"The export at {folder} does not add up: {rows}")

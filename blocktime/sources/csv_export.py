@@ -1,6 +1,6 @@
 """Writing flights as monthly CSV files that ``csv_records`` reads back unchanged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 WRITE_OPTIONS = {
@@ -10,26 +10,43 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Per type, the values that a line of CSV cannot carry.
+# Per type, the values that a line of CSV cannot carry, in forms that a Parquet scan can test.
 UNFIT = {
     "string": r"contains({0}, '\r') OR contains({0}, '\n')",
-    "double": "abs({}) = double('inf')",
+    "double": "{} IN (double('inf'), double('-inf'))",
     "date": "{} NOT BETWEEN DATE '0001-01-01' AND DATE '9999-12-31'",
 }
 
 
+def _unfit_tests(flights: DataFrame) -> dict[str, str]:
+    return {name: UNFIT[kind].format(name) for name, kind in flights.dtypes if kind in UNFIT}
+
+
 def unfit_column(flights: DataFrame) -> Column:
     """The name of a row's first column that CSV cannot carry; null if the row can be written."""
-    cases = [
-        f"WHEN {UNFIT[kind].format(name)} THEN '{name}'"
-        for name, kind in flights.dtypes
-        if kind in UNFIT
-    ]
+    cases = [f"WHEN {test} THEN '{name}'" for name, test in _unfit_tests(flights).items()]
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def write_monthly_files(flights: DataFrame, folder: str) -> None:
-    """Write a subfolder per month of ``fl_date``. A large month is split over several files."""
+def unfit_rows(flights: DataFrame) -> DataFrame:
+    """The rows that CSV cannot carry, with their ``unfit_column``.
+
+    The filter reaches the scan, which skips row groups whose dictionaries hold no such value.
+    """
+    unfit = flights.where(" OR ".join(_unfit_tests(flights).values()))
+    return unfit.withColumn("unfit_column", unfit_column(flights))
+
+
+def write_monthly_files(flights: DataFrame, folder: str, counts: Observation) -> None:
+    """Write a subfolder per month of ``fl_date``. A large month is split over several files.
+
+    Rows that CSV cannot carry are left out. ``counts`` gets the rows ``written`` and ``set_aside``.
+    """
     month = F.coalesce(F.substring(F.col("fl_date").cast("string"), 1, 7), F.lit("undated"))
     by_month = flights.withColumn("month", month).hint("rebalance", "month")
-    by_month.write.options(**WRITE_OPTIONS).partitionBy("month").csv(folder)
+    # Before the shuffle, a task that is repeated after the loss of an executor would count twice.
+    counted = by_month.withColumn("fits", unfit_column(flights).isNull()).observe(
+        counts, F.expr("count_if(fits) AS written"), F.expr("count_if(NOT fits) AS set_aside")
+    )
+    fitting = counted.where("fits").drop("fits")
+    fitting.write.options(**WRITE_OPTIONS).partitionBy("month").csv(folder)

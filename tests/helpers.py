@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from datetime import date
 from io import StringIO
 from pathlib import Path
@@ -160,6 +161,34 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+@dataclass
+class Work:
+    """Sums over the tasks of some Spark jobs."""
+
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Work]:
+    """The work of the jobs that the block starts, filled in when the block ends."""
+    context, tag, work = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Work()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds()}:
+        # Skipped stages are the first that Spark forgets.
+        if tracker.getStageInfo(stage_id).isDefined():
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            work.rows_read += stage.inputRecords()
+            work.rows_shuffled += stage.shuffleWriteRecords()
+
+
 @contextmanager
 def stops_at_write_to(table_name: str, after: bool = False) -> Iterator[None]:
     """Expect the enclosed job to be cut off just before, or after, it commits to a table."""

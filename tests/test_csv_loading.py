@@ -20,7 +20,14 @@ from blocktime.sources.datasets import MissingInputError, read_deliveries, read_
 from blocktime.sources.literals import literal_table
 from blocktime.streaming.deliveries import stream_csv_files
 from tests.awkward_data import csv_line
-from tests.helpers import assert_matches_sql, numbered, plan_of, stops_at_write_to, write_table
+from tests.helpers import (
+    assert_matches_sql,
+    measured_work,
+    numbered,
+    plan_of,
+    stops_at_write_to,
+    write_table,
+)
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -189,6 +196,45 @@ def test_export_parses_its_files_only_once(spark, tmp_path, out):
     assert_matches_sql(read_back, "export_flights_csv", tmp_path)
 
 
+@pytest.mark.parametrize("unfit", [[], [{"dest": "A\nB"}, {"distance": inf}]])
+def test_export_reads_no_row_just_to_count_it(spark, tmp_path, out, unfit):
+    write_table(tmp_path, "flights", numbered([{}] * 1000))
+    write_table(tmp_path, "flights", numbered(unfit))
+    with measured_work(spark) as work:
+        ingest.export_flights_csv(spark, str(tmp_path), out.folder)
+    # One pass over the flights, one to number the lines and one to parse them.
+    assert 3000 <= work.rows_read < 3100
+    assert out.figures()["rows"] == {"written": 1000, "set_aside": len(unfit), "read_back": 1000}
+    assert out.read("set_aside").count() == len(unfit)
+
+
+def test_each_export_accounts_for_its_own_odd_rows(spark, tmp_path, out):
+    blank = dict.fromkeys(["flight_id", *RECORD_COLUMNS])
+    carried = [blank, blank, *[{"flight_id": 7, "distance": nan}] * 2]
+    unfit = [blank | {"origin": "\r"}, *[{"flight_id": 7, "distance": -inf}] * 2]
+    runs = [(carried, unfit), (carried, []), ([], unfit), ([], [])]
+    for number, (good, bad) in enumerate(runs):
+        source = tmp_path / str(number)
+        write_table(source, "flights", numbered(good + bad))
+        read_back = ingest.export_flights_csv(spark, str(source), out.folder)
+        assert_matches_sql(read_back, "export_flights_csv", source)
+        rows = {"written": len(good), "set_aside": len(bad), "read_back": len(good)}
+        assert out.figures()["rows"] == rows
+        assert out.read("set_aside").count() == len(bad)
+
+
+def test_export_sets_aside_years_beyond_four_digits_despite_a_stop(spark, tmp_path, out):
+    first, last = ((day - date(1970, 1, 1)).days for day in (date.min, date.max))
+    for row in numbered([{"fl_date": day} for day in (first - 1, first, last, last + 1)]):
+        write_table(tmp_path, "flights", [row])
+    with stops_at_write_to("set_aside"):
+        ingest.export_flights_csv(spark, str(tmp_path), out.folder)
+    read_back = ingest.export_flights_csv(spark, str(tmp_path), out.folder)
+    assert sorted(read_back.select("flight_id").collect()) == [(1,), (2,)]
+    reasons = out.read("set_aside").select("flight_id", "unfit_column")
+    assert sorted(reasons.collect()) == [(0, "fl_date"), (3, "fl_date")]
+
+
 def test_lines_read_in_batches_equal_those_read_field_by_field(spark, tmp_path):
     spellings = {
         "fl_date": ["2023-01-31", "2024-02-29", "2023-02-29", "2023-04-31", "1500-03-01", ""],
