personal_data_spans: drop harmless words before they are shuffled

Symptom: Finding personal data shuffled 678 MB for 0.51 GB of documents.
Evidence: 6.4 million (document, word) rows went through two shuffles before a filter kept 0.2 million, and a 64-bit sieve that long texts fill up let 3.7 million word positions into a third.
Fix: Filter before the shuffles. Keep only texts with an entity, drop words too common to disclose one (using a broadcast of fixed maximum size), and locate only words that pass a per-document set of hashes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 609 -> 618 s, shuffle 0.52 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 1.82 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 127 -> 78 MB; at 6 GB of input CPU 3795 -> 3604 s, shuffle 4.52 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 24.25 -> 18.21 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 673 -> 151 MB; with hot keys, at 0.6 GB of input CPU 353 -> 362 s, shuffle 0.22 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 81 -> 73 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.llm.corpus import id_and_text, one_per_id, settle, unwrapped, whole_text, wrapped
+from blocktime.operators.joins import BYTES_PER_FIELD
 
 
 class Kind(NamedTuple):
@@ -65,6 +66,19 @@ STEM_LENGTH = 3
 # The kinds of the spans that cover a disclosing term.
 GENERALISED, REMOVED = "generalised", "removed"
 
+# The room for the counts of the most common forms, which every executor gets.
+COMMON_FORM_BYTES = 8 * 2**20
+# The most hashes in a document's sieve, which bounds the work for each of its words.
+SIEVE_SIZE = 2**14
+# A word's place is counted from the start of a passage of about this many characters.
+PASSAGE_LENGTH = 1000
+
+
+def _passages(text: str) -> Column:
+    """A whole text in short parts, never cut inside a word."""
+    passage = f"(?s).{{1,{PASSAGE_LENGTH}}}+[{TERM_CHARACTERS}]*+"
+    return F.regexp_extract_all(text, F.lit(passage), 0)
+
 
 def _steps(text: str) -> Column:
     """A text up to its last word, cut after every word."""
@@ -88,6 +102,16 @@ def _forms(text: str) -> Column:
     return F.array_distinct(F.flatten(both))
 
 
+def _common(form_counts: DataFrame) -> DataFrame:
+    """The forms whose share of all counts is at least their share of ``COMMON_FORM_BYTES``.
+
+    So they fit into that room however large the corpus and its vocabulary are.
+    """
+    total = form_counts.agg(F.zeroifnull(F.sum("with_form"))).first()[0]
+    size = F.octet_length("form") + 2 * BYTES_PER_FIELD
+    return form_counts.where(F.col("with_form") >= size / COMMON_FORM_BYTES * total)
+
+
 def _holders(mentions: DataFrame) -> DataFrame:
     """Each document's distinct entities, and how many documents have them, ``with_entity``.
 
@@ -105,19 +129,25 @@ def _holders(mentions: DataFrame) -> DataFrame:
 def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """For each ``doc_id`` and ``term``, every such ``word`` of the whole text, with its place.
 
-    A sieve of 64 bits for each document keeps most of its other words out of the shuffle.
+    A sieve of the hashes of a document's terms keeps most of its other words out of the shuffle.
+    Only passages are sorted, and only the words that pass the sieve get a place.
     """
-    bit = F.expr("shiftleft(1L, pmod(hash(term), 64))")
-    sieves = terms.groupBy("doc_id").agg(F.bit_or(bit).alias("sieve"))
-    end = F.sum(F.length("col")).over(Window.partitionBy("doc_id").orderBy("pos")).cast("int")
+    short_hash = F.pmod(F.hash("term"), SIEVE_SIZE)
+    sieves = terms.groupBy("doc_id").agg(F.collect_set(short_hash).alias("sieve"))
+    passage_end = F.sum(F.length("col")).over(Window.partitionBy("doc_id").orderBy("pos"))
+    offset = passage_end.cast("int") - F.length("col")
     return (
-        texts.join(sieves, "doc_id")
-        .repartition("doc_id")
-        .select("doc_id", "sieve", F.posexplode(_steps("text")))
-        .select("doc_id", "sieve", _word("col").alias("word"), end.alias("end"))
-        .withColumns({"term": F.lower("word"), "start": F.col("end") - F.length("word")})
-        .where(bit.bitwiseAND(F.col("sieve")) != 0)
-        .drop("sieve")
+        texts.repartition("doc_id")
+        .select("doc_id", F.posexplode(_passages("text")))
+        .select("doc_id", "col", offset.alias("offset"))
+        .join(sieves, "doc_id")
+        .select("doc_id", "sieve", "offset", _steps("col").alias("steps"))
+        .select("*", F.posexplode_outer("steps"))
+        .withColumn("word", _word("col"))
+        .withColumn("term", F.lower("word"))
+        .where(F.array_contains("sieve", short_hash))
+        .withColumn("end", F.expr("offset + length(array_join(slice(steps, 1, pos + 1), ''))"))
+        .selectExpr("doc_id", "term", "word", "end - length(word) AS start", "end")
         .join(terms, ["doc_id", "term"])
     )
 
@@ -237,26 +267,41 @@ class Sanitiser:
         above_chance = F.col(with_both) / F.col("with_form") > F.col("with_entity") / documents
         return above_chance & (disclosed >= self.max_disclosure * information)
 
-    def _suspects(self, texts: DataFrame, holders: DataFrame, documents: int) -> DataFrame:
+    def _exposed(self, texts: DataFrame, holders: DataFrame, documents: int) -> DataFrame:
+        """The texts that have an entity, each with a ``ceiling`` for the counts of its forms.
+
+        A form that more documents have is too common to disclose any entity of the text. This is
+        ``_discloses`` solved for ``with_form``, with a margin for rounding.
+        """
+        rarity = float(documents) / F.col("with_entity")
+        ceiling = 1.001 * F.col("with_entity") * rarity ** (1 - self.max_disclosure)
+        ceilings = holders.groupBy("doc_id").agg(F.max(ceiling).alias("ceiling"))
+        return self._with_clues(texts).join(ceilings, "doc_id")
+
+    def _suspects(
+        self, texts: DataFrame, exposed: DataFrame, holders: DataFrame, documents: int
+    ) -> DataFrame:
         """Per document, each ``entity`` with each ``form`` that is rare enough to disclose it.
 
         A form discloses most if all documents of the entity have it. One that would be harmless
-        even then is left out, which changes no verdict.
+        even then is left out as soon as its count is known, which changes no verdict.
         """
         form = F.explode(_forms("text")).alias("form")
         form_counts = texts.select(form).dropna().groupBy("form").count().toDF("form", "with_form")
-        forms = settle(
-            self._with_clues(texts)
-            .join(holders.select("doc_id"), "doc_id", "semi")
-            .select("doc_id", form)
-            .join(settle(form_counts), "form")
-        )
+        # Much of a vocabulary is in one document only, and needs no entry to say so.
+        repeated = settle(form_counts.where("with_form > 1"))
+
+        def rare(forms: DataFrame, counts: DataFrame) -> DataFrame:
+            counted = forms.join(counts, "form", "left").fillna({"with_form": 1})
+            return counted.where("with_form <= ceiling")
+
+        forms = exposed.select("doc_id", "ceiling", form).where("form IS NOT NULL")
+        forms = rare(forms, F.broadcast(_common(repeated))).drop("with_form")
+        forms = settle(rare(forms, repeated).drop("ceiling"))
         return forms.join(holders, "doc_id").where(self._discloses("with_entity", documents))
 
-    def _disclosing(self, texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    def _disclosing(self, suspects: DataFrame, documents: int) -> DataFrame:
         """Per ``doc_id``, each ``form`` that discloses too much of one of its entities."""
-        documents = texts.count()
-        suspects = settle(self._suspects(texts, settle(_holders(mentions)), documents))
         pairs = settle(
             suspects.groupBy("entity", "form", "with_entity", "with_form")
             .agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("texts"))
@@ -268,7 +313,10 @@ class Sanitiser:
     def _spans(self, texts: DataFrame) -> DataFrame:
         """The ``spans`` of the documents that have any."""
         mentions = settle(self._mentions(texts))
-        disclosing = settle(self._disclosing(texts, mentions))
+        holders, documents = settle(_holders(mentions)), texts.count()
+        exposed = settle(self._exposed(texts, holders, documents))
+        suspects = settle(self._suspects(texts, exposed, holders, documents))
+        disclosing = settle(self._disclosing(suspects, documents))
         unsafe_stems = disclosing.selectExpr("doc_id", "form AS stem", "true AS unsafe")
         term_rank = len(self.kinds) + len(self.fallbacks)
         verdicts = settle(
@@ -277,7 +325,7 @@ class Sanitiser:
             .join(unsafe_stems, ["doc_id", "stem"], "left")
             .selectExpr("doc_id", "term", "stem IS NOT NULL AND unsafe IS NULL AS safe")
         )
-        terms = _occurrences(self._with_clues(texts), verdicts).select(
+        terms = _occurrences(exposed, verdicts).select(
             "doc_id",
             "start",
             F.lit(term_rank).alias("rank"),

@@ -3,13 +3,17 @@
 import re
 from collections import defaultdict
 from hashlib import sha256
+from itertools import product
 from math import log
 from random import Random
 
+import pytest
+
 from blocktime.llm import jobs, personal_data
 from blocktime.llm.personal_data import KINDS, Kind, Sanitiser
+from blocktime.operators.joins import total_bytes
 from blocktime.session import BROADCAST_BYTES
-from tests.helpers import plan_of
+from tests.helpers import measured_work, plan_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 
@@ -149,7 +153,12 @@ def test_a_stem_never_shows_a_part_of_an_entity(spark):
     assert sanitised_among_others(spark, texts) == ["[CARD][REMOVED]", "[REMOVED][CARD]"]
 
 
-def test_disclosing_terms_are_those_of_the_plain_formula(spark):
+@pytest.mark.parametrize(
+    "sizes", [{}, {"COMMON_FORM_BYTES": 1000, "SIEVE_SIZE": 2, "PASSAGE_LENGTH": 5}]
+)
+def test_disclosing_terms_are_those_of_the_plain_formula(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(personal_data, name, size)
     random, texts = Random(2), {}
     for doc_id in range(300):
         topic = int(random.expovariate(0.1))
@@ -184,6 +193,46 @@ def test_disclosing_terms_are_those_of_the_plain_formula(spark):
     assert {(n, *span[:3]) for n in found for span in found[n] if span.kind != "email"} == wanted
 
 
+def test_common_words_are_not_shuffled_with_every_document(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    common = " ".join(map("".join, product("abcdefghij", repeat=3)))
+    texts = {n: f"{common} z{n} 10.0.0.{n}" for n in range(100)}
+    with measured_work(spark) as work:
+        found = by_id(Sanitiser().sanitise(documents(spark, texts)), "text")
+    assert set(found.values()) == {f"{common} [REMOVED] [IP]"}
+    assert 0 < work.rows_shuffled < 100 * 1000 / 5
+
+
+def test_only_words_that_may_disclose_are_shuffled_with_their_places(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = "".join(f"W{n}𠀀" + " 😀\r\n\0,\u2028"[n % 7] for n in range(20_000))
+    terms = spark.range(0, 20_000, 100).selectExpr("1L AS doc_id", "'w' || id || '𠀀' AS term")
+    with measured_work(spark) as work:
+        found = personal_data._occurrences(documents(spark, {1: text}), terms).collect()
+    wanted = [(*word.span(), word[0]) for word in re.finditer(r"\w+", text)][::100]
+    assert sorted((row.start, row.end, row.word) for row in found) == wanted
+    assert 0 < work.rows_shuffled < 2000
+
+
+def test_the_broadcast_of_common_forms_does_not_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "COMMON_FORM_BYTES", 4000)
+    for vocabulary in (50, 5000, 500_000):
+        counts = spark.range(1, vocabulary).selectExpr(
+            "'w' || id AS form", f"{vocabulary} DIV id AS with_form"
+        )
+        common = personal_data._common(counts)
+        assert 0 < common.agg(total_bytes(common)).first()[0] <= 4000
+
+
+def test_odd_rows_beside_documents_with_entities(spark):
+    rows = [(n, "dear all") for n in range(10, 50)] + [(1, None), (2, ""), (3, " " * 3000)]
+    # Neither a row without an id nor the lesser text of an id makes a term more common.
+    surplus = [(None, "Quux Zorb 10.0.0.1"), (None, None), (10, "Quux"), (4, None)]
+    surplus += [(4, "dear Quux 10.0.0.1")] * 2 + [(5, f"10.0.0.2{'!' * 3000}Zorb")]
+    found = by_id(Sanitiser().sanitise(documents(spark, rows + surplus)), "text")
+    assert found == dict(rows) | {4: "dear [REMOVED] [IP]", 5: f"[IP]{'!' * 3000}[REMOVED]"}
+
+
 def test_further_kinds_can_be_protected(spark):
     texts = {1: "takes zorbitol for moonpox", 2: "takes tea for breakfast"}
     sanitiser = Sanitiser([*KINDS, Kind("illness", r"\bmoonpox\b")])
