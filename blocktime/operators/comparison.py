paired_model_comparison: shuffle scores less often and in narrower rows

Symptom: Comparing models wrote 80 MB of shuffle and read 103 MB for 0.02 GB of logged scores.
Evidence: Pairing shuffled the log twice (38 MB), and the two shuffles of the score curves (41 MB) carried both model names in every row. On large logs, sampling for hot keys also ran the first placement join twice.
Fix: Pair scores in one shuffle by flight, thinning hot flights first. Carry a pair number and win counts instead of names and share arrays, and store the first join's result when it was shuffled.
Effect: at 1 GB of input CPU 508 -> 350 s, shuffle 1.57 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 210 -> 135 MB; at 6 GB of input CPU 1656 -> 1112 s, shuffle 9.18 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.76 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 406 -> 327 s, shuffle 1.13 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 126 -> 93 MB.

@@ -1,62 +1,109 @@
 """Whether one model's ROC area really exceeds another's (DeLong and others, 1988)."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.flight import is_number
 from blocktime.operators.curves import ScoreCurve
-from blocktime.operators.joins import LookupTable
+from blocktime.operators.joins import LookupTable, is_hot_key
 from blocktime.session import materialize
 
 PAIR = ("model_a", "model_b")
 
 
+def _scores(log: DataFrame) -> DataFrame:
+    """The rows with a margin. Of a flight with very many, only each model's last one is left.
+
+    That is an aggregate, which every task applies to its own rows, so none gathers such a flight.
+    """
+    key, score = ("flight_id", "model_name"), ("scored_at", "prediction_id", "margin", "is_delayed")
+    scores = log.where(is_number(F.col("margin"))).select(*key, *score)
+    is_hot = is_hot_key(log, ["flight_id"])
+    thinned = scores.where(is_hot).groupBy(*key).agg(F.max(F.struct(*score)).alias("last"))
+    return scores.where(~is_hot).unionByName(thinned.select(*key, "last.*"))
+
+
 def shared_flights(log: DataFrame) -> DataFrame:
     """For every two models, the flights that both last scored in one class, with both margins.
 
-    A flight is first reduced to one entry per model, so the models alone bound its pairs.
+    A flight is first reduced to one entry per model, so the models alone bound its pairs. One
+    shuffle and one sort serve both steps.
     """
-    entry = F.struct("model_name", "margin", "is_delayed")
-    later_entries = F.expr("explode(slice(entries, place + 2, size(entries)))")
+    in_flight = Window.partitionBy("flight_id").orderBy("model_name", "scored_at", "prediction_id")
+    # Inside a struct, a null name differs from the null that follows a flight's last row.
+    model = F.struct("model_name")
+    entries = F.collect_list(F.struct("model_name", "margin", "is_delayed"))
     return (
-        log.where(is_number(F.col("margin")))
-        .groupBy("flight_id", "model_name")
-        .agg(F.max_by(entry, F.struct("scored_at", "prediction_id")).alias("entry"))
-        .groupBy("flight_id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-        .select("*", F.posexplode("entries").alias("place", "a"))
-        .withColumn("b", later_entries)
-        .where("a.is_delayed = b.is_delayed")
+        _scores(log)
+        .withColumn("is_superseded", F.lead(model).over(in_flight).eqNullSafe(model))
+        .where("NOT is_superseded")
+        .withColumn("earlier", entries.over(in_flight.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("a", F.explode("earlier"))
+        .where("a.is_delayed = is_delayed")
         .selectExpr(
-            *("flight_id", "a.model_name AS model_a", "b.model_name AS model_b"),
-            *("a.margin AS margin_a", "b.margin AS margin_b", "a.is_delayed"),
+            *("flight_id", "a.model_name AS model_a", "model_name AS model_b"),
+            *("a.margin AS margin_a", "margin AS margin_b", "is_delayed"),
         )
     )
 
 
+def _with_wins(flights: DataFrame) -> DataFrame:
+    """Replace the margins of each ``pair``'s flights by ``wins_a`` and ``wins_b``.
+
+    These count the other class's flights that the model ranks correctly against it, ties as half.
+    """
+    sides = flights.selectExpr("*", "stack(2, 0, margin_a, 1, margin_b) AS (side, score)")
+    steps = ScoreCurve.exact(sides, ["pair", "side"]).materialized().steps
+    for number, side in enumerate("ab"):
+        wins = steps.where(F.col("side") == number).selectExpr(
+            "pair",
+            f"threshold AS margin_{side}",
+            "IF(delayed > 0, on_time_rows - false_positives + on_time / 2, NULL) AS if_delayed",
+            "IF(on_time > 0, true_positives - delayed / 2, NULL) AS if_on_time",
+        )
+        lookup = LookupTable.measure(wins, ["pair", f"margin_{side}"])
+        # A task holds both sides' tables at once, so each may take only half of a broadcast's room.
+        lookup = replace(lookup, size_in_bytes=2 * lookup.size_in_bytes)
+        flights = (
+            lookup.attach(flights)
+            .withColumn(f"wins_{side}", F.expr("IF(is_delayed = 1, if_delayed, if_on_time)"))
+            .drop(f"margin_{side}", "if_delayed", "if_on_time")
+        )
+        if side == "a" and not lookup.is_small:
+            # The next lookup samples these rows for hot keys, which would repeat the shuffles.
+            flights = materialize(flights)
+    return flights
+
+
 def compare_areas(shared: DataFrame) -> DataFrame:
     """Per pair of models, both areas on their ``shared_flights`` and the gap's standard error.
 
     A flight's placement is the share of the other class that a model ranks correctly against it.
+    To keep the shuffled rows narrow, they carry a number for the pair instead of its two names, and
+    counts that become shares only at the end.
     """
-    placed = shared = materialize(shared)
-    sides = shared.selectExpr("*", "stack(2, 'a', margin_a, 'b', margin_b) AS (side, score)")
-    steps = ScoreCurve.exact(sides, [*PAIR, "side"]).materialized().steps
-    of_delayed = "1 - try_divide(false_positives - on_time / 2, on_time_rows)"
-    of_on_time = "try_divide(true_positives - delayed / 2, delayed_rows)"
-    for side in "ab":
-        placements = steps.where(F.col("side") == side).selectExpr(
-            *PAIR, f"threshold AS margin_{side}", f"array({of_on_time}, {of_delayed}) AS {side}"
-        )
-        placed = LookupTable.measure(placements, [*PAIR, f"margin_{side}"]).attach(placed)
-    variances = [
-        f"try_divide(var_samp(a[{n}] - b[{n}]) FILTER (WHERE is_delayed = {n}), "
-        f"count_if(is_delayed = {n}))"
-        for n in (0, 1)
-    ]
-    return placed.groupBy(*PAIR).agg(
+    shared = materialize(shared)
+    counts = shared.groupBy(*PAIR).agg(
         F.expr("count_if(is_delayed = 1) AS delayed_flights"),
         F.expr("count_if(is_delayed = 0) AS on_time_flights"),
-        *[F.expr(f"avg({side}[1]) FILTER (WHERE is_delayed = 1) AS auc_{side}") for side in "ab"],
-        F.expr(f"sqrt({' + '.join(variances)}) AS gap_standard_error"),
+    )
+    pairs = materialize(counts.withColumn("pair", F.monotonically_increasing_id()))
+    numbered = LookupTable.measure(pairs.select(*PAIR, "pair"), PAIR).attach(shared).drop(*PAIR)
+    by_pair = _with_wins(numbered).groupBy("pair")
+    moments = by_pair.agg(
+        F.expr("avg(wins_a) FILTER (WHERE is_delayed = 1) AS mean_a"),
+        F.expr("avg(wins_b) FILTER (WHERE is_delayed = 1) AS mean_b"),
+        F.expr("var_samp(wins_a - wins_b) FILTER (WHERE is_delayed = 1) AS delayed_variance"),
+        F.expr("var_samp(wins_a - wins_b) FILTER (WHERE is_delayed = 0) AS on_time_variance"),
+    )
+    variances = [
+        f"try_divide({own}_variance, pow({other}_flights, 2) * {own}_flights)"
+        for own, other in [("on_time", "delayed"), ("delayed", "on_time")]
+    ]
+    return pairs.join(moments, "pair", "left").selectExpr(
+        *counts.columns,
+        *[f"try_divide(mean_{side}, on_time_flights) AS auc_{side}" for side in "ab"],
+        f"sqrt({' + '.join(variances)}) AS gap_standard_error",
     )

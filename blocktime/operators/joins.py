@@ -67,6 +67,11 @@ def _hot_key_hashes(facts: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row[0] for row in hot.take(MAX_HOT_KEYS)]
 
 
+def is_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is one that very many of the stored ``rows`` have; never null."""
+    return F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
+
+
 def salted_join(facts: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``entries``, which has one row per key, to ``facts``; both may be of any size.
 
